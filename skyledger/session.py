@@ -12,13 +12,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session in UTC. Without `master`, the choice of cluster is left to spark-submit."""
-    builder = SparkSession.builder.appName("skyledger").config("spark.sql.session.timeZone", "UTC")
+    """A session for unattended jobs. Without `master`, spark-submit chooses the cluster."""
+    builder = SparkSession.builder.appName("skyledger").config(map=_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.getOrCreate()
 
 
 def run_side_by_side(

@@ -1,9 +1,9 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,17 +26,22 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     # Floating-point columns are sorted on last, so that noise in them cannot mix up the rows.
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return table.sort_by([(field.name, "ascending") for field in order])
 
 
-def _close(a: object, b: object) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-9)
-    return a == b
+def _first_difference(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> int | None:
+    wanted = wanted.cast(got.type)
+    if got.equals(wanted):
+        return None
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=2e-9)
+        same = close | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
+    else:
+        same = np.array([a == b for a, b in zip(got, wanted, strict=True)])
+    return None if same.all() else int(np.argmin(same))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -44,5 +49,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        row = _first_difference(actual[name], expected[name])
+        assert row is None, (name, *(t.slice(row, 1).to_pylist() for t in (actual, expected)))
