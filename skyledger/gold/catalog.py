@@ -40,6 +40,11 @@ class Catalog:
 
     sql: dict[str, str]
 
+    def __post_init__(self) -> None:
+        # A name becomes a folder that each refresh replaces, so it must not lead anywhere else.
+        if unfit := [name for name in self.sql if not re.fullmatch(r"[a-z][a-z0-9_]*", name)]:
+            raise ValueError(f"gold tables are named in lower case, digits and _, unlike {unfit}")
+
     @classmethod
     def standard(cls) -> "Catalog":
         """The definitions that come with the package."""

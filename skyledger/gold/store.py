@@ -38,7 +38,7 @@ def _within(months: Collection[FlightMonth]) -> Column:
 
 
 class Gold:
-    """The gold tables below `root`, each partitioned by the year and month of its flights.
+    """The gold tables below `root`; those refreshed by month are partitioned by year and month.
 
     `definitions` is a folder of SQL files that is read on every refresh; by default the
     package's own definitions are used.
@@ -67,15 +67,6 @@ class Gold:
         schema = StructType.fromJson(note["schema"])
         return self.spark.read.schema(schema).parquet(f"{self._root}/{name}").select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, fingerprint: str = "") -> int:
-        """Replace a whole table, and return its number of rows."""
-        arranged, seen = _arranged(rows)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*_PARTITIONS).parquet(f"{self._root}/{name}")
-        note = {"fingerprint": fingerprint, "schema": rows.schema.jsonValue()}
-        storage.write_note(self._note(name), note)
-        return seen.get["rows"]
-
     def refresh(
         self,
         clean: DataFrame,
@@ -117,20 +108,29 @@ class Gold:
             return 0
         upstream = {table: self.read(table) for table in catalog.upstream(name)}
         if technique != PARTITION_OVERWRITE:
-            return self.write(name, catalog.apply(name, clean, upstream), catalog.fingerprint(name))
+            return self._rebuild(catalog, name, catalog.apply(name, clean, upstream))
 
         touched = _within(months)
         upstream = {table: rows.where(touched) for table, rows in upstream.items()}
-        arranged, seen = _arranged(catalog.apply(name, clean.where(touched), upstream))
+        arranged, seen = _arranged(catalog.apply(name, clean.where(touched), upstream), _PARTITIONS)
         sinks.replace_partitions(arranged, f"{self._root}/{name}", _PARTITIONS)
         return seen.get["rows"]
 
+    def _rebuild(self, catalog: Catalog, name: str, rows: DataFrame) -> int:
+        partitions = _PARTITIONS if catalog.by_month(name) else []
+        arranged, seen = _arranged(rows, partitions)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partitions).parquet(f"{self._root}/{name}")
+        note = {"fingerprint": catalog.fingerprint(name), "schema": rows.schema.jsonValue()}
+        storage.write_note(self._note(name), note)
+        return seen.get["rows"]
+
     def _note(self, name: str) -> str:
         # Inside the table's folder, so that the note never outlives the data it describes.
         return f"{self._root}/{name}/_definition.json"
 
 
-def _arranged(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """`rows` gathered by month into well-sized files, with an observation that counts them."""
+def _arranged(rows: DataFrame, partitions: list[str]) -> tuple[DataFrame, Observation]:
+    """`rows` gathered into well-sized files per partition, with an observation that counts them."""
     seen = Observation()
-    return rows.hint("rebalance", *_PARTITIONS).observe(seen, F.count("*").alias("rows")), seen
+    return rows.hint("rebalance", *partitions).observe(seen, F.count("*").alias("rows")), seen

@@ -1,5 +1,7 @@
 """The layout of a lake: all its tables and their progress, below one root folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.gold.store import Gold
@@ -13,7 +15,8 @@ from skyledger.streaming.silver import Silver
 class Lake:
     """A lake below `root`. Tables come into being with their first write.
 
-    The `landing` folder and the folder of gold `definitions` may lie elsewhere. Only one job may
+    The `landing` folder and the folder of gold `definitions` may lie elsewhere. `file_columns`
+    is needed for CSV files that have other fields between those of a filing. Only one job may
     write to a lake at a time.
     """
 
@@ -23,11 +26,12 @@ class Lake:
         root: str,
         landing: str | None = None,
         definitions: str | None = None,
+        file_columns: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.root = storage.qualify(spark, root)
         self.landing = storage.qualify(spark, landing or f"{self.root}/landing")
-        self.bronze = Bronze(spark, f"{self.root}/bronze")
+        self.bronze = Bronze(spark, f"{self.root}/bronze", file_columns)
         self.silver = Silver(spark, f"{self.root}/silver")
         self.gold = Gold(spark, f"{self.root}/gold", definitions)
         self.acquisition_events_path = f"{self.root}/ops/acquisition_events"
@@ -45,3 +49,23 @@ class Lake:
     def run_reports(self) -> DataFrame:
         """The history of run reports."""
         return read_or_empty(self.spark, self.run_reports_path, RUN_REPORTS)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table as it stands now, by name. Gold tables appear once they are stored."""
+        stored_gold = filter(self.gold.has, self.gold.catalog().names)
+        return {
+            "bronze": self.bronze.read(),
+            "bronze_dropped": self.bronze.dropped(),
+            "bronze_files": self.bronze.loaded_files(),
+            "silver_clean": self.silver.clean(),
+            "silver_rejected": self.silver.rejected(),
+            **{name: self.gold.read(name) for name in stored_gold},
+            "acquisition_events": self.acquisition_events(),
+            "flow_events": self.flow_events(),
+            "run_reports": self.run_reports(),
+        }
+
+    def create_views(self) -> None:
+        """Make `tables` available to `spark.sql`, as temporary views under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)

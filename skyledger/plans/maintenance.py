@@ -7,6 +7,7 @@ from skyledger.operators import file_audit, steward_rules
 from skyledger.operators.rules import RULES, Rule
 from skyledger.operators.versions import superseded_by_month
 from skyledger.plans.lake import Lake
+from skyledger.sources import sinks
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.silver import Silver
 
@@ -20,6 +21,7 @@ def drop_superseded_versions(lake: Lake) -> DataFrame:
 
     Returns each month's `versions`, `kept_ingested_at` and `superseded_rows`, as they were before.
     """
+    lake.bronze.settle()
     before = materialize(superseded_by_month(lake.bronze.read()))
     reloaded = [row.load_month for row in before.where(F.col("versions") > 1).collect()]
     if reloaded:
@@ -44,7 +46,5 @@ def adopt_steward_rules(
 
 
 def quarantine_misfits(files: DataFrame, path: str) -> DataFrame:
-    """Store, as the table at `path`, the values and lines of `files` that typed loading loses."""
-    findings = file_audit.rescued_values(files)
-    findings.write.mode("overwrite").parquet(path)
-    return files.sparkSession.read.schema(findings.schema).parquet(path)
+    """Store, as a new table at `path`, the values and lines of `files` that typed loading loses."""
+    return sinks.create(file_audit.rescued_values(files), path)

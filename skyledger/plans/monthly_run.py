@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MonthlyRun:
-    """A finished run. `update_id` is None if acquisition kept failing and the update was skipped."""
+    """A finished run. `update_id` is None if acquisition kept failing, which skips the update."""
 
     update_id: str | None
     report: DataFrame
@@ -62,16 +62,11 @@ def _try_acquire(
 
 def table_sizes(lake: Lake) -> DataFrame:
     """The stored rows of each data table of a lake; 0 for a table that was never written."""
-    tables = {
-        "acquisition_events": lake.acquisition_events(),
-        "bronze": lake.bronze.read(),
-        "silver_clean": lake.silver.clean(),
-        "silver_rejected": lake.silver.rejected(),
-    }
-    for name in lake.gold.catalog().names:
-        tables[name] = lake.gold.read(name) if lake.gold.has(name) else lake.spark.range(0)
+    names = ["acquisition_events", "bronze", "silver_clean", "silver_rejected"]
+    stored, nothing = lake.tables(), lake.spark.range(0)
+    row_count = F.count("*").alias("row_count")
     sizes = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+        stored.get(name, nothing).agg(F.lit(name).alias("table_name"), row_count)
+        for name in [*names, *lake.gold.catalog().names]
     ]
     return reduce(DataFrame.union, sizes)

@@ -17,6 +17,7 @@ from skyledger.queries.common import (
     percent_sql,
 )
 from skyledger.queries.silver import SILVER_CLEAN_SQL, SILVER_SCORED_SQL
+from skyledger.sources.tables import stream_table
 
 _MARKED = f"""
 SELECT *, ingested_at = max(ingested_at) OVER (PARTITION BY ingest_year, ingest_month) AS kept
@@ -141,7 +142,7 @@ def reprocess_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns per load month what was deleted and what the three tables hold afterwards.
     """
     lake = empty_lake(spark)
-    lake.bronze.append(bronze_of(spark, data_dir), batch="imported")
+    lake.bronze.import_rows(stream_table(spark, data_dir, "flights_raw"))
     lake.silver.catch_up(lake.bronze.stream())
     deleted = drop_superseded_versions(lake).withColumnRenamed("superseded_rows", "deleted_rows")
     stored = coverage.count_layers(lake.bronze.read(), lake.silver.clean(), lake.silver.rejected())

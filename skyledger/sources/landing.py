@@ -4,12 +4,13 @@ Functions take the folder as a qualified location, and give paths relative to it
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.csv_text import typed
 from skyledger.schemas import FILING, TEXT, schema_of
@@ -19,13 +20,9 @@ from skyledger.sources.tables import FILE_STREAM_OPTIONS, local_rows
 # The columns that tell one version of a file from another.
 FILE_VERSION = ["source_file", "modified_at", "file_bytes"]
 
-_MONTH_FILE = r"^year=([0-9]{4})/month=(0[1-9]|1[0-2])/[^/]*flights_\1_\2\.csv\z"
+_MONTH_FILE = r"^year=([0-9]{4})/month=(0[1-9]|1[0-2])/([^/]*?)_?flights_\1_\2\.csv\z"
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
 
-# Fields are read as text and typed afterwards. With one column more than is ever selected, the
-# parser pads and trims lines of other widths by itself instead of treating each as malformed.
-_CSV_FIELDS = schema_of(**dict.fromkeys([*FILING.names, "surplus"], TEXT))
-
 
 def month_file_path() -> Column:
     """Where the file of a `feed`, `year` and `month` belongs."""
@@ -41,6 +38,15 @@ def folder_month(path: str) -> dict[str, Column]:
     }
 
 
+def month_file_parts() -> dict[str, Column]:
+    """The `month_key` and `feed` of a `path` that lies where its name says; otherwise null."""
+    in_place = F.col("path").rlike(_MONTH_FILE)
+    return {
+        "month_key": F.when(in_place, F.regexp_replace("path", _MONTH_FILE, "$1-$2")),
+        "feed": F.when(in_place, F.regexp_extract("path", _MONTH_FILE, 3)),
+    }
+
+
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to its `path` in the folder, from the executors."""
 
@@ -57,14 +63,14 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 
 def list_month_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that lie where their name says: `path`, `month_key` and `file_bytes`.
+    """The files that lie where their name says: `path`, `file_bytes`, `month_key` and `feed`.
 
     The month folders are listed by tasks. Unlike Spark's file sources, this sees empty files too.
     """
 
     def subfolders(location: str, pattern: str) -> list[str]:
-        entries = storage.list_folder(location).items()
-        return [name for name, entry in entries if re.fullmatch(pattern, name) and not entry.is_file]
+        names = [name for name, entry in storage.list_folder(location).items() if not entry.is_file]
+        return [name for name in names if re.fullmatch(pattern, name)]
 
     def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for month in (name for batch in batches for name in batch["folder"].to_pylist()):
@@ -81,8 +87,8 @@ def list_month_files(spark: SparkSession, folder: str) -> DataFrame:
     return (
         local_rows(spark, months, schema_of(folder=TEXT))
         .mapInArrow(list_files, "path string, file_bytes bigint")
-        .where(F.col("path").rlike(_MONTH_FILE))
-        .withColumn("month_key", F.regexp_replace("path", _MONTH_FILE, "$1-$2"))
+        .withColumns(month_file_parts())
+        .where(F.col("month_key").isNotNull())
     )
 
 
@@ -106,24 +112,49 @@ def list_file_versions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_filings(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
+def read_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and whole `content` of every non-empty file, as the file audits take them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return files.load(_without_globs(folder)).select(
+        _relative(F.col("path"), folder).alias("path"), F.col("content").cast("string")
+    )
+
+
+def stream_filings(
+    spark: SparkSession, folder: str, columns: Sequence[str], bytes_per_batch: int
+) -> DataFrame:
     """The typed lines of every file in the folder as a stream, with their lineage.
 
-    Folder names are not taken for partitions, so a line keeps its own year and month.
+    Fields are taken by their place in `columns`, whatever the header calls them. Folder names are
+    not taken for partitions, so a line keeps its own year and month.
     """
-    reader = spark.readStream.schema(_CSV_FIELDS).options(
+    reader = spark.readStream.schema(_text_fields(columns)).options(
         **_CSV_OPTIONS, **FILE_STREAM_OPTIONS, maxBytesPerTrigger=bytes_per_batch
     )
     return _typed_with_lineage(reader.csv(_without_globs(folder)), folder)
 
 
-def read_filings(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
+def read_filings(
+    spark: SparkSession, folder: str, columns: Sequence[str], paths: Iterable[str]
+) -> DataFrame:
     """Like `stream_filings`, for the given files and as a batch."""
     locations = [_without_globs(f"{folder}/{path}") for path in paths]
-    lines = spark.read.schema(_CSV_FIELDS).options(**_CSV_OPTIONS).csv(locations)
+    lines = spark.read.schema(_text_fields(columns)).options(**_CSV_OPTIONS).csv(locations)
     return _typed_with_lineage(lines, folder)
 
 
+def _text_fields(columns: Sequence[str]) -> StructType:
+    """The schema in which lines are parsed: all text, to be typed afterwards.
+
+    With one column more than is ever selected, the parser pads and trims lines of other widths by
+    itself instead of treating each as malformed.
+    """
+    names = [name.lower() for name in columns]
+    if unclear := [name for name in dict.fromkeys(FILING.names + names) if names.count(name) != 1]:
+        raise ValueError(f"the file columns must name these exactly once: {', '.join(unclear)}")
+    return schema_of(**dict.fromkeys([*names, "_surplus"], TEXT))
+
+
 def _typed_with_lineage(lines: DataFrame, folder: str) -> DataFrame:
     # The path comes percent-encoded, and url_decode would take a plus sign for a space.
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -2,26 +2,64 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import unless_configured
+from skyledger.sources import storage
+
+# With this many partitions open at once, a task writes its rows without sorting them first.
+OPEN_PARTITIONS_PER_TASK = 32
+
 
 def append(rows: DataFrame, path: str, schema: StructType) -> None:
     """Add rows to a log table in the columns and order of `schema`, creating it if absent."""
     rows.select(*schema.names).to(schema).write.mode("append").parquet(path)
 
 
+def create(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows as a new table and return that. Raises if something is already at `path`."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows, and leave the others as they are.
 
-    Spark stages the files out of sight, so an unfinished write shows nothing, and `rows` may
-    themselves be read from `path`.
+    Spark stages the files out of sight, so an unfinished write shows nothing.
     """
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def revise_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like `replace_partitions`, for rows that are derived from the very partitions they replace.
+
+    A stop in the middle of Spark's commit can leave a partition missing, and with it the input
+    for a second try. The rows therefore go to a journal beside the table first. Call
+    `finish_revision` before building on the table.
+    """
+    journal = _journal(rows.sparkSession, path)
+    rows.write.mode("overwrite").parquet(f"{journal}/rows")
+    pending = {"partition_by": list(partition_by), "schema": rows.schema.jsonValue()}
+    storage.write_note(f"{journal}/pending.json", pending)
+    finish_revision(rows.sparkSession, path)
+
+
+def finish_revision(spark: SparkSession, path: str) -> None:
+    """Move the rows of a pending revision from its journal into the table, if there is one."""
+    journal = _journal(spark, path)
+    if pending := storage.read_note(f"{journal}/pending.json"):
+        reader = spark.read.schema(StructType.fromJson(pending["schema"]))
+        replace_partitions(reader.parquet(f"{journal}/rows"), path, pending["partition_by"])
+        storage.write_note(f"{journal}/pending.json", {})
+
+
+def _journal(spark: SparkSession, path: str) -> str:
+    return f"{storage.qualify(spark, path)}.journal"
+
+
 def write_batch(
     rows: DataFrame, path: str, batch: int | str, partition_by: Sequence[str] = ()
 ) -> None:
@@ -36,6 +74,25 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Hand `store` every micro-batch that the stream holds beyond `checkpoint`, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+
+    def store_unsorted(rows: DataFrame, batch: int) -> None:
+        # A batch belongs to the stream's private copy of the session.
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        with unless_configured(rows.sparkSession, {setting: str(OPEN_PARTITIONS_PER_TASK)}):
+            store(rows, batch)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_unsorted)
+    with unless_configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # By default, every file of a batch is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        # Many rules on wide rows fuse into a method that the JVM would only ever interpret.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+    }

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.months import load_month
 from skyledger.operators.flow_log import DROPPING_EXPECTATION
 from skyledger.operators.versions import latest_version
-from skyledger.schemas import BRONZE, LONG, TEXT, TIMESTAMP, schema_of
+from skyledger.schemas import BRONZE, FILING, LONG, TEXT, TIMESTAMP, schema_of
 from skyledger.sources import landing, sinks, storage
 from skyledger.sources.scratch import materialize_counted
-from skyledger.sources.tables import read_or_empty, stream_parquet
+from skyledger.sources.tables import local_rows, read_or_empty, stream_parquet
 
 # What a line is expected to have. Failing the first drops the line; the second is only counted.
 EXPECTATIONS = {
@@ -21,34 +21,63 @@ EXPECTATIONS = {
     "has_flight_date": "flightdate IS NOT NULL",
 }
 
-# A backlog is worked off in micro-batches of this much CSV, which bounds what is cached at a time.
+# A backlog is worked off in micro-batches of this much CSV, which bounds what a stop can cost.
 BYTES_PER_BATCH = 512 << 30
 
 _COUNTS = ["lines", *EXPECTATIONS]
+_STORED_LINES = schema_of(BRONZE, modified_at=TIMESTAMP, file_bytes=LONG)
 _LOADED_FILES = schema_of(
     source_file=TEXT, modified_at=TIMESTAMP, file_bytes=LONG, **dict.fromkeys(_COUNTS, LONG)
 )
 
 
+def _line_counts() -> list[Column]:
+    passed = [F.count_if(F.expr(test)).alias(name) for name, test in EXPECTATIONS.items()]
+    return [F.count("*").alias("lines"), *passed]
+
+
 class Bronze:
-    """The append-only bronze table below `root`, with its record of the files loaded into it."""
+    """The append-only bronze table below `root`, with its record of the files loaded into it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `file_columns` names the fields of the CSV files in their order. It must include the filing
+    columns; any others are passed over.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, file_columns: Sequence[str] | None = None):
         root = storage.qualify(spark, root)
         self.spark = spark
-        self.path = f"{root}/flights"
+        self._file_columns = file_columns or FILING.names
+        self._tables = f"{root}/tables"
+        self.path = f"{self._tables}/table=flights"
         self._loaded_files = f"{root}/loaded_files"
         self._checkpoint = f"{root}/checkpoint"
+        self._import_checkpoint = f"{root}/import_checkpoint"
+        self._open_load = f"{root}/open_load.json"
 
     def read(self) -> DataFrame:
         """All rows."""
         return read_or_empty(self.spark, self.path, BRONZE, recursiveFileLookup="true")
 
+    def dropped(self) -> DataFrame:
+        """The lines that were kept out of bronze because their path names no month."""
+        path = f"{self._tables}/table=dropped"
+        return read_or_empty(self.spark, path, BRONZE, recursiveFileLookup="true")
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """All rows, as a stream."""
+        self.settle()
         storage.make_folder(self.path)
         return stream_parquet(self.spark, self.path, BRONZE, files_per_batch)
 
+    def settle(self) -> None:
+        """Make sure that the table's files are final, before another table is built on them.
+
+        A load that broke off may replace its last batch, which a stream would then read twice.
+        """
+        if storage.read_note(self._open_load):
+            raise RuntimeError("a bronze load broke off; run it again first")
+        sinks.finish_revision(self.spark, self.path)
+
     def loaded_files(self) -> DataFrame:
         """Every loaded version of a file, with its lines and how many passed each expectation."""
         return read_or_empty(self.spark, self._loaded_files, _LOADED_FILES)
@@ -74,35 +103,44 @@ class Bronze:
     def load(self, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> Counter:
         """Append the files of a landing folder that are new or were replaced, each exactly once.
 
-        All rows of one call share their `ingested_at`, so that a month's files make one version.
-        Returns the number of `lines` read, and of those that passed each expectation.
+        All rows of a load share their `ingested_at`, also if it breaks off and is run again, so
+        that a month's files make one version. Returns the number of `lines` read, and of those
+        that passed each expectation.
         """
         folder = storage.qualify(self.spark, folder)
         storage.make_folder(folder)
-        ingested_at = datetime.now(UTC)
+        sinks.finish_revision(self.spark, self.path)
+        stream = landing.stream_filings(self.spark, folder, self._file_columns, bytes_per_batch)
+        ingested_at = self._begin_load()
         totals = Counter()
 
-        # Listed ahead of the stream, so that a file that lands in between is left to the stream.
-        resumed = storage.exists(self._checkpoint)
-        listed = landing.list_file_versions(self.spark, folder) if resumed else None
-
         def store(filings: DataFrame, batch: int) -> None:
             totals.update(self._store(filings, f"new-{batch}", ingested_at))
 
-        stream = landing.stream_filings(self.spark, folder, bytes_per_batch)
+        # Listed ahead of the stream, so that a file that lands in between is left to the stream.
+        resumed = storage.exists(self._checkpoint)
+        listed = landing.list_file_versions(self.spark, folder) if resumed else None
         sinks.drain(stream, store, self._checkpoint)
         if resumed:
             totals.update(self._load_replaced(folder, listed, ingested_at))
+        storage.write_note(self._open_load, {})
         return totals
 
+    def _begin_load(self) -> datetime:
+        """The time of the load: now, or that of the load that broke off."""
+        note = storage.read_note(self._open_load) or {"began": datetime.now(UTC).isoformat()}
+        storage.write_note(self._open_load, note)
+        return datetime.fromisoformat(note["began"])
+
     def _load_replaced(self, folder: str, listed: DataFrame, ingested_at: datetime) -> dict:
         """Load the file versions that the stream passed over, as it knows files by path alone."""
         unread = listed.join(self.loaded_files(), landing.FILE_VERSION, "left_anti")
         replaced, count = materialize_counted(unread)
         if not count:
             return {}
+        # Spark's reader takes its files as a list, a part of the listing that it already holds.
         paths = replaced.select("source_file").toArrow()["source_file"].to_pylist()
-        filings = landing.read_filings(self.spark, folder, paths)
+        filings = landing.read_filings(self.spark, folder, self._file_columns, paths)
         # The number moves on only once a batch is on record, so an unfinished one is replaced.
         number = sum("=replaced-" in name for name in storage.list_folder(self._loaded_files))
         return self._store(filings, f"replaced-{number}", ingested_at, opened=replaced)
@@ -110,34 +148,54 @@ class Bronze:
     def _store(
         self, filings: DataFrame, batch: str, ingested_at: datetime, opened: DataFrame | None = None
     ) -> dict:
-        """Write a batch's rows and then record its files, with any `opened` ones without lines."""
-        filings.persist()
-        try:
-            kept = filings.where(EXPECTATIONS[DROPPING_EXPECTATION])
-            self.append(kept.withColumn("ingested_at", F.lit(ingested_at)), batch)
-
-            passed = [F.count_if(F.expr(test)).alias(name) for name, test in EXPECTATIONS.items()]
-            files = filings.groupBy(*landing.FILE_VERSION).agg(F.count("*").alias("lines"), *passed)
-            if opened is not None:
-                files = files.join(opened, landing.FILE_VERSION, "full").fillna(0, _COUNTS)
-            totals = Observation()
-            sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-            sinks.write_batch(files.observe(totals, *sums), self._loaded_files, batch)
-            return totals.get
-        finally:
-            filings.unpersist()
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows that already have the bronze columns. Repeating a `batch` replaces it."""
+        """Write a batch's lines and then record its files, with any `opened` ones without lines.
+
+        The record is counted from a few columns of what was written, so the text is parsed once
+        and nothing is cached.
+        """
+        totals = self._write_lines(filings.withColumn("ingested_at", F.lit(ingested_at)), batch)
+        if totals["lines"]:
+            reader = self.spark.read.schema(_STORED_LINES)
+            written = reader.parquet(f"{self._tables}/table=*/load_month=*/batch={batch}")
+        else:
+            written = local_rows(self.spark, [], _STORED_LINES)
+        files = written.groupBy(*landing.FILE_VERSION).agg(*_line_counts())
+        if opened is not None:
+            files = files.join(opened, landing.FILE_VERSION, "full").fillna(0, _COUNTS)
+        sinks.write_batch(files, self._loaded_files, batch)
+        return totals
+
+    def _write_lines(self, lines: DataFrame, batch: str) -> dict:
+        """Gather lines into well-sized files per month, however small or uneven the CSV files."""
+        table = F.when(F.expr(EXPECTATIONS[DROPPING_EXPECTATION]), "flights").otherwise("dropped")
+        totals = Observation()
+        routed = (
+            lines.select("*", table.alias("table"), load_month())
+            .hint("rebalance", "load_month")
+            .observe(totals, *_line_counts())
+        )
+        sinks.write_batch(routed, self._tables, batch, ["table", "load_month"])
+        return totals.get
+
+    def import_rows(self, rows: DataFrame) -> None:
+        """Take over a stream of rows that already have the bronze columns, each exactly once.
+
+        This is how a lake inherits the history of an earlier bronze table.
+        """
+
+        def store(batch_rows: DataFrame, batch: int) -> None:
+            sinks.write_batch(batch_rows, self.path, f"imported-{batch}", ["load_month"])
+
         by_month = rows.selectExpr(*BRONZE.names).select("*", load_month())
-        sinks.write_batch(by_month, self.path, batch, ["load_month"])
+        sinks.drain(by_month, store, self._import_checkpoint)
 
     def keep_latest_version(self, months: Sequence[str]) -> None:
         """Rewrite the given load months (YYYY-MM) without their older versions.
 
         No other month is read or written.
         """
+        self.settle()
         reader = self.spark.read.schema(BRONZE).option("recursiveFileLookup", "true")
         rows = reader.parquet(*(f"{self.path}/load_month={month}" for month in months))
         kept = latest_version(rows).select("*", load_month())
-        sinks.replace_partitions(kept, self.path, ["load_month"])
+        sinks.revise_partitions(kept, self.path, ["load_month"])

@@ -44,7 +44,7 @@ class KeyedTable:
         return rows.drop("period")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of their periods."""
+        """Make `rows`, which come from elsewhere, the whole content of their periods."""
         sinks.replace_partitions(rows.select("*", self.period), self.path, ["period"])
 
     def merge(
@@ -54,8 +54,15 @@ class KeyedTable:
 
         `resolve` reduces stored and new rows, told apart by `is_new`, to one row per key.
         """
-        exists = storage.exists(storage.qualify(self.spark, self.path))
-        periods = periods_in(changes, self.period) if exists else None
-        stored = self.read(periods).withColumn("is_new", F.lit(False))
-        self.replace(resolve(changes.withColumn("is_new", F.lit(True)).unionByName(stored)))
+        incoming = changes.withColumn("is_new", F.lit(True))
+        if not storage.exists(storage.qualify(self.spark, self.path)):
+            self.replace(resolve(incoming))
+            return None
+
+        sinks.finish_revision(self.spark, self.path)
+        periods = periods_in(changes, self.period)
+        if periods:
+            stored = self.read(periods).withColumn("is_new", F.lit(False))
+            merged = resolve(incoming.unionByName(stored))
+            sinks.revise_partitions(merged.select("*", self.period), self.path, ["period"])
         return periods

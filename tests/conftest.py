@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Test queries are too short for the optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
