@@ -27,13 +27,17 @@ classified AS (
   FROM cells
 ),
 ranked AS (
-  SELECT
-    *,
-    try_divide(
-      sum(timed) OVER (PARTITION BY year, month, reporting_airline ORDER BY arrdelay),
-      sum(timed) OVER (PARTITION BY year, month, reporting_airline)
-    ) AS share_no_later
+  SELECT *, try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later
   FROM classified
+  WINDOW
+    so_far AS (
+      PARTITION BY reporting_airline, year, month
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+    ),
+    in_all AS (
+      PARTITION BY reporting_airline, year, month
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )
 )
 SELECT
   year, month, reporting_airline,

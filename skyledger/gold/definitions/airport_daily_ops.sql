@@ -7,7 +7,8 @@ WITH services AS (
   SELECT
     year, month, dayofmonth, flightdate, reporting_airline,
     if(dayofweek BETWEEN 1 AND 7, dayofweek, 8) AS weekday,
-    origin, origincityname, originstatename, dest, destcityname, deststatename,
+    origin, nvl(origincityname, origin) AS origin_city, nvl(originstatename, '') AS origin_state,
+    dest, nvl(destcityname, dest) AS dest_city, nvl(deststatename, '') AS dest_state,
     count(*) AS flights,
     count_if(cancelled = 0 AND diverted = 0) AS operated,
     count_if(cancelled = 1) AS cancellations,
@@ -29,30 +30,44 @@ movements AS (
     *,
     stack(
       2,
-      'Departure', origin, origincityname, originstatename, dest,
+      'Departure', origin, origin_city, origin_state, dest,
       left_on_time, depdelay_sum, depdelay_count, taxiout_sum, taxiout_count,
-      'Arrival', dest, destcityname, deststatename, origin,
+      'Arrival', dest, dest_city, dest_state, origin,
       came_on_time, arrdelay_sum, arrdelay_count, taxiin_sum, taxiin_count
     ) AS (
       direction, airport, city, state, peer,
       on_time, delay_sum, delay_count, taxi_sum, taxi_count
     )
   FROM services
+),
+-- The highest dense rank is the number of distinct values. Two DISTINCT aggregates would triple
+-- the rows and shuffle them once more.
+numbered AS (
+  SELECT
+    *,
+    dense_rank() OVER (
+      PARTITION BY flightdate, airport, direction, year, month, dayofmonth, weekday, city, state
+      ORDER BY reporting_airline
+    ) AS nth_carrier,
+    dense_rank() OVER (
+      PARTITION BY flightdate, airport, direction, year, month, dayofmonth, weekday, city, state
+      ORDER BY peer
+    ) AS nth_peer
+  FROM movements
 )
 SELECT
   year, month, dayofmonth AS day_of_month, flightdate AS flight_date,
   elt(weekday, 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday',
       'Unknown') AS day_of_week_name,
   if(weekday IN (6, 7), 'Weekend', 'Weekday') AS is_weekend,
-  airport, coalesce(city, airport) AS airport_city, coalesce(state, '') AS airport_state, direction,
+  airport, city AS airport_city, state AS airport_state, direction,
   sum(flights) AS total_flights,
   sum(operated) AS operated_flights,
   sum(cancellations) AS cancelled_flights,
   round(try_divide(100 * sum(on_time), sum(operated)), 2) AS on_time_pct,
   round(try_divide(sum(delay_sum), sum(delay_count)), 2) AS avg_delay_min,
   round(try_divide(sum(taxi_sum), sum(taxi_count)), 2) AS avg_taxi_min,
-  bigint(size(collect_set(reporting_airline))) AS num_carriers,
-  bigint(size(collect_set(peer))) AS num_connected_airports
-FROM movements
-GROUP BY flightdate, airport, direction, year, month, dayofmonth, weekday,
-         coalesce(city, airport), coalesce(state, '')
+  bigint(max(nth_carrier)) AS num_carriers,
+  bigint(max(nth_peer)) AS num_connected_airports
+FROM numbered
+GROUP BY flightdate, airport, direction, year, month, dayofmonth, weekday, city, state

@@ -17,6 +17,7 @@ WITH cells AS (
 classified AS (
   SELECT
     *,
+    origin || '-' || dest AS route,
     cancelled = 0 AS flown,
     if(flown AND diverted = 0, flights, 0) AS operated,
     if(arrdelay <= 15, operated, 0) AS on_time,
@@ -24,22 +25,22 @@ classified AS (
   FROM cells
 ),
 ranked AS (
-  SELECT *, try_divide(sum(timed) OVER no_later, sum(timed) OVER whole_group) AS share_no_later
+  SELECT *, try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later
   FROM classified
   WINDOW
-    whole_group AS (
-      PARTITION BY year, month, origin, dest, reporting_airline,
+    so_far AS (
+      PARTITION BY route, year, month, reporting_airline, origin, dest,
                    origin_city, origin_state, dest_city, dest_state
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
     ),
-    no_later AS (
-      PARTITION BY year, month, origin, dest, reporting_airline,
+    in_all AS (
+      PARTITION BY route, year, month, reporting_airline, origin, dest,
                    origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
     )
 )
 SELECT
-  year, month, origin, origin_city, origin_state, dest, dest_city, dest_state,
-  origin || '-' || dest AS route,
+  year, month, origin, origin_city, origin_state, dest, dest_city, dest_state, route,
   reporting_airline,
   CASE
     WHEN sum(miles) / sum(flights) < 500 THEN 'Short-haul (<500 mi)'
@@ -60,5 +61,5 @@ SELECT
   round(sum(miles) FILTER (WHERE flown) / sum(flights) FILTER (WHERE flown), 2)
     AS avg_distance_miles
 FROM ranked
-GROUP BY year, month, origin, dest, reporting_airline,
+GROUP BY route, year, month, origin, dest, reporting_airline,
          origin_city, origin_state, dest_city, dest_state

@@ -19,6 +19,7 @@ WITH cells AS (
 classified AS (
   SELECT
     *,
+    origin || '-' || dest AS route,
     cancelled = 0 AS flown,
     if(flown AND diverted = 0, flights, 0) AS operated,
     if(arrdelay <= 15, operated, 0) AS on_time,
@@ -29,21 +30,33 @@ classified AS (
 ranked AS (
   SELECT
     *,
-    sum(flights) OVER (PARTITION BY origin, dest, year, month, reporting_airline) AS by_airline,
-    try_divide(sum(timed) OVER no_later, sum(timed) OVER whole_group) AS share_no_later
+    sum(flights) OVER whole_service AS airline_flights,
+    row_number() OVER service = rank() OVER service AS first_of_airline,
+    try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later
   FROM classified
   WINDOW
-    whole_group AS (
-      PARTITION BY origin, dest, year, month, origin_city, origin_state, dest_city, dest_state
+    service AS (
+      PARTITION BY route, year, month, origin, dest, reporting_airline
+      ORDER BY origin_city, origin_state, dest_city, dest_state
     ),
-    no_later AS (
-      PARTITION BY origin, dest, year, month, origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay
+    whole_service AS (
+      PARTITION BY route, year, month, origin, dest, reporting_airline
+      ORDER BY origin_city, origin_state, dest_city, dest_state
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    ),
+    so_far AS (
+      PARTITION BY route, year, month, origin, dest,
+                   origin_city, origin_state, dest_city, dest_state
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+    ),
+    in_all AS (
+      PARTITION BY route, year, month, origin, dest,
+                   origin_city, origin_state, dest_city, dest_state
+      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
     )
 )
 SELECT
-  year, month, origin, origin_city, origin_state, dest, dest_city, dest_state,
-  origin || '-' || dest AS route,
+  year, month, origin, origin_city, origin_state, dest, dest_city, dest_state, route,
   CASE
     WHEN sum(miles) / sum(flights) < 500 THEN 'Short-haul (<500 mi)'
     WHEN sum(miles) / sum(flights) < 1500 THEN 'Medium-haul (500-1500 mi)'
@@ -63,7 +76,7 @@ SELECT
                    sum(airtime_count) FILTER (WHERE flown)), 2) AS avg_airtime_min,
   round(sum(miles) FILTER (WHERE flown) / sum(flights) FILTER (WHERE flown), 2)
     AS avg_distance_miles,
-  count(DISTINCT reporting_airline) AS num_carriers,
-  round(100 * max(by_airline) / total_flights, 2) AS top_carrier_market_share
+  count_if(first_of_airline) AS num_carriers,
+  round(100 * max(airline_flights) / total_flights, 2) AS top_carrier_market_share
 FROM ranked
-GROUP BY year, month, origin, dest, origin_city, origin_state, dest_city, dest_state
+GROUP BY route, year, month, origin, dest, origin_city, origin_state, dest_city, dest_state

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flights import GRACE_MINUTES, operated
 from skyledger.schemas import FLIGHT_KEY
+from skyledger.sources import sinks
 from skyledger.sources.scratch import materialize
 
-HASH_BUCKETS = 1 << 15
+HASH_BUCKETS = 1 << 13
 
 # Ridge penalties, divided by the number of training flights: they hold back the effect of a rarely
 # seen airport and fade as evidence grows.
@@ -56,13 +57,13 @@ def _stored_model(stages: list, folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/model")
 
 
-def _stored_table(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def predict_late_arrivals(flights: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """The chance that each flight from `cutoff` on arrives late, by logistic regression."""
+    """The chance that each flight from `cutoff` on arrives late, by logistic regression.
+
+    Flights that agree in inputs and outcome are fitted as one weighted row, so the solver's many
+    passes go over the timetable rather than over the traffic.
+    """
+    inputs = ["reporting_airline", "origin", "dest", "hour", "season", "weekday"]
     examples = flights.where(operated() & F.col("arrdelay").isNotNull()).select(
         *FLIGHT_KEY,
         "dest",
@@ -80,13 +81,18 @@ def predict_late_arrivals(flights: DataFrame, cutoff: date, folder: str) -> Data
     if not known["flights"]:
         return predictions(held_out.limit(0), F.lit(None))
 
-    hasher = _hasher("reporting_airline", "origin", "dest", "hour", "season", "weekday")
+    cases = training.groupBy(*inputs, "label").agg(F.count("*").alias("flights"))
+    hasher = _hasher(*inputs)
     learner = LogisticRegression(
-        regParam=LATENESS_PENALTY / known["flights"], standardization=False, maxIter=50, tol=1e-5
+        weightCol="flights",
+        regParam=LATENESS_PENALTY / known["flights"],
+        standardization=False,
+        maxIter=50,
+        tol=1e-4,
     )
-    model = _stored_model([hasher, learner.fit(hasher.transform(training))], folder)
+    model = _stored_model([hasher, learner.fit(hasher.transform(materialize(cases)))], folder)
     scored = predictions(model.transform(held_out), vector_to_array(F.col("probability"))[1])
-    scored = _stored_table(scored, f"{folder}/predictions")
+    scored = sinks.create(scored, f"{folder}/predictions")
     _lateness_quality(scored, known["late_share"]).write.parquet(f"{folder}/quality")
     return scored
 
@@ -160,7 +166,7 @@ def predict_block_times(flights: DataFrame, cutoff: date, folder: str) -> DataFr
     )
     model = _stored_model([hasher, learner.fit(hasher.transform(materialize(services)))], folder)
     scored = predictions(model.transform(held_out), F.col("prediction"))
-    scored = _stored_table(scored, f"{folder}/predictions")
+    scored = sinks.create(scored, f"{folder}/predictions")
 
     actual = F.col("actualelapsedtime")
     by_distance = F.col("distance") * known["slope"] + known["intercept"]

@@ -7,54 +7,94 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import operated
+from skyledger.schemas import FLIGHT_KEY
 from skyledger.sources.scratch import broadcast_if_small, materialize
 
 MIN_CONNECTION_MINUTES = 45
 
+# No aircraft flies this often in a day, but a placeholder tail number can.
+MAX_LEGS_PER_TASK = 1_000_000
 
-def delay_chains(flights: DataFrame) -> DataFrame:
+_ROTATION = ["tail_number", "flightdate"]
+_DEPARTURE_ORDER = ["crsdeptime", "reporting_airline", "flight_number", "origin"]
+
+
+def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK) -> DataFrame:
     """Trace late-aircraft delay back to the flight that started it.
 
     A flight inherits delay if its aircraft came in late to the same airport and the airline
     blamed that. A chain is one root flight and the unbroken run of inheriting flights after it.
-    Work is split by aircraft and day, which also spreads a placeholder tail number.
+
+    Work is split by aircraft and day. If such a rotation is still too long for one task, chains
+    are first traced per scheduled minute, and only each minute's outermost ones are then joined.
     """
-    rotation = Window.partitionBy("tail_number", "flightdate").orderBy(
-        "crsdeptime", "reporting_airline", "flight_number", "origin"
-    )
-    inherits = (
-        (F.lag("dest").over(rotation) == F.col("origin"))
-        & (F.lag("arrdelay").over(rotation) > 0)
-        & (F.col("lateaircraftdelay") > 0)
-    )
-    legs = (
-        flights.where(operated())
-        .dropna(subset=["tail_number", "crsdeptime"])
-        .withColumn("is_root", ~inherits.eqNullSafe(True))
-        .withColumns(
-            {"leg": F.row_number().over(rotation), "chain": F.count_if("is_root").over(rotation)}
+    legs = flights.where(operated()).dropna(subset=["tail_number", "crsdeptime"])
+    runs = materialize(
+        legs.select(
+            *_ROTATION,
+            *_DEPARTURE_ORDER,
+            F.col("arrdelay").alias("root_arrdelay"),
+            F.col("lateaircraftdelay").alias("blamed"),
+            F.lit(0).alias("knock_on_flights"),
+            F.lit(0.0).alias("knock_on_minutes"),
+            F.col("dest").alias("last_dest"),
+            F.col("arrdelay").alias("last_arrdelay"),
         )
     )
-    root = F.struct("reporting_airline", "flight_number", "origin", "arrdelay")
-    chains = legs.groupBy("tail_number", "flightdate", "chain").agg(
-        F.min_by(root, "leg").alias("root"),
-        (F.count("*") - 1).alias("knock_on_flights"),
-        F.sum(F.when(~F.col("is_root"), F.col("lateaircraftdelay"))).alias("knock_on_minutes"),
-        F.max_by("dest", "leg").alias("last_dest"),
-    )
+    longest = runs.groupBy(*_ROTATION).count().agg(F.max("count")).first()[0] or 0
+    chains = _join_runs(runs, _ROTATION) if longest <= max_legs_per_task else _join_in_parts(runs)
     return chains.where(F.col("knock_on_flights") > 0).select(
-        "flightdate",
-        "root.reporting_airline",
-        "root.flight_number",
-        "root.origin",
+        *FLIGHT_KEY,
         "tail_number",
-        F.col("root.arrdelay").alias("root_arrdelay"),
+        "root_arrdelay",
         "knock_on_flights",
         "knock_on_minutes",
         "last_dest",
     )
 
 
+def _join_runs(runs: DataFrame, within: list[str]) -> DataFrame:
+    """Append each run of flights to the one before it, if its root inherits delay from that."""
+    in_order = Window.partitionBy(*within).orderBy(*_DEPARTURE_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inherits = (
+        (F.lag("last_dest").over(in_order) == F.col("origin"))
+        & (F.lag("last_arrdelay").over(in_order) > 0)
+        & (F.col("blamed") > 0)
+    )
+    numbered = runs.withColumns(
+        {"is_root": ~inherits.eqNullSafe(True), "place": F.row_number().over(in_order)}
+    ).withColumn("chain", F.count_if("is_root").over(so_far))
+
+    of_root = [c for c in (*_DEPARTURE_ORDER, "root_arrdelay", "blamed") if c not in within]
+    inherited = F.when(F.col("is_root"), 0.0).otherwise(F.col("blamed"))
+    chains = numbered.groupBy(*within, "chain").agg(
+        *(F.min_by(column, "place").alias(column) for column in of_root),
+        (F.sum("knock_on_flights") + F.count("*") - 1).alias("knock_on_flights"),
+        F.sum(F.col("knock_on_minutes") + inherited).alias("knock_on_minutes"),
+        *(F.max_by(column, "place").alias(column) for column in ("last_dest", "last_arrdelay")),
+    )
+    return chains.drop("chain")
+
+
+def _join_in_parts(runs: DataFrame) -> DataFrame:
+    """Like `_join_runs` within rotations, with at most two runs per minute meeting in one task."""
+    minute = [*_ROTATION, "crsdeptime"]
+    in_order = Window.partitionBy(*minute).orderBy(*_DEPARTURE_ORDER)
+    parts = _join_runs(runs, minute).withColumns(
+        {
+            "opens": F.lag("origin").over(in_order).isNull(),
+            "closes": F.lead("origin").over(in_order).isNull(),
+        }
+    )
+    # Only a minute's first run can still inherit, and the inner ones stay within their minute.
+    remaining = {
+        "blamed": F.when(F.col("opens"), F.col("blamed")),
+        "inside": F.when(~F.col("opens") & ~F.col("closes"), F.col("crsdeptime")),
+    }
+    return _join_runs(parts.withColumns(remaining), [*_ROTATION, "inside"])
+
+
 def _timetable(flights: DataFrame) -> DataFrame:
     """The flights as flown, in minutes of their day; of those leaving together, the quickest."""
     scheduled = F.floor(F.col("crsdeptime") / 100) * 60 + F.col("crsdeptime") % 100

@@ -1,23 +1,63 @@
 """Route networks: the importance of airports, and how many legs lie between them.
 
-Spark reduces the flights to one row per route and shuffles each network to a task of its own,
-where NumPy iterates on it. A network is as large as its route map, whatever its number of flights.
+Spark first reduces the flights to one row per route, so a network is as large as its route map,
+whatever its traffic. Networks with few airports are then solved side by side, one to a task. Any
+larger network is solved by joins instead, step by step through checkpoints, with the same result.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import operated
+from skyledger.sources.scratch import materialize, materialize_counted
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-13
 
+# With this many airports, one task holds at most a million routes or pairs.
+MAX_AIRPORTS_PER_TASK = 1_000
+
+# Every step shrinks the remaining error by the damping factor.
+_RANK_STEPS = math.ceil(math.log(RANK_TOLERANCE, DAMPING))
+
+_MONTH = ["year", "month"]
+_AIRLINE_YEAR = ["reporting_airline", "year"]
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def hub_rank(clean: DataFrame, max_airports_per_task: int = MAX_AIRPORTS_PER_TASK) -> DataFrame:
+    """The PageRank of every airport in each month's network, with routes weighted by flights."""
+    return _solve(clean, _MONTH, _rank_in_tasks, _rank_by_joins, max_airports_per_task)
+
+
+def min_legs(clean: DataFrame, max_airports_per_task: int = MAX_AIRPORTS_PER_TASK) -> DataFrame:
+    """The fewest flights between airports that an airline's routes of one year connect."""
+    return _solve(clean, _AIRLINE_YEAR, _legs_in_tasks, _legs_by_joins, max_airports_per_task)
 
-def _routes(clean: DataFrame, *network: str) -> DataFrame:
+
+def _solve(
+    clean: DataFrame, network: list[str], in_tasks: Solver, by_joins: Solver, max_airports: int
+) -> DataFrame:
+    """Give the routes of each `network` to the solver that suits its number of airports."""
     flown = clean.where(operated() & F.col("year").isNotNull())
-    return flown.groupBy(*network, "origin", "dest").agg(F.count("*").alias("flights"))
+    routes = flown.groupBy(*network, "origin", "dest").agg(F.count("*").alias("flights"))
+    routes = materialize(routes)
+    large, count = materialize_counted(
+        routes.withColumn("airport", F.explode(F.array("origin", "dest")))
+        .groupBy(*network)
+        .agg(F.count_distinct("airport").alias("airports"))
+        .where(F.col("airports") > max_airports)
+    )
+    if not count:
+        return in_tasks(routes)
+    small_ones = in_tasks(routes.join(large, network, "left_anti"))
+    return small_ones.unionByName(by_joins(routes.join(large, network, "left_semi")))
 
 
 def _number_airports(routes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,55 +66,95 @@ def _number_airports(routes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.n
     return airports.to_numpy(), places[: len(routes)], places[len(routes) :]
 
 
-def _page_rank(key: tuple, routes: pd.DataFrame) -> pd.DataFrame:
-    routes = routes.sort_values(["origin", "dest"])
-    airports, origin, dest = _number_airports(routes)
-    size, flights = len(airports), routes["flights"].to_numpy()
-    departures = np.bincount(origin, flights, size)
-    share = flights / departures[origin]
-    score = np.full(size, 1 / size)
-    # Every step shrinks the remaining error by the damping factor.
-    for _ in range(int(np.log(RANK_TOLERANCE) / np.log(DAMPING)) + 1):
-        inflow = np.bincount(dest, score[origin] * share, size)
-        stranded = score[departures == 0].sum()
-        score = (1 - DAMPING) / size + DAMPING * (inflow + stranded / size)
-    ranks = {"airport": airports, "score": score, "departures": departures.astype("int64")}
-    return pd.DataFrame({"year": key[0], "month": key[1], **ranks})
+def _rank_in_tasks(routes: DataFrame) -> DataFrame:
+    def rank(key: tuple, network: pd.DataFrame) -> pd.DataFrame:
+        network = network.sort_values(["origin", "dest"])
+        airports, origin, dest = _number_airports(network)
+        size, flights = len(airports), network["flights"].to_numpy()
+        departures = np.bincount(origin, flights, size)
+        share = flights / departures[origin]
+        score = np.full(size, 1 / size)
+        for _ in range(_RANK_STEPS):
+            inflow = np.bincount(dest, score[origin] * share, size)
+            stranded = score[departures == 0].sum()
+            score = (1 - DAMPING) / size + DAMPING * (inflow + stranded / size)
+        ranks = {"airport": airports, "score": score, "departures": departures.astype("int64")}
+        return pd.DataFrame({"year": key[0], "month": key[1], **ranks})
+
+    return routes.groupBy(*_MONTH).applyInPandas(
+        rank, "year int, month int, airport string, score double, departures bigint"
+    )
 
 
-def hub_rank(clean: DataFrame) -> DataFrame:
-    """The PageRank of every airport in each month's network, with routes weighted by flights."""
-    networks = _routes(clean, "year", "month").groupBy("year", "month")
-    return networks.applyInPandas(
-        _page_rank, "year int, month int, airport string, score double, departures bigint"
+def _rank_by_joins(routes: DataFrame) -> DataFrame:
+    """Start one unit at every airport and follow it along the routes until it has faded.
+
+    Scaled to a sum of 1, the visits that the airports collect on the way are their PageRank.
+    """
+    node = [*_MONTH, "airport"]
+    ends = F.stack(F.lit(2), "origin", "flights", "dest", F.lit(0).cast("bigint"))
+    airports = materialize(
+        routes.select(*_MONTH, ends.alias("airport", "flights"))
+        .groupBy(*node)
+        .agg(F.sum("flights").alias("departures"))
+    )
+    links = materialize(
+        routes.withColumnRenamed("origin", "airport")
+        .join(airports, node)
+        .select(*node, "dest", (DAMPING * F.col("flights") / F.col("departures")).alias("share"))
+    )
+    state = airports.select(*node, F.lit(1.0).alias("visits"), F.lit(1.0).alias("arriving"))
+    for _ in range(_RANK_STEPS):
+        onward = F.col("arriving") * F.col("share")
+        moved = links.join(state, node).select(*_MONTH, "dest", onward, onward)
+        seen = Observation()
+        state = materialize(
+            state.withColumn("arriving", F.lit(0.0))
+            .union(moved)
+            .groupBy(*node)
+            .agg(F.sum("visits").alias("visits"), F.sum("arriving").alias("arriving"))
+            .observe(seen, F.max("arriving").alias("most"))
+        )
+        if seen.get["most"] < RANK_TOLERANCE:
+            break
+    totals = state.groupBy(*_MONTH).agg(F.sum("visits").alias("total"))
+    score = (F.col("visits") / F.col("total")).alias("score")
+    return state.join(totals, _MONTH).join(airports, node).select(*node, score, "departures")
+
+
+def _legs_in_tasks(routes: DataFrame) -> DataFrame:
+    def search(key: tuple, network: pd.DataFrame) -> pd.DataFrame:
+        airports, origin, dest = _number_airports(network)
+        table = np.full((len(airports), len(airports)), -1, dtype="int32")
+        for start in np.unique(origin):
+            legs, reached, step = table[start], np.array([start]), 0
+            while reached.size:
+                legs[reached] = step
+                reached = dest[(legs[origin] == step) & (legs[dest] < 0)]
+                step += 1
+        starts, ends = np.nonzero(table > 0)
+        pairs = {"origin": airports[starts], "dest": airports[ends], "legs": table[starts, ends]}
+        return pd.DataFrame({"reporting_airline": key[0], "year": key[1], **pairs})
+
+    return routes.groupBy(*_AIRLINE_YEAR).applyInPandas(
+        search, "reporting_airline string, year int, origin string, dest string, legs int"
     )
 
 
-def _fewest_legs(key: tuple, routes: pd.DataFrame) -> pd.DataFrame:
-    airports, origin, dest = _number_airports(routes)
-    starts, ends, counts = [], [], []
-    for start in np.unique(origin):
-        legs = np.full(len(airports), -1)
-        reached, step = np.array([start]), 0
-        while reached.size:
-            legs[reached] = step
-            reached = dest[(legs[origin] == step) & (legs[dest] < 0)]
-            step += 1
-        targets = np.flatnonzero(legs > 0)
-        starts.append(np.full(targets.size, start))
-        ends.append(targets)
-        counts.append(legs[targets])
-    journeys = {
-        "origin": airports[np.concatenate(starts)],
-        "dest": airports[np.concatenate(ends)],
-        "legs": np.concatenate(counts).astype("int32"),
-    }
-    return pd.DataFrame({"reporting_airline": key[0], "year": key[1], **journeys})
-
-
-def min_legs(clean: DataFrame) -> DataFrame:
-    """The fewest flights between airports that an airline's routes of one year connect."""
-    networks = _routes(clean, "reporting_airline", "year").drop("flights")
-    return networks.groupBy("reporting_airline", "year").applyInPandas(
-        _fewest_legs, "reporting_airline string, year int, origin string, dest string, legs int"
-    )
+def _legs_by_joins(routes: DataFrame) -> DataFrame:
+    """A breadth-first search from all airports at once, which extends only its newest pairs."""
+    pair = [*_AIRLINE_YEAR, "origin", "dest"]
+    onward = routes.select(*_AIRLINE_YEAR, F.col("origin").alias("via"), "dest")
+    known, size = materialize_counted(routes.select(*pair, F.lit(1).alias("legs")))
+    legs, size_before = 1, 0
+    while size > size_before:
+        newest = known.where(F.col("legs") == legs).withColumnRenamed("dest", "via")
+        legs, size_before = legs + 1, size
+        longer = (
+            newest.join(onward, [*_AIRLINE_YEAR, "via"])
+            .where(F.col("origin") != F.col("dest"))
+            .select(*pair, F.lit(legs).alias("legs"))
+        )
+        shortest = known.union(longer).groupBy(*pair).agg(F.min("legs").alias("legs"))
+        known, size = materialize_counted(shortest)
+    return known

@@ -11,7 +11,7 @@ from skyledger.functions.flights import has_flight_key, on_time, operated, perce
 from skyledger.functions.months import load_month, month_index
 from skyledger.operators.rules import breaks_any, clean_rows
 from skyledger.schemas import BRONZE, FILING, FLIGHT_KEY
-from skyledger.sources.scratch import broadcast_if_small, materialize_counted
+from skyledger.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize_counted
 
 LOAD_MONTH = ["ingest_year", "ingest_month"]
 VERSION = [*LOAD_MONTH, "ingested_at"]
@@ -52,23 +52,39 @@ def latest_version(bronze: DataFrame) -> DataFrame:
 def newest_per_flight(rows: DataFrame) -> DataFrame:
     """One row per flight key: the latest loaded, and among those the greatest in column order.
 
-    Being a maximum, the choice is made before the shuffle too, and does not depend on how rows
-    are batched or how often they are merged.
+    Spark applies a limit of one row per key before the shuffle too, so no flight's copies meet in
+    one task. The choice does not depend on how rows are batched or how often they are merged.
     """
-    others = [name for name in BRONZE.names if name not in (*FLIGHT_KEY, "ingested_at")]
-    winner = F.expr(f"max(struct(ingested_at, {', '.join(others)}))").alias("winner")
-    winners = rows.groupBy(*FLIGHT_KEY).agg(winner)
-    return winners.select(*FLIGHT_KEY, "winner.*").selectExpr(*BRONZE.names)
+    columns = [name for name in BRONZE.names if name in rows.columns]
+    values = [name for name in columns if name not in (*FLIGHT_KEY, "ingested_at")]
+    best_first = Window.partitionBy(*FLIGHT_KEY).orderBy(*map(F.desc, ["ingested_at", *values]))
+    ranked = rows.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") == 1).selectExpr(*columns)
 
 
-def current_flights(bronze: DataFrame) -> DataFrame:
-    """The current record of every flight, from the clean rows that have a whole flight key."""
-    return newest_per_flight(clean_rows(bronze).where(has_flight_key()))
+def current_flights(bronze: DataFrame, through: str = "ingested_at") -> DataFrame:
+    """The current record of every flight, from the clean rows that have a whole flight key.
+
+    Ties are broken in column order, so columns after the last one that is needed cannot change
+    the outcome. Name that one as `through`, and they are neither read nor shuffled.
+    """
+    needed = BRONZE.names[: BRONZE.names.index(through) + 1]
+    usable = clean_rows(bronze).where(has_flight_key())
+    return newest_per_flight(usable.selectExpr(*dict.fromkeys([*needed, "ingested_at"])))
 
 
-def duplicate_flights(bronze: DataFrame) -> DataFrame:
-    """Flights filed more than once in one version, as exact repeats or with conflicting values."""
-    variants = bronze.where(has_flight_key()).groupBy(*VERSION, *FILING.names).count()
+def duplicate_flights(bronze: DataFrame, max_suspects: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Flights filed more than once in one version, as exact repeats or with conflicting values.
+
+    Counting hashes of the key finds the suspects first. If they are few enough to broadcast, only
+    their rows are compared in full; otherwise all rows are.
+    """
+    keyed = bronze.where(has_flight_key()).withColumn("hash", F.xxhash64(*VERSION, *FLIGHT_KEY))
+    repeated = keyed.groupBy("hash").count().where(F.col("count") > 1)
+    suspects, count = materialize_counted(repeated.select("hash"))
+    if count <= max_suspects:
+        keyed = keyed.join(F.broadcast(suspects), "hash", "left_semi")
+    variants = keyed.groupBy(*VERSION, *FILING.names).count()
     return (
         variants.groupBy(load_month(), "ingested_at", *FLIGHT_KEY)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))

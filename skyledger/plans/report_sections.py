@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import sum_if
@@ -283,10 +283,13 @@ def gold_section(
 def volume_section(scorecard: DataFrame) -> DataFrame:
     """The latest month's flights against its history, and the airlines that dropped out of it."""
     scorecard = materialize(scorecard.select("year", "month", "reporting_airline", "total_flights"))
+    month = Window.partitionBy("year", "month").orderBy("reporting_airline")
+    named = F.when(F.col("place") <= LISTED_CARRIERS, F.col("reporting_airline"))
     dropped = (
         volume.carriers_dropped(scorecard)
+        .withColumn("place", F.row_number().over(month))
         .groupBy("year", "month")
-        .agg(F.collect_list("reporting_airline").alias("dropped"))
+        .agg(F.count("*").alias("gone"), F.collect_list(named).alias("dropped"))
     )
     months = volume.volume_anomaly(scorecard).join(dropped, ["year", "month"], "left")
     latest = F.max_by(F.struct(*months.columns), F.struct("year", "month")).alias("latest")
@@ -301,7 +304,7 @@ def volume_section(scorecard: DataFrame) -> DataFrame:
         "prior_months",
         F.when(severity == INFO, "").otherwise(" — possible partial file"),
     )
-    gone = F.coalesce(F.array_size("dropped"), F.lit(0))
+    gone = F.coalesce("gone", F.lit(0))
     lines = F.array(
         line(
             "Flights vs trailing average",

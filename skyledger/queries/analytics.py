@@ -20,8 +20,8 @@ def _latest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.clean_rows(versions.latest_version(bronze_of(spark, data_dir)))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.current_flights(bronze_of(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
+    return versions.current_flights(bronze_of(spark, data_dir), through)
 
 
 def top_delay_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ WHERE now.flights IS NULL OR prev.flights IS NULL
 
 def delay_recovery_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline and route, the line by which departure delay turns into arrival delay."""
-    return routes.delay_recovery(_current(spark, data_dir))
+    return routes.delay_recovery(_current(spark, data_dir, through="diverted"))
 
 
 DELAY_RECOVERY_FIT_SQL = f"""
@@ -110,7 +110,7 @@ def approx_reload_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-aircraft delay traced back through an aircraft's day to the flight that started it."""
-    return journeys.delay_chains(_current(spark, data_dir))
+    return journeys.delay_chains(_current(spark, data_dir, through="lateaircraftdelay"))
 
 
 DELAY_PROPAGATION_CHAINS_SQL = f"""
@@ -170,7 +170,7 @@ SELECT * FROM reach
 
 def hub_earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, how early each airport could be reached from the busiest hub."""
-    return journeys.earliest_arrivals(_current(spark, data_dir))
+    return journeys.earliest_arrivals(_current(spark, data_dir, through="actualelapsedtime"))
 
 
 HUB_EARLIEST_ARRIVALS_SQL = f"""
@@ -199,18 +199,20 @@ FROM trips WHERE dest <> hub GROUP BY ALL
 def late_arrival_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The chance of arriving late for each flight from `cutoff` on, learnt from those before."""
     folder = new_workspace(spark, "late_arrival_model")
-    return flight_outcomes.predict_late_arrivals(_current(spark, data_dir), cutoff, folder)
+    flights = _current(spark, data_dir, through="diverted")
+    return flight_outcomes.predict_late_arrivals(flights, cutoff, folder)
 
 
 def block_time_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Realistic gate-to-gate times from `cutoff` on, and how much each schedule is padded."""
     folder = new_workspace(spark, "block_time_model")
-    return flight_outcomes.predict_block_times(_current(spark, data_dir), cutoff, folder)
+    flights = _current(spark, data_dir, through="distance")
+    return flight_outcomes.predict_block_times(flights, cutoff, folder)
 
 
 def airport_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of airports that are alike in size and departure performance."""
-    return peer_groups.airport_peer_groups(_current(spark, data_dir))
+    return peer_groups.airport_peer_groups(_current(spark, data_dir, through="cancelled"))
 
 
 def seasonal_volume_forecast(
