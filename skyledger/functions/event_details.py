@@ -3,13 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ROWS_PATH = "$.flow_progress.metrics.num_output_rows"
-_EXPECTATIONS_PATH = "$.flow_progress.data_quality.expectations"
+_ROWS_PATH = "flow_progress.metrics.num_output_rows"
+_EXPECTATIONS_PATH = "flow_progress.data_quality.expectations"
+
+
+def _detail(path: str, data_type: str) -> Column:
+    # The parser stops after the first value. Enclosing the text makes it refuse what trails that.
+    enclosed = F.concat(F.lit('[[{"details":'), "details", F.lit("}]]"))
+    return F.try_variant_get(F.try_parse_json(enclosed), f"$[0][0].details.{path}", data_type)
 
 
 def rows_written() -> Column:
     """The rows that an event reports, as a JSON integer or a string of digits; otherwise 0."""
-    value = F.try_variant_get(F.try_parse_json("details"), _ROWS_PATH, "variant")
+    value = _detail(_ROWS_PATH, "variant")
     kind, text = F.schema_of_variant(value), value.try_cast("string")
     is_count = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+\z"))
     return F.coalesce(F.when(is_count, text.try_cast("bigint")), F.lit(0))
@@ -17,7 +23,7 @@ def rows_written() -> Column:
 
 def expectation_entries() -> Column:
     """The expectation results of an event, as an array of variants."""
-    return F.try_variant_get(F.try_parse_json("details"), _EXPECTATIONS_PATH, "array<variant>")
+    return _detail(_EXPECTATIONS_PATH, "array<variant>")
 
 
 def integer_field(entry: Column, name: str) -> Column:
