@@ -7,15 +7,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_text import split_fields, typed, unquote
+from skyledger.functions.flights import sum_if
 from skyledger.functions.months import load_month
 from skyledger.schemas import DATE, FILING, TEXT
-from skyledger.sources.landing import folder_month
+from skyledger.sources.landing import folder_month, month_file_parts
 
 # From narrowest to widest; every type up to double also fits the ones after it.
 _INFERRED_TYPES = ["int", "bigint", "double", "date", "string"]
 _INT, _BIGINT, _DOUBLE, _DATE, _STRING = range(len(_INFERRED_TYPES))
 
 
+def path_placement(files: DataFrame) -> DataFrame:
+    """How acquisition and the load treat each path. No content is needed.
+
+    Acquisition only counts a file that is `in_place`, while the load takes any path that names a
+    month. A `stray_loaded` file, such as a backup, therefore doubles rows without anyone landing
+    it. The lines of a `stray_dropped` file never reach bronze.
+    """
+    placement = (
+        F.when(F.col("month_key").isNotNull(), "in_place")
+        .when(load_month().isNotNull(), "stray_loaded")
+        .otherwise("stray_dropped")
+    )
+    paths = files.withColumns(folder_month("path") | month_file_parts())
+    return paths.select("path", load_month(), placement.alias("placement"))
+
+
 def _header() -> Column:
     return F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
 
@@ -120,26 +137,37 @@ def _narrowest_type(text: Column) -> Column:
 
 
 def inferred_schema(files: DataFrame) -> DataFrame:
-    """Per load month and header name, the narrowest type that fits every single value."""
+    """Per load month and header name, the narrowest type that fits every single value.
+
+    Values are summed up per file and position, where the header's field then lends them its name.
+    """
     dated = (
         files.withColumns(folder_month("path"))
-        .select(load_month(), _header_names().alias("names"), "content")
+        .select("path", load_month(), "content")
         .where(F.col("load_month").isNotNull())
     )
-    text = F.col("text")
+    text, in_header = F.col("text"), F.col("line_no") == 1
     fields = (
-        _lines(dated, "load_month", "names")
+        _lines(dated, "path", "load_month")
         .select("*", F.posexplode(split_fields("line")).alias("position", "field"))
         .withColumn("text", unquote(F.col("field")))
-        .withColumn("type", F.when((F.col("line_no") > 1) & (text != ""), _narrowest_type(text)))
+        .withColumn("type", F.when(~in_header & (text != ""), _narrowest_type(text)))
+        .groupBy("path", "load_month", "position", "type", F.when(in_header, text).alias("name"))
+        .count()
+    )
+    columns = fields.groupBy("path", "load_month", "position").agg(
+        F.lower(F.max("name")).alias("column_name"),
+        F.min("type").alias("narrowest"),
+        F.max("type").alias("widest"),
+        sum_if(F.col("type").isNotNull(), "count").alias("filled_values"),
     )
-    narrowest, widest = F.min("type"), F.max("type")
+    narrowest, widest = F.min("narrowest"), F.max("widest")
     fitting = F.when((widest <= _DOUBLE) | (narrowest == widest), widest).otherwise(_STRING)
     return (
-        fields.groupBy("load_month", F.get("names", "position").alias("column_name"))
+        columns.where(F.col("column_name") != "")
+        .groupBy("load_month", "column_name")
         .agg(
             F.get(F.lit(_INFERRED_TYPES), fitting).alias("inferred_type"),
-            F.count("type").alias("filled_values"),
+            F.sum("filled_values").alias("filled_values"),
         )
-        .where(F.col("column_name") != "")
     )

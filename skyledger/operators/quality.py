@@ -14,6 +14,8 @@ from skyledger.functions.flights import percent, sum_if
 from skyledger.functions.months import label_index, load_month
 from skyledger.functions.severity import ERROR, WARN, severity_if
 from skyledger.operators.rules import RULES, Rule, category_of, code_of, names_in
+from skyledger.schemas import STEWARD_RULES
+from skyledger.sources.tables import local_rows
 
 REJECTION_CEILING_PCT = 5.0
 DRIFT_LIMIT_PP = 1.0
@@ -155,6 +157,32 @@ def rule_counts(scored: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     )
 
 
+def rule_catalog(scored: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Every rule with its predicate and its record over all load months.
+
+    `sole_cause_rows` break no other rule, so they would be clean if the rule were dropped.
+    """
+    alone = F.col("rejection_reason") == F.col("rule_name")
+    records = (
+        _one_row_per_rule(_count_by_reason(scored))
+        .groupBy("rule_name")
+        .agg(
+            F.sum("rows").alias("violations"),
+            sum_if(alone, "rows").alias("sole_cause_rows"),
+            F.count_distinct("load_month").alias("months_fired"),
+            F.min("load_month").alias("first_month"),
+            F.max("load_month").alias("last_month"),
+        )
+    )
+    entries = [
+        {"rule_code": r.code, "rule_name": r.name, "category": r.category, "predicate": r.predicate}
+        for r in rules
+    ]
+    catalog = local_rows(scored.sparkSession, entries, STEWARD_RULES)
+    listed = catalog.join(records, "rule_name", "left").fillna(0)
+    return listed.select(*catalog.columns, *records.columns[1:])
+
+
 def silent_rules(scored: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rules that no row of a load month broke."""
     return monthly_quality(scored, rules).select(

@@ -1,11 +1,9 @@
 """The eight gold tables, one by one and as a stored whole."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.gold.catalog import STANDARD_TABLES, Catalog
+from skyledger.gold import audit
+from skyledger.gold.catalog import Catalog
 from skyledger.gold.store import Gold
 from skyledger.operators import volume
 from skyledger.queries.common import (
@@ -18,12 +16,6 @@ from skyledger.queries.common import (
 )
 from skyledger.queries.silver import SILVER_CLEAN_SQL
 
-# The column in which each gold table counts its flights.
-FLIGHT_COUNTS = dict.fromkeys(STANDARD_TABLES, "total_flights") | {
-    "delay_cause_analysis": "total_delayed_flights",
-    "cancellation_analysis": "cancelled_flights",
-}
-
 
 def _compute(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Catalog.standard().compute(name, clean_of(spark, data_dir))
@@ -304,36 +296,34 @@ def stored_gold(spark: SparkSession, data_dir: str) -> Gold:
     return gold
 
 
-def gold_inventory(gold: Gold) -> DataFrame:
-    """The rows and flights in each stored gold table per month, and when they were written."""
-    tables = [
-        gold.read(name).select(
-            F.lit(name).alias("table_name"),
-            "year",
-            "month",
-            F.col(column).alias("flights"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-        )
-        for name, column in FLIGHT_COUNTS.items()
-    ]
-    months = reduce(DataFrame.union, tables).groupBy("table_name", "year", "month")
-    return months.agg(
-        F.count("*").alias("row_count"),
-        F.sum("flights").alias("flights"),
-        F.max("written_at").alias("written_at"),
-    )
-
-
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all gold tables from their SQL files; returns their rows and flights per month."""
-    return gold_inventory(stored_gold(spark, data_dir)).drop("written_at")
+    return audit.inventory(stored_gold(spark, data_dir)).drop("written_at")
 
 
 GOLD_REFRESH_SQL = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, year, month, count(*) AS row_count,
-      sum({FLIGHT_COUNTS[name]})::BIGINT AS flights
+      sum({audit.FLIGHT_COUNTS[name]})::BIGINT AS flights
     FROM ({sql}) GROUP BY ALL
     """
     for name, sql in GOLD_TABLE_SQL.items()
 )
+
+
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all gold tables, and check each one's flights per month against the clean rows."""
+    return audit.reconcile(stored_gold(spark, data_dir), clean_of(spark, data_dir))
+
+
+GOLD_RECONCILIATION_SQL = f"""
+WITH expected AS (
+  SELECT unnest({list(GOLD_TABLE_SQL)}) AS table_name, year, month
+  FROM ({SILVER_CLEAN_SQL}) GROUP BY year, month
+)
+SELECT expected.*, ifnull(flights, 0) AS silver_flights, silver_flights AS gold_flights,
+  0::BIGINT AS difference, 'INFO' AS severity
+FROM expected LEFT JOIN ({GOLD_REFRESH_SQL}) stored
+  ON stored.table_name = expected.table_name
+  AND stored.year IS NOT DISTINCT FROM expected.year AND stored.month = expected.month
+"""

@@ -42,6 +42,25 @@ FROM violations GROUP BY load_month, rule_code, rule_name, category
 """
 
 
+def dq_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quality rule with its predicate, its record, and the rows that it alone rejects."""
+    return quality.rule_catalog(rules.rejected_rows(bronze_of(spark, data_dir)))
+
+
+_RULE_VALUES = ", ".join(str((r.code, r.name, r.category, r.predicate)) for r in rules.RULES)
+
+DQ_RULE_CATALOG_SQL = f"""
+WITH {_VIOLATIONS}
+SELECT listed.*, count(row_id) AS violations, count(*) FILTER (broken = 1) AS sole_cause_rows,
+  count(DISTINCT load_month) AS months_fired, min(load_month) AS first_month,
+  max(load_month) AS last_month
+FROM (VALUES {_RULE_VALUES}) listed(rule_code, rule_name, category, predicate)
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY row_id) AS broken FROM violations) hits
+  ON hits.rule_code = listed.rule_code
+GROUP BY ALL
+"""
+
+
 def dq_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations rolled up to their categories, per load month."""
     return quality.severity_counts(scored_of(spark, data_dir))
