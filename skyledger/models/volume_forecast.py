@@ -1,7 +1,8 @@
 """A forecast of each airline's monthly departures per airport, with season and trend.
 
 A single series is too short and noisy to show its own seasons. The seasons and the growth are
-therefore taken from the whole network, and each series is modelled as a slowly moving share of it.
+therefore taken from the whole network, and each series is modelled as a share of it. Shares jump
+when timetables change, so the latest ones count most, and the usual one takes over further ahead.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,11 @@ SERIES = ["reporting_airline", "origin"]
 WHOLE_MONTH_SHARE = 0.75
 NEIGHBOUR_MONTHS = 3
 
-# Holds a series' trend back; with about two years of history, half of it is believed.
-TREND_PENALTY = 1_000.0
+# In a series' recent share, each month weighs this much against the month after it.
+MEMORY = 0.3
+
+# This much of the gap between the recent and the usual share is left after each further month.
+PERSISTENCE = 0.9
 
 # Half the width of the expected range, in standard deviations.
 RANGE_WIDTH = 3.0
@@ -82,7 +86,8 @@ def forecast_departures(clean: DataFrame, start: str, horizon: int) -> DataFrame
         .withColumn("flights", F.coalesce("flights", "otherwise"))
     )
     forecast = F.col("forecast")
-    margin = F.sqrt(F.greatest("variance", forecast)) * RANGE_WIDTH
+    # A count scatters by about its own root even where the share is known.
+    margin = F.sqrt(F.col("variance") + forecast) * RANGE_WIDTH
     lower_bound = F.greatest(forecast - margin, F.lit(0.0))
     fitted = _with_forecast(points, first).where((F.col("index") >= first) & F.col("has_history"))
     return fitted.select(
@@ -98,21 +103,22 @@ def forecast_departures(clean: DataFrame, start: str, horizon: int) -> DataFrame
 
 
 def _with_forecast(points: DataFrame, first: int) -> DataFrame:
-    """Fit each series' share of the network before `first` with a ridge line, and extend it."""
+    """Extend each series' share of the network from the months before `first`."""
 
     def per_series(aggregate: Column) -> Column:
         return aggregate.over(Window.partitionBy(*SERIES))
 
-    share = F.when(F.col("index") < first, F.col("flights") / F.col("expected"))
-    slope = per_series(F.regr_sxy(share, "index")) / (
-        per_series(F.regr_sxx(share, "index")) + TREND_PENALTY
-    )
-    elapsed = F.col("index") - per_series(F.regr_avgx(share, "index"))
-    fitted_share = F.greatest(per_series(F.avg(share)) + slope * elapsed, F.lit(0.0))
+    ahead = F.col("index") - first
+    share = F.when(ahead < 0, F.col("flights") / F.col("expected"))
+    weight = F.when(ahead < 0, F.pow(F.lit(MEMORY), -ahead))
+    usual = per_series(F.avg(share))
+    recent = F.try_divide(per_series(F.sum(share * weight)), per_series(F.sum(weight)))
+    gap = F.coalesce(recent - usual, F.lit(0.0)) * F.pow(F.lit(PERSISTENCE), ahead)
+    forgotten = 1 - F.pow(F.lit(PERSISTENCE), 2 * (ahead + 1))
     return points.withColumns(
         {
-            "has_history": per_series(F.count(share)) > 0,
-            "forecast": fitted_share * F.col("expected"),
-            "variance": per_series(F.var_pop(share)) * F.col("expected") ** 2,
+            "has_history": usual.isNotNull(),
+            "forecast": (usual + gap) * F.col("expected"),
+            "variance": per_series(F.var_pop(share)) * forgotten * F.col("expected") ** 2,
         }
     )
