@@ -1,11 +1,16 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from skyledger.gold.catalog import Catalog
 from skyledger.plans.lake import Lake
 from skyledger.session import build_session
+from tests.awkward_data import awkward_tables
+from tests.builders import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,15 +35,50 @@ def small_data() -> str:
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
 @pytest.fixture(scope="session")
-def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def awkward_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    """An empty lake. To be quick, its gold has only the airline scorecard and the trend."""
+    standard, definitions = Catalog.standard().sql, str(tmp_path / "definitions")
+    tables = ("airline_monthly_kpi", "monthly_trend")
+    Catalog({name: standard[name] for name in tables}).save(spark, definitions)
+    return Lake(spark, str(tmp_path / "lake"), definitions=definitions)
+
+
+@pytest.fixture
+def stopped_at():
+    """Expect a block to be broken off at a call of `owner.name` whose arguments meet `when`."""
+
+    @contextmanager
+    def block(owner, name, when=lambda *arguments: True):
+        original = getattr(owner, name)
+
+        def stopping(*arguments, **options):
+            if when(*arguments):
+                raise RuntimeError("planned stop")
+            return original(*arguments, **options)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(owner, name, stopping)
+            with pytest.raises((RuntimeError, StreamingQueryException), match="planned stop"):
+                yield
+
+    return block
