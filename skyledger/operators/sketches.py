@@ -41,9 +41,16 @@ def delay_percentiles(clean: DataFrame) -> DataFrame:
     return ranked.groupBy("dest", "year", "flights").agg(*map(percentile, PERCENTILES))
 
 
-def _sketch(column: str, precision: int) -> Column:
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which its values came. Merging it
+    # with itself makes the estimate depend on the set of values alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def _distinct(column: str, precision: int) -> Column:
     # Hashing first makes empty text count as a value; the sketch itself would skip it.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), precision)
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return _estimate(F.hll_sketch_agg(hashed, precision))
 
 
 def airport_reach(clean: DataFrame, precision: int = 13) -> DataFrame:
@@ -64,9 +71,9 @@ def airport_reach(clean: DataFrame, precision: int = 13) -> DataFrame:
     )
     return movements.groupBy("airport", "year").agg(
         F.sum("count").alias("movements"),
-        F.hll_sketch_estimate(_sketch("reporting_airline", precision)).alias("carriers"),
-        F.hll_sketch_estimate(_sketch("peer", precision)).alias("connected_airports"),
-        F.hll_sketch_estimate(_sketch("tail_number", precision)).alias("aircraft"),
+        _distinct("reporting_airline", precision).alias("carriers"),
+        _distinct("peer", precision).alias("connected_airports"),
+        _distinct("tail_number", precision).alias("aircraft"),
     )
 
 
@@ -85,7 +92,7 @@ def reload_overlap(bronze: DataFrame, precision: int = 16) -> DataFrame:
         .groupBy("load_month")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_flights"),
+            _estimate(F.hll_union_agg("sketch")).alias("distinct_flights"),
         )
         .withColumn("copies_per_flight", F.try_divide("row_count", "distinct_flights"))
     )

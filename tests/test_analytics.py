@@ -5,8 +5,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.operators import journeys, networks
+from skyledger.operators import journeys, networks, sketches
 from skyledger.queries import analytics
 from skyledger.queries.common import HAS_KEY, KEY_COLUMNS, LOAD_MONTH
 from skyledger.queries.silver import SILVER_CLEAN_SQL
@@ -128,3 +129,15 @@ def test_reload_overlap_is_close_to_the_exact_counts(spark, counted_data):
     assert all(copies == rows / flights for _, rows, flights, copies in found)
     counts = [row[:3] for row in found]
     assert_estimates(counts, run_sql(exact, counted_data), exact_columns=2, error=0.03)
+
+
+@pytest.mark.parametrize("estimate", [sketches.airport_reach, sketches.reload_overlap])
+def test_repeats_and_row_order_change_no_estimate(spark, estimate):
+    def estimates(flights):
+        return values(estimate(flights).drop("movements", "row_count", "copies_per_flight"))
+
+    number = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+    once = bronze_rows(spark, [flight()]).withColumn("flight_number", number)
+    once = once.withColumn("tail_number", F.col("flight_number").cast("string"))
+    shuffled = once.union(once).repartition(5)
+    assert estimates(once) == estimates(shuffled) == estimates(shuffled.coalesce(1))
