@@ -21,7 +21,7 @@ from skyledger.plans.report import ReportSources, write_report
 from skyledger.plans.update import run_update
 from skyledger.schemas import DOWNLOADS, STEWARD_RULES
 from skyledger.session import build_session
-from skyledger.sources import storage
+from skyledger.sources import landing, storage
 from skyledger.sources.downloads import MIN_BYTES
 
 Options = argparse.Namespace
@@ -76,8 +76,18 @@ def _alert(lake: Lake, options: Options) -> bool:
 
 def _drop_superseded(lake: Lake, options: Options) -> None:
     """Keep only the newest version of every month in bronze, and rebuild silver."""
-    months = maintenance.drop_superseded_versions(lake)
-    _show(months.where("versions > 1").orderBy("load_month"), options)
+    if options.per_file:
+        dropped = maintenance.drop_replaced_files(lake)
+    else:
+        dropped = maintenance.drop_superseded_versions(lake).where("versions > 1")
+    _show(dropped.orderBy("load_month"), options)
+
+
+def _quarantine(lake: Lake, options: Options) -> None:
+    """Store the landed values and lines that do not fit the schema, as a new table."""
+    files = landing.read_texts(lake.spark, lake.landing)
+    findings = maintenance.quarantine_misfits(files, options.table)
+    _show(findings.groupBy("problem", "column_name").count(), options)
 
 
 def _adopt_rules(lake: Lake, options: Options) -> None:
@@ -140,7 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     command("alert", _alert).add_argument(
         "--threshold", choices=SEVERITIES, default=SEVERITIES[alerts.ALERT_THRESHOLD - 1]
     )
-    command("drop-superseded", _drop_superseded)
+    command("drop-superseded", _drop_superseded).add_argument(
+        "--per-file", action="store_true", help="keep the newest version of every file instead"
+    )
+    command("quarantine", _quarantine).add_argument("table", help="where to store the findings")
     command("adopt-rules", _adopt_rules).add_argument("rules", help="Parquet table of rules")
     command("export-definitions", _export_definitions).add_argument("folder")
     command("sql", _sql).add_argument("query")

@@ -43,7 +43,7 @@ def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK)
     )
     longest = runs.groupBy(*_ROTATION).count().agg(F.max("count")).first()[0] or 0
     chains = _join_runs(runs, _ROTATION) if longest <= max_legs_per_task else _join_in_parts(runs)
-    return chains.where(F.col("knock_on_flights") > 0).select(
+    return chains.select(
         *FLIGHT_KEY,
         "tail_number",
         "root_arrdelay",
@@ -53,8 +53,11 @@ def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK)
     )
 
 
-def _join_runs(runs: DataFrame, within: list[str]) -> DataFrame:
-    """Append each run of flights to the one before it, if its root inherits delay from that."""
+def _join_runs(runs: DataFrame, within: list[str], keep_lone: bool = False) -> DataFrame:
+    """Append each run of flights to the one before it, if its root inherits delay from that.
+
+    Most flights neither inherit nor pass on any delay. They are left out unless `keep_lone`.
+    """
     in_order = Window.partitionBy(*within).orderBy(*_DEPARTURE_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inherits = (
@@ -62,9 +65,17 @@ def _join_runs(runs: DataFrame, within: list[str]) -> DataFrame:
         & (F.lag("last_arrdelay").over(in_order) > 0)
         & (F.col("blamed") > 0)
     )
-    numbered = runs.withColumns(
-        {"is_root": ~inherits.eqNullSafe(True), "place": F.row_number().over(in_order)}
-    ).withColumn("chain", F.count_if("is_root").over(so_far))
+    ends_here = F.lead("is_root", default=True).over(in_order)
+    lone = F.col("is_root") & ends_here & (F.col("knock_on_flights") == 0)
+    numbered = runs.withColumn("is_root", ~inherits.eqNullSafe(True)).withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "chain": F.count_if("is_root").over(so_far),
+            "lone": lone,
+        }
+    )
+    if not keep_lone:
+        numbered = numbered.where(~F.col("lone"))
 
     of_root = [c for c in (*_DEPARTURE_ORDER, "root_arrdelay", "blamed") if c not in within]
     inherited = F.when(F.col("is_root"), 0.0).otherwise(F.col("blamed"))
@@ -81,7 +92,7 @@ def _join_in_parts(runs: DataFrame) -> DataFrame:
     """Like `_join_runs` within rotations, with at most two runs per minute meeting in one task."""
     minute = [*_ROTATION, "crsdeptime"]
     in_order = Window.partitionBy(*minute).orderBy(*_DEPARTURE_ORDER)
-    parts = _join_runs(runs, minute).withColumns(
+    parts = _join_runs(runs, minute, keep_lone=True).withColumns(
         {
             "opens": F.lag("origin").over(in_order).isNull(),
             "closes": F.lead("origin").over(in_order).isNull(),

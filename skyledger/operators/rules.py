@@ -2,11 +2,14 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.session import unless_configured
+
 CRITICAL, MAJOR, LOGICAL = "Critical", "Major", "Logical"
 UNKNOWN_CATEGORY = "?"
 REASON_SEPARATOR = " | "
@@ -67,6 +70,17 @@ RULES = (
 )
 
 
+def forgiving(spark: SparkSession, rules: Sequence[Rule]) -> AbstractContextManager:
+    """A block in which to apply `rules`, so that one unlucky value cannot stop a job.
+
+    A division by zero or a failed cast then gives null, which breaks no rule. The standard rules
+    hold neither, and a session that asks for ANSI errors explicitly keeps them.
+    """
+    if set(rules) <= set(RULES):
+        return nullcontext()
+    return unless_configured(spark, {"spark.sql.ansi.enabled": "false"})
+
+
 def breaks_any(rules: Sequence[Rule] = RULES) -> Column:
     """Whether the row breaks at least one of `rules`; never null."""
     return F.expr(f"({' OR '.join(rule.condition for rule in rules) or 'false'}) IS TRUE")

@@ -6,7 +6,7 @@ from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.rules import UNKNOWN_CATEGORY, Rule, breaks_any
+from skyledger.operators.rules import UNKNOWN_CATEGORY, Rule, breaks_any, forgiving
 from skyledger.schemas import BRONZE, LONG, TEXT, schema_of
 from skyledger.sources.tables import local_rows
 
@@ -22,7 +22,7 @@ RULE_CHECK = schema_of(
     failed_clean_rows=LONG,
 )
 
-# What a well-formed predicate can raise on an unlucky value, such as a division by zero.
+# What a well-formed predicate can still raise on some value, such as a malformed pattern.
 _EVALUATION_ERRORS = (
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
@@ -79,8 +79,10 @@ def _count_failures(bronze: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tupl
     if not rules:
         return {}
     counts = F.array(*(F.count_if(F.expr(rule.condition)) for rule in rules)).alias("counts")
+    with forgiving(bronze.sparkSession, rules):
+        clean_and_rejected = bronze.groupBy(breaks_any().alias("rejected")).agg(counts)
     try:
-        groups = bronze.groupBy(breaks_any().alias("rejected")).agg(counts).collect()
+        groups = clean_and_rejected.collect()
     except _EVALUATION_ERRORS:
         if len(rules) == 1:
             return {}

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flights import has_flight_key, on_time, operated, percent, sum_if
 from skyledger.functions.months import load_month, month_index
+from skyledger.operators.ordering import keep_newest
 from skyledger.operators.rules import breaks_any, clean_rows
 from skyledger.schemas import BRONZE, FILING, FLIGHT_KEY
-from skyledger.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small, materialize_counted
+from skyledger.sources.scratch import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+)
 
 LOAD_MONTH = ["ingest_year", "ingest_month"]
 VERSION = [*LOAD_MONTH, "ingested_at"]
@@ -49,6 +55,31 @@ def latest_version(bronze: DataFrame) -> DataFrame:
     return bronze.join(F.broadcast(newest), VERSION, "left_semi").selectExpr(*bronze.columns)
 
 
+def file_versions(bronze: DataFrame) -> DataFrame:
+    """Every load of every file, as `current`, `replaced` by a later one, or `left_behind`.
+
+    A file is left behind if its month was loaded again without it. Keeping the newest version per
+    month deletes its rows, although nothing has taken their place.
+    """
+    loads = materialize(bronze.groupBy(*VERSION, "source_file").count())
+    months = loads.groupBy(*LOAD_MONTH).agg(F.max("ingested_at").alias("of_month"))
+    of_file = F.max("ingested_at").over(Window.partitionBy(*LOAD_MONTH, "source_file"))
+    loaded = F.col("ingested_at")
+    state = F.when(loaded < of_file, "replaced").when(loaded < F.col("of_month"), "left_behind")
+    return loads.join(months, LOAD_MONTH).select(
+        load_month(),
+        "source_file",
+        "ingested_at",
+        F.col("count").alias("row_count"),
+        state.otherwise("current").alias("state"),
+    )
+
+
+def latest_file_version(bronze: DataFrame) -> DataFrame:
+    """The rows of each file's newest load, whatever was loaded later for the rest of its month."""
+    return keep_newest(bronze, [*LOAD_MONTH, "source_file"], ["ingested_at"])
+
+
 def newest_per_flight(rows: DataFrame) -> DataFrame:
     """One row per flight key: the latest loaded, and among those the greatest in column order.
 

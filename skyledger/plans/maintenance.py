@@ -1,11 +1,12 @@
 """Jobs that revise what a lake already holds. The next update carries their effect into gold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import file_audit, steward_rules
+from skyledger.operators import file_audit, steward_rules, versions
 from skyledger.operators.rules import RULES, Rule
-from skyledger.operators.versions import superseded_by_month
 from skyledger.plans.lake import Lake
 from skyledger.sources import sinks
 from skyledger.sources.scratch import materialize
@@ -15,20 +16,37 @@ from skyledger.streaming.silver import Silver
 def drop_superseded_versions(lake: Lake) -> DataFrame:
     """Keep only the newest version of every load month in bronze, and rebuild silver to match.
 
-    A version is judged per month, not per file, so land all of a month's feeds again before
-    running this. Silver is marked outdated first: whatever step a stop interrupts, its next run
-    rebuilds it instead of taking the rewritten bronze files for new rows.
-
+    This is for months that were landed again as a whole: older rows go whatever their file.
     Returns each month's `versions`, `kept_ingested_at` and `superseded_rows`, as they were before.
     """
     lake.bronze.settle()
-    before = materialize(superseded_by_month(lake.bronze.read()))
-    reloaded = [row.load_month for row in before.where(F.col("versions") > 1).collect()]
-    if reloaded:
+    before = materialize(versions.superseded_by_month(lake.bronze.read()))
+    _thin_out(lake, before.where(F.col("versions") > 1), versions.latest_version)
+    return before
+
+
+def drop_replaced_files(lake: Lake) -> DataFrame:
+    """Keep only the newest load of every file in bronze, and rebuild silver to match.
+
+    This is for single feeds that were landed again or late. Returns the loads that were deleted.
+    """
+    lake.bronze.settle()
+    replaced = versions.file_versions(lake.bronze.read()).where(F.col("state") == "replaced")
+    _thin_out(lake, replaced, versions.latest_file_version)
+    return replaced.drop("state")
+
+
+def _thin_out(lake: Lake, affected: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the load months of `affected`.
+
+    Silver is marked outdated first: whatever step a stop interrupts, its next run rebuilds it
+    instead of taking the rewritten bronze files for new rows.
+    """
+    months = [row.load_month for row in affected.select("load_month").distinct().collect()]
+    if months:
         lake.silver.mark_outdated()
-        lake.bronze.keep_latest_version(reloaded)
+        lake.bronze.thin_out(months, keep)
     lake.silver.catch_up(lake.bronze.stream())
-    return before
 
 
 def adopt_steward_rules(
@@ -46,5 +64,5 @@ def adopt_steward_rules(
 
 
 def quarantine_misfits(files: DataFrame, path: str) -> DataFrame:
-    """Store, as a new table at `path`, the values and lines of `files` that typed loading loses."""
+    """Store the values and lines of `files` that typed loading loses, as a new table at `path`."""
     return sinks.create(file_audit.rescued_values(files), path)

@@ -11,6 +11,9 @@ from skyledger.streaming.silver import CLEAN, REJECTED
 
 BRONZE_FLOW = "lake.bronze.flights"
 
+# A backlog goes into silver in micro-batches of this many files, to bound what a stop can cost.
+FILES_PER_BATCH = 50_000
+
 Step = Callable[[Lake, UpdateLog], None]
 
 
@@ -26,7 +29,7 @@ def update_silver(lake: Lake, log: UpdateLog) -> None:
     """Score and split the new bronze rows."""
     flows = {table: f"lake.silver.{table}" for table in (CLEAN, REJECTED)}
     with log.flow(flows[CLEAN]), log.flow(flows[REJECTED]):
-        counts = lake.silver.catch_up(lake.bronze.stream())
+        counts = lake.silver.catch_up(lake.bronze.stream(FILES_PER_BATCH))
         for table, flow in flows.items():
             log.wrote(flow, counts[table])
 

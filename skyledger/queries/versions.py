@@ -42,6 +42,25 @@ WINDOW loads AS (PARTITION BY ingest_year, ingest_month ORDER BY ingested_at)
 """
 
 
+def bronze_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load of every file, to see beforehand what removing older versions would delete."""
+    return versions.file_versions(bronze_of(spark, data_dir))
+
+
+BRONZE_FILE_VERSIONS_SQL = f"""
+WITH loads AS (
+  SELECT {LOAD_MONTH} AS load_month, source_file, ingested_at, count(*) AS row_count
+  FROM flights_raw GROUP BY ALL
+)
+SELECT loads.*,
+  CASE WHEN bool_or(later.source_file = loads.source_file) THEN 'replaced'
+       WHEN count(later.source_file) > 0 THEN 'left_behind' ELSE 'current' END AS state
+FROM loads LEFT JOIN loads later
+  ON later.load_month = loads.load_month AND later.ingested_at > loads.ingested_at
+GROUP BY ALL
+"""
+
+
 def bronze_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as if every month had been loaded only once, in its newest version."""
     return versions.latest_version(bronze_of(spark, data_dir))

@@ -113,7 +113,10 @@ def list_file_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and whole `content` of every non-empty file, as the file audits take them."""
+    """The `path` and whole `content` of every non-empty file, as the file audits take them.
+
+    Each file becomes one value, so it must fit an executor's memory and stay below 2 GB.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return files.load(_without_globs(folder)).select(
         _relative(F.col("path"), folder).alias("path"), F.col("content").cast("string")

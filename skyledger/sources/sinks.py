@@ -93,6 +93,6 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # By default, every file of a batch is looked up by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
         "spark.sql.files.openCostInBytes": "1m",
-        # Many rules on wide rows fuse into a method that the JVM would only ever interpret.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Steps on whole filings would fuse into a method that the JVM optimises late or never.
+        "spark.sql.codegen.maxFields": "30",
     }

@@ -1,7 +1,7 @@
 """The bronze layer: every landed CSV line, typed, with the file and the load it came from."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.months import load_month
 from skyledger.operators.flow_log import DROPPING_EXPECTATION
-from skyledger.operators.versions import latest_version
 from skyledger.schemas import BRONZE, FILING, LONG, TEXT, TIMESTAMP, schema_of
 from skyledger.sources import landing, sinks, storage
 from skyledger.sources.scratch import materialize_counted
@@ -189,13 +188,13 @@ class Bronze:
         by_month = rows.selectExpr(*BRONZE.names).select("*", load_month())
         sinks.drain(by_month, store, self._import_checkpoint)
 
-    def keep_latest_version(self, months: Sequence[str]) -> None:
-        """Rewrite the given load months (YYYY-MM) without their older versions.
+    def thin_out(self, months: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the given load months (YYYY-MM) with the rows that `keep` chooses of each.
 
         No other month is read or written.
         """
         self.settle()
         reader = self.spark.read.schema(BRONZE).option("recursiveFileLookup", "true")
         rows = reader.parquet(*(f"{self.path}/load_month={month}" for month in months))
-        kept = latest_version(rows).select("*", load_month())
+        kept = keep(rows).select("*", load_month())
         sinks.revise_partitions(kept, self.path, ["load_month"])

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.rules import RULES, Rule, score
+from skyledger.operators.rules import RULES, Rule, forgiving, score
 from skyledger.schemas import INT, LONG, SILVER, schema_of
 from skyledger.sources import sinks, storage
 from skyledger.sources.tables import read_or_empty
@@ -108,7 +108,9 @@ class Silver:
         def store(scored: DataFrame, batch: int) -> None:
             totals.update(self.store_batch(scored, batch, generation))
 
-        sinks.drain(score(bronze, rules), store, f"{self._root}/{generation}/checkpoint")
+        with forgiving(self.spark, rules):
+            stream = score(bronze, rules)
+        sinks.drain(stream, store, f"{self._root}/{generation}/checkpoint")
         return totals
 
     def _read(self, table: str) -> DataFrame:

@@ -59,6 +59,19 @@ def test_unusable_definitions_are_refused(sql, error):
         list(Catalog(sql).stages())
 
 
+def test_a_definition_that_fails_on_the_data_leaves_its_table_as_it_was(spark, tmp_path):
+    def refresh_with(figure: str) -> None:
+        sql = f"SELECT year, month, {figure} AS figure FROM {{flights_clean}}"
+        Catalog({"figures": sql}).save(spark, str(tmp_path / "definitions"))
+        gold.refresh(bronze_rows(spark, [flight()]).repartition(2))
+
+    gold = Gold(spark, str(tmp_path / "gold"), str(tmp_path / "definitions"))
+    refresh_with("distance")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        refresh_with("distance / arrdelay")
+    assert values(gold.read("figures")) == [(2025, 1, 400.0)]
+
+
 def test_refreshing_the_touched_months_equals_a_full_refresh(spark, tmp_path):
     def month(day: str, **changes) -> list[dict]:
         return [flight(day, arrdelay=30.0, **changes), cancelled_flight(day, **changes)]

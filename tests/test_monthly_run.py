@@ -11,7 +11,16 @@ from skyledger.queries import acquisition
 from skyledger.schemas import DOWNLOADS, STEWARD_RULES
 from skyledger.sources.tables import local_rows
 from skyledger.streaming.silver import Silver
-from tests.builders import archive, csv_text, data_folder, download, flight, values, write_parquet
+from tests.builders import (
+    archive,
+    csv_text,
+    data_folder,
+    download,
+    flight,
+    land,
+    values,
+    write_parquet,
+)
 
 RUN_DATE = date(2025, 4, 16)
 FLIGHTS_PER_MONTH = 4_000
@@ -87,6 +96,13 @@ def test_a_lake_can_be_run_from_the_command_line(lake, tmp_path, command, capsys
     assert "|1234 " in capsys.readouterr().out
 
 
+def test_misfits_in_the_landing_folder_can_be_quarantined(spark, lake, tmp_path, command):
+    land(lake.landing, "loose.csv", csv_text([flight(), flight(distance="far")]))
+    assert command("quarantine", tmp_path / "findings") == 0
+    findings = spark.read.parquet(str(tmp_path / "findings"))
+    assert values(findings) == [("loose.csv", 3, "bad_value", "distance", "far")]
+
+
 def test_exporting_definitions_keeps_those_that_were_edited(tmp_path, command):
     folder = tmp_path / "definitions"
     (folder / "monthly_trend.sql").write_text("edited")

@@ -66,7 +66,9 @@ def test_an_invalid_steward_rule_is_reported_and_stops_no_other(spark):
     expected = {
         "TaxiOut > 20": ("fired", 2, 1),
         "taxiout > 20 -- a remark": ("fired", 2, 1),
+        "1 / (taxiout - 10) > 0": ("fired", 2, 1),
         "cancellationcode <> 'A'": ("silent", 0, 0),
+        "CAST(tail_number AS INT) > 0": ("silent", 0, 0),
         None: invalid,
         "taxiout > (20 AND": invalid,
         "true) OR (true": invalid,
@@ -77,7 +79,7 @@ def test_an_invalid_steward_rule_is_reported_and_stops_no_other(spark):
         "lag(taxiout) OVER (ORDER BY deptime) > 20": invalid,
         "taxiout > (SELECT 20)": invalid,
         "rand() < 0.5": invalid,
-        "1 / (taxiout - 10) > 0": invalid,
+        "origin RLIKE '(' || dest": invalid,
     }
     table = [steward_rule(f"S{n:02d}", predicate) for n, predicate in enumerate(expected)]
     bronze = bronze_rows(spark, [flight(), flight(taxiout=30.0), flight(taxiout=30.0, month=13)])

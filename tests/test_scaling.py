@@ -87,12 +87,18 @@ def test_trailing_aggregates_in_blocks_equal_a_plain_window(spark, many_ranges,
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
-    def checkpoints() -> set:
-        return set(local_path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
-
-    before = checkpoints()
+    shared = local_path(scratch.shared_folder(spark))
+    checkpoints = local_path(spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.glob("rdd-*"))
     _, count = scratch.materialize_counted(spark.range(7))
-    assert count == 7 and len(checkpoints() - before) == 1
+    assert count == 7 and checkpoints.is_relative_to(shared)
+    assert len(set(checkpoints.glob("rdd-*")) - before) == 1
+
+
+def test_duplicates_are_the_same_when_the_suspects_are_too_many_to_broadcast(spark, awkward_data):
+    bronze = bronze_of(spark, awkward_data)
+    unfiltered = versions.duplicate_flights(bronze, max_suspects=0)
+    assert_same_rows(unfiltered, versions.duplicate_flights(bronze))
 
 
 def test_only_a_counted_small_side_is_marked_for_broadcast(spark):
@@ -102,7 +108,7 @@ def test_only_a_counted_small_side_is_marked_for_broadcast(spark):
 
 
 def test_a_job_leaves_the_settings_of_its_session_alone(spark):
-    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
     with unless_configured(spark, {chosen: "3", left_open: "1m"}):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "1m")
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("8", None)

@@ -130,13 +130,13 @@ def test_a_rebuild_takes_effect_only_when_whole_and_its_rules_stay(
     spark, tmp_path, feed, stopped_at
 ):
     silver = Silver(spark, str(tmp_path / "silver"))
-    stricter = [*rules.RULES, rules.Rule("S1", "Odd number", "Major", "flight_number % 2 = 1")]
+    stricter = [*rules.RULES, rules.Rule("S1", "Divides nine", "Major", "9 % flight_number = 0")]
     silver.catch_up(feed.add(flight(flight_number=1), flight(flight_number=2)))
     with stopped_at(sinks, "write_batch"):
         silver.rebuild(feed.add(), stricter)
     assert values(silver.clean(), "flight_number") == [1, 2]
 
     silver.rebuild(feed.add(), stricter)
-    silver.catch_up(feed.add(flight(flight_number=3)))
-    assert values(silver.clean(), "flight_number") == [2]
+    silver.catch_up(feed.add(flight(flight_number=3), flight(flight_number=0)))
+    assert values(silver.clean(), "flight_number") == [0, 2]
     assert values(silver.rejected(), "flight_number") == [1, 3]

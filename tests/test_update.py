@@ -74,6 +74,16 @@ def test_dropping_superseded_versions_reaches_gold_even_across_a_stop(lake, stop
     assert lake.silver.scored().count() == lake.bronze.read().count() == 3
 
 
+def test_dropping_replaced_files_keeps_the_other_feeds_of_the_month(lake):
+    for feed, number in [("main", 1), ("other", 2), ("main", 3)]:
+        land(lake.landing, month_file("2025-01", feed), csv_text([flight(flight_number=number)]))
+        lake.bronze.load(lake.landing)
+    dropped = maintenance.drop_replaced_files(lake)
+    assert values(dropped, "source_file", "row_count") == [(month_file("2025-01"), 1)]
+    assert values(lake.bronze.read(), "flight_number") == [2, 3]
+    assert values(lake.silver.clean(), "flight_number") == [2, 3]
+
+
 def test_a_quarantine_never_takes_the_place_of_an_existing_folder(spark, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
