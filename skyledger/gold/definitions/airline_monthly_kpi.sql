@@ -7,7 +7,8 @@
 WITH cells AS (
   SELECT
     year, month, reporting_airline, cancelled, diverted, arrdelay,
-    CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END AS haul,
+    CASE WHEN distance < 500 THEN 'short' WHEN distance < 1500 THEN 'medium' ELSE 'long' END
+      AS haul,
     count(*) AS flights,
     sum(distance) AS miles,
     sum(depdelay) AS depdelay_sum, count(depdelay) AS depdelay_count,

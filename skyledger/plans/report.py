@@ -33,7 +33,7 @@ Opener = Callable[[], DataFrame]
 
 @dataclass(frozen=True)
 class ReportSources:
-    """The tables to report on. They are opened by the sections, so a broken one costs only those."""
+    """The tables to report on. The sections open them, so a broken one costs only those."""
 
     bronze: Opener
     clean: Opener

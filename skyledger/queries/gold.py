@@ -246,8 +246,10 @@ SELECT now.* EXCLUDE (nth), prev.on_time_pct AS prev_month_otp,
   if(abs(mom_otp_change) > 1, if(mom_otp_change > 0, 'Improving', 'Declining'), 'Stable')
     AS otp_trend_direction
 FROM scorecard now
-LEFT JOIN scorecard prev ON prev.reporting_airline = now.reporting_airline AND prev.nth = now.nth - 1
-LEFT JOIN scorecard old ON old.reporting_airline = now.reporting_airline AND old.nth = now.nth - 12
+LEFT JOIN scorecard prev
+  ON prev.reporting_airline = now.reporting_airline AND prev.nth = now.nth - 1
+LEFT JOIN scorecard old
+  ON old.reporting_airline = now.reporting_airline AND old.nth = now.nth - 12
 """
 
 

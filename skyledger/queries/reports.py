@@ -23,7 +23,7 @@ _LATEST_UPDATE = f"(SELECT update_id FROM ({operations.OPS_LATEST_RUN_SQL}))"
 
 
 def _section_sql(tables: str, *parts: str) -> str:
-    """SQL that numbers the lines of `parts`, which select place, severity, metric, value, detail."""
+    """SQL that numbers the lines of `parts`. Each gives a line's place and then its four texts."""
     columns = "place, severity, metric, value, detail"
     lines = " UNION ALL ".join(
         f"SELECT {number} AS part, * FROM (SELECT {part}) AS lines({columns})"

@@ -13,13 +13,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS = {
+# Settings that suit work on whole filings. Streams apply them in any session.
+WIDE_ROW_SETTINGS = {
+    # Filings pack so well that a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Steps on all their columns would fuse into a method that the JVM optimises late or never.
+    "spark.sql.codegen.maxFields": "30",
+}
+
+_SETTINGS = WIDE_ROW_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Filings pack so well that a few megabytes are already worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     # One update generates several hundred classes; the default keeps only a hundred compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every stream gets a class loader of its own, and compiles them all again.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.session import unless_configured
+from skyledger.session import WIDE_ROW_SETTINGS, unless_configured
 from skyledger.sources import storage
 
 # With this many partitions open at once, a task writes its rows without sorting them first.
@@ -88,11 +88,6 @@ def drain(
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    cores = spark.sparkContext.defaultParallelism
-    return {
-        # By default, every file of a batch is looked up by a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
-        "spark.sql.files.openCostInBytes": "1m",
-        # Steps on whole filings would fuse into a method that the JVM optimises late or never.
-        "spark.sql.codegen.maxFields": "30",
-    }
+    # By default, every file of a batch is looked up by a task of its own.
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return WIDE_ROW_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
