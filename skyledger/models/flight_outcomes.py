@@ -28,6 +28,9 @@ HASH_BUCKETS = 1 << 13
 LATENESS_PENALTY = 20.0
 BLOCK_TIME_PENALTY = 100.0
 
+# Every step is a pass over the training rows. Further ones change only the loss's fourth decimal.
+SOLVER_STEPS = 20
+
 _MIN_PROBABILITY = 1e-6
 _MIN_BLOCK_MINUTES = 1.0
 _AUC_DECIMALS = 4
@@ -87,8 +90,7 @@ def predict_late_arrivals(flights: DataFrame, cutoff: date, folder: str) -> Data
         weightCol="flights",
         regParam=LATENESS_PENALTY / known["flights"],
         standardization=False,
-        maxIter=50,
-        tol=1e-4,
+        maxIter=SOLVER_STEPS,
     )
     model = _stored_model([hasher, learner.fit(hasher.transform(materialize(cases)))], folder)
     scored = predictions(model.transform(held_out), vector_to_array(F.col("probability"))[1])
@@ -161,8 +163,7 @@ def predict_block_times(flights: DataFrame, cutoff: date, folder: str) -> DataFr
         weightCol="flights",
         regParam=BLOCK_TIME_PENALTY / known["flights"],
         standardization=False,
-        maxIter=50,
-        tol=1e-5,
+        maxIter=SOLVER_STEPS,
     )
     model = _stored_model([hasher, learner.fit(hasher.transform(materialize(services)))], folder)
     scored = predictions(model.transform(held_out), F.col("prediction"))

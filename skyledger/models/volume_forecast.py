@@ -24,7 +24,7 @@ MEMORY = 0.3
 PERSISTENCE = 0.9
 
 # Half the width of the expected range, in standard deviations.
-RANGE_WIDTH = 3.0
+RANGE_WIDTH = 2.0
 
 
 def _network_curve(monthly: DataFrame, first: int, last: int) -> DataFrame:

@@ -77,7 +77,7 @@ class AirportDepartures(CurrentFlights):
     def _merge(self, scored: DataFrame, batch: int) -> list[str] | None:
         periods = super()._merge(scored, batch)
         figures = daily_departures(self.flights.read(periods))
-        self.departures.replace(figures.repartition(flight_period()))
+        self.departures.replace(figures.hint("rebalance"))
         return periods
 
 
