@@ -117,6 +117,7 @@ class Gold:
         return seen.get["rows"]
 
     def _rebuild(self, catalog: Catalog, name: str, rows: DataFrame) -> int:
+        self._claim(name)
         partitions = _PARTITIONS if catalog.by_month(name) else []
         arranged, seen = _arranged(rows, partitions)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -125,6 +126,14 @@ class Gold:
         storage.write_note(self._note(name), note)
         return seen.get["rows"]
 
+    def _claim(self, name: str) -> None:
+        """Mark a table's folder as gold's own. One that was there before is refused."""
+        marker = f"{self._root}/_claimed/{name}"
+        if not storage.exists(marker):
+            if storage.exists(f"{self._root}/{name}"):
+                raise FileExistsError(f"{self._root}/{name} exists and is not a gold table")
+            storage.write_text(marker, "")
+
     def _note(self, name: str) -> str:
         # Inside the table's folder, so that the note never outlives the data it describes.
         return f"{self._root}/{name}/_definition.json"

@@ -7,7 +7,15 @@ import pytest
 from skyledger.gold import audit
 from skyledger.gold.catalog import STANDARD_TABLES, Catalog
 from skyledger.gold.store import Gold
-from tests.builders import bronze_rows, cancelled_flight, flight, stored_files, values
+from tests.builders import (
+    bronze_rows,
+    cancelled_flight,
+    flight,
+    land,
+    local_path,
+    stored_files,
+    values,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -72,6 +80,13 @@ def test_a_definition_that_fails_on_the_data_leaves_its_table_as_it_was(spark, t
     assert values(gold.read("figures")) == [(2025, 1, 400.0)]
 
 
+def test_a_refresh_never_replaces_a_folder_that_gold_did_not_create(spark, lake):
+    land(lake.root, "gold/airline_monthly_kpi/precious", "kept")
+    with pytest.raises(FileExistsError):
+        lake.gold.refresh(bronze_rows(spark, [flight()]))
+    assert (local_path(lake.root) / "gold/airline_monthly_kpi/precious").read_text() == "kept"
+
+
 def test_refreshing_the_touched_months_equals_a_full_refresh(spark, tmp_path):
     def month(day: str, **changes) -> list[dict]:
         return [flight(day, arrdelay=30.0, **changes), cancelled_flight(day, **changes)]
