@@ -93,15 +93,20 @@ def newest_per_flight(rows: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") == 1).selectExpr(*columns)
 
 
-def current_flights(bronze: DataFrame, through: str = "ingested_at") -> DataFrame:
-    """The current record of every flight, from the clean rows that have a whole flight key.
+def flight_records(bronze: DataFrame, through: str = "ingested_at") -> DataFrame:
+    """The rows that can become a flight's record: the clean ones with a whole flight key.
 
-    Ties are broken in column order, so columns after the last one that is needed cannot change
-    the outcome. Name that one as `through`, and they are neither read nor shuffled.
+    Ties between them are broken in column order, so columns after the last one that is needed
+    cannot change the outcome. Name that one as `through`, and they are left out.
     """
     needed = BRONZE.names[: BRONZE.names.index(through) + 1]
     usable = clean_rows(bronze).where(has_flight_key())
-    return newest_per_flight(usable.selectExpr(*dict.fromkeys([*needed, "ingested_at"])))
+    return usable.selectExpr(*dict.fromkeys([*needed, *FLIGHT_KEY, "ingested_at"]))
+
+
+def current_flights(bronze: DataFrame, through: str = "ingested_at") -> DataFrame:
+    """The current record of every flight, with its columns up to `through`."""
+    return newest_per_flight(flight_records(bronze, through))
 
 
 def duplicate_flights(bronze: DataFrame, max_suspects: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -17,7 +17,7 @@ def flights_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per flight, kept by merging each load over the earlier ones."""
     job = CurrentFlights(spark, new_workspace(spark, "current_flights"))
     job.catch_up(stream_table(spark, data_dir, "flights_raw"))
-    return job.flights.read()
+    return job.read()
 
 
 FLIGHTS_UPSERT_SQL = f"""
@@ -32,7 +32,7 @@ def stream_airport_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departure figures per airport, in which a refiled flight replaces its earlier self."""
     job = AirportDepartures(spark, new_workspace(spark, "airport_departures"))
     job.catch_up(stream_table(spark, data_dir, "flights_raw"))
-    return job.departures.read()
+    return job.read()
 
 
 STREAM_AIRPORT_DEPARTURES_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.flights import GRACE_MINUTES, has_flight_key, sum_if
 from skyledger.operators.rules import score
-from skyledger.operators.versions import newest_per_flight
+from skyledger.operators.versions import flight_records, newest_per_flight
 from skyledger.schemas import BRONZE, DATE, DOUBLE, FILING, LONG, SILVER, TEXT, schema_of
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_or_empty
@@ -48,6 +48,10 @@ class CurrentFlights:
         self._quarantine = f"{root}/quarantine"
         self._checkpoint = f"{root}/checkpoint"
 
+    def read(self) -> DataFrame:
+        """The current record of every flight."""
+        return self.flights.read()
+
     def quarantined(self) -> DataFrame:
         """The rows that were not merged, because they break a rule or lack part of their key."""
         return read_or_empty(self.spark, self._quarantine, SILVER)
@@ -56,29 +60,38 @@ class CurrentFlights:
         """Merge the rows of the `bronze` stream not seen before."""
         sinks.drain(score(bronze), self._merge, self._checkpoint)
 
-    def _merge(self, scored: DataFrame, batch: int) -> list[str] | None:
+    def _merge(self, scored: DataFrame, batch: int) -> None:
         usable = F.col("rejection_reason").isNull() & has_flight_key()
         set_aside = scored.where(~usable).fillna({"rejection_reason": INCOMPLETE_KEY})
         sinks.write_batch(set_aside, self._quarantine, batch)
-        return self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
+        self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
 
 
-class AirportDepartures(CurrentFlights):
-    """Current flights together with their daily departure figures per airport.
+class AirportDepartures:
+    """Daily departure figures per airport below `root`, from each flight's current record.
 
-    The figures of a touched month are derived anew from its merged flights. A corrected flight
+    The figures of a touched month are derived anew from its merged records. A corrected flight
     thereby withdraws what its predecessor added, and a replayed batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.departures = KeyedTable(spark, f"{root}/departures", _DEPARTURES, flight_period())
-
-    def _merge(self, scored: DataFrame, batch: int) -> list[str] | None:
-        periods = super()._merge(scored, batch)
-        figures = daily_departures(self.flights.read(periods))
-        self.departures.replace(figures.hint("rebalance"))
-        return periods
+        self.spark = spark
+        self._departures = KeyedTable(spark, f"{root}/departures", _DEPARTURES, flight_period())
+        self._records = f"{root}/records"
+        self._checkpoint = f"{root}/checkpoint"
+
+    def read(self) -> DataFrame:
+        """The figures of every airport and day."""
+        return self._departures.read()
+
+    def catch_up(self, bronze: DataFrame) -> None:
+        """Revise the figures with the rows of the `bronze` stream not seen before."""
+        sinks.drain(flight_records(bronze, through="cancelled"), self._revise, self._checkpoint)
+
+    def _revise(self, changes: DataFrame, _batch: int) -> None:
+        records = KeyedTable(self.spark, self._records, changes.schema, flight_period())
+        periods = records.merge(changes, newest_per_flight)
+        self._departures.replace(daily_departures(records.read(periods)), compact=True)
 
 
 class DistinctFilings:

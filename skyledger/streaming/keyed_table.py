@@ -43,9 +43,14 @@ class KeyedTable:
             rows = rows.where(F.col("period").isin(periods))
         return rows.drop("period")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which come from elsewhere, the whole content of their periods."""
-        sinks.replace_partitions(rows.select("*", self.period), self.path, ["period"])
+    def replace(self, rows: DataFrame, compact: bool = False) -> None:
+        """Make `rows`, which come from elsewhere, the whole content of their periods.
+
+        `compact` spends a shuffle on gathering them into few files.
+        """
+        dated = rows.select("*", self.period)
+        arranged = dated.hint("rebalance", "period") if compact else dated
+        sinks.replace_partitions(arranged, self.path, ["period"])
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]

@@ -43,29 +43,29 @@ def forget_commit(checkpoint, batch: int) -> None:
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
-def _current_flights(stream, root):
-    job = CurrentFlights(stream.sparkSession, root)
-    job.catch_up(stream)
-    return job.flights.read()
+def caught_up(job_class):
+    """Give a job class the shape of a monitor: from a stream and a folder to the stored table."""
 
+    def run(stream, root):
+        job = job_class(stream.sparkSession, root)
+        job.catch_up(stream)
+        return job.read()
 
-def _distinct_filings(stream, root):
-    job = DistinctFilings(stream.sparkSession, root)
-    job.catch_up(stream)
-    return job.read()
+    return run
 
 
 @pytest.mark.parametrize(
     ("job", "table", "sql"),
     [
-        (_current_flights, "flights_raw", streams.FLIGHTS_UPSERT_SQL),
-        (_distinct_filings, "flights_raw", streams.STREAM_DISTINCT_FILINGS_SQL),
+        (caught_up(CurrentFlights), "flights_raw", streams.FLIGHTS_UPSERT_SQL),
+        (caught_up(AirportDepartures), "flights_raw", streams.STREAM_AIRPORT_DEPARTURES_SQL),
+        (caught_up(DistinctFilings), "flights_raw", streams.STREAM_DISTINCT_FILINGS_SQL),
         (monitors.track_airline_headlines, "flights_raw", streams.STREAM_AIRLINE_KPI_SQL),
         (monitors.track_file_rejections, "flights_raw", streams.STREAM_REJECTION_MONITOR_SQL),
         (monitors.track_flow_health, "flow_events", streams.STREAM_FLOW_HEALTH_SQL),
         (monitors.track_report_alerts, "run_reports", streams.STREAM_REPORT_ALERTS_SQL),
     ],
-    ids=["current", "distinct", "headlines", "rejections", "flow_health", "alerts"],
+    ids=["current", "departures", "distinct", "headlines", "rejections", "flow_health", "alerts"],
 )
 def test_arrival_order_and_a_replayed_batch_change_nothing(
     spark, tmp_path, awkward_data, job, table, sql
@@ -80,7 +80,7 @@ def test_arrival_order_and_a_replayed_batch_change_nothing(
 
 
 def test_a_correction_replaces_its_flight_and_rewrites_only_that_month(spark, tmp_path, feed):
-    job = AirportDepartures(spark, str(tmp_path / "job"))
+    job = CurrentFlights(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
     february = stored_files(f"{job.flights.path}/period=202502")
 
@@ -89,13 +89,21 @@ def test_a_correction_replaces_its_flight_and_rewrites_only_that_month(spark, tm
     rejected = flight(distance=0.0, ingested_at=utc(2026, 2, 1))
     job.catch_up(feed.add(corrected, outdated, rejected, flight(flight_number=None)))
 
-    figures = values(job.departures.read(), "flights", "cancelled_flights", "delay_minutes")
-    assert figures == [(1, 0, 20.0), (1, 1, 0.0)]
+    assert values(job.read(), "month", "cancelled", "depdelay") == [(1, 1.0, None), (2, 0.0, 20.0)]
     assert february and stored_files(f"{job.flights.path}/period=202502") == february
     reasons = values(job.quarantined(), "rejection_reason")
     assert reasons == ["DQ07: Non-positive distance", "Incomplete flight key"]
 
 
+def test_a_correction_withdraws_what_its_flight_added_to_the_day(spark, tmp_path, feed):
+    job = AirportDepartures(spark, str(tmp_path / "job"))
+    job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
+    job.catch_up(feed.add(cancelled_flight(ingested_at=utc(2026, 1, 1))))
+    job.catch_up(feed.add(flight(distance=0.0, ingested_at=utc(2026, 2, 1))))
+    figures = values(job.read(), "flights", "cancelled_flights", "delay_minutes")
+    assert figures == [(1, 0, 20.0), (1, 1, 0.0)]
+
+
 def test_a_stop_inside_the_commit_of_a_merge_loses_no_stored_flight(
     spark, tmp_path, feed, stopped_at
 ):
@@ -107,7 +115,7 @@ def test_a_stop_inside_the_commit_of_a_merge_loses_no_stored_flight(
     shutil.rmtree(tmp_path / "job" / "flights" / "period=202501")
 
     job.catch_up(feed.add())
-    assert values(job.flights.read(), "flight_number") == [1, 2]
+    assert values(job.read(), "flight_number") == [1, 2]
 
 
 def test_silver_recovers_from_a_stop_between_its_two_tables(spark, tmp_path, feed):
