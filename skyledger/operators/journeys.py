@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import operated
+from skyledger.operators.ordering import with_position
 from skyledger.schemas import FLIGHT_KEY
 from skyledger.sources.scratch import broadcast_if_small, materialize
 
 MIN_CONNECTION_MINUTES = 45
 
 # No aircraft flies this often in a day, but a placeholder tail number can.
-MAX_LEGS_PER_TASK = 1_000_000
+MAX_LEGS_PER_TASK = 250_000
 
 _ROTATION = ["tail_number", "flightdate"]
 _DEPARTURE_ORDER = ["crsdeptime", "reporting_airline", "flight_number", "origin"]
@@ -26,7 +27,7 @@ def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK)
     blamed that. A chain is one root flight and the unbroken run of inheriting flights after it.
 
     Work is split by aircraft and day. If such a rotation is still too long for one task, chains
-    are first traced per scheduled minute, and only each minute's outermost ones are then joined.
+    are first traced in blocks of flights, and only the outermost ones of each are then joined.
     """
     legs = flights.where(operated()).dropna(subset=["tail_number", "crsdeptime"])
     runs = materialize(
@@ -42,7 +43,10 @@ def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK)
         )
     )
     longest = runs.groupBy(*_ROTATION).count().agg(F.max("count")).first()[0] or 0
-    chains = _join_runs(runs, _ROTATION) if longest <= max_legs_per_task else _join_in_parts(runs)
+    if longest <= max_legs_per_task:
+        chains = _join_runs(runs, _ROTATION)
+    else:
+        chains = _join_in_blocks(runs, max_legs_per_task)
     return chains.select(
         *FLIGHT_KEY,
         "tail_number",
@@ -88,20 +92,22 @@ def _join_runs(runs: DataFrame, within: list[str], keep_lone: bool = False) -> D
     return chains.drop("chain")
 
 
-def _join_in_parts(runs: DataFrame) -> DataFrame:
-    """Like `_join_runs` within rotations, with at most two runs per minute meeting in one task."""
-    minute = [*_ROTATION, "crsdeptime"]
-    in_order = Window.partitionBy(*minute).orderBy(*_DEPARTURE_ORDER)
-    parts = _join_runs(runs, minute, keep_lone=True).withColumns(
+def _join_in_blocks(runs: DataFrame, block_rows: int) -> DataFrame:
+    """Like `_join_runs` within rotations, with at most two runs per block meeting in one task."""
+    numbered = with_position(runs, [*_ROTATION, *_DEPARTURE_ORDER], "position")
+    in_blocks = numbered.withColumn("block", F.floor(F.col("position") / block_rows))
+    block = [*_ROTATION, "block"]
+    in_order = Window.partitionBy(*block).orderBy(*_DEPARTURE_ORDER)
+    parts = _join_runs(in_blocks, block, keep_lone=True).withColumns(
         {
-            "opens": F.lag("origin").over(in_order).isNull(),
-            "closes": F.lead("origin").over(in_order).isNull(),
+            "opens": F.lag("block").over(in_order).isNull(),
+            "closes": F.lead("block").over(in_order).isNull(),
         }
     )
-    # Only a minute's first run can still inherit, and the inner ones stay within their minute.
+    # Only a block's first run can still inherit, and the inner ones stay within their block.
     remaining = {
         "blamed": F.when(F.col("opens"), F.col("blamed")),
-        "inside": F.when(~F.col("opens") & ~F.col("closes"), F.col("crsdeptime")),
+        "inside": F.when(~F.col("opens") & ~F.col("closes"), F.col("block")),
     }
     return _join_runs(parts.withColumns(remaining), [*_ROTATION, "inside"])
 

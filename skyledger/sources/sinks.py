@@ -84,7 +84,10 @@ def drain(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_unsorted)
     with unless_configured(stream.sparkSession, _stream_settings(stream.sparkSession)):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -3,6 +3,9 @@
 Their state is one row per row of the result and lives in the stream's checkpoint. There is no
 watermark: a late row always revises the month, file or day that it belongs to. Each function takes
 a stream and a folder of its own, works off what is new, and returns the stored table.
+
+They count what is appended. After older versions were dropped from bronze, start those that follow
+it in a new folder.
 """
 
 from collections.abc import Sequence

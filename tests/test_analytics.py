@@ -55,7 +55,7 @@ def test_min_legs_follows_journeys_of_any_length(spark, tmp_path, max_airports):
     assert_same_rows(networks.min_legs(bronze_rows(spark, flights), max_airports), expected)
 
 
-@pytest.mark.parametrize("max_legs", [1_000, 10], ids=["whole", "in_parts"])
+@pytest.mark.parametrize("max_legs", [1_000, 7, 1], ids=["whole", "in_blocks", "one_by_one"])
 def test_delay_chains_are_the_same_when_a_long_rotation_is_split(spark, tmp_path, max_legs):
     draw, flights, minute = Random(3), [], 0
     for number in range(400):
