@@ -1,10 +1,13 @@
 """The standard quality rules, and the rules that stewards add."""
 
+import duckdb
+
 from skyledger.operators import rules, steward_rules
 from skyledger.queries import silver
 from skyledger.schemas import STEWARD_RULES
 from skyledger.sources.tables import local_rows
 from tests.builders import bronze_rows, cancelled_flight, data_folder, flight, values
+from tests.comparison import run_sql
 
 BREACHES = [
     (flight(ingest_year=None), ["DQ01"]),
@@ -89,6 +92,24 @@ def test_an_invalid_steward_rule_is_reported_and_stops_no_other(spark):
     assert set(values(checked, "category")) == {"?"}
 
 
+def test_steward_rules_count_as_if_each_were_run_by_itself(spark, small_data):
+    def counted(predicate: str | None) -> tuple:
+        sql = f"""
+        SELECT count(*), count(*) FILTER (rejection_reason IS NULL)
+        FROM ({silver.SILVER_SCORED_SQL}) WHERE {predicate or ""}
+        """
+        try:
+            return tuple(run_sql(sql, small_data).to_pylist()[0].values())
+        except duckdb.Error:
+            return None, None
+
+    table = run_sql("FROM steward_rules ORDER BY rule_code", small_data).to_pylist()
+    expected = [(rule["rule_code"], *counted(rule["predicate"])) for rule in table]
+    checked = silver.steward_rule_check(spark, small_data)
+    assert any(failed for _, failed, _ in expected)
+    assert values(checked, "rule_code", "failed_rows", "failed_clean_rows") == expected
+
+
 def test_rescoring_shows_the_rows_that_move_to_rejected(spark, tmp_path):
     slow = flight(taxiout=30.0)
     folder = data_folder(
