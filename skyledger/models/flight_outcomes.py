@@ -1,14 +1,14 @@
 """Models that predict a flight's outcome from what is known when it is scheduled.
 
 Both take one current record per flight, learn from those dated before `cutoff` and score the rest.
-In `folder` they leave the fitted `model`, its `predictions` and its held-out `quality`. Categories
-are hashed into a vector of fixed size, so nothing grows with the data, and a missing or unseen
-value simply has no effect.
+In `folder` they leave the fitted `model`, its `predictions` and its held-out `quality`, with the
+solver's steps. Categories are hashed into a vector of fixed size, so nothing grows with the data,
+and a missing or unseen value simply has no effect.
 """
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -28,8 +28,10 @@ HASH_BUCKETS = 1 << 13
 LATENESS_PENALTY = 20.0
 BLOCK_TIME_PENALTY = 100.0
 
-# Every step is a pass over the training rows. Further ones change only the loss's fourth decimal.
-SOLVER_STEPS = 20
+# A fit ends when a step changes the loss by less than this share. Spark also asks for a number of
+# steps; a fit that uses them all up has gone wrong, and raises.
+SOLVER_TOLERANCE = 1e-6
+_STEPS_THAT_MEAN_FAILURE = 100_000
 
 _MIN_PROBABILITY = 1e-6
 _MIN_BLOCK_MINUTES = 1.0
@@ -51,13 +53,23 @@ def _in_training(column: str) -> Column:
     return F.when(F.col("is_training"), F.col(column))
 
 
-def _hasher(*columns: str) -> FeatureHasher:
-    return FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=list(columns), outputCol="features")
-
-
-def _stored_model(stages: list, folder: str) -> PipelineModel:
-    PipelineModel(stages).save(f"{folder}/model")
-    return PipelineModel.load(f"{folder}/model")
+def _fit(
+    learner: Estimator, cases: DataFrame, inputs: list[str], folder: str
+) -> tuple[PipelineModel, Column]:
+    """Fit weighted cases to convergence and store the model; returns it and its `solver_steps`."""
+    hasher = FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=inputs, outputCol="features")
+    learner.setParams(
+        weightCol="flights",
+        standardization=False,
+        tol=SOLVER_TOLERANCE,
+        maxIter=_STEPS_THAT_MEAN_FAILURE,
+    )
+    fitted = learner.fit(hasher.transform(materialize(cases)))
+    steps = fitted.summary.totalIterations
+    if steps >= _STEPS_THAT_MEAN_FAILURE:
+        raise RuntimeError(f"the fit has not converged after {steps} steps")
+    PipelineModel([hasher, fitted]).save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model"), F.lit(steps).alias("solver_steps")
 
 
 def predict_late_arrivals(flights: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -85,17 +97,12 @@ def predict_late_arrivals(flights: DataFrame, cutoff: date, folder: str) -> Data
         return predictions(held_out.limit(0), F.lit(None))
 
     cases = training.groupBy(*inputs, "label").agg(F.count("*").alias("flights"))
-    hasher = _hasher(*inputs)
-    learner = LogisticRegression(
-        weightCol="flights",
-        regParam=LATENESS_PENALTY / known["flights"],
-        standardization=False,
-        maxIter=SOLVER_STEPS,
-    )
-    model = _stored_model([hasher, learner.fit(hasher.transform(materialize(cases)))], folder)
+    learner = LogisticRegression(regParam=LATENESS_PENALTY / known["flights"])
+    model, steps = _fit(learner, cases, inputs, folder)
     scored = predictions(model.transform(held_out), vector_to_array(F.col("probability"))[1])
     scored = sinks.create(scored, f"{folder}/predictions")
-    _lateness_quality(scored, known["late_share"]).write.parquet(f"{folder}/quality")
+    quality = _lateness_quality(scored, known["late_share"])
+    quality.select("*", steps).write.parquet(f"{folder}/quality")
     return scored
 
 
@@ -158,14 +165,8 @@ def predict_block_times(flights: DataFrame, cutoff: date, folder: str) -> DataFr
     services = training.groupBy(*inputs).agg(
         F.avg("actualelapsedtime").alias("label"), F.count("*").alias("flights")
     )
-    hasher = _hasher(*inputs)
-    learner = LinearRegression(
-        weightCol="flights",
-        regParam=BLOCK_TIME_PENALTY / known["flights"],
-        standardization=False,
-        maxIter=SOLVER_STEPS,
-    )
-    model = _stored_model([hasher, learner.fit(hasher.transform(materialize(services)))], folder)
+    learner = LinearRegression(regParam=BLOCK_TIME_PENALTY / known["flights"])
+    model, steps = _fit(learner, services, inputs, folder)
     scored = predictions(model.transform(held_out), F.col("prediction"))
     scored = sinks.create(scored, f"{folder}/predictions")
 
@@ -176,5 +177,5 @@ def predict_block_times(flights: DataFrame, cutoff: date, folder: str) -> DataFr
         F.count("*").alias("flights"),
         F.avg(F.abs(F.col("predicted_minutes") - actual)).alias("mean_absolute_error"),
     ).withColumn("baseline_mean_absolute_error", baseline_error)
-    quality.write.parquet(f"{folder}/quality")
+    quality.select("*", steps).write.parquet(f"{folder}/quality")
     return scored

@@ -3,6 +3,9 @@
 A single series is too short and noisy to show its own seasons. The seasons and the growth are
 therefore taken from the whole network, and each series is modelled as a share of it. Shares jump
 when timetables change, so the latest ones count most, and the usual one takes over further ahead.
+
+Such jumps would also look like missing flights. A partial file is therefore judged on the totals of
+the month and of the airline, which are steady, with ranges taken from how much they strayed before.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +26,19 @@ MEMORY = 0.3
 # This much of the gap between the recent and the usual share is left after each further month.
 PERSISTENCE = 0.9
 
-# Half the width of the expected range, in standard deviations.
-RANGE_WIDTH = 2.0
+# A total falls short if its logarithm is this many standard deviations below the forecast's.
+RANGE_WIDTH = 3.0
+
+# The variance of the network's log flights that is assumed, with the weight of one month, beside
+# what history shows. It decides while no calendar month has been seen twice.
+ASSUMED_VARIANCE = 0.05**2
 
 
 def _network_curve(monthly: DataFrame, first: int, last: int) -> DataFrame:
     """The network's `expected` flights in the whole months before `first`, and up to `last`.
 
     Log flights are fitted with one level per calendar month and a common growth rate.
+    `network_variance` is that of a forecast's error in log flights, going by the fit's residuals.
     """
     nearby = Window.orderBy("index").rangeBetween(-NEIGHBOUR_MONTHS, NEIGHBOUR_MONTHS)
     history = (
@@ -51,19 +59,27 @@ def _network_curve(monthly: DataFrame, first: int, last: int) -> DataFrame:
     )
     base = F.col("level") - F.col("growth") * F.col("index")
     season_base = F.coalesce(F.avg(base).over(season), F.avg(base).over(everything))
+    fitted = season_base + F.col("growth") * F.col("index")
+    seasons = F.size(F.collect_set(F.col("time") % 12).over(everything))
+    spare_months = F.greatest(F.count("level").over(everything) - seasons - 1, F.lit(0))
+    squares = F.sum((F.col("level") - F.log("expected")) ** 2).over(everything)
+    # A new month strays from its season, and so did the one or two that the season is known from.
+    variance = 2 * (squares + ASSUMED_VARIANCE) / (spare_months + 1)
     return (
         history.unionByName(ahead, allowMissingColumns=True)
         .withColumn("elapsed", elapsed)
         .withColumn("growth", F.coalesce(growth, F.lit(0.0)))
-        .select("index", F.exp(season_base + F.col("growth") * F.col("index")).alias("expected"))
+        .withColumn("expected", F.exp(fitted))
+        .select("index", "expected", variance.alias("network_variance"))
     )
 
 
 def forecast_departures(clean: DataFrame, start: str, horizon: int) -> DataFrame:
     """Forecast `horizon` months from `start` (YYYY-MM) on, from the months before it alone.
 
-    Where a forecast month already has flights, `actual_flights` stands beside the forecast, and
-    `shortfall` says that it is below `lower_bound`: a sign of a partial file.
+    Where a forecast month already has flights, `actual_flights` stands beside the forecast, and so
+    do the totals of the airline and of the month with their lower bounds. `shortfall` says that one
+    of them is below its bound: a sign of a partial file.
     """
     first = parse_month(start)
     last = first + horizon - 1
@@ -72,41 +88,63 @@ def forecast_departures(clean: DataFrame, start: str, horizon: int) -> DataFrame
         .groupBy(*SERIES, month_index().alias("index"))
         .agg(F.count("*").alias("flights"))
     )
-    # From its first flight on, a series has a value in every month, if only zero.
-    calendar = (
-        monthly.where(F.col("index") < first)
-        .groupBy(*SERIES)
-        .agg(F.explode(F.sequence(F.min("index"), F.lit(last))).alias("index"))
-    )
-    filed = monthly.select("index").distinct().withColumn("otherwise", F.lit(0))
-    points = (
-        calendar.join(_network_curve(monthly, first, last), "index")
-        .join(filed, "index", "left")
-        .join(monthly, [*SERIES, "index"], "left")
-        .withColumn("flights", F.coalesce("flights", "otherwise"))
+    filed = monthly.groupBy("index").agg(F.sum("flights").alias("month_flights"))
+    months = materialize(_network_curve(monthly, first, last).join(filed, "index", "left"))
+
+    def forecast_of(keys: list[str]) -> DataFrame:
+        totals = monthly.groupBy(*keys, "index").agg(F.sum("flights").alias("flights"))
+        # From its first flight on, a series has a value in every filed month, if only zero.
+        calendar = (
+            totals.where(F.col("index") < first)
+            .groupBy(*keys)
+            .agg(F.explode(F.sequence(F.min("index"), F.lit(last))).alias("index"))
+        )
+        points = calendar.join(months, "index").join(totals, [*keys, "index"], "left")
+        points = points.withColumn("flights", F.coalesce("flights", 0 * F.col("month_flights")))
+        return _with_forecast(points, keys, first).where(F.col("index") >= first)
+
+    def lower_bound(forecast: str, variance: Column) -> Column:
+        # A count scatters by about its own root even where all else is known.
+        spread = F.sqrt(variance + 1 / F.greatest(forecast, F.lit(1.0)))
+        return F.floor(F.col(forecast) * F.exp(-RANGE_WIDTH * spread))
+
+    of_network = F.col("network_variance")
+    airlines = forecast_of(["reporting_airline"]).select(
+        "reporting_airline",
+        "index",
+        F.col("flights").alias("airline_flights"),
+        lower_bound("forecast", of_network + F.col("variance")).alias("airline_lower_bound"),
     )
-    forecast = F.col("forecast")
-    # A count scatters by about its own root even where the share is known.
-    margin = F.sqrt(F.col("variance") + forecast) * RANGE_WIDTH
-    lower_bound = F.greatest(forecast - margin, F.lit(0.0))
-    fitted = _with_forecast(points, first).where((F.col("index") >= first) & F.col("has_history"))
-    return fitted.select(
-        year_of(F.col("index")).alias("year"),
-        month_of(F.col("index")).alias("month"),
-        *SERIES,
-        forecast.alias("forecast_flights"),
-        lower_bound.alias("lower_bound"),
-        (forecast + margin).alias("upper_bound"),
-        F.col("flights").alias("actual_flights"),
-        (F.col("flights") < lower_bound).alias("shortfall"),
+    return (
+        forecast_of(SERIES)
+        .where(F.col("forecast").isNotNull())
+        .join(airlines, ["reporting_airline", "index"])
+        .select(
+            year_of(F.col("index")).alias("year"),
+            month_of(F.col("index")).alias("month"),
+            *SERIES,
+            F.col("forecast").alias("forecast_flights"),
+            F.col("flights").alias("actual_flights"),
+            "airline_flights",
+            "airline_lower_bound",
+            "month_flights",
+            lower_bound("expected", of_network).alias("month_lower_bound"),
+        )
+        .withColumn(
+            "shortfall",
+            F.expr("airline_flights < airline_lower_bound OR month_flights < month_lower_bound"),
+        )
     )
 
 
-def _with_forecast(points: DataFrame, first: int) -> DataFrame:
-    """Extend each series' share of the network from the months before `first`."""
+def _with_forecast(points: DataFrame, keys: list[str], first: int) -> DataFrame:
+    """Extend each series' share of the network from the months before `first`.
+
+    `variance` is that of the share's logarithm over those of them in which the series flew.
+    """
 
     def per_series(aggregate: Column) -> Column:
-        return aggregate.over(Window.partitionBy(*SERIES))
+        return aggregate.over(Window.partitionBy(*keys))
 
     ahead = F.col("index") - first
     share = F.when(ahead < 0, F.col("flights") / F.col("expected"))
@@ -114,11 +152,9 @@ def _with_forecast(points: DataFrame, first: int) -> DataFrame:
     usual = per_series(F.avg(share))
     recent = F.try_divide(per_series(F.sum(share * weight)), per_series(F.sum(weight)))
     gap = F.coalesce(recent - usual, F.lit(0.0)) * F.pow(F.lit(PERSISTENCE), ahead)
-    forgotten = 1 - F.pow(F.lit(PERSISTENCE), 2 * (ahead + 1))
     return points.withColumns(
         {
-            "has_history": usual.isNotNull(),
             "forecast": (usual + gap) * F.col("expected"),
-            "variance": per_series(F.var_pop(share)) * forgotten * F.col("expected") ** 2,
+            "variance": F.coalesce(per_series(F.var_pop(F.log(share))), F.lit(0.0)),
         }
     )

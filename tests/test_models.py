@@ -69,7 +69,15 @@ def test_predictions_exist_for_unseen_inputs_and_ignore_the_outcome(
     scored = predict(bronze_rows(spark, [flight(), unseen, twin]), CUTOFF, str(tmp_path))
     first, second = values(scored, column)
     assert 0 < first == second < ceiling
-    assert values(spark.read.parquet(str(tmp_path / "quality")), "flights") == [2]
+    quality = spark.read.parquet(str(tmp_path / "quality"))
+    assert values(quality, "flights", "solver_steps") == [(2, 0)]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(flight_outcomes, "_STEPS_THAT_MEAN_FAILURE", 1)
+    flights = bronze_rows(spark, [flight(), flight(origin="CCC", arrdelay=60.0)])
+    with pytest.raises(RuntimeError, match="not converged"):
+        flight_outcomes.predict_late_arrivals(flights, CUTOFF, str(tmp_path))
 
 
 def test_every_airport_is_nearest_to_its_own_peer_group(spark, small_data):
@@ -102,6 +110,18 @@ def test_the_forecast_knows_the_season_and_flags_a_partial_month(spark):
     ]
 
 
+def test_the_month_that_was_cut_off_stands_out_from_the_whole_ones(spark, large_data):
+    ends_early = f"""
+    SELECT month, count(*) FILTER (dayofmonth > 25) < 0.02 * count(*) AS cut_off
+    FROM ({analytics.LATEST_CLEAN_SQL}) WHERE year = {analytics.CUTOFF.year} GROUP BY month
+    """
+    forecast = analytics.seasonal_volume_forecast(spark, large_data).dropna().toArrow().to_pandas()
+    flagged = forecast.groupby("month", as_index=False).shortfall.mean()
+    months = flagged.merge(run_sql(ends_early, large_data).to_pandas())
+    assert months[months.cut_off].shortfall.min() == 1
+    assert months[~months.cut_off].shortfall.max() < 0.05
+
+
 def test_the_forecast_beats_the_trailing_mean(spark, large_data):
     cutoff = analytics.CUTOFF
     sql = f"""
