@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.flights import operated
 from skyledger.operators.ordering import with_position
 from skyledger.schemas import FLIGHT_KEY
-from skyledger.sources.scratch import broadcast_if_small, materialize
+from skyledger.sources.scratch import broadcast_if_small, materialize, materialize_counted
 
 MIN_CONNECTION_MINUTES = 45
 
@@ -42,11 +42,13 @@ def delay_chains(flights: DataFrame, max_legs_per_task: int = MAX_LEGS_PER_TASK)
             F.col("arrdelay").alias("last_arrdelay"),
         )
     )
-    longest = runs.groupBy(*_ROTATION).count().agg(F.max("count")).first()[0] or 0
-    if longest <= max_legs_per_task:
-        chains = _join_runs(runs, _ROTATION)
-    else:
-        chains = _join_in_blocks(runs, max_legs_per_task)
+    sizes = runs.groupBy(*_ROTATION).count()
+    oversized, count = materialize_counted(sizes.where(F.col("count") > max_legs_per_task))
+    oversized = broadcast_if_small(oversized, count)
+    chains = _join_runs(runs.join(oversized, _ROTATION, "left_anti"), _ROTATION)
+    if count:
+        long_ones = _join_in_blocks(runs.join(oversized, _ROTATION, "left_semi"), max_legs_per_task)
+        chains = chains.unionByName(long_ones, allowMissingColumns=True)
     return chains.select(
         *FLIGHT_KEY,
         "tail_number",

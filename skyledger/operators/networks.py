@@ -1,12 +1,12 @@
 """Route networks: the importance of airports, and how many legs lie between them.
 
-Spark first reduces the flights to one row per route, so a network is as large as its route map,
-whatever its traffic. Networks with few airports are then solved side by side, one to a task. Any
-larger network is solved by joins instead, step by step through checkpoints, with the same result.
+Spark first reduces the flights to one row per route, and deals each network's airports into blocks
+with a bounded number of routes. The work then goes in steps. In a step, each block follows its own
+routes as far as they lead, and only what crosses into another block is carried to the next step.
 """
 
-import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,144 +17,165 @@ from skyledger.functions.flights import operated
 from skyledger.sources.scratch import materialize, materialize_counted
 
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-13
 
-# With this many airports, one task holds at most a million routes or pairs.
-MAX_AIRPORTS_PER_TASK = 1_000
+# The ranking has converged when no airport has more than this still to pass on, of the one unit
+# that each starts with.
+RANK_TOLERANCE = 1e-12
 
-# Every step shrinks the remaining error by the damping factor.
-_RANK_STEPS = math.ceil(math.log(RANK_TOLERANCE, DAMPING))
+ROUTES_PER_BLOCK = 100_000
+ORIGINS_PER_TASK = 64
+
+# The results of so many steps are folded into one table, which keeps plans small.
+_STEPS_PER_FOLD = 16
 
 _MONTH = ["year", "month"]
 _AIRLINE_YEAR = ["reporting_airline", "year"]
 
-Solver = Callable[[DataFrame], DataFrame]
 
+def hub_rank(clean: DataFrame, routes_per_block: int = ROUTES_PER_BLOCK) -> DataFrame:
+    """The PageRank of every airport in each month's network, with routes weighted by flights.
+
+    One unit starts at every airport and follows the routes, losing a part on each. Scaled to a sum
+    of 1, the visits that the airports collect until it has faded are their PageRank.
+    """
+    routes, node = _routes_in_blocks(clean, _MONTH, routes_per_block), [*_MONTH, "airport"]
+    ends = F.expr("stack(2, origin, block, flights, dest, dest_block, 0L)")
+    airports = (
+        routes.select(*_MONTH, ends.alias("airport", "block", "flights"))
+        .groupBy(*node, "block")
+        .agg(F.sum("flights").alias("departures"))
+    )
 
-def hub_rank(clean: DataFrame, max_airports_per_task: int = MAX_AIRPORTS_PER_TASK) -> DataFrame:
-    """The PageRank of every airport in each month's network, with routes weighted by flights."""
-    return _solve(clean, _MONTH, _rank_in_tasks, _rank_by_joins, max_airports_per_task)
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*node, "block").agg(F.sum("amount").alias("amount"))
 
+    arriving = airports.select(*node, "block", F.lit(1.0).alias("amount"))
+    visits, most = [], 1.0
+    while most > RANK_TOLERANCE:
+        seen, leaving = Observation(), F.when(F.col("crosses"), F.col("amount"))
+        moved = _step(routes, arriving, [*_MONTH, "block"], _spread, "amount double")
+        moved = materialize(moved.observe(seen, F.max(leaving).alias("most")))
+        visits = _gather([*visits, moved.where("NOT crosses").drop("crosses")], summed)
+        arriving, most = summed(moved.where("crosses")), seen.get["most"] or 0.0
 
-def min_legs(clean: DataFrame, max_airports_per_task: int = MAX_AIRPORTS_PER_TASK) -> DataFrame:
-    """The fewest flights between airports that an airline's routes of one year connect."""
-    return _solve(clean, _AIRLINE_YEAR, _legs_in_tasks, _legs_by_joins, max_airports_per_task)
+    visited = summed(_union(visits))
+    totals = visited.groupBy(*_MONTH).agg(F.sum("amount").alias("total"))
+    score = (F.col("amount") / F.col("total")).alias("score")
+    return visited.join(totals, _MONTH).join(airports, node).select(*node, score, "departures")
 
 
-def _solve(
-    clean: DataFrame, network: list[str], in_tasks: Solver, by_joins: Solver, max_airports: int
-) -> DataFrame:
-    """Give the routes of each `network` to the solver that suits its number of airports."""
+def min_legs(clean: DataFrame, routes_per_block: int = ROUTES_PER_BLOCK) -> DataFrame:
+    """The fewest flights between airports that an airline's routes of one year connect.
+
+    A breadth-first search from all airports at once. It ends when no journey enters a block in
+    fewer legs than before.
+    """
+    routes = _routes_in_blocks(clean, _AIRLINE_YEAR, routes_per_block)
+    starts = routes.select(*_AIRLINE_YEAR, "block", F.col("origin").alias("start")).distinct()
+    shares = starts.groupBy(*_AIRLINE_YEAR).agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("n"))
+    # Each share of the starting airports searches a copy of the blocks.
+    every_share = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    copies = routes.join(shares, _AIRLINE_YEAR).withColumn("share", every_share)
+    task, pair = [*_AIRLINE_YEAR, "share", "block"], [*_AIRLINE_YEAR, "start", "airport"]
+
+    def shortest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*task, "start", "airport").agg(F.min("legs").alias("legs"))
+
+    frontier = starts.join(shares, _AIRLINE_YEAR).selectExpr(
+        *starts.columns, "pmod(xxhash64(start), n) AS share", "start AS airport", "0 AS legs"
+    )
+    reached, entered, size = [], [frontier], 1
+    while size:
+        found = materialize(_step(copies, frontier, task, _search, "start string, legs int"))
+        reached = _gather([*reached, found.drop("crosses")], shortest)
+        before = shortest(_union(entered)).selectExpr(*pair, "legs AS before")
+        crossing = shortest(found.where("crosses")).join(before, pair, "left")
+        shorter = crossing.where("before IS NULL OR legs < before").drop("before")
+        frontier, size = materialize_counted(shorter)
+        entered = _gather([*entered, frontier], shortest)
+
+    journeys = shortest(_union(reached)).where("start != airport")
+    return journeys.selectExpr(*_AIRLINE_YEAR, "start AS origin", "airport AS dest", "legs")
+
+
+def _routes_in_blocks(clean: DataFrame, network: list[str], routes_per_block: int) -> DataFrame:
+    """The flown routes of every `network`, with their origin's `block` and the `dest_block`."""
     flown = clean.where(operated() & F.col("year").isNotNull())
     routes = flown.groupBy(*network, "origin", "dest").agg(F.count("*").alias("flights"))
     routes = materialize(routes)
-    large, count = materialize_counted(
-        routes.withColumn("airport", F.explode(F.array("origin", "dest")))
-        .groupBy(*network)
-        .agg(F.count_distinct("airport").alias("airports"))
-        .where(F.col("airports") > max_airports)
-    )
-    if not count:
-        return in_tasks(routes)
-    small_ones = in_tasks(routes.join(large, network, "left_anti"))
-    return small_ones.unionByName(by_joins(routes.join(large, network, "left_semi")))
-
-
-def _number_airports(routes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The airports of a network, and each route's origin and destination as places among them."""
-    places, airports = pd.factorize(pd.concat([routes["origin"], routes["dest"]]), sort=True)
-    return airports.to_numpy(), places[: len(routes)], places[len(routes) :]
-
-
-def _rank_in_tasks(routes: DataFrame) -> DataFrame:
-    def rank(key: tuple, network: pd.DataFrame) -> pd.DataFrame:
-        network = network.sort_values(["origin", "dest"])
-        airports, origin, dest = _number_airports(network)
-        size, flights = len(airports), network["flights"].to_numpy()
-        departures = np.bincount(origin, flights, size)
-        share = flights / departures[origin]
-        score = np.full(size, 1 / size)
-        for _ in range(_RANK_STEPS):
-            inflow = np.bincount(dest, score[origin] * share, size)
-            stranded = score[departures == 0].sum()
-            score = (1 - DAMPING) / size + DAMPING * (inflow + stranded / size)
-        ranks = {"airport": airports, "score": score, "departures": departures.astype("int64")}
-        return pd.DataFrame({"year": key[0], "month": key[1], **ranks})
-
-    return routes.groupBy(*_MONTH).applyInPandas(
-        rank, "year int, month int, airport string, score double, departures bigint"
-    )
+    blocks = routes.groupBy(*network).agg(F.ceil(F.count("*") / routes_per_block).alias("blocks"))
+    ends = {"block": "origin", "dest_block": "dest"}
+    dealt = {name: F.pmod(F.xxhash64(airport), "blocks") for name, airport in ends.items()}
+    return materialize(routes.join(blocks, network).withColumns(dealt).drop("blocks"))
 
 
-def _rank_by_joins(routes: DataFrame) -> DataFrame:
-    """Start one unit at every airport and follow it along the routes until it has faded.
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
-    Scaled to a sum of 1, the visits that the airports collect on the way are their PageRank.
-    """
-    node = [*_MONTH, "airport"]
-    ends = F.stack(F.lit(2), "origin", "flights", "dest", F.lit(0).cast("bigint"))
-    airports = materialize(
-        routes.select(*_MONTH, ends.alias("airport", "flights"))
-        .groupBy(*node)
-        .agg(F.sum("flights").alias("departures"))
-    )
-    links = materialize(
-        routes.withColumnRenamed("origin", "airport")
-        .join(airports, node)
-        .select(*node, "dest", (DAMPING * F.col("flights") / F.col("departures")).alias("share"))
-    )
-    state = airports.select(*node, F.lit(1.0).alias("visits"), F.lit(1.0).alias("arriving"))
-    for _ in range(_RANK_STEPS):
-        onward = F.col("arriving") * F.col("share")
-        moved = links.join(state, node).select(*_MONTH, "dest", onward, onward)
-        seen = Observation()
-        state = materialize(
-            state.withColumn("arriving", F.lit(0.0))
-            .union(moved)
-            .groupBy(*node)
-            .agg(F.sum("visits").alias("visits"), F.sum("arriving").alias("arriving"))
-            .observe(seen, F.max("arriving").alias("most"))
-        )
-        if seen.get["most"] < RANK_TOLERANCE:
-            break
-    totals = state.groupBy(*_MONTH).agg(F.sum("visits").alias("total"))
-    score = (F.col("visits") / F.col("total")).alias("score")
-    return state.join(totals, _MONTH).join(airports, node).select(*node, score, "departures")
-
-
-def _legs_in_tasks(routes: DataFrame) -> DataFrame:
-    def search(key: tuple, network: pd.DataFrame) -> pd.DataFrame:
-        airports, origin, dest = _number_airports(network)
-        table = np.full((len(airports), len(airports)), -1, dtype="int32")
-        for start in np.unique(origin):
-            legs, reached, step = table[start], np.array([start]), 0
-            while reached.size:
-                legs[reached] = step
-                reached = dest[(legs[origin] == step) & (legs[dest] < 0)]
-                step += 1
-        starts, ends = np.nonzero(table > 0)
-        pairs = {"origin": airports[starts], "dest": airports[ends], "legs": table[starts, ends]}
-        return pd.DataFrame({"reporting_airline": key[0], "year": key[1], **pairs})
-
-    return routes.groupBy(*_AIRLINE_YEAR).applyInPandas(
-        search, "reporting_airline string, year int, origin string, dest string, legs int"
-    )
+
+def _gather(parts: list[DataFrame], fold: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    if len(parts) < _STEPS_PER_FOLD:
+        return parts
+    return [materialize(fold(_union(parts)))]
 
 
-def _legs_by_joins(routes: DataFrame) -> DataFrame:
-    """A breadth-first search from all airports at once, which extends only its newest pairs."""
-    pair = [*_AIRLINE_YEAR, "origin", "dest"]
-    onward = routes.select(*_AIRLINE_YEAR, F.col("origin").alias("via"), "dest")
-    known, size = materialize_counted(routes.select(*pair, F.lit(1).alias("legs")))
-    legs, size_before = 1, 0
-    while size > size_before:
-        newest = known.where(F.col("legs") == legs).withColumnRenamed("dest", "via")
-        legs, size_before = legs + 1, size
-        longer = (
-            newest.join(onward, [*_AIRLINE_YEAR, "via"])
-            .where(F.col("origin") != F.col("dest"))
-            .select(*pair, F.lit(legs).alias("legs"))
-        )
-        shortest = known.union(longer).groupBy(*pair).agg(F.min("legs").alias("legs"))
-        known, size = materialize_counted(shortest)
-    return known
+class _Block:
+    """The routes that leave a block's airports, with all airports involved numbered from 0."""
+
+    def __init__(self, routes: pd.DataFrame, arrivals: pd.DataFrame):
+        routes = routes.sort_values(["origin", "dest"])
+        names = np.concatenate([routes["origin"], routes["dest"], arrivals["airport"]])
+        places, self.airports = pd.factorize(names, sort=True)
+        self.origin, self.dest, self.entry = np.split(places, [len(routes), 2 * len(routes)])
+        self.blocks = np.empty(len(self.airports), np.int64)
+        self.blocks[places] = np.r_[routes["block"], routes["dest_block"], arrivals["block"]]
+        self.foreign = self.blocks != arrivals["block"].iloc[0]
+        self.flights = routes["flights"].to_numpy(float)
+
+    def rows(self, places: np.ndarray, **values: np.ndarray) -> pd.DataFrame:
+        where = {"airport": self.airports, "block": self.blocks, "crosses": self.foreign}
+        return pd.DataFrame({name: column[places] for name, column in where.items()} | values)
+
+
+def _step(
+    routes: DataFrame,
+    arrivals: DataFrame,
+    task: list[str],
+    follow: Callable[[_Block, pd.DataFrame], pd.DataFrame],
+    values: str,
+) -> DataFrame:
+    """Let each block, the last column of `task`, `follow` its routes from its `arrivals`."""
+
+    def run(key: tuple, own_routes: pd.DataFrame, own_arrivals: pd.DataFrame) -> pd.DataFrame:
+        if own_arrivals.empty:
+            return pd.DataFrame()
+        found = follow(_Block(own_routes, own_arrivals), own_arrivals)
+        return found.assign(**dict(zip(task[:-1], key, strict=False)))
+
+    # New names for the columns, because both sides stem from the routes.
+    arrivals = arrivals.toDF(*arrivals.columns)
+    schema = f"{routes.select(*task).schema.toDDL()}, airport string, crosses boolean, {values}"
+    return routes.groupBy(*task).cogroup(arrivals.groupBy(*task)).applyInPandas(run, schema)
+
+
+def _spread(block: _Block, arrivals: pd.DataFrame) -> pd.DataFrame:
+    """How much of what arrives comes by each airport before it fades or leaves the block."""
+    size = len(block.airports)
+    share = DAMPING * block.flights / np.bincount(block.origin, block.flights, size)[block.origin]
+    total = moving = np.bincount(block.entry, arrivals["amount"], size)
+    while moving.max() > RANK_TOLERANCE * (1 - DAMPING):
+        moving = np.bincount(block.dest, moving[block.origin] * share, size)
+        total = total + moving
+    return block.rows(np.arange(size), amount=total)
+
+
+def _search(block: _Block, arrivals: pd.DataFrame) -> pd.DataFrame:
+    """The fewest legs from each start to the airports that its journeys reach through the block."""
+    rows, starts = pd.factorize(arrivals["start"])
+    table = np.full((len(starts), len(block.airports)), np.inf, np.float32)
+    table[rows, block.entry] = arrivals["legs"]
+    for legs in table:
+        while (shorter := legs[block.origin] + 1 < legs[block.dest]).any():
+            np.minimum.at(legs, block.dest[shorter], legs[block.origin[shorter]] + 1)
+    rows, places = np.nonzero(np.isfinite(table))
+    return block.rows(places, start=starts[rows], legs=table[rows, places].astype(np.int32))

@@ -28,14 +28,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,6 @@
 """Networks, journeys and estimates, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import journeys, networks, sketches
 from skyledger.queries import analytics
-from skyledger.queries.common import HAS_KEY, KEY_COLUMNS, LOAD_MONTH
+from skyledger.queries.common import HAS_KEY, KEY_COLUMNS, LOAD_MONTH, OPERATED, clean_of
 from skyledger.queries.silver import SILVER_CLEAN_SQL
 from tests.builders import bronze_rows, cancelled_flight, data_folder, flight, values
 from tests.comparison import assert_same_rows, run_sql
@@ -20,11 +20,10 @@ def on_routes(routes: str, day: str = "2025-01-15") -> list[dict]:
     return [flight(day, origin=origin, dest=dest) for origin, dest in routes.split()]
 
 
-def solved_rank(routes: str) -> dict[str, float]:
-    """PageRank as the solution of its linear equations."""
-    airports = sorted(set(routes) - {" "})
-    weights = Counter(routes.split())
-    moves = np.array([[weights[origin + dest] for dest in airports] for origin in airports], float)
+def solved_rank(weights: Counter) -> dict[str, float]:
+    """PageRank as the solution of its linear equations, from the flights per (origin, dest)."""
+    airports = sorted({airport for route in weights for airport in route})
+    moves = np.array([[weights[origin, dest] for dest in airports] for origin in airports], float)
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     size = len(airports)
@@ -32,27 +31,46 @@ def solved_rank(routes: str) -> dict[str, float]:
     return dict(zip(airports, scores, strict=True))
 
 
-@pytest.mark.parametrize("max_airports", [100, 3], ids=["in_tasks", "by_joins"])
-def test_hub_rank_solves_the_pagerank_equations(spark, max_airports):
+@pytest.mark.parametrize("routes_per_block", [100, 4], ids=["one block", "several blocks"])
+def test_hub_rank_solves_the_pagerank_equations(spark, routes_per_block):
     months = {1: "AB AC AC AC AD AD BA BC BD BD BD EA EB", 2: "AB BA BC CB"}
     flights = on_routes(months[1]) + on_routes(months[2], "2025-02-01")
     flights += [cancelled_flight(), flight(diverted=1.0), flight(year=None)]
-    ranks = networks.hub_rank(bronze_rows(spark, flights), max_airports).collect()
+    ranks = networks.hub_rank(bronze_rows(spark, flights), routes_per_block).collect()
 
     assert {row.month for row in ranks} == set(months) and len(ranks) == 8
     for month, routes in months.items():
         own = [row for row in ranks if row.month == month]
-        assert {row.airport: row.score for row in own} == pytest.approx(solved_rank(routes), 1e-10)
+        solved = solved_rank(Counter(map(tuple, routes.split())))
+        assert {row.airport: row.score for row in own} == pytest.approx(solved, 1e-10)
         departures = Counter(route[0] for route in routes.split())
         assert all(row.departures == departures[row.airport] for row in own)
 
 
-@pytest.mark.parametrize("max_airports", [100, 3], ids=["in_tasks", "by_joins"])
-def test_min_legs_follows_journeys_of_any_length(spark, tmp_path, max_airports):
+@pytest.mark.parametrize("routes_per_block", [100, 4], ids=["one block", "several blocks"])
+def test_min_legs_follows_journeys_of_any_length(spark, tmp_path, routes_per_block):
     flights = on_routes("AB AB BC CD DE EF FG GA BD GH XY") + on_routes("AB BA BC", "2024-01-01")
     expected = run_sql(analytics.AIRLINE_MIN_LEGS_SQL, data_folder(tmp_path, flights_raw=flights))
     assert max(expected["legs"].to_pylist()) == 6
-    assert_same_rows(networks.min_legs(bronze_rows(spark, flights), max_airports), expected)
+    assert_same_rows(networks.min_legs(bronze_rows(spark, flights), routes_per_block), expected)
+
+
+def test_hub_rank_of_the_given_flights(spark, medium_data):
+    sql = f"""
+    SELECT year, month, origin, dest, count(*) FROM ({SILVER_CLEAN_SQL})
+    WHERE {OPERATED} AND year IS NOT NULL GROUP BY ALL
+    """
+    months, routes = defaultdict(Counter), run_sql(sql, medium_data).to_pylist()
+    for year, month, origin, dest, flights in map(dict.values, routes):
+        months[year, month][origin, dest] = flights
+    solved = {(*m, name): score for m in months for name, score in solved_rank(months[m]).items()}
+    ranks = analytics.airport_hub_rank(spark, medium_data).collect()
+    assert {row[:3]: row.score for row in ranks} == pytest.approx(solved, 1e-10)
+
+
+def test_min_legs_of_the_given_flights_is_the_same_in_several_blocks(spark, small_data):
+    found = networks.min_legs(clean_of(spark, small_data), routes_per_block=40)
+    assert_same_rows(found, run_sql(analytics.AIRLINE_MIN_LEGS_SQL, small_data))
 
 
 @pytest.mark.parametrize("max_legs", [1_000, 7, 1], ids=["whole", "in_blocks", "one_by_one"])
