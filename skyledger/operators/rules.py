@@ -2,18 +2,28 @@
 
 import re
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import unless_configured
+from skyledger.session import in_private_session
 
 CRITICAL, MAJOR, LOGICAL = "Critical", "Major", "Logical"
 UNKNOWN_CATEGORY = "?"
 REASON_SEPARATOR = " | "
 
+# How predicates are read. Without ANSI mode, a division by zero or a failed cast gives null, which
+# breaks no rule, so one unlucky value cannot stop a job.
+_DIALECT = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.caseSensitive": "false",
+    "spark.sql.parser.escapedStringLiterals": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variable.substitute": "false",
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,25 +80,34 @@ RULES = (
 )
 
 
-def forgiving(spark: SparkSession, rules: Sequence[Rule]) -> AbstractContextManager:
-    """A block in which to apply `rules`, so that one unlucky value cannot stop a job.
+def in_rule_dialect(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """`rows`, such that `selectExpr` reads the predicates of `rules` alike in every session.
 
-    A division by zero or a failed cast then gives null, which breaks no rule. The standard rules
-    hold neither, and a session that asks for ANSI errors explicitly keeps them.
+    The standard rules mean the same under any settings, and leave the rows where they are.
     """
-    if set(rules) <= set(RULES):
-        return nullcontext()
-    return unless_configured(spark, {"spark.sql.ansi.enabled": "false"})
+    return rows if set(rules) <= set(RULES) else in_private_session(rows, _DIALECT)
+
+
+def breaks_any_sql(rules: Sequence[Rule] = RULES) -> str:
+    """SQL for whether the row breaks at least one of `rules`; never null."""
+    terms = [rule.condition for rule in rules] or ["false"]
+    # Joined in pairs, so that even thousands of rules nest only a few levels deep.
+    while len(terms) > 1:
+        terms = [f"({' OR '.join(pair)})" for pair in batched(terms, 2)]
+    return f"({terms[0]} IS TRUE)"
 
 
 def breaks_any(rules: Sequence[Rule] = RULES) -> Column:
-    """Whether the row breaks at least one of `rules`; never null."""
-    return F.expr(f"({' OR '.join(rule.condition for rule in rules) or 'false'}) IS TRUE")
+    """Whether the row breaks at least one of some standard `rules`; never null."""
+    return F.expr(breaks_any_sql(rules))
+
 
+def _reason_sql(rules: Sequence[Rule]) -> str:
+    def quoted(text: str) -> str:
+        return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
-def _broken_rule_names(rules: Sequence[Rule]) -> Column:
-    names = [F.when(F.expr(rule.condition), rule.name) for rule in rules]
-    return F.concat_ws(REASON_SEPARATOR, *names)
+    names = [f"if({rule.condition}, {quoted(rule.name)}, NULL)" for rule in rules]
+    return f"concat_ws({', '.join([quoted(REASON_SEPARATOR), *names])})"
 
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
@@ -101,20 +120,20 @@ def score(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     The text is only put together for the few rows that break a rule.
     """
-    reason = F.when(breaks_any(rules), _broken_rule_names(rules))
-    return lower_case_columns(bronze).withColumn("rejection_reason", reason)
+    reason = f"if({breaks_any_sql(rules)}, {_reason_sql(rules)}, NULL) AS rejection_reason"
+    return in_rule_dialect(lower_case_columns(bronze), rules).selectExpr("*", reason)
 
 
-def clean_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of `score` that break no rule."""
-    passed = lower_case_columns(bronze).where(~breaks_any(rules))
+def clean_rows(bronze: DataFrame) -> DataFrame:
+    """The rows of `score` that break none of the standard rules."""
+    passed = lower_case_columns(bronze).where(~breaks_any())
     return passed.withColumn("rejection_reason", F.lit(None).cast("string"))
 
 
-def rejected_rows(bronze: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows of `score` that break a rule."""
-    failed = lower_case_columns(bronze).where(breaks_any(rules))
-    return failed.withColumn("rejection_reason", _broken_rule_names(rules))
+def rejected_rows(bronze: DataFrame) -> DataFrame:
+    """The rows of `score` that break one of the standard rules."""
+    failed = lower_case_columns(bronze).where(breaks_any())
+    return failed.withColumn("rejection_reason", F.expr(_reason_sql(RULES)))
 
 
 def names_in(reason: Column | str) -> Column:

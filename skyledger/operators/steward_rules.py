@@ -1,17 +1,18 @@
 """Quality rules that data stewards keep in a table, so that adding a rule means adding a row."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark import errors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.rules import UNKNOWN_CATEGORY, Rule, breaks_any, forgiving
-from skyledger.schemas import BRONZE, LONG, TEXT, schema_of
+from skyledger.operators.rules import UNKNOWN_CATEGORY, Rule, breaks_any_sql, in_rule_dialect
+from skyledger.schemas import LONG, TEXT, schema_of
 from skyledger.sources.tables import local_rows
 
-# Every rule becomes a part of one query plan, which limits how many there can usefully be.
-MAX_RULES = 5_000
+# Every rule becomes a part of a query plan, so more than these are counted in several scans.
+RULES_PER_SCAN = 1_000
 
 RULE_CHECK = schema_of(
     rule_code=TEXT,
@@ -35,9 +36,6 @@ _EVALUATION_ERRORS = (
 
 def read_rules(table: DataFrame) -> list[Rule]:
     """The rules in a stewards' table, valid or not, in the order of their codes."""
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} steward rules")
     return [
         Rule(
             row.rule_code,
@@ -45,23 +43,22 @@ def read_rules(table: DataFrame) -> list[Rule]:
             UNKNOWN_CATEGORY if row.category is None else row.category,
             row.predicate or "",
         )
-        for row in sorted(rows, key=lambda row: row.rule_code)
+        for row in sorted(table.collect(), key=lambda row: row.rule_code)
     ]
 
 
-def well_formed(spark: SparkSession, rules: Sequence[Rule]) -> list[Rule]:
+def _well_formed(bronze: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     """The rules whose predicate is a true-or-false condition on one bronze row.
 
-    Spark's analyzer does the checking, on no data. Inside a lambda it refuses subqueries and
-    other types than boolean; inside an aggregate it refuses aggregates, windows, generators and
+    Spark's analyzer does the checking, without reading data. Inside a lambda it refuses subqueries
+    and other types than boolean; inside an aggregate it refuses aggregates, windows, generators and
     functions like rand() or reflect().
     """
-    no_rows = local_rows(spark, [], BRONZE)
 
     def passes(rule: Rule) -> bool:
         try:
-            on_one_row = F.exists(F.array(F.lit(0)), lambda _: F.expr(rule.condition))
-            no_rows.select(F.count_if(on_one_row), F.count_if(F.expr(rule.predicate)))
+            bronze.selectExpr(rule.predicate)
+            bronze.selectExpr(f"count_if(exists(array(0), _ -> {rule.condition}))")
         except (errors.AnalysisException, *_EVALUATION_ERRORS):
             return False
         return True
@@ -69,18 +66,26 @@ def well_formed(spark: SparkSession, rules: Sequence[Rule]) -> list[Rule]:
     return [rule for rule in rules if passes(rule)]
 
 
-def count_failures(bronze: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
+def count_failures(
+    bronze: DataFrame, rules: Sequence[Rule], rules_per_scan: int = RULES_PER_SCAN
+) -> dict[Rule, tuple[int, int]]:
     """For every valid rule, the rows that break it and how many of those are otherwise clean."""
-    return _count_failures(bronze, well_formed(bronze.sparkSession, rules))
+    bronze, failures = in_rule_dialect(bronze, rules), {}
+    for some in batched(_well_formed(bronze, rules), rules_per_scan):
+        failures |= _count_failures(bronze, some)
+    return failures
 
 
 def _count_failures(bronze: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
-    """Count all rules in one scan. If one raises on some row, halve the list to leave it out."""
-    if not rules:
-        return {}
-    counts = F.array(*(F.count_if(F.expr(rule.condition)) for rule in rules)).alias("counts")
-    with forgiving(bronze.sparkSession, rules):
-        clean_and_rejected = bronze.groupBy(breaks_any().alias("rejected")).agg(counts)
+    """Count rules in one scan.
+
+    A predicate that raises even without ANSI mode, such as a malformed pattern, is neither true
+    nor false. Only then is the list halved, to find it and leave it out.
+    """
+    flags = [f"{rule.condition} AS broken_{place}" for place, rule in enumerate(rules)]
+    flagged = bronze.selectExpr(f"{breaks_any_sql()} AS rejected", *flags)
+    counts = F.array(*map(F.count_if, flagged.columns[1:])).alias("counts")
+    clean_and_rejected = flagged.groupBy("rejected").agg(counts)
     try:
         groups = clean_and_rejected.collect()
     except _EVALUATION_ERRORS:

@@ -1,12 +1,13 @@
 """Starting a Spark session, and running independent jobs side by side in it."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -54,6 +55,23 @@ def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def in_private_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has `settings`; the original is untouched.
+
+    SQL text follows these settings if it is given to `selectExpr` of the result.
+    """
+    spark, view = rows.sparkSession, f"private_{uuid.uuid4().hex}"
+    private = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if private.conf.isModifiable(key):
+            private.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return private.sql(f"SELECT * FROM {spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,16 +7,16 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.operators.rules import RULES, Rule, forgiving, score
-from skyledger.schemas import INT, LONG, SILVER, schema_of
+from skyledger.operators.rules import RULES, Rule, score
+from skyledger.schemas import BRONZE, INT, LONG, TEXT, schema_of
 from skyledger.sources import sinks, storage
 from skyledger.sources.tables import read_or_empty
+from skyledger.sources.tally import Report, Tally
 
 CLEAN, REJECTED = "flights_clean", "flights_rejected"
 
-_STORED = schema_of(SILVER, folder_year=INT, folder_month=INT, batch=LONG)
-
 
 class Silver:
     """The two silver tables below `root`.
@@ -29,8 +29,9 @@ class Silver:
     rows, whose dates may be nonsense, by the month of the load.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_schema: StructType = BRONZE):
         self.spark = spark
+        self._schema = schema_of(bronze_schema, rejection_reason=TEXT)
         self._root = storage.qualify(spark, root)
         self._note = f"{self._root}/current.json"
 
@@ -48,11 +49,11 @@ class Silver:
     def clean(self) -> DataFrame:
         """The rows that break no rule. Filters on year and month skip the other partitions."""
         prunable = {"year": F.col("folder_year"), "month": F.col("folder_month")}
-        return self._read(CLEAN).withColumns(prunable).selectExpr(*SILVER.names)
+        return self._read(CLEAN).withColumns(prunable).selectExpr(*self._schema.names)
 
     def rejected(self) -> DataFrame:
         """The rows that break a rule, with their reasons."""
-        return self._read(REJECTED).selectExpr(*SILVER.names)
+        return self._read(REJECTED).selectExpr(*self._schema.names)
 
     def scored(self) -> DataFrame:
         """Both tables together."""
@@ -64,20 +65,31 @@ class Silver:
         months = later.groupBy("folder_year", "folder_month").agg(F.max("batch"))
         return {(year, month): batch for year, month, batch in months.collect()}
 
-    def catch_up(self, bronze: DataFrame) -> Counter:
-        """Split the rows of the `bronze` stream not seen before; returns rows added per table."""
+    def catch_up(self, bronze: DataFrame, report: Report | None = None) -> Counter:
+        """Split the rows of the `bronze` stream not seen before.
+
+        Returns, and hands to `report`, the rows added per table since a run last came to its end.
+        """
         if storage.read_note(self._note).get("outdated"):
-            return self.rebuild(bronze)
-        return self._split(bronze, self.generation, self.rules)
+            return self.rebuild(bronze, report=report)
+        return self._split(bronze, self.generation, self.rules).close(report)
 
-    def rebuild(self, bronze: DataFrame, rules: Sequence[Rule] | None = None) -> Counter:
+    def rebuild(
+        self, bronze: DataFrame, rules: Sequence[Rule] | None = None, report: Report | None = None
+    ) -> Counter:
         """Split the whole `bronze` stream anew. Given `rules` also apply to all later runs."""
         rules = self.rules if rules is None else rules
         generation = f"rebuild-{uuid.uuid4().hex}"
-        counts = self._split(bronze, generation, rules)
+        tally = self._split(bronze, generation, rules)
         note = {"generation": generation, "rules": [asdict(rule) for rule in rules]}
         storage.write_note(self._note, note)
-        return counts
+        return tally.close(report)
+
+    def obsolete_folders(self) -> list[str]:
+        """The earlier and the failed generations, to be cleared once no job uses them."""
+        entries = storage.list_folder(self._root).items()
+        names = {name for name, entry in entries if not entry.is_file} - {self.generation}
+        return [f"{self._root}/{name}" for name in sorted(names)]
 
     def mark_outdated(self) -> None:
         """Make the next catch-up a rebuild. Call this before rewriting any part of bronze."""
@@ -102,17 +114,16 @@ class Silver:
         sinks.write_batch(routed, f"{self._root}/{generation}/tables", batch, list(folders))
         return counts.get
 
-    def _split(self, bronze: DataFrame, generation: str, rules: Sequence[Rule]) -> Counter:
-        totals = Counter()
+    def _split(self, bronze: DataFrame, generation: str, rules: Sequence[Rule]) -> Tally:
+        tally = Tally(f"{self._root}/{generation}/tally.json")
 
         def store(scored: DataFrame, batch: int) -> None:
-            totals.update(self.store_batch(scored, batch, generation))
+            tally.finish(str(batch), self.store_batch(scored, batch, generation))
 
-        with forgiving(self.spark, rules):
-            stream = score(bronze, rules)
-        sinks.drain(stream, store, f"{self._root}/{generation}/checkpoint")
-        return totals
+        sinks.drain(score(bronze, rules), store, f"{self._root}/{generation}/checkpoint")
+        return tally
 
     def _read(self, table: str) -> DataFrame:
         path = f"{self._root}/{self.generation}/tables/table={table}"
-        return read_or_empty(self.spark, path, _STORED)
+        stored = schema_of(self._schema, folder_year=INT, folder_month=INT, batch=LONG)
+        return read_or_empty(self.spark, path, stored)

@@ -1,10 +1,12 @@
 """The standard quality rules, and the rules that stewards add."""
 
 import duckdb
+import pytest
 
 from skyledger.operators import rules, steward_rules
 from skyledger.queries import silver
 from skyledger.schemas import STEWARD_RULES
+from skyledger.session import unless_configured
 from skyledger.sources.tables import local_rows
 from tests.builders import bronze_rows, cancelled_flight, data_folder, flight, values
 from tests.comparison import run_sql
@@ -64,7 +66,28 @@ def test_scoring_lowers_the_case_of_column_names(spark):
     assert rules.score(shouting).columns == [*bronze.columns, "rejection_reason"]
 
 
-def test_an_invalid_steward_rule_is_reported_and_stops_no_other(spark):
+@pytest.fixture(params=[None, "true", "false"], ids=["ansi unset", "ansi on", "ansi off"])
+def any_ansi_mode(request, spark):
+    """Run a test under each setting, which must be the same afterwards."""
+    setting = "spark.sql.ansi.enabled"
+    with unless_configured(spark, {setting: request.param} if request.param else {}):
+        yield
+        assert spark.conf.get(setting, None) == request.param
+
+
+def test_any_number_of_steward_rules_is_counted_in_several_scans(spark):
+    some = [rules.Rule(f"S{n}", "Test rule", "Major", f"taxiout > {n}") for n in range(7, 12)]
+    failures = steward_rules.count_failures(bronze_rows(spark, [flight()]), some, rules_per_scan=2)
+    assert [failures[rule] for rule in some] == [(1, 1)] * 3 + [(0, 0)] * 2
+
+
+def test_a_rule_may_have_any_name(spark):
+    odd = rules.Rule("S1", "It's ${a} \\n", "Major", "true")
+    scored = rules.score(bronze_rows(spark, [flight()]), [odd])
+    assert values(scored, "rejection_reason") == [odd.name]
+
+
+def test_an_invalid_steward_rule_is_reported_and_stops_no_other(spark, any_ansi_mode):
     invalid = ("invalid", None, None)
     expected = {
         "TaxiOut > 20": ("fired", 2, 1),
@@ -110,12 +133,12 @@ def test_steward_rules_count_as_if_each_were_run_by_itself(spark, small_data):
     assert values(checked, "rule_code", "failed_rows", "failed_clean_rows") == expected
 
 
-def test_rescoring_shows_the_rows_that_move_to_rejected(spark, tmp_path):
+def test_rescoring_shows_the_rows_that_move_to_rejected(spark, tmp_path, any_ansi_mode):
     slow = flight(taxiout=30.0)
     folder = data_folder(
         tmp_path,
         flights_raw=[flight(), slow, slow, slow | {"month": 13}],
-        steward_rules=[steward_rule("S2", "taxiout > 20"), steward_rule("S1", "gate IS NULL")],
+        steward_rules=[steward_rule("S2", "1 / (taxiout - 10) > 0"), steward_rule("S1", "gate")],
     )
     assert values(silver.steward_rule_check(spark, folder), "status") == ["fired", "invalid"]
     assert values(silver.silver_rescore(spark, folder)) == [
