@@ -19,6 +19,10 @@ FLIGHT_COUNTS = dict.fromkeys(STANDARD_TABLES, "total_flights") | {
 _TABLE_MONTH = ["table_name", "year", "month"]
 
 
+def _audited(gold: Gold) -> list[str]:
+    return [name for name in gold.catalog().names if name in FLIGHT_COUNTS]
+
+
 def inventory(gold: Gold) -> DataFrame:
     """The rows and flights in each stored gold table per month, and when they were written."""
     tables = [
@@ -26,10 +30,10 @@ def inventory(gold: Gold) -> DataFrame:
             F.lit(name).alias("table_name"),
             "year",
             "month",
-            F.col(column).alias("flights"),
+            F.col(FLIGHT_COUNTS[name]).alias("flights"),
             F.col("_metadata.file_modification_time").alias("written_at"),
         )
-        for name, column in FLIGHT_COUNTS.items()
+        for name in _audited(gold)
     ]
     months = reduce(DataFrame.union, tables).groupBy(*_TABLE_MONTH)
     return months.agg(
@@ -54,9 +58,10 @@ def reconcile(gold: Gold, clean: DataFrame) -> DataFrame:
 
     A table's latest month says nothing about an old month that missed a late filing. This does.
     """
+    due = _flights_due()
     expected = (
         clean.groupBy("year", "month")
-        .agg(*(due.alias(name) for name, due in _flights_due().items()))
+        .agg(*(due[name].alias(name) for name in _audited(gold)))
         .unpivot(["year", "month"], None, "table_name", "silver_flights")
     )
     stored = inventory(gold).select(*_TABLE_MONTH, F.col("flights").alias("gold_flights"))

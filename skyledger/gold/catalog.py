@@ -5,12 +5,15 @@ returns `year` and `month` among its columns. Any other brace is written twice.
 
 The line `-- refresh: by month` promises that a month's rows depend on that month's input alone,
 and that further flights never take all its rows away. Such a table is refreshed month by month.
+
+The line `-- shared step` marks a definition that is no table of its own. A refresh computes it once
+for all the tables that read it.
 """
 
 import hashlib
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 from importlib import resources
@@ -33,6 +36,10 @@ STANDARD_TABLES = (
     "monthly_trend",
 )
 
+# The tables that need the publisher's further columns, and the shared steps of the package.
+FURTHER_TABLES = ("diversion_analysis",)
+SHARED_STEPS = ("route_cells",)
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -41,15 +48,15 @@ class Catalog:
     sql: dict[str, str]
 
     def __post_init__(self) -> None:
-        # A name becomes a folder that each refresh replaces, so it must not lead anywhere else.
+        # A name becomes a folder that each refresh writes to, so it must not lead anywhere else.
         if unfit := [name for name in self.sql if not re.fullmatch(r"[a-z][a-z0-9_]*", name)]:
             raise ValueError(f"gold tables are named in lower case, digits and _, unlike {unfit}")
 
     @classmethod
-    def standard(cls) -> "Catalog":
-        """The definitions that come with the package."""
-        folder = resources.files(__package__) / "definitions"
-        return cls({name: (folder / f"{name}.sql").read_text("utf-8") for name in STANDARD_TABLES})
+    def standard(cls, tables: Sequence[str] = STANDARD_TABLES) -> "Catalog":
+        """The definitions of `tables` that come with the package."""
+        folder, names = resources.files(__package__) / "definitions", (*tables, *SHARED_STEPS)
+        return cls({name: (folder / f"{name}.sql").read_text("utf-8") for name in names})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalog":
@@ -64,7 +71,12 @@ class Catalog:
     def names(self) -> list[str]:
         """The names of all tables: the standard ones in their order, then any others."""
         standard = [name for name in STANDARD_TABLES if name in self.sql]
-        return standard + sorted(self.sql.keys() - set(standard))
+        others = sorted(self.sql.keys() - set(standard))
+        return [name for name in standard + others if not self.is_step(name)]
+
+    def is_step(self, name: str) -> bool:
+        """Whether a definition is a shared step rather than a table."""
+        return bool(re.search(r"^-- shared step\s*$", self.sql[name], re.MULTILINE))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the definitions into `folder`, for analysts to edit."""
@@ -76,11 +88,12 @@ class Catalog:
         return {field for _, field, _, _ in string.Formatter().parse(self.sql[name]) if field}
 
     def reads_flights(self, name: str) -> bool:
-        """Whether a table reads the clean flights themselves."""
-        return CLEAN_FLIGHTS in self._inputs(name)
+        """Whether a table reads the clean flights themselves, or through a shared step."""
+        steps = filter(self.is_step, self.upstream(name))
+        return CLEAN_FLIGHTS in self._inputs(name) or any(map(self.reads_flights, steps))
 
     def upstream(self, name: str) -> list[str]:
-        """The gold tables that a table reads."""
+        """The gold tables and shared steps that a definition reads."""
         tables = sorted(self._inputs(name) - {CLEAN_FLIGHTS})
         unknown = [table for table in tables if table not in self.sql]
         if unknown:
@@ -91,9 +104,13 @@ class Catalog:
         """The tables in groups, each of which reads only tables of the groups before it."""
         order = TopologicalSorter({name: self.upstream(name) for name in self.sql})
         order.prepare()
-        while ready := order.get_ready():
-            yield ready
-            order.done(*ready)
+        while order.is_active():
+            tables = []
+            while ready := order.get_ready():
+                order.done(*filter(self.is_step, ready))
+                tables += [name for name in ready if not self.is_step(name)]
+            yield tuple(tables)
+            order.done(*tables)
 
     def by_month(self, name: str) -> bool:
         """Whether a table, and every table below it, can be refreshed month by month."""

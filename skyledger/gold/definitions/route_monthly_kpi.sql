@@ -2,19 +2,7 @@
 -- refresh: by month
 --
 -- As in airline_monthly_kpi, the percentile is read off flights counted per minute of delay.
-WITH cells AS (
-  SELECT
-    year, month, reporting_airline, cancelled, diverted, arrdelay,
-    origin, nvl(origincityname, origin) AS origin_city, nvl(originstatename, '') AS origin_state,
-    dest, nvl(destcityname, dest) AS dest_city, nvl(deststatename, '') AS dest_state,
-    count(*) AS flights,
-    sum(distance) AS miles,
-    sum(depdelay) AS depdelay_sum, count(depdelay) AS depdelay_count,
-    sum(airtime) AS airtime_sum, count(airtime) AS airtime_count
-  FROM {flights_clean}
-  GROUP BY ALL
-),
-classified AS (
+WITH classified AS (
   SELECT
     *,
     origin || '-' || dest AS route,
@@ -22,7 +10,7 @@ classified AS (
     if(flown AND diverted = 0, flights, 0) AS operated,
     if(arrdelay <= 15, operated, 0) AS on_time,
     if(arrdelay IS NULL, 0, operated) AS timed
-  FROM cells
+  FROM {route_cells}
 ),
 ranked AS (
   SELECT *, try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later

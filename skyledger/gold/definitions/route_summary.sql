@@ -3,20 +3,8 @@
 --
 -- Two spellings of a city split a route into two rows, while an airline's flights on the route are
 -- counted under all spellings. The leader's share can therefore pass 100.
-WITH cells AS (
-  SELECT
-    year, month, reporting_airline, cancelled, diverted, arrdelay,
-    origin, nvl(origincityname, origin) AS origin_city, nvl(originstatename, '') AS origin_state,
-    dest, nvl(destcityname, dest) AS dest_city, nvl(deststatename, '') AS dest_state,
-    count(*) AS flights,
-    sum(distance) AS miles,
-    sum(depdelay) AS depdelay_sum, count(depdelay) AS depdelay_count,
-    sum(airtime) AS airtime_sum, count(airtime) AS airtime_count
-  FROM {flights_clean}
-  GROUP BY ALL
-),
 -- One shuffle of the cells by route serves every window and the final grouping.
-classified AS (
+WITH classified AS (
   SELECT
     *,
     origin || '-' || dest AS route,
@@ -24,7 +12,7 @@ classified AS (
     if(flown AND diverted = 0, flights, 0) AS operated,
     if(arrdelay <= 15, operated, 0) AS on_time,
     if(arrdelay IS NULL, 0, operated) AS timed
-  FROM cells
+  FROM {route_cells}
   DISTRIBUTE BY year, month, origin, dest
 ),
 ranked AS (

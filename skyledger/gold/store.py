@@ -1,18 +1,20 @@
 """The stored gold tables, and their full and month-by-month refresh."""
 
-from collections.abc import Collection
+import threading
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyledger.gold.catalog import Catalog
+from skyledger.gold.catalog import STANDARD_TABLES, Catalog
 from skyledger.operators.flow_log import COMPLETE_RECOMPUTE
 from skyledger.session import run_side_by_side
 from skyledger.sources import sinks, storage
+from skyledger.sources.scratch import new_workspace
 from skyledger.sources.update_log import UpdateLog
+from skyledger.sources.versioned import VersionedTable
 
 FlightMonth = tuple[int | None, int]
 
@@ -40,32 +42,41 @@ def _within(months: Collection[FlightMonth]) -> Column:
 class Gold:
     """The gold tables below `root`; those refreshed by month are partitioned by year and month.
 
-    `definitions` is a folder of SQL files that is read on every refresh; by default the
-    package's own definitions are used.
+    `definitions` is a folder of SQL files that is read on every refresh; without it, the
+    package's own definitions of the `packaged` tables are used. A table changes in one step, and
+    stays as it was if its refresh fails.
     """
 
-    def __init__(self, spark: SparkSession, root: str, definitions: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        definitions: str | None = None,
+        packaged: Sequence[str] = STANDARD_TABLES,
+    ):
         self.spark = spark
         self._root = storage.qualify(spark, root)
         self._definitions = definitions
+        self._packaged = packaged
 
     def catalog(self) -> Catalog:
         """The definitions as they stand now."""
         if self._definitions is None:
-            return Catalog.standard()
+            return Catalog.standard(self._packaged)
         return Catalog.from_folder(self.spark, self._definitions)
 
     def has(self, name: str) -> bool:
         """Whether a table is stored."""
-        return storage.exists(self._note(name))
+        return self._table(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        """A stored table. Raises if it was never written, or its last rebuild did not finish."""
-        note = storage.read_note(self._note(name))
-        if not note:
-            raise FileNotFoundError(f"gold table {name} is not stored in {self._root}")
-        schema = StructType.fromJson(note["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self._root}/{name}").select(*schema.names)
+        """A stored table. Raises if it was never written."""
+        return self._table(name).read()
+
+    def obsolete_folders(self) -> list[str]:
+        """What refreshes have replaced, to be cleared once no job uses it."""
+        tables = map(self._table, self.catalog().names)
+        return [folder for table in tables for folder in table.obsolete_folders()]
 
     def refresh(
         self,
@@ -80,20 +91,21 @@ class Gold:
         everything is rebuilt. Either kind of refresh can be repeated after a stop.
         """
         catalog, log = self.catalog(), log or UpdateLog()
+        whole, touched = (_Inputs(self, catalog, clean, scope) for scope in (None, months))
 
         def refresh_table(name: str) -> None:
             flow = f"lake.gold.{name}"
             with log.flow(flow):
                 technique = self._technique(catalog, name, months)
                 log.planned(flow, technique)
-                log.wrote(flow, self._execute(catalog, name, technique, clean, months))
+                inputs = touched if technique == PARTITION_OVERWRITE else whole
+                log.wrote(flow, 0 if technique == NO_CHANGE else self._write(catalog, name, inputs))
 
         for names in catalog.stages():
             run_side_by_side(self.spark, refresh_table, names)
 
     def _technique(self, catalog: Catalog, name: str, months: Collection | None) -> str:
-        stored = storage.read_note(self._note(name)).get("fingerprint")
-        if months is None or stored != catalog.fingerprint(name):
+        if months is None or self._table(name).label != catalog.fingerprint(name):
             return COMPLETE_RECOMPUTE
         if not months:
             return NO_CHANGE
@@ -101,45 +113,41 @@ class Gold:
             return PARTITION_OVERWRITE
         return COMPLETE_RECOMPUTE if catalog.reads_flights(name) else REBUILT_FROM_GOLD
 
-    def _execute(
-        self, catalog: Catalog, name: str, technique: str, clean: DataFrame, months: Collection
-    ) -> int:
-        if technique == NO_CHANGE:
-            return 0
-        upstream = {table: self.read(table) for table in catalog.upstream(name)}
-        if technique != PARTITION_OVERWRITE:
-            return self._rebuild(catalog, name, catalog.apply(name, clean, upstream))
-
-        touched = _within(months)
-        upstream = {table: rows.where(touched) for table, rows in upstream.items()}
-        arranged, seen = _arranged(catalog.apply(name, clean.where(touched), upstream), _PARTITIONS)
-        sinks.replace_partitions(arranged, f"{self._root}/{name}", _PARTITIONS)
+    def _write(self, catalog: Catalog, name: str, inputs: "_Inputs") -> int:
+        """Publish a table's rows in well-sized files per partition, and count them."""
+        partitions, seen = _PARTITIONS if catalog.by_month(name) else [], Observation()
+        rows = inputs.apply(name).hint("rebalance", *partitions)
+        self._table(name).publish(
+            rows.observe(seen, F.count("*").alias("rows")),
+            partitions,
+            keep_others=inputs.months is not None,
+            label=catalog.fingerprint(name),
+        )
         return seen.get["rows"]
 
-    def _rebuild(self, catalog: Catalog, name: str, rows: DataFrame) -> int:
-        self._claim(name)
-        partitions = _PARTITIONS if catalog.by_month(name) else []
-        arranged, seen = _arranged(rows, partitions)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partitions).parquet(f"{self._root}/{name}")
-        note = {"fingerprint": catalog.fingerprint(name), "schema": rows.schema.jsonValue()}
-        storage.write_note(self._note(name), note)
-        return seen.get["rows"]
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self._root}/{name}")
+
+
+class _Inputs:
+    """What the definitions read during one refresh, of the given `months` or of all."""
 
-    def _claim(self, name: str) -> None:
-        """Mark a table's folder as gold's own. One that was there before is refused."""
-        marker = f"{self._root}/_claimed/{name}"
-        if not storage.exists(marker):
-            if storage.exists(f"{self._root}/{name}"):
-                raise FileExistsError(f"{self._root}/{name} exists and is not a gold table")
-            storage.write_text(marker, "")
+    def __init__(self, gold: Gold, catalog: Catalog, clean: DataFrame, months: Collection | None):
+        self._gold, self._catalog, self._clean, self.months = gold, catalog, clean, months
+        self._steps, self._lock = {}, threading.RLock()
 
-    def _note(self, name: str) -> str:
-        # Inside the table's folder, so that the note never outlives the data it describes.
-        return f"{self._root}/{name}/_definition.json"
+    def apply(self, name: str) -> DataFrame:
+        upstream = {other: self._rows_of(other) for other in self._catalog.upstream(name)}
+        return self._catalog.apply(name, self._in_scope(self._clean), upstream)
 
+    def _rows_of(self, name: str) -> DataFrame:
+        if not self._catalog.is_step(name):
+            return self._in_scope(self._gold.read(name))
+        with self._lock:
+            if name not in self._steps:
+                folder = new_workspace(self._gold.spark, name)
+                self._steps[name] = sinks.create(self.apply(name), folder)
+            return self._steps[name]
 
-def _arranged(rows: DataFrame, partitions: list[str]) -> tuple[DataFrame, Observation]:
-    """`rows` gathered into well-sized files per partition, with an observation that counts them."""
-    seen = Observation()
-    return rows.hint("rebalance", *partitions).observe(seen, F.count("*").alias("rows")), seen
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows if self.months is None else rows.where(_within(self.months))

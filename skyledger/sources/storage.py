@@ -1,28 +1,49 @@
 """Access to single files on shared storage, for the little that Spark's readers and writers lack.
 
-Apart from `qualify`, these functions take qualified locations and also work inside tasks.
+These functions take locations from `qualify`. Those that need no session also work inside tasks.
 """
 
+import io
 import json
 import posixpath
-import shutil
+import re
 import uuid
-from io import BytesIO
-from typing import BinaryIO
+from collections.abc import Iterable
+from contextlib import suppress
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_COPY_CHUNK_BYTES = 1 << 20
-
 
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would give it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem, location = _hadoop(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
+def literally(location: str) -> str:
+    """`location` for Spark's readers, which would take some characters for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations below `folder` that match a wildcard pattern, ready for Spark's readers."""
+    filesystem, wanted = _hadoop(spark, f"{literally(folder)}/{pattern}")
+    return [literally(found.getPath().toString()) for found in filesystem.globStatus(wanted) or ()]
+
+
+def rename_folder(spark: SparkSession, folder: str, new_location: str) -> None:
+    """Give a folder a name that is not in use yet."""
+    filesystem, location = _hadoop(spark, folder)
+    if not filesystem.rename(location, _hadoop(spark, new_location)[1]):
+        raise OSError(f"could not rename {folder} to {new_location}")
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified location, and the path within it."""
     scheme, _, rest = location.partition(":")
@@ -35,8 +56,13 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 def exists(location: str) -> bool:
     """Whether there is a file or folder at `location`."""
+    return look_up(location).type != fs.FileType.NotFound
+
+
+def look_up(location: str) -> fs.FileInfo:
+    """The kind, size and time of what is at `location`."""
     filesystem, path = resolve(location)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+    return filesystem.get_file_info(path)
 
 
 def make_folder(location: str) -> None:
@@ -45,18 +71,31 @@ def make_folder(location: str) -> None:
     filesystem.create_dir(path)
 
 
-def write_file(location: str, content: BinaryIO) -> None:
+def write_file(location: str, content: Iterable[bytes]) -> None:
     """Store a file in one step: it is written under a hidden name and then given its own.
 
     Readers never see half a file, and a retried or speculative task only repeats the same result.
+    If writing or `content` fails, the hidden draft is removed again.
     """
     filesystem, path = resolve(location)
     folder = posixpath.dirname(path)
     filesystem.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None) as target:
-        shutil.copyfileobj(content, target, _COPY_CHUNK_BYTES)
-    filesystem.move(draft, path)
+    try:
+        with filesystem.open_output_stream(draft, compression=None) as target:
+            for chunk in content:
+                target.write(chunk)
+        filesystem.move(draft, path)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+
+
+def open_file(location: str) -> io.BufferedReader:
+    """A file's bytes as they are, whatever its name suggests."""
+    filesystem, path = resolve(location)
+    return io.BufferedReader(filesystem.open_input_file(path))
 
 
 def read_text(location: str) -> str:
@@ -68,7 +107,7 @@ def read_text(location: str) -> str:
 
 def write_text(location: str, text: str) -> None:
     """Store `text` as a UTF-8 file, in one step."""
-    write_file(location, BytesIO(text.encode()))
+    write_file(location, [text.encode()])
 
 
 def read_note(location: str) -> dict:

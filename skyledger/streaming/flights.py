@@ -5,7 +5,7 @@ their partitioned output tables, of which a batch opens only the months it touch
 Spark's state store.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.flights import GRACE_MINUTES, has_flight_key, sum_if
@@ -14,7 +14,13 @@ from skyledger.operators.versions import flight_records, newest_per_flight
 from skyledger.schemas import BRONZE, DATE, DOUBLE, FILING, LONG, SILVER, TEXT, schema_of
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_or_empty
-from skyledger.streaming.keyed_table import KeyedTable, flight_period, periods_in
+from skyledger.streaming.keyed_table import (
+    KeyedTable,
+    computed_once,
+    flight_period,
+    in_sized_files,
+    periods_in,
+)
 
 INCOMPLETE_KEY = "Incomplete flight key"
 
@@ -40,11 +46,15 @@ def daily_departures(flights: DataFrame) -> DataFrame:
 
 
 class CurrentFlights:
-    """One current record per flight below `root`, so that corrections need no reprocessing."""
+    """One current record per flight below `root`, so that corrections need no reprocessing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A merge rewrites each `period` that it touches: by default the month, or else `flight_day()`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: Column | None = None):
+        period = flight_period() if period is None else period
         self.spark = spark
-        self.flights = KeyedTable(spark, f"{root}/flights", BRONZE, flight_period())
+        self.flights = KeyedTable(spark, f"{root}/flights", BRONZE, period)
         self._quarantine = f"{root}/quarantine"
         self._checkpoint = f"{root}/checkpoint"
 
@@ -62,9 +72,10 @@ class CurrentFlights:
 
     def _merge(self, scored: DataFrame, batch: int) -> None:
         usable = F.col("rejection_reason").isNull() & has_flight_key()
-        set_aside = scored.where(~usable).fillna({"rejection_reason": INCOMPLETE_KEY})
-        sinks.write_batch(set_aside, self._quarantine, batch)
-        self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
+        with computed_once(scored):
+            set_aside = scored.where(~usable).fillna({"rejection_reason": INCOMPLETE_KEY})
+            sinks.write_batch(set_aside.hint("rebalance"), self._quarantine, batch)
+            self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
 
 
 class AirportDepartures:
@@ -90,8 +101,9 @@ class AirportDepartures:
 
     def _revise(self, changes: DataFrame, _batch: int) -> None:
         records = KeyedTable(self.spark, self._records, changes.schema, flight_period())
-        periods = records.merge(changes, newest_per_flight)
-        self._departures.replace(daily_departures(records.read(periods)), compact=True)
+        with computed_once(changes):
+            periods = records.merge(changes, newest_per_flight)
+        self._departures.replace(daily_departures(records.read(periods)))
 
 
 class DistinctFilings:
@@ -121,5 +133,5 @@ class DistinctFilings:
             earlier = self._stored().where(touched & (F.col("batch") < batch))
             candidates = candidates.union(earlier.selectExpr(*FILING.names, "true AS seen"))
         distinct = candidates.groupBy(*FILING.names).agg(F.bool_or("seen").alias("seen"))
-        unseen = distinct.where(~F.col("seen")).drop("seen").select("*", flight_period())
-        sinks.write_batch(unseen, self._path, batch, ["period"])
+        unseen = distinct.where(~F.col("seen")).drop("seen")
+        sinks.write_batch(in_sized_files(unseen, flight_period()), self._path, batch, ["period"])

@@ -1,15 +1,14 @@
 """Upserts into a Parquet table, by rewriting only the partitions that a batch touches."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import TEXT, schema_of
-from skyledger.sources import sinks, storage
-from skyledger.sources.tables import read_or_empty
+from skyledger.sources.tables import local_rows
+from skyledger.sources.versioned import VersionedTable
 
 
 def as_period(value: Column) -> Column:
@@ -22,35 +21,52 @@ def flight_period() -> Column:
     return as_period(F.year("flightdate") * 100 + F.month("flightdate"))
 
 
+def flight_day() -> Column:
+    """`flightdate` as a `period`, for lakes so large that a late filing must not cost its month."""
+    return as_period(F.date_format("flightdate", "yyyyMMdd"))
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch that is used several times. What an executor loses is computed again."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def in_sized_files(rows: DataFrame, period: Column) -> DataFrame:
+    """`rows` and their `period`, dealt out so that the number of files follows the data's size.
+
+    This is a shuffle of its own. Sharing one by ranges with the step that removes copies would
+    bring all copies of a hot key into one task.
+    """
+    return rows.select("*", period).hint("rebalance", "period")
+
+
 def periods_in(rows: DataFrame, period: Column) -> list[str]:
     """The partitions that `rows` belong to. The calendar bounds their number."""
     return [row.period for row in rows.select(period).distinct().collect()]
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, partitioned by a `period` that follows from the key."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    period: Column
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: Column):
+        self._table, self._schema, self._period = VersionedTable(spark, path), schema, period
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those of the given periods."""
-        rows = read_or_empty(self.spark, self.path, schema_of(self.schema, period=TEXT))
+        if not self._table.exists():
+            return local_rows(self._table.spark, [], self._schema)
+        rows = self._table.read()
         if periods is not None:
             rows = rows.where(F.col("period").isin(periods))
         return rows.drop("period")
 
-    def replace(self, rows: DataFrame, compact: bool = False) -> None:
-        """Make `rows`, which come from elsewhere, the whole content of their periods.
-
-        `compact` spends a shuffle on gathering them into few files.
-        """
-        dated = rows.select("*", self.period)
-        arranged = dated.hint("rebalance", "period") if compact else dated
-        sinks.replace_partitions(arranged, self.path, ["period"])
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of their periods, all at once and with one write."""
+        self._table.publish(in_sized_files(rows, self._period), ["period"], keep_others=True)
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
@@ -59,15 +75,9 @@ class KeyedTable:
 
         `resolve` reduces stored and new rows, told apart by `is_new`, to one row per key.
         """
-        incoming = changes.withColumn("is_new", F.lit(True))
-        if not storage.exists(storage.qualify(self.spark, self.path)):
-            self.replace(resolve(incoming))
-            return None
-
-        sinks.finish_revision(self.spark, self.path)
-        periods = periods_in(changes, self.period)
-        if periods:
-            stored = self.read(periods).withColumn("is_new", F.lit(False))
-            merged = resolve(incoming.unionByName(stored))
-            sinks.revise_partitions(merged.select("*", self.period), self.path, ["period"])
+        rows, periods = changes.withColumn("is_new", F.lit(True)), None
+        if self._table.exists():
+            periods = periods_in(changes, self._period)
+            rows = rows.unionByName(self.read(periods).withColumn("is_new", F.lit(False)))
+        self.replace(resolve(rows))
         return periods

@@ -19,7 +19,7 @@ from skyledger.operators import alerts, flow_log, volume
 from skyledger.operators.quality import REJECTION_CEILING_PCT
 from skyledger.operators.rules import CRITICAL, RULES, breaks_any, clean_rows
 from skyledger.sources import sinks
-from skyledger.streaming.keyed_table import KeyedTable, as_period
+from skyledger.streaming.keyed_table import KeyedTable, as_period, computed_once
 
 
 def _keep_current(running: DataFrame, keys: Sequence[str], year: Column, root: str) -> DataFrame:
@@ -32,11 +32,8 @@ def _keep_current(running: DataFrame, keys: Sequence[str], year: Column, root: s
         return chosen.select(*keys, "figures.*")
 
     def store(changed: DataFrame, _batch: int) -> None:
-        changed.persist()
-        try:
+        with computed_once(changed):
             table.merge(changed, newest)
-        finally:
-            changed.unpersist()
 
     sinks.drain(running, store, f"{root}/checkpoint", output_mode="update")
     return table.read()

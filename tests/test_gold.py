@@ -7,6 +7,8 @@ import pytest
 from skyledger.gold import audit
 from skyledger.gold.catalog import STANDARD_TABLES, Catalog
 from skyledger.gold.store import Gold
+from skyledger.session import unless_configured
+from skyledger.sources import storage
 from tests.builders import (
     bronze_rows,
     cancelled_flight,
@@ -67,26 +69,41 @@ def test_unusable_definitions_are_refused(sql, error):
         list(Catalog(sql).stages())
 
 
-def test_a_definition_that_fails_on_the_data_leaves_its_table_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_refresh_that_fails_leaves_its_table_as_it_was(spark, tmp_path, stopped_at, adaptive):
     def refresh_with(figure: str) -> None:
         sql = f"SELECT year, month, {figure} AS figure FROM {{flights_clean}}"
         Catalog({"figures": sql}).save(spark, str(tmp_path / "definitions"))
-        gold.refresh(bronze_rows(spark, [flight()]).repartition(2))
+        with unless_configured(spark, {"spark.sql.adaptive.enabled": adaptive}):
+            gold.refresh(bronze_rows(spark, [flight()]).repartition(2))
 
     gold = Gold(spark, str(tmp_path / "gold"), str(tmp_path / "definitions"))
     refresh_with("distance")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         refresh_with("distance / arrdelay")
+    with stopped_at(storage, "write_note"):
+        refresh_with("2 * distance")
     assert values(gold.read("figures")) == [(2025, 1, 400.0)]
+    assert values(spark.read.parquet(*gold.obsolete_folders())) == [(2025, 1, 800.0)]
 
 
-def test_a_refresh_never_replaces_a_folder_that_gold_did_not_create(spark, lake):
+def test_a_refresh_never_touches_a_file_that_gold_did_not_create(spark, lake):
     land(lake.root, "gold/airline_monthly_kpi/precious", "kept")
-    with pytest.raises(FileExistsError):
-        lake.gold.refresh(bronze_rows(spark, [flight()]))
+    lake.gold.refresh(bronze_rows(spark, [flight()]))
+    assert values(lake.gold.read("airline_monthly_kpi"), "total_flights") == [1]
     assert (local_path(lake.root) / "gold/airline_monthly_kpi/precious").read_text() == "kept"
 
 
+def test_a_shared_step_is_computed_once_and_is_no_table(spark, tmp_path):
+    step = "-- shared step\nSELECT year, month, uuid() AS token FROM {flights_clean}"
+    reader = "SELECT * FROM {step}"
+    Catalog({"step": step, "a": reader, "b": reader}).save(spark, str(tmp_path / "definitions"))
+    gold = Gold(spark, str(tmp_path / "gold"), str(tmp_path / "definitions"))
+    gold.refresh(bronze_rows(spark, [flight()]))
+    assert values(gold.read("a")) == values(gold.read("b"))
+    assert gold.catalog().names == ["a", "b"] and not gold.has("step")
+
+
 def test_refreshing_the_touched_months_equals_a_full_refresh(spark, tmp_path):
     def month(day: str, **changes) -> list[dict]:
         return [flight(day, arrdelay=30.0, **changes), cancelled_flight(day, **changes)]

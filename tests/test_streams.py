@@ -8,10 +8,12 @@ import pytest
 from skyledger.operators import rules
 from skyledger.queries import streams
 from skyledger.schemas import BRONZE
-from skyledger.sources import sinks
+from skyledger.session import unless_configured
+from skyledger.sources import sinks, storage
 from skyledger.sources.tables import TABLES, stream_parquet
 from skyledger.streaming import monitors
 from skyledger.streaming.flights import AirportDepartures, CurrentFlights, DistinctFilings
+from skyledger.streaming.keyed_table import flight_day
 from skyledger.streaming.silver import Silver
 from tests.awkward_data import awkward_tables
 from tests.builders import cancelled_flight, flight, stored_files, utc, values, write_parquet
@@ -82,7 +84,7 @@ def test_arrival_order_and_a_replayed_batch_change_nothing(
 def test_a_correction_replaces_its_flight_and_rewrites_only_that_month(spark, tmp_path, feed):
     job = CurrentFlights(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
-    february = stored_files(f"{job.flights.path}/period=202502")
+    before = stored_files(str(tmp_path / "job" / "flights"))
 
     corrected = cancelled_flight(ingested_at=utc(2026, 1, 1))
     outdated = flight(depdelay=90.0, ingested_at=utc(2025, 1, 1))
@@ -90,11 +92,32 @@ def test_a_correction_replaces_its_flight_and_rewrites_only_that_month(spark, tm
     job.catch_up(feed.add(corrected, outdated, rejected, flight(flight_number=None)))
 
     assert values(job.read(), "month", "cancelled", "depdelay") == [(1, 1.0, None), (2, 0.0, 20.0)]
-    assert february and stored_files(f"{job.flights.path}/period=202502") == february
+    written = stored_files(str(tmp_path / "job" / "flights")) - before
+    assert [file.parent.name for file in written] == ["period=202501"]
     reasons = values(job.quarantined(), "rejection_reason")
     assert reasons == ["DQ07: Non-positive distance", "Incomplete flight key"]
 
 
+def test_a_table_by_day_rewrites_only_the_days_that_a_batch_touches(spark, tmp_path, feed):
+    job = CurrentFlights(spark, str(tmp_path / "job"), flight_day())
+    job.catch_up(feed.add(flight("2025-01-01"), flight("2025-01-02")))
+    job.catch_up(feed.add(flight("2025-01-02", flight_number=2)))
+    written = sorted(file.parent.name[-2:] for file in stored_files(str(tmp_path / "job")))
+    assert (written, values(job.read(), "dayofmonth")) == (["01", "02", "02"], [1, 2, 2])
+
+
+@pytest.mark.parametrize(
+    ("job_class", "tables"), [(CurrentFlights, 1), (AirportDepartures, 2), (DistinctFilings, 1)]
+)
+def test_files_follow_the_data_and_not_the_shuffle_partitions(
+    spark, tmp_path, feed, job_class, tables
+):
+    flights = [flight(f"2025-0{n % 3 + 1}-01", flight_number=n) for n in range(300)]
+    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job_class(spark, str(tmp_path / "job")).catch_up(feed.add(*flights))
+    assert len(stored_files(str(tmp_path / "job"))) == 3 * tables
+
+
 def test_a_correction_withdraws_what_its_flight_added_to_the_day(spark, tmp_path, feed):
     job = AirportDepartures(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
@@ -109,10 +132,9 @@ def test_a_stop_inside_the_commit_of_a_merge_loses_no_stored_flight(
 ):
     job = CurrentFlights(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(flight_number=1)))
-    with stopped_at(sinks, "replace_partitions", lambda _rows, path, _by: path == job.flights.path):
+    with stopped_at(storage, "write_note"):
         job.catch_up(feed.add(flight(flight_number=2)))
-    # The commit had removed the old partition, but not yet put the new one in its place.
-    shutil.rmtree(tmp_path / "job" / "flights" / "period=202501")
+    assert values(job.read(), "flight_number") == [1]
 
     job.catch_up(feed.add())
     assert values(job.read(), "flight_number") == [1, 2]
