@@ -10,7 +10,8 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.severity import SEVERITIES
+from skyledger.functions.severity import ERROR, SEVERITIES
+from skyledger.gold import audit
 from skyledger.gold.catalog import Catalog
 from skyledger.operators import alerts
 from skyledger.plans import maintenance
@@ -23,6 +24,7 @@ from skyledger.schemas import DOWNLOADS, STEWARD_RULES
 from skyledger.session import build_session
 from skyledger.sources import landing, storage
 from skyledger.sources.downloads import MIN_BYTES
+from skyledger.sources.scratch import materialize_counted
 
 Options = argparse.Namespace
 
@@ -55,6 +57,14 @@ def _acquire(lake: Lake, options: Options) -> bool:
     return run.failed
 
 
+def _reprocess(lake: Lake, options: Options) -> bool:
+    """Land months again, drop what their files replace, and restate silver and gold."""
+    downloads, months = _downloads(lake, options), options.again
+    run = maintenance.reprocess_months(lake, downloads, months, options.run_date, options.min_bytes)
+    _show(run.outcomes.orderBy("month_key", "feed"), options)
+    return run.failed
+
+
 def _update(lake: Lake, _options: Options) -> None:
     """Carry new files through bronze, silver and gold."""
     print(f"update {run_update(lake)} has completed")
@@ -74,6 +84,25 @@ def _alert(lake: Lake, options: Options) -> bool:
     return alerts.alert_condition(reports, rank).where("configured").first().fires
 
 
+def _reconcile(lake: Lake, options: Options) -> bool:
+    """Show the gold months whose flights differ from silver, and end with status 1 if any do."""
+    checked = audit.reconcile(lake.gold, lake.silver.clean())
+    stale, count = materialize_counted(checked.where(checked.severity == ERROR))
+    _show(stale.orderBy("year", "month", "table_name"), options)
+    return count > 0
+
+
+def _compact(lake: Lake, options: Options) -> None:
+    """Gather the bronze months that have many small files into few, and rebuild silver."""
+    _show(maintenance.compact_bronze(lake).orderBy("load_month"), options)
+
+
+def _obsolete(lake: Lake, _options: Options) -> None:
+    """List the folders of silver and gold that later writes have replaced. Nothing is deleted."""
+    for folder in lake.silver.obsolete_folders() + lake.gold.obsolete_folders():
+        print(folder)
+
+
 def _drop_superseded(lake: Lake, options: Options) -> None:
     """Keep only the newest version of every month in bronze, and rebuild silver."""
     if options.per_file:
@@ -85,8 +114,8 @@ def _drop_superseded(lake: Lake, options: Options) -> None:
 
 def _quarantine(lake: Lake, options: Options) -> None:
     """Store the landed values and lines that do not fit the schema, as a new table."""
-    files = landing.read_texts(lake.spark, lake.landing)
-    findings = maintenance.quarantine_misfits(files, options.table)
+    chunks = landing.read_chunks(lake.spark, lake.landing)
+    findings = maintenance.quarantine_misfits(chunks, options.table)
     _show(findings.groupBy("problem", "column_name").count(), options)
 
 
@@ -101,7 +130,7 @@ def _adopt_rules(lake: Lake, options: Options) -> None:
 def _export_definitions(lake: Lake, options: Options) -> None:
     """Copy the standard gold definitions into a folder. Files that are there already stay."""
     present = storage.list_folder(storage.qualify(lake.spark, options.folder))
-    standard = Catalog.standard().sql
+    standard = Catalog.standard(lake.packaged_tables).sql
     missing = {name: text for name, text in standard.items() if f"{name}.sql" not in present}
     Catalog(missing).save(lake.spark, options.folder)
 
@@ -117,7 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", required=True, help="root folder of the lake")
     parser.add_argument("--landing", help="folder of CSV files (default: LAKE/landing)")
     parser.add_argument("--definitions", help="folder of gold SQL files (default: the standard)")
-    parser.add_argument(
+    layout = parser.add_mutually_exclusive_group()
+    layout.add_argument(
+        "--by-header",
+        action="store_true",
+        help="take each file's fields from its own header, and keep further columns",
+    )
+    layout.add_argument(
         "--file-columns",
         type=lambda text: text.split(","),
         help="the CSV fields in order, separated by commas (default: the filing columns)",
@@ -138,15 +173,24 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    for fetching in (command("run", _run), command("acquire", _acquire)):
+    for name, job in {"run": _run, "acquire": _acquire, "reprocess": _reprocess}.items():
+        fetching = command(name, job)
         fetching.add_argument("downloads", help="Parquet table of staged downloads")
-        fetching.add_argument("--again-from", metavar="YYYY-MM", help="land again from this month")
+        fetching.add_argument(
+            "--again-from",
+            metavar="YYYY-MM",
+            required=job is _reprocess,
+            help="land again from this month",
+        )
         fetching.add_argument("--again-to", metavar="YYYY-MM", help="up to this month")
         fetching.add_argument(
             "--min-bytes", type=int, default=MIN_BYTES, help="smaller files count as unpublished"
         )
     command("update", _update)
     command("report", _report)
+    command("reconcile", _reconcile)
+    command("compact", _compact)
+    command("obsolete", _obsolete)
     command("alert", _alert).add_argument(
         "--threshold", choices=SEVERITIES, default=SEVERITIES[alerts.ALERT_THRESHOLD - 1]
     )
@@ -177,5 +221,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(options.master)
-    lake = Lake(spark, options.lake, options.landing, options.definitions, options.file_columns)
+    folders = options.lake, options.landing, options.definitions
+    lake = Lake(spark, *folders, options.file_columns, options.by_header)
     return 1 if options.job(lake, options) else 0

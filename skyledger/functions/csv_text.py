@@ -25,6 +25,16 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def header_names(header: Column | str) -> Column:
+    """The names in a header line, unquoted and in lower case."""
+    return F.transform(split_fields(header), lambda name: F.lower(unquote(name)))
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line holds only spaces and control characters. Spark's CSV reader skips those."""
+    return ~line.rlike(r"[^\x00-\x20]")
+
+
 def typed(text: Column, data_type: DataType) -> Column:
     """A field as a value of `data_type`; null if it is not written as one."""
     if isinstance(data_type, StringType):

@@ -1,12 +1,13 @@
 """Audits of landed CSV text, for what a typed load passes over in silence.
 
-All of them take `files`, a DataFrame with one `path` and its whole `content` per row.
+They take the `chunks` of `landing.read_chunks`, and reduce each to findings or counts in the task
+that read it, so no raw text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_text import split_fields, typed, unquote
+from skyledger.functions.csv_text import header_names, is_blank, split_fields, typed, unquote
 from skyledger.functions.flights import sum_if
 from skyledger.functions.months import load_month
 from skyledger.schemas import DATE, FILING, TEXT
@@ -33,22 +34,14 @@ def path_placement(files: DataFrame) -> DataFrame:
     return paths.select("path", load_month(), placement.alias("placement"))
 
 
-def _header() -> Column:
-    return F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
-
-
-def _header_names() -> Column:
-    return F.transform(split_fields(_header()), lambda name: F.lower(unquote(name)))
-
-
-def _lines(files: DataFrame, *carried: str) -> DataFrame:
-    """The header and the non-blank lines with their `line_no`, spread evenly over the tasks."""
-    numbered = F.posexplode(F.split("content", r"\r?\n")).alias("place", "line")
+def _lines(chunks: DataFrame, *carried: str) -> DataFrame:
+    """The header and the non-blank lines, with their `line_no`."""
+    line_no = F.col("first_line") + F.col("place")
+    line = F.when(line_no == 1, F.col("header")).otherwise(F.col("line"))
     return (
-        files.select(*carried, numbered)
-        .where(F.trim("line") != "")
-        .select(*carried, (F.col("place") + 1).cast("bigint").alias("line_no"), "line")
-        .hint("rebalance")
+        chunks.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("place", "line"))
+        .where((line_no == 1) | ~is_blank(F.col("line")))
+        .select(*carried, line_no.alias("line_no"), line.alias("line"))
     )
 
 
@@ -61,9 +54,9 @@ def _misfits(position: Column, text: Column) -> Column:
     return (text != "") & lost
 
 
-def rescued_values(files: DataFrame) -> DataFrame:
+def rescued_values(chunks: DataFrame) -> DataFrame:
     """Values that do not fit their column, and lines with other field counts than the header."""
-    lines = _lines(files.withColumn("width", F.size(split_fields(_header()))), "path", "width")
+    lines = _lines(chunks.withColumn("width", F.size(split_fields("header"))), "path", "width")
     fields = (
         lines.where(F.col("line_no") > 1)
         .withColumn("fields", split_fields("line"))
@@ -91,7 +84,7 @@ def rescued_values(files: DataFrame) -> DataFrame:
     return flawed.select("path", "line_no", F.inline(F.array_compact(findings)))
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
+def schema_drift(chunks: DataFrame) -> DataFrame:
     """The columns that each file's header adds or lacks, and how many values the added ones hold.
 
     Only the lines of files with added columns are split into fields.
@@ -106,9 +99,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
         ),
     )
     drifted = (
-        files.withColumn("names", _header_names())
+        chunks.withColumn("names", header_names("header"))
         .withColumn("differences", differences)
-        .withColumn("content", F.when(F.size(added) > 0, F.col("content")).otherwise(_header()))
+        .withColumn("content", F.when(F.size(added) > 0, chunks.content).otherwise(chunks.header))
     )
     value = unquote(F.get("fields", F.col("position") - 1))
     change = F.when(F.col("position").isNull(), "missing").otherwise("added")
@@ -136,14 +129,14 @@ def _narrowest_type(text: Column) -> Column:
     )
 
 
-def inferred_schema(files: DataFrame) -> DataFrame:
+def inferred_schema(chunks: DataFrame) -> DataFrame:
     """Per load month and header name, the narrowest type that fits every single value.
 
     Values are summed up per file and position, where the header's field then lends them its name.
     """
     dated = (
-        files.withColumns(folder_month("path"))
-        .select("path", load_month(), "content")
+        chunks.withColumns(folder_month("path"))
+        .select("path", load_month(), "header", "first_line", "content")
         .where(F.col("load_month").isNotNull())
     )
     text, in_header = F.col("text"), F.col("line_no") == 1

@@ -120,7 +120,7 @@ def acquire(
         order_by=["fetched_at", "download_id"],
     )
     # Computed exactly once, and in full, because computing it is what writes the files.
-    judged = materialize(judge(newest, lake.landing, min_bytes))
+    judged = materialize(judge(newest, lake.lander(), min_bytes))
     outcomes = (
         window.spine(lake.spark)
         .join(judged.select("month_key").distinct(), "month_key", "left_anti")

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.gold.catalog import FURTHER_TABLES, STANDARD_TABLES
 from skyledger.gold.store import Gold
 from skyledger.schemas import ACQUISITION_EVENTS, FLOW_EVENTS, RUN_REPORTS
 from skyledger.sources import storage
+from skyledger.sources.downloads import Lander
 from skyledger.sources.tables import read_or_empty
 from skyledger.streaming.bronze import Bronze
 from skyledger.streaming.silver import Silver
@@ -15,9 +17,9 @@ from skyledger.streaming.silver import Silver
 class Lake:
     """A lake below `root`. Tables come into being with their first write.
 
-    The `landing` folder and the folder of gold `definitions` may lie elsewhere. `file_columns`
-    is needed for CSV files that have other fields between those of a filing. Only one job may
-    write to a lake at a time.
+    The `landing` folder and the folder of gold `definitions` may lie elsewhere. `file_columns` and
+    `by_header` say how `Bronze` reads the fields of CSV files; a lake that reads them by header
+    also has the `FURTHER_TABLES`. Only one job may write to a lake at a time.
     """
 
     def __init__(
@@ -27,17 +29,24 @@ class Lake:
         landing: str | None = None,
         definitions: str | None = None,
         file_columns: Sequence[str] | None = None,
+        by_header: bool = False,
     ):
+        self.packaged_tables = STANDARD_TABLES + (FURTHER_TABLES if by_header else ())
         self.spark = spark
         self.root = storage.qualify(spark, root)
         self.landing = storage.qualify(spark, landing or f"{self.root}/landing")
-        self.bronze = Bronze(spark, f"{self.root}/bronze", file_columns)
-        self.silver = Silver(spark, f"{self.root}/silver")
-        self.gold = Gold(spark, f"{self.root}/gold", definitions)
+        self.bronze = Bronze(spark, f"{self.root}/bronze", file_columns, by_header)
+        self.silver = Silver(spark, f"{self.root}/silver", self.bronze.schema)
+        self.gold = Gold(spark, f"{self.root}/gold", definitions, self.packaged_tables)
         self.acquisition_events_path = f"{self.root}/ops/acquisition_events"
         self.flow_events_path = f"{self.root}/ops/flow_events"
         self.run_reports_path = f"{self.root}/ops/run_reports"
 
+    def lander(self) -> Lander:
+        """The function with which tasks put a file into the landing folder."""
+        folder = self.landing
+        return lambda path, content: storage.write_file(f"{folder}/{path}", content)
+
     def acquisition_events(self) -> DataFrame:
         """The log of acquisition runs."""
         return read_or_empty(self.spark, self.acquisition_events_path, ACQUISITION_EVENTS)

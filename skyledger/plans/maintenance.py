@@ -1,17 +1,25 @@
 """Jobs that revise what a lake already holds. The next update carries their effect into gold."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.months import load_month
 from skyledger.operators import file_audit, steward_rules, versions
 from skyledger.operators.rules import RULES, Rule
+from skyledger.plans.acquisition import Acquisition, MonthRange, acquire
 from skyledger.plans.lake import Lake
+from skyledger.plans.update import run_update, update_bronze, update_gold, update_silver
 from skyledger.sources import sinks
+from skyledger.sources.downloads import MIN_BYTES
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.silver import Silver
 
+# A month is worth compacting if it has many files and they average less than this.
+SMALL_FILE_BYTES = 8 << 20
+
 
 def drop_superseded_versions(lake: Lake) -> DataFrame:
     """Keep only the newest version of every load month in bronze, and rebuild silver to match.
@@ -22,6 +30,7 @@ def drop_superseded_versions(lake: Lake) -> DataFrame:
     lake.bronze.settle()
     before = materialize(versions.superseded_by_month(lake.bronze.read()))
     _thin_out(lake, before.where(F.col("versions") > 1), versions.latest_version)
+    lake.silver.catch_up(lake.bronze.stream())
     return before
 
 
@@ -30,6 +39,43 @@ def drop_replaced_files(lake: Lake) -> DataFrame:
 
     This is for single feeds that were landed again or late. Returns the loads that were deleted.
     """
+    deleted = _drop_replaced_from_bronze(lake)
+    lake.silver.catch_up(lake.bronze.stream())
+    return deleted
+
+
+def reprocess_months(
+    lake: Lake, downloads: DataFrame, months: MonthRange, run_date: date, min_bytes: int = MIN_BYTES
+) -> Acquisition:
+    """Carry corrected months all the way: land and load them, drop what they replace, restate gold.
+
+    The update follows whatever the outcomes, and a file without a usable download keeps its rows.
+    """
+    acquisition = acquire(lake, downloads, run_date, months, min_bytes)
+    steps = update_bronze, lambda *_: _drop_replaced_from_bronze(lake), update_silver, update_gold
+    run_update(lake, steps)
+    return acquisition
+
+
+def compact_bronze(lake: Lake, min_files: int = 64) -> DataFrame:
+    """Rewrite the load months that have `min_files` small files or more, and rebuild silver.
+
+    Loads write without a shuffle, so many small feeds leave many small files. Returns those months.
+    """
+    lake.bronze.settle()
+    files = lake.bronze.read().select(load_month(), "_metadata.file_path", "_metadata.file_size")
+    months = materialize(
+        files.distinct()
+        .groupBy("load_month")
+        .agg(F.count("*").alias("files"), F.avg("file_size").alias("mean_bytes"))
+        .where((F.col("files") >= min_files) & (F.col("mean_bytes") < SMALL_FILE_BYTES))
+    )
+    _thin_out(lake, months, lambda rows: rows.hint("rebalance", *versions.LOAD_MONTH))
+    lake.silver.catch_up(lake.bronze.stream())
+    return months
+
+
+def _drop_replaced_from_bronze(lake: Lake) -> DataFrame:
     lake.bronze.settle()
     replaced = versions.file_versions(lake.bronze.read()).where(F.col("state") == "replaced")
     _thin_out(lake, replaced, versions.latest_file_version)
@@ -46,7 +92,6 @@ def _thin_out(lake: Lake, affected: DataFrame, keep: Callable[[DataFrame], DataF
     if months:
         lake.silver.mark_outdated()
         lake.bronze.thin_out(months, keep)
-    lake.silver.catch_up(lake.bronze.stream())
 
 
 def adopt_steward_rules(
@@ -63,6 +108,6 @@ def adopt_steward_rules(
     return adopted
 
 
-def quarantine_misfits(files: DataFrame, path: str) -> DataFrame:
-    """Store the values and lines of `files` that typed loading loses, as a new table at `path`."""
-    return sinks.create(file_audit.rescued_values(files), path)
+def quarantine_misfits(chunks: DataFrame, path: str) -> DataFrame:
+    """Store the values and lines of landed `chunks` that a load loses, as a new table at `path`."""
+    return sinks.create(file_audit.rescued_values(chunks), path)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.acquisition import MonthRange, acquire
+from skyledger.plans.acquisition import Acquisition, MonthRange, acquire
 from skyledger.plans.lake import Lake
 from skyledger.plans.report import ReportSources, write_report
 from skyledger.plans.update import run_update
@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 class MonthlyRun:
     """A finished run. `update_id` is None if acquisition kept failing, which skips the update."""
 
+    attempts: list[Acquisition]
     update_id: str | None
     report: DataFrame
 
@@ -39,25 +40,22 @@ def run_month(
     A failed acquisition keeps the files it did land and is tried again. The report is written in
     every case, since it matters most when something went wrong; an update's error is raised after.
     """
+    attempts = []
+
+    def acquires() -> bool:
+        try:
+            attempts.append(acquire(lake, downloads, run_date, again, min_bytes))
+        except Exception:
+            logger.exception("acquisition broke off")
+            return False
+        return not attempts[-1].failed
+
     try:
-        acquired = any(
-            _try_acquire(lake, downloads, run_date, again, min_bytes)
-            for _ in range(1 + ACQUISITION_RETRIES)
-        )
+        acquired = any(acquires() for _ in range(1 + ACQUISITION_RETRIES))
         update_id = run_update(lake) if acquired else None
     finally:
         report = write_report(ReportSources.of(lake), lake.run_reports_path, run_date=run_date)
-    return MonthlyRun(update_id, report)
-
-
-def _try_acquire(
-    lake: Lake, downloads: DataFrame, run_date: date, again: MonthRange | None, min_bytes: int
-) -> bool:
-    try:
-        return not acquire(lake, downloads, run_date, again, min_bytes).failed
-    except Exception:
-        logger.exception("acquisition broke off")
-        return False
+    return MonthlyRun(attempts, update_id, report)
 
 
 def table_sizes(lake: Lake) -> DataFrame:

@@ -1,5 +1,6 @@
 """The update: carrying whatever is new in the landing folder through bronze, silver and gold."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from skyledger.operators.flow_log import DROPPING_EXPECTATION
@@ -11,27 +12,36 @@ from skyledger.streaming.silver import CLEAN, REJECTED
 
 BRONZE_FLOW = "lake.bronze.flights"
 
-# A backlog goes into silver in micro-batches of this many files, to bound what a stop can cost.
-FILES_PER_BATCH = 50_000
-
 Step = Callable[[Lake, UpdateLog], None]
 
 
 def update_bronze(lake: Lake, log: UpdateLog) -> None:
-    """Load the new and the replaced files."""
-    with log.flow(BRONZE_FLOW):
-        counts = lake.bronze.load(lake.landing)
+    """Load the new and the replaced files. What a broken-off load had stored is logged too."""
+
+    def report(counts: Counter, receipt: str) -> None:
         results = {name: (counts[name], counts["lines"] - counts[name]) for name in EXPECTATIONS}
+        log.flush(lake.flow_events_path)
         log.wrote(BRONZE_FLOW, counts[DROPPING_EXPECTATION], results)
+        if counts["unreadable"]:
+            log.failed_in_part(BRONZE_FLOW, f"could not read {counts['unreadable']} file(s)")
+        log.flush(lake.flow_events_path, receipt)
+
+    with log.flow(BRONZE_FLOW):
+        lake.bronze.load(lake.landing, report=report)
 
 
 def update_silver(lake: Lake, log: UpdateLog) -> None:
-    """Score and split the new bronze rows."""
+    """Score and split the new bronze rows. What a broken-off run had stored is logged too."""
     flows = {table: f"lake.silver.{table}" for table in (CLEAN, REJECTED)}
-    with log.flow(flows[CLEAN]), log.flow(flows[REJECTED]):
-        counts = lake.silver.catch_up(lake.bronze.stream(FILES_PER_BATCH))
+
+    def report(counts: Counter, receipt: str) -> None:
+        log.flush(lake.flow_events_path)
         for table, flow in flows.items():
             log.wrote(flow, counts[table])
+        log.flush(lake.flow_events_path, receipt)
+
+    with log.flow(flows[CLEAN]), log.flow(flows[REJECTED]):
+        lake.silver.catch_up(lake.bronze.stream(), report)
 
 
 def update_gold(lake: Lake, log: UpdateLog) -> None:
@@ -59,5 +69,5 @@ def run_update(
         try:
             step(lake, log)
         finally:
-            log.flush(lake.spark, lake.flow_events_path)
+            log.flush(lake.flow_events_path)
     return log.update_id

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import acquisition_log
 from skyledger.plans.acquisition import MonthRange, acquire, plan_acquisition
+from skyledger.plans.maintenance import reprocess_months
 from skyledger.plans.monthly_run import run_month, table_sizes
+from skyledger.plans.update import run_update
 from skyledger.queries.common import RUN_DATE, count_sql, lake_with_landing
 from skyledger.sources import downloads, landing
 from skyledger.sources.tables import read_table
@@ -80,6 +83,30 @@ def monthly_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
     return table_sizes(lake)
 
 
+def reprocess_run(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2025-02",
+    end: str | None = "2025-04",
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Build the lake, then correct a range of months; returns the trend before and after."""
+    lake = lake_with_landing(spark, data_dir)
+    staged = read_table(spark, data_dir, "source_downloads")
+    figures = ["total_flights", "on_time_pct", "mom_otp_change", "otp_rank"]
+
+    def trend(when: str) -> DataFrame:
+        # Structs compare null years as equal.
+        key = F.struct("year", "month", "reporting_airline").alias("key")
+        return lake.gold.read("monthly_trend").select(key, F.struct(*figures).alias(when))
+
+    run_update(lake)
+    before = trend("before")
+    reprocess_months(lake, staged, MonthRange.requested(start, end, run_date), run_date)
+    columns = [f"{at}.{name} AS {name}_{at}" for name in figures for at in ("before", "after")]
+    return before.join(trend("after"), "key", "full").selectExpr("key.*", *columns)
+
+
 def acquisition_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each acquisition run by outcome, and whether it counts as failed."""
     return acquisition_log.run_outcomes(read_table(spark, data_dir, "ingestion_events"))

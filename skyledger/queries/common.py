@@ -52,14 +52,14 @@ def clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.clean_rows(bronze_of(spark, data_dir))
 
 
-def files_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_of(spark: SparkSession, data_dir: str, table: str = "landing_files") -> DataFrame:
     """The newest version of every landed file that a data folder has on record."""
-    return keep_newest(read_table(spark, data_dir, "landing_files"), ["path"], ["modified_at"])
+    return keep_newest(read_table(spark, data_dir, table), ["path"], ["modified_at"])
 
 
-def empty_lake(spark: SparkSession) -> Lake:
+def empty_lake(spark: SparkSession, by_header: bool = False) -> Lake:
     """A new lake in the shared scratch folder."""
-    return Lake(spark, new_workspace(spark, "lake"))
+    return Lake(spark, new_workspace(spark, "lake"), by_header=by_header)
 
 
 def lake_with_landing(spark: SparkSession, data_dir: str) -> Lake:
@@ -67,3 +67,63 @@ def lake_with_landing(spark: SparkSession, data_dir: str) -> Lake:
     lake = empty_lake(spark)
     landing.write_files(files_of(spark, data_dir), lake.landing)
     return lake
+
+
+def lake_with_feeds(spark: SparkSession, data_dir: str) -> Lake:
+    """Like `lake_with_landing`, for the feeds of differing layouts, which it reads by header."""
+    lake = empty_lake(spark, by_header=True)
+    landing.write_files(files_of(spark, data_dir, "feed_files"), lake.landing)
+    return lake
+
+
+def landed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of a restored landing folder, as the file audits take it."""
+    return landing.read_chunks(spark, lake_with_landing(spark, data_dir).landing)
+
+
+_SPELLINGS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "string": ".+",
+}
+
+
+def typed_sql(text: str, kind: str) -> str:
+    """SQL for a field as a value of a type; null if it is not written as one."""
+    return f"try_cast(if(regexp_full_match({text}, '{_SPELLINGS[kind]}'), {text}, NULL) AS {kind})"
+
+
+def file_lines_sql(table: str, by_header: bool = False) -> str:
+    """SQL for the header and the non-blank lines of all versions of all files, split and typed."""
+    typed_fields = []
+    for position, field in enumerate(FILING, start=1):
+        place = f"list_position(names, '{field.name}')" if by_header else position
+        value = typed_sql(f"fields[{place}]", field.dataType.simpleString())
+        typed_fields.append(f"{value} AS {field.name}")
+    return rf"""
+    SELECT *, {", ".join(typed_fields)}, path AS source_file,
+      nullif(regexp_extract(path, 'year=([0-9]{{4}})', 1), '') AS ingest_year,
+      nullif(regexp_extract(path, 'month=([0-9]{{2}})', 1), '') AS ingest_month
+    FROM (
+      SELECT *, {_fields_sql("line")} AS fields
+      FROM (
+        SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        FROM (
+          SELECT *, {_fields_sql("lower(lines[1])")} AS names
+          FROM (
+            SELECT path, modified_at,
+              regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines,
+              row_number() OVER (PARTITION BY path ORDER BY modified_at)::INT AS version,
+              modified_at = max(modified_at) OVER (PARTITION BY path) AS is_newest
+            FROM {table})))
+      WHERE regexp_matches(line, '[^\x00-\x20]'))
+    """
+
+
+def _fields_sql(line: str) -> str:
+    return f"""[
+      if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
+      FOR field IN regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"|[^,]*)', 1)
+    ]"""

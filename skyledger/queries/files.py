@@ -6,50 +6,21 @@ from pyspark.sql import functions as F
 from skyledger.operators import file_audit, flow_log
 from skyledger.plans.maintenance import quarantine_misfits
 from skyledger.plans.update import BRONZE_FLOW, run_update, update_bronze
-from skyledger.queries.common import LOAD_MONTH, files_of, lake_with_landing
+from skyledger.queries.common import (
+    LOAD_MONTH,
+    file_lines_sql,
+    lake_with_landing,
+    landed_chunks,
+    typed_sql,
+)
 from skyledger.queries.gold import GOLD_TABLE_SQL, MONTHLY_TREND_SQL
 from skyledger.queries.silver import SILVER_CLEAN_SQL, SILVER_REJECTED_SQL
 from skyledger.schemas import FILING
 from skyledger.sources.scratch import new_workspace
 
 _TYPES = {field.name: field.dataType.simpleString() for field in FILING}
-_SPELLINGS = {
-    "int": "[+-]?[0-9]+",
-    "bigint": "[+-]?[0-9]+",
-    "double": "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)",
-    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "string": ".+",
-}
-
-
-def _typed(text: str, kind: str) -> str:
-    return f"try_cast(if(regexp_full_match({text}, '{_SPELLINGS[kind]}'), {text}, NULL) AS {kind})"
 
-
-_TYPED_FIELDS = ", ".join(
-    f"{_typed(f'fields[{place}]', kind)} AS {name}"
-    for place, (name, kind) in enumerate(_TYPES.items(), start=1)
-)
-
-# The header and the non-blank lines of every version of every file, split and typed.
-FILE_LINES_SQL = f"""
-SELECT *, {_TYPED_FIELDS}, path AS source_file,
-  nullif(regexp_extract(path, 'year=([0-9]{{4}})', 1), '') AS ingest_year,
-  nullif(regexp_extract(path, 'month=([0-9]{{2}})', 1), '') AS ingest_month
-FROM (
-  SELECT *, [
-    if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field)
-    FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
-  ] AS fields
-  FROM (
-    SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (
-      SELECT path, modified_at, regexp_split_to_array(content, '\\r?\\n') AS lines,
-        row_number() OVER (PARTITION BY path ORDER BY modified_at)::INT AS version,
-        modified_at = max(modified_at) OVER (PARTITION BY path) AS is_newest
-      FROM landing_files))
-  WHERE trim(line) <> '')
-"""
+FILE_LINES_SQL = file_lines_sql("landing_files")
 
 _LINES = f"""
 lines AS MATERIALIZED (SELECT * FROM ({FILE_LINES_SQL}) WHERE is_newest),
@@ -102,7 +73,7 @@ UNION ALL SELECT path, 'has_flight_date', 'warn', dated, total - dated, placed F
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each month's files imply, to check the declared schema against."""
-    return file_audit.inferred_schema(files_of(spark, data_dir))
+    return file_audit.inferred_schema(landed_chunks(spark, data_dir))
 
 
 BRONZE_SCHEMA_INFERENCE_SQL = f"""
@@ -110,10 +81,10 @@ WITH {_LINES}
 SELECT load_month, column_name,
   CASE count(text)
     WHEN 0 THEN 'string'
-    WHEN count({_typed("text", "int")}) FILTER (text NOT LIKE '+%') THEN 'int'
-    WHEN count({_typed("text", "bigint")}) FILTER (text NOT LIKE '+%') THEN 'bigint'
+    WHEN count({typed_sql("text", "int")}) FILTER (text NOT LIKE '+%') THEN 'int'
+    WHEN count({typed_sql("text", "bigint")}) FILTER (text NOT LIKE '+%') THEN 'bigint'
     WHEN count(*) FILTER (regexp_full_match(text, '-?[0-9]+([.][0-9]+)?')) THEN 'double'
-    WHEN count({_typed("text", "date")}) THEN 'date'
+    WHEN count({typed_sql("text", "date")}) THEN 'date'
     ELSE 'string'
   END AS inferred_type,
   count(text) AS filled_values
@@ -125,7 +96,7 @@ WHERE load_month IS NOT NULL GROUP BY load_month, column_name
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose header adds or lacks columns, and how much data the added ones hold."""
-    return file_audit.schema_drift(files_of(spark, data_dir))
+    return file_audit.schema_drift(landed_chunks(spark, data_dir))
 
 
 BRONZE_SCHEMA_DRIFT_SQL = f"""
@@ -144,7 +115,7 @@ UNION ALL SELECT *, 'missing', NULL, 0 FROM (
 
 def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine what typed loading would lose: misfit values, and lines of the wrong width."""
-    return quarantine_misfits(files_of(spark, data_dir), new_workspace(spark, "quarantine"))
+    return quarantine_misfits(landed_chunks(spark, data_dir), new_workspace(spark, "quarantine"))
 
 
 _LOST_VALUES = " UNION ALL ".join(

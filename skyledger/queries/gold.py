@@ -311,21 +311,3 @@ GOLD_REFRESH_SQL = " UNION ALL ".join(
     """
     for name, sql in GOLD_TABLE_SQL.items()
 )
-
-
-def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all gold tables, and check each one's flights per month against the clean rows."""
-    return audit.reconcile(stored_gold(spark, data_dir), clean_of(spark, data_dir))
-
-
-GOLD_RECONCILIATION_SQL = f"""
-WITH expected AS (
-  SELECT unnest({list(GOLD_TABLE_SQL)}) AS table_name, year, month
-  FROM ({SILVER_CLEAN_SQL}) GROUP BY year, month
-)
-SELECT expected.*, ifnull(flights, 0) AS silver_flights, silver_flights AS gold_flights,
-  0::BIGINT AS difference, 'INFO' AS severity
-FROM expected LEFT JOIN ({GOLD_REFRESH_SQL}) stored
-  ON stored.table_name = expected.table_name
-  AND stored.year IS NOT DISTINCT FROM expected.year AND stored.month = expected.month
-"""

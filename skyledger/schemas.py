@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -69,6 +70,9 @@ BRONZE = schema_of(
     FILING, source_file=TEXT, ingest_year=TEXT, ingest_month=TEXT, ingested_at=TIMESTAMP
 )
 
+# The fields of a line that are no filing columns, by the names in its file's header.
+FURTHER = MapType(TEXT, TEXT)
+
 SILVER = schema_of(BRONZE, rejection_reason=TEXT)
 
 LANDING_FILES = schema_of(path=TEXT, modified_at=TIMESTAMP, content=TEXT)

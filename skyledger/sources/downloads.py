@@ -5,7 +5,10 @@ archive. That is expected and heals by itself, so it is told apart from a real f
 """
 
 import zipfile
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.months import month_key
 from skyledger.schemas import LONG, TEXT, schema_of
-from skyledger.sources import storage
 from skyledger.sources.landing import month_file_path
 
 LANDED, NOT_PUBLISHED, FAILED = "landed", "not_published", "failed"
@@ -24,30 +26,53 @@ MIN_BYTES = 500_000
 _CHUNK_BYTES = 1 << 20
 _ARCHIVE = schema_of(status=TEXT, reason=TEXT, member=TEXT, csv_bytes=LONG, csv_lines=LONG)
 
+# Stores chunks of bytes under a path of the landing folder, and raises OSError if it cannot.
+Lander = Callable[[str, Iterable[bytes]], None]
 
-def _open_archive(payload: bytes, target: str | None, min_bytes: int) -> dict:
-    """Check an archive's first CSV member and, only if it is good, copy it to `target`."""
-    size = lines = 0
+
+class _DamagedArchive(Exception):
+    """Damaged bytes surface as almost any exception, depending on the codec that meets them."""
+
+
+def _unpack(payload: bytes, facts: dict) -> Iterator[bytes]:
+    """The chunks of an archive's first CSV member, whose name and size go into `facts`."""
     try:
         archive = zipfile.ZipFile(BytesIO(payload))
         member = next((m for m in archive.infolist() if m.filename.lower().endswith(".csv")), None)
         if member is None:
-            return {"status": FAILED, "reason": "no_csv"}
+            return
+        facts.update(member=member.filename, csv_bytes=0, csv_lines=0)
         with archive.open(member) as content:
             while chunk := content.read(_CHUNK_BYTES):
-                size += len(chunk)
-                lines += chunk.count(b"\n")
-    except Exception:
-        # Damaged bytes surface as almost any exception, depending on the codec that meets them.
-        return {"status": NOT_PUBLISHED, "reason": "corrupt_zip"}
+                facts["csv_bytes"] += len(chunk)
+                facts["csv_lines"] += chunk.count(b"\n")
+                yield chunk
+    except Exception as error:
+        raise _DamagedArchive from error
 
-    facts = {"member": member.filename, "csv_bytes": size, "csv_lines": lines}
-    if size < min_bytes:
-        return {"status": NOT_PUBLISHED, "reason": "csv_too_small", **facts}
-    if target:
-        with archive.open(member) as content:
-            storage.write_file(target, content)
-    return {"status": LANDED, "reason": "ok", **facts}
+
+def _open_archive(payload: bytes, path: str, land: Lander | None, min_bytes: int) -> dict:
+    """Check an archive's first CSV member and land it while unpacking it once.
+
+    Writing begins when the member has proved large enough. Damage further on aborts the write.
+    """
+    facts, outcome = {}, {"status": LANDED, "reason": "ok"}
+    chunks = _unpack(payload, facts)
+    try:
+        beginning = list(islice(chunks, min_bytes // _CHUNK_BYTES + 1))
+        if not facts:
+            return {"status": FAILED, "reason": "no_csv"}
+        if facts["csv_bytes"] < min_bytes:
+            outcome = {"status": NOT_PUBLISHED, "reason": "csv_too_small"}
+        elif land:
+            try:
+                land(path, chain(beginning, chunks))
+            except OSError:
+                outcome = {"status": FAILED, "reason": "write_error"}
+        deque(chunks, maxlen=0)
+    except _DamagedArchive:
+        return {"status": NOT_PUBLISHED, "reason": "corrupt_zip"}
+    return outcome | facts
 
 
 def _outcome(status: str, reason: str) -> Column:
@@ -68,17 +93,18 @@ def _outcome_without_opening(min_bytes: int) -> Column:
 
 
 def judge(
-    downloads: DataFrame, land_in: str | None = None, min_bytes: int = MIN_BYTES
+    downloads: DataFrame, land: Lander | None = None, min_bytes: int = MIN_BYTES
 ) -> DataFrame:
     """The status and reason of every download, with the facts of its CSV member.
 
     Only archives that have to be opened are passed to Python, where they are unpacked in chunks.
-    With `land_in`, computing the result also writes each good CSV into that landing folder.
+    With `land`, computing the result also lands each good CSV. One that cannot be written counts
+    as failed and stops no other.
     """
 
     def open_archives(payloads: pd.Series, paths: pd.Series) -> pd.DataFrame:
         results = [
-            {} if payload is None else _open_archive(payload, target(path), min_bytes)
+            {} if payload is None else _open_archive(payload, path, land, min_bytes)
             for payload, path in zip(payloads, paths, strict=True)
         ]
         return pd.DataFrame(
@@ -86,9 +112,6 @@ def judge(
             dtype=object,
         )
 
-    def target(path: str) -> str | None:
-        return f"{land_in}/{path}" if land_in else None
-
     opened = F.pandas_udf(open_archives, _ARCHIVE).asNondeterministic()
     payload_to_open = F.when(F.col("unopened").isNull(), F.col("payload"))
     return (

@@ -4,24 +4,34 @@ Functions take the folder as a qualified location, and give paths relative to it
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from io import BytesIO
+import uuid
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.functions.csv_text import typed
-from skyledger.schemas import FILING, TEXT, schema_of
+from skyledger.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from skyledger.sources import storage
-from skyledger.sources.tables import FILE_STREAM_OPTIONS, local_rows
+from skyledger.sources.tables import local_rows
 
 # The columns that tell one version of a file from another.
-FILE_VERSION = ["source_file", "modified_at", "file_bytes"]
+FILE_VERSION = schema_of(source_file=TEXT, modified_at=TIMESTAMP, file_bytes=LONG)
+
+# The problem of a file version that was listed, and replaced or removed before it could be read.
+GONE = "gone"
+
+CHUNK_BYTES = 8 << 20
 
 _MONTH_FILE = r"^year=([0-9]{4})/month=(0[1-9]|1[0-2])/([^/]*?)_?flights_\1_\2\.csv\z"
-_CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+# Hadoop cannot open a name with a colon, and unpacks or skips a file because of its ending.
+_PLAIN_PATH = re.compile(r"[^:]*\.csv", re.IGNORECASE)
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def month_file_path() -> Column:
@@ -55,7 +65,7 @@ def write_files(files: DataFrame, folder: str) -> None:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path!r} leads out of the landing folder")
-                storage.write_file(f"{folder}/{path}", BytesIO(content.as_py()))
+                storage.write_file(f"{folder}/{path}", [content.as_py()])
             yield batch.select(["path"])
 
     as_bytes = files.select("path", F.col("content").cast("binary"))
@@ -99,81 +109,114 @@ def landed_months(month_files: DataFrame) -> DataFrame:
     )
 
 
-def list_file_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files anywhere in the folder, as a load sees them. No content is read.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `FILE_VERSION` of every file below the folder that is neither empty nor hidden.
 
-    The names are listed at once; times and sizes are looked up when the result is computed.
+    Only the folders down to the months are found beforehand; tasks list the files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return files.load(_without_globs(folder)).select(
-        _relative(F.col("path"), folder).alias("source_file"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("file_bytes"),
-    )
-
 
-def read_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and whole `content` of every non-empty file, as the file audits take them.
+    def subfolders(parents: list[str]) -> list[str]:
+        return [
+            f"{parent}{name}/"
+            for parent in parents
+            for name, entry in storage.list_folder(f"{folder}/{parent}").items()
+            if entry.type == fs.FileType.Directory
+        ]
 
-    Each file becomes one value, so it must fit an executor's memory and stay below 2 GB.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return files.load(_without_globs(folder)).select(
-        _relative(F.col("path"), folder).alias("path"), F.col("content").cast("string")
-    )
+    def list_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (name for batch in batches for name in batch["part"].to_pylist()):
+            entries = storage.list_folder(f"{folder}/{part}", recursive=part.count("/") == 2)
+            versions = [
+                _version(part + name, entry)
+                for name, entry in entries.items()
+                if entry.is_file and entry.size and not re.search("(^|/)[._]", part + name)
+            ]
+            yield pa.RecordBatch.from_pylist(versions, layout)
 
+    years, layout = subfolders([""]), to_arrow_schema(FILE_VERSION)
+    parts = [{"part": part} for part in ("", *years, *subfolders(years))]
+    return local_rows(spark, parts, schema_of(part=TEXT)).mapInArrow(list_part, FILE_VERSION)
 
-def stream_filings(
-    spark: SparkSession, folder: str, columns: Sequence[str], bytes_per_batch: int
-) -> DataFrame:
-    """The typed lines of every file in the folder as a stream, with their lineage.
 
-    Fields are taken by their place in `columns`, whatever the header calls them. Folder names are
-    not taken for partitions, so a line keeps its own year and month.
-    """
-    reader = spark.readStream.schema(_text_fields(columns)).options(
-        **_CSV_OPTIONS, **FILE_STREAM_OPTIONS, maxBytesPerTrigger=bytes_per_batch
-    )
-    return _typed_with_lineage(reader.csv(_without_globs(folder)), folder)
+def _version(path: str, entry: fs.FileInfo) -> dict:
+    modified_at = _EPOCH + timedelta(milliseconds=entry.mtime_ns // 1_000_000)
+    return {"source_file": path, "modified_at": modified_at, "file_bytes": entry.size}
 
 
-def read_filings(
-    spark: SparkSession, folder: str, columns: Sequence[str], paths: Iterable[str]
-) -> DataFrame:
-    """Like `stream_filings`, for the given files and as a batch."""
-    locations = [_without_globs(f"{folder}/{path}") for path in paths]
-    lines = spark.read.schema(_text_fields(columns)).options(**_CSV_OPTIONS).csv(locations)
-    return _typed_with_lineage(lines, folder)
+def _header(line: bytes) -> str:
+    return line.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8-sig", "replace")
 
 
-def _text_fields(columns: Sequence[str]) -> StructType:
-    """The schema in which lines are parsed: all text, to be typed afterwards.
+def open_files(files: DataFrame, folder: str, copies: str) -> DataFrame:
+    """Add to `list_files` each one's `header` and the `location` at which Spark can read it.
 
-    With one column more than is ever selected, the parser pads and trims lines of other widths by
-    itself instead of treating each as malformed.
+    A file whose name Spark would trip over is copied into the folder `copies` under a plain one.
+    A file that cannot be read, or no longer is the version listed, gets a `problem` instead.
     """
-    names = [name.lower() for name in columns]
-    if unclear := [name for name in dict.fromkeys(FILING.names + names) if names.count(name) != 1]:
-        raise ValueError(f"the file columns must name these exactly once: {', '.join(unclear)}")
-    return schema_of(**dict.fromkeys([*names, "_surplus"], TEXT))
 
+    def open_one(file: dict) -> dict:
+        location = f"{folder}/{file['source_file']}"
+        try:
+            entry = storage.look_up(location)
+            if not (entry.is_file and _version(file["source_file"], entry).items() <= file.items()):
+                return {"problem": GONE}
+            with storage.open_file(location) as source:
+                header = _header(source.readline(CHUNK_BYTES))
+                if not _PLAIN_PATH.fullmatch(file["source_file"]):
+                    source.seek(0)
+                    location = f"{copies}/{uuid.uuid4().hex}.csv"
+                    storage.write_file(location, iter(partial(source.read, CHUNK_BYTES), b""))
+        except OSError as error:
+            return {"problem": repr(error)}
+        return {"header": header, "location": location}
+
+    def open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opened = [file | open_one(file) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(opened, to_arrow_schema(schema))
 
-def _typed_with_lineage(lines: DataFrame, folder: str) -> DataFrame:
-    # The path comes percent-encoded, and url_decode would take a plus sign for a space.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        *(typed(F.col(field.name), field.dataType).alias(field.name) for field in FILING),
-        _relative(location, folder).alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-    ).withColumns(folder_month("source_file"))
+    schema = schema_of(files.schema, header=TEXT, location=TEXT, problem=TEXT)
+    return _spread(files, "source_file").mapInArrow(open_all, schema)
 
 
-def _relative(location: Column, folder: str) -> Column:
-    # A location without an authority is spelled either scheme:/path or scheme:///path.
-    normalized = F.replace(location, F.lit(":///"), F.lit(":/"))
-    return F.substr(normalized, F.lit(len(folder.rstrip("/")) + 2))
+def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """All files in chunks of whole lines: `path`, `header`, `first_line` (from 1) and `content`.
 
+    A chunk holds the lines that begin within one stretch of `chunk_bytes`. Only the bounds of the
+    stretches are shuffled, so a file of any size is spread over the tasks that read it.
+    """
 
-def _without_globs(location: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            with storage.open_file(f"{folder}/{part['path']}") as source:
+                header = _header(source.readline(CHUNK_BYTES))
+                source.seek(max(part["start"] - 1, 0))
+                begun_before = len(source.readline()) - 1 if part["start"] else 0
+                content = source.read(max(chunk_bytes - begun_before, 0))
+                if content and not content.endswith(b"\n"):
+                    content += source.readline()
+            chunk = part | {"header": header, "content": content.decode(errors="replace")}
+            yield pa.RecordBatch.from_pylist([chunk])
+
+    def with_content(parts: DataFrame) -> DataFrame:
+        schema = schema_of(parts.schema.toNullable(), header=TEXT, content=TEXT)
+        return _spread(parts, "path", "start").mapInArrow(read, schema)
+
+    starts = F.sequence(F.lit(0), F.col("file_bytes") - 1, F.lit(chunk_bytes).cast("long"))
+    parts = list_files(spark, folder).select(
+        F.col("source_file").alias("path"), "file_bytes", F.explode(starts).alias("start")
+    )
+    line_ends = F.regexp_count("content", F.lit("\n")).cast("long")
+    # Each chunk that is followed by another tells that one how many lines it has.
+    next_start = F.col("start") + chunk_bytes
+    followed = with_content(parts.where(next_start < F.col("file_bytes")))
+    followers = followed.select("path", next_start, line_ends)
+    counted = parts.where("start = 0").selectExpr("path", "start", "1L AS lines").union(followers)
+    first_line = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+    numbered = counted.select("path", "start", first_line.alias("first_line"))
+    return with_content(numbered).drop("start")
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are tiny but stand for much work, which Spark would keep in one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

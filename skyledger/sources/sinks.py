@@ -1,5 +1,6 @@
-"""Ways to write Parquet tables. All but `append` can be repeated without doubling any row."""
+"""Ways to write Parquet tables. All but appending can be repeated without doubling any row."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,13 @@ def append(rows: DataFrame, path: str, schema: StructType) -> None:
     rows.select(*schema.names).to(schema).write.mode("append").parquet(path)
 
 
+def append_at_once(rows: DataFrame, path: str) -> None:
+    """Add rows to a table as a new subfolder, which stays hidden until all its files are there."""
+    spark, name = rows.sparkSession, uuid.uuid4().hex
+    rows.write.parquet(f"{path}/_{name}")
+    storage.rename_folder(spark, f"{path}/_{name}", f"{path}/{name}")
+
+
 def create(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a new table and return that. Raises if something is already at `path`."""
     rows.write.mode("errorifexists").parquet(path)

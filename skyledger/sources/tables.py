@@ -12,6 +12,7 @@ from skyledger.sources import storage
 TABLES = {
     "flights_raw": schemas.BRONZE,
     "landing_files": schemas.LANDING_FILES,
+    "feed_files": schemas.LANDING_FILES,
     "source_downloads": schemas.DOWNLOADS,
     "ingestion_events": schemas.ACQUISITION_EVENTS,
     "flow_events": schemas.FLOW_EVENTS,
@@ -23,6 +24,9 @@ TABLES = {
 # forgets having read them. Monthly and backfilled data needs neither.
 FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# A backlog is worked off in micro-batches of this many files, which bounds what a stop can cost.
+FILES_PER_BATCH = 50_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
@@ -35,13 +39,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files below `path` as a stream; `files_per_batch` bounds a micro-batch."""
     reader = spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

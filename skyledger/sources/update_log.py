@@ -6,14 +6,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from io import BytesIO
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.functions.severity import ERROR, INFO
 from skyledger.operators.flow_log import PLANNING, PROGRESS, TECHNIQUE_MARKER
 from skyledger.schemas import FLOW_EVENTS
-from skyledger.sources import sinks
-from skyledger.sources.tables import local_rows
+from skyledger.sources import storage
 
 
 class UpdateLog:
@@ -51,12 +53,21 @@ class UpdateLog:
             details["data_quality"] = {"expectations": results}
         self._progress(name, "METRICS", f"wrote {rows} rows", **details)
 
-    def flush(self, spark: SparkSession, path: str) -> None:
-        """Append the events gathered so far to the log table at `path`."""
+    def failed_in_part(self, name: str, message: str) -> None:
+        """Log an error that a flow went on after."""
+        self._progress(name, ERROR, message, status="RUNNING")
+
+    def flush(self, path: str, receipt: str | None = None) -> None:
+        """Add the events gathered so far to the log table at `path`, as one file.
+
+        Events that were flushed under the same `receipt` before are replaced.
+        """
         with self._lock:
             events, self._events = self._events, []
         if events:
-            sinks.append(local_rows(spark, events, FLOW_EVENTS).coalesce(1), path, FLOW_EVENTS)
+            content, name = BytesIO(), receipt or uuid.uuid4().hex
+            pq.write_table(pa.Table.from_pylist(events, to_arrow_schema(FLOW_EVENTS)), content)
+            storage.write_file(f"{path}/{name}.parquet", [content.getvalue()])
 
     def _progress(self, name: str, level: str, message: str, **details) -> None:
         self._add(name, PROGRESS, level, message, details)

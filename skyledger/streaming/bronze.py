@@ -1,18 +1,28 @@
-"""The bronze layer: every landed CSV line, typed, with the file and the load it came from."""
+"""The bronze layer: every landed CSV line, typed, with the file and the load it came from.
 
+A load first queues the file versions that it has not seen, under its own time. A stream then works
+the queue off batch by batch: it parses the batch's files, writes their lines, records the files,
+and commits. So a load that broke off goes on with exactly its own files, and whatever has landed
+since belongs to the next load.
+"""
+
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.months import load_month
 from skyledger.operators.flow_log import DROPPING_EXPECTATION
-from skyledger.schemas import BRONZE, FILING, LONG, TEXT, TIMESTAMP, schema_of
-from skyledger.sources import landing, sinks, storage
-from skyledger.sources.scratch import materialize_counted
-from skyledger.sources.tables import local_rows, read_or_empty, stream_parquet
+from skyledger.schemas import BRONZE, FILING, FURTHER, LONG, TEXT, TIMESTAMP, schema_of
+from skyledger.sources import filings, landing, sinks, storage
+from skyledger.sources.scratch import materialize, new_workspace
+from skyledger.sources.tables import FILES_PER_BATCH, local_rows, read_or_empty, stream_parquet
+from skyledger.sources.tally import Report, Tally
 
 # What a line is expected to have. Failing the first drops the line; the second is only counted.
 EXPECTATIONS = {
@@ -20,67 +30,82 @@ EXPECTATIONS = {
     "has_flight_date": "flightdate IS NOT NULL",
 }
 
-# A backlog is worked off in micro-batches of this much CSV, which bounds what a stop can cost.
+# A backlog is worked off in batches of about this much CSV, which bounds what a stop can cost.
 BYTES_PER_BATCH = 512 << 30
 
 _COUNTS = ["lines", *EXPECTATIONS]
-_STORED_LINES = schema_of(BRONZE, modified_at=TIMESTAMP, file_bytes=LONG)
-_LOADED_FILES = schema_of(
-    source_file=TEXT, modified_at=TIMESTAMP, file_bytes=LONG, **dict.fromkeys(_COUNTS, LONG)
-)
-
-
-def _line_counts() -> list[Column]:
-    passed = [F.count_if(F.expr(test)).alias(name) for name, test in EXPECTATIONS.items()]
-    return [F.count("*").alias("lines"), *passed]
+_QUEUED = schema_of(landing.FILE_VERSION, ingested_at=TIMESTAMP)
+_LOADED_FILES = schema_of(_QUEUED, problem=TEXT, **dict.fromkeys(_COUNTS, LONG))
 
 
 class Bronze:
     """The append-only bronze table below `root`, with its record of the files loaded into it.
 
-    `file_columns` names the fields of the CSV files in their order. It must include the filing
-    columns; any others are passed over.
+    Fields are taken by their place: in the order of the filing columns, or of `file_columns`,
+    whose other names are passed over. With `by_header`, each file's header names its fields
+    instead, and the table keeps all other columns in the map `further`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_columns: Sequence[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_columns: Sequence[str] | None = None,
+        by_header: bool = False,
+    ):
         root = storage.qualify(spark, root)
         self.spark = spark
-        self._file_columns = file_columns or FILING.names
+        self.schema = schema_of(BRONZE, further=FURTHER) if by_header else BRONZE
+        self._layout = None if by_header else filings.checked_layout(file_columns or FILING.names)
         self._tables = f"{root}/tables"
         self.path = f"{self._tables}/table=flights"
+        self._queue = f"{root}/queue"
         self._loaded_files = f"{root}/loaded_files"
-        self._checkpoint = f"{root}/checkpoint"
+        self._checkpoint = f"{root}/queue_checkpoint"
         self._import_checkpoint = f"{root}/import_checkpoint"
-        self._open_load = f"{root}/open_load.json"
+        self._loads, self._imports = Tally(f"{root}/load.json"), Tally(f"{root}/import.json")
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return read_or_empty(self.spark, self.path, BRONZE, recursiveFileLookup="true")
+        """All committed rows."""
+        return self._committed(self.path, self.schema)
 
     def dropped(self) -> DataFrame:
         """The lines that were kept out of bronze because their path names no month."""
-        path = f"{self._tables}/table=dropped"
-        return read_or_empty(self.spark, path, BRONZE, recursiveFileLookup="true")
+        return self._committed(f"{self._tables}/table=dropped", self.schema)
+
+    def loaded_files(self) -> DataFrame:
+        """Every version of a file that a load took up, with its lines per expectation.
+
+        `problem` says why a file was not read. Every later load tries it again.
+        """
+        return self._committed(self._loaded_files, _LOADED_FILES)
+
+    def _committed(self, path: str, schema: StructType) -> DataFrame:
+        """A table without the batches that were being written while its files were listed."""
+        unfinished = set(self._unfinished())
+        rows = read_or_empty(self.spark, path, schema, recursiveFileLookup="true")
+        for batch in unfinished.union(self._unfinished()) if storage.exists(path) else ():
+            rows = rows.where(~F.col("_metadata.file_path").contains(f"/batch={batch}/"))
+        return rows
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def _unfinished(self) -> list[str]:
+        return self._loads.unfinished() + self._imports.unfinished()
+
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """All rows, as a stream."""
         self.settle()
-        storage.make_folder(self.path)
-        return stream_parquet(self.spark, self.path, BRONZE, files_per_batch)
+        return stream_parquet(self.spark, self.path, self.schema, files_per_batch)
 
     def settle(self) -> None:
         """Make sure that the table's files are final, before another table is built on them.
 
-        A load that broke off may replace its last batch, which a stream would then read twice.
+        An unfinished batch is going to be written again, and a stream would then read it twice.
         """
-        if storage.read_note(self._open_load):
+        if self._unfinished():
             raise RuntimeError("a bronze load broke off; run it again first")
+        storage.make_folder(self.path)
         sinks.finish_revision(self.spark, self.path)
 
-    def loaded_files(self) -> DataFrame:
-        """Every loaded version of a file, with its lines and how many passed each expectation."""
-        return read_or_empty(self.spark, self._loaded_files, _LOADED_FILES)
-
     def expectation_results(self) -> DataFrame:
         """The lines that passed and failed, per loaded file that has lines and per expectation."""
 
@@ -99,82 +124,85 @@ class Bronze:
             F.col(DROPPING_EXPECTATION).alias("kept_records"),
         )
 
-    def load(self, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> Counter:
+    def load(
+        self, folder: str, bytes_per_batch: int = BYTES_PER_BATCH, report: Report | None = None
+    ) -> Counter:
         """Append the files of a landing folder that are new or were replaced, each exactly once.
 
-        All rows of a load share their `ingested_at`, also if it breaks off and is run again, so
-        that a month's files make one version. Returns the number of `lines` read, and of those
-        that passed each expectation.
+        All rows of a load share their `ingested_at`, so that a month's files make one version.
+        Returns, and hands to `report`, the number of `lines` read, of those that passed each
+        expectation, and of `unreadable` files, including all that a broken-off load had stored.
         """
         folder = storage.qualify(self.spark, folder)
-        storage.make_folder(folder)
         sinks.finish_revision(self.spark, self.path)
-        stream = landing.stream_filings(self.spark, folder, self._file_columns, bytes_per_batch)
-        ingested_at = self._begin_load()
-        totals = Counter()
-
-        def store(filings: DataFrame, batch: int) -> None:
-            totals.update(self._store(filings, f"new-{batch}", ingested_at))
-
-        # Listed ahead of the stream, so that a file that lands in between is left to the stream.
-        resumed = storage.exists(self._checkpoint)
-        listed = landing.list_file_versions(self.spark, folder) if resumed else None
-        sinks.drain(stream, store, self._checkpoint)
-        if resumed:
-            totals.update(self._load_replaced(folder, listed, ingested_at))
-        storage.write_note(self._open_load, {})
-        return totals
-
-    def _begin_load(self) -> datetime:
-        """The time of the load: now, or that of the load that broke off."""
-        note = storage.read_note(self._open_load) or {"began": datetime.now(UTC).isoformat()}
-        storage.write_note(self._open_load, note)
-        return datetime.fromisoformat(note["began"])
-
-    def _load_replaced(self, folder: str, listed: DataFrame, ingested_at: datetime) -> dict:
-        """Load the file versions that the stream passed over, as it knows files by path alone."""
-        unread = listed.join(self.loaded_files(), landing.FILE_VERSION, "left_anti")
-        replaced, count = materialize_counted(unread)
-        if not count:
-            return {}
-        # Spark's reader takes its files as a list, a part of the listing that it already holds.
-        paths = replaced.select("source_file").toArrow()["source_file"].to_pylist()
-        filings = landing.read_filings(self.spark, folder, self._file_columns, paths)
-        # The number moves on only once a batch is on record, so an unfinished one is replaced.
-        number = sum("=replaced-" in name for name in storage.list_folder(self._loaded_files))
-        return self._store(filings, f"replaced-{number}", ingested_at, opened=replaced)
-
-    def _store(
-        self, filings: DataFrame, batch: str, ingested_at: datetime, opened: DataFrame | None = None
-    ) -> dict:
-        """Write a batch's lines and then record its files, with any `opened` ones without lines.
-
-        The record is counted from a few columns of what was written, so the text is parsed once
-        and nothing is cached.
-        """
-        totals = self._write_lines(filings.withColumn("ingested_at", F.lit(ingested_at)), batch)
-        if totals["lines"]:
-            reader = self.spark.read.schema(_STORED_LINES)
-            written = reader.parquet(f"{self._tables}/table=*/load_month=*/batch={batch}")
+
+        def store(queued: DataFrame, number: int) -> None:
+            batch = f"landed-{number}"
+            if not self._loads.has_finished(batch):
+                self._loads.begin(batch)
+                self._loads.finish(batch, self._store(queued, folder, batch))
+
+        def work_off_queue() -> None:
+            queue = stream_parquet(self.spark, self._queue, _QUEUED, files_per_batch=1)
+            sinks.drain(queue, store, self._checkpoint)
+
+        if storage.exists(self._queue):
+            work_off_queue()
+        if self._queue_unseen(folder, bytes_per_batch):
+            work_off_queue()
+        return self._loads.close(report)
+
+    def _queue_unseen(self, folder: str, bytes_per_batch: int) -> int:
+        """Queue the file versions not loaded yet, one queue file per batch, and count them."""
+        unseen, size = landing.list_files(self.spark, folder), Observation()
+        if storage.exists(self._loaded_files):
+            loaded = self.loaded_files().where(F.col("problem").isNull())
+            unseen = unseen.join(loaded, landing.FILE_VERSION.names, "left_anti")
+        totals = F.count("*").alias("files"), F.sum("file_bytes").alias("bytes")
+        unseen = materialize(unseen.observe(size, *totals))
+        if files := size.get["files"]:
+            batches = math.ceil(max(size.get["bytes"] / bytes_per_batch, files / FILES_PER_BATCH))
+            dated = unseen.withColumn("ingested_at", F.lit(datetime.now(UTC)))
+            dealt = dated.repartitionByRange(min(batches, files), "source_file")
+            sinks.append_at_once(dealt, self._queue)
+        return files
+
+    def _store(self, queued: DataFrame, folder: str, batch: str) -> dict:
+        """Write the lines of a batch of files, without a shuffle, and then record the files."""
+        files = landing.open_files(queued, folder, new_workspace(self.spark, "renamed")).toArrow()
+        readable = files.filter(files["problem"].is_null())
+        if len(readable):
+            kept = F.expr(EXPECTATIONS[DROPPING_EXPECTATION])
+            table = F.when(kept, "flights").otherwise("dropped").alias("table")
+            lines = self._parse(queued.sparkSession, readable).select("*", table, load_month())
+            sinks.write_batch(lines, self._tables, batch, ["table", "load_month"])
+        return self._record(files, batch)
+
+    def _parse(self, spark: SparkSession, files: pa.Table) -> DataFrame:
+        if self._layout is None:
+            return filings.read_by_header(spark, files)
+        return filings.read_by_position(spark, files, self._layout)
+
+    def _record(self, files: pa.Table, batch: str) -> dict:
+        """Count each file's lines from a few columns of what is stored, so nothing is cached."""
+        if folders := storage.matching(self.spark, self._tables, f"*/*/batch={batch}"):
+            reader = self.spark.read.schema(BRONZE).option("recursiveFileLookup", "true")
+            written = reader.parquet(*folders)
         else:
-            written = local_rows(self.spark, [], _STORED_LINES)
-        files = written.groupBy(*landing.FILE_VERSION).agg(*_line_counts())
-        if opened is not None:
-            files = files.join(opened, landing.FILE_VERSION, "full").fillna(0, _COUNTS)
-        sinks.write_batch(files, self._loaded_files, batch)
-        return totals
-
-    def _write_lines(self, lines: DataFrame, batch: str) -> dict:
-        """Gather lines into well-sized files per month, however small or uneven the CSV files."""
-        table = F.when(F.expr(EXPECTATIONS[DROPPING_EXPECTATION]), "flights").otherwise("dropped")
+            written = local_rows(self.spark, [], BRONZE)
+        passed = [F.count_if(F.expr(test)).alias(name) for name, test in EXPECTATIONS.items()]
+        counts = written.groupBy("source_file").agg(F.count("*").alias("lines"), *passed)
+        unreadable = F.count_if(F.col("problem") != landing.GONE).alias("unreadable")
         totals = Observation()
-        routed = (
-            lines.select("*", table.alias("table"), load_month())
-            .hint("rebalance", "load_month")
-            .observe(totals, *_line_counts())
+        record = (
+            self.spark.createDataFrame(files.select([*_QUEUED.names, "problem"]))
+            .join(counts, "source_file", "left")
+            .withColumn("problem", F.when(F.col("lines").isNull(), F.col("problem")))
+            .fillna(0, _COUNTS)
+            .observe(totals, *(F.sum(name).alias(name) for name in _COUNTS), unreadable)
         )
-        sinks.write_batch(routed, self._tables, batch, ["table", "load_month"])
-        return totals.get
+        sinks.write_batch(record.coalesce(1), self._loaded_files, batch)
+        return {name: count or 0 for name, count in totals.get.items()}
 
     def import_rows(self, rows: DataFrame) -> None:
         """Take over a stream of rows that already have the bronze columns, each exactly once.
@@ -182,11 +210,16 @@ class Bronze:
         This is how a lake inherits the history of an earlier bronze table.
         """
 
-        def store(batch_rows: DataFrame, batch: int) -> None:
-            sinks.write_batch(batch_rows, self.path, f"imported-{batch}", ["load_month"])
+        def store(batch_rows: DataFrame, number: int) -> None:
+            batch = f"imported-{number}"
+            if not self._imports.has_finished(batch):
+                self._imports.begin(batch)
+                sinks.write_batch(batch_rows, self.path, batch, ["load_month"])
+                self._imports.finish(batch, {})
 
         by_month = rows.selectExpr(*BRONZE.names).select("*", load_month())
         sinks.drain(by_month, store, self._import_checkpoint)
+        self._imports.close()
 
     def thin_out(self, months: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the given load months (YYYY-MM) with the rows that `keep` chooses of each.
@@ -194,7 +227,7 @@ class Bronze:
         No other month is read or written.
         """
         self.settle()
-        reader = self.spark.read.schema(BRONZE).option("recursiveFileLookup", "true")
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         rows = reader.parquet(*(f"{self.path}/load_month={month}" for month in months))
         kept = keep(rows).select("*", load_month())
         sinks.revise_partitions(kept, self.path, ["load_month"])

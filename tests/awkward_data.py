@@ -101,12 +101,48 @@ def _landing_files(draw: Random) -> list[dict]:
         "year=2025/month=7/main_flights_2025_7.csv": text(),
         "year=2025/month=03/main_flights_2025_04.csv": text(),
         "year=2025/month=03/a copy + 100% [é].csv": text(),
+        "year=2025/month=03/export 10:30.csv": text(),
+        "year=2025/month=03/old.csv.gz": text().replace("\n", "\n\t\n \n"),
+        "year=2025/month=03/half.csv._COPYING_": text(),
         "loose.csv": text(flightdate=None),
     }
     rows = [{"path": p, "modified_at": utc(2025, 4, 1), "content": c} for p, c in files.items()]
     return [*rows, rows[0] | {"modified_at": utc(2025, 1, 1), "content": text()}]
 
 
+def _feed_files(draw: Random) -> list[dict]:
+    def text(columns: list[str], lines: int = 25) -> str:
+        further = {
+            "diverted": [0.0, 1.0, 1.0],
+            "Div1Airport": ["CCC", "CCC", "ccc", 'C,"C', None],
+            "DivReachedDest": ["1", "1", "1.00", "0", " 1", "+1", "yes", None],
+            "DivArrDelay": ["10", "-3", "0.25", "1e3", "7.", None],
+            "a. b": ["é", " ", None],
+            "": ["nameless"],
+        }
+        rows = [
+            _some_flight(draw, "2024-12") | {name: draw.choice(of) for name, of in further.items()}
+            for _ in range(lines)
+        ]
+        return csv_text(rows, columns)
+
+    wide = [*FILING.names, "Div1Airport", "DivReachedDest", "DivArrDelay", "a. b", ""]
+    header, lines = text(wide).split("\n", 1)
+    versions = {
+        month_file("2024-12", "wide"): [text(wide), text(draw.sample(wide, len(wide)), lines=9)],
+        month_file("2024-12", "marked"): [f"\ufeff{header.upper()}\r\n{lines}"] * 2,
+        month_file("2024-12", "twice"): [text([*wide, "DEST", "div1airport"])],
+        month_file("2025-01", "emptied"): [text(wide), text(FILING.names[::-1]), header, ""],
+        month_file("2025-01", "narrow"): [f"{header.partition(',carrierdelay')[0]}\n{lines}2025\n"],
+        "loose.csv": [text(wide)],
+    }
+    return [
+        {"path": path, "modified_at": utc(2025, 4, day), "content": content}
+        for path, contents in versions.items()
+        for day, content in enumerate(contents, start=1)
+    ]
+
+
 def _acquisition_events(draw: Random) -> list[dict]:
     rows = [
         {
@@ -191,4 +227,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ingestion_events": _acquisition_events(draw),
         "flow_events": _flow_events(draw),
         "run_reports": _run_reports(draw),
+        "feed_files": _feed_files(draw),
     }

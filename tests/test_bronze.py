@@ -4,8 +4,11 @@ import os
 
 import pytest
 
+from skyledger.operators import file_audit, flow_log, versions
+from skyledger.plans.update import run_update, update_bronze
 from skyledger.schemas import FILING
-from skyledger.sources import landing, sinks
+from skyledger.sources import landing, sinks, storage
+from skyledger.sources.tally import Tally
 from skyledger.streaming.bronze import Bronze
 from tests.builders import bronze_rows, csv_text, flight, land, local_path, month_file, values
 from tests.comparison import assert_same_rows
@@ -74,14 +77,15 @@ def test_a_load_that_broke_off_resumes_as_the_same_version(lake, stopped_at):
         land(lake.landing, month_file("2025-01", feed), numbered(number))
 
     def recording_the_second_batch(_rows, path, batch, *_):
-        return path.endswith("loaded_files") and batch == "new-1"
+        return path.endswith("loaded_files") and batch == "landed-1"
 
     with stopped_at(sinks, "write_batch", recording_the_second_batch):
         lake.bronze.load(lake.landing, bytes_per_batch=1)
     with pytest.raises(RuntimeError, match="broke off"):
         lake.bronze.stream()
 
-    assert lake.bronze.load(lake.landing)["lines"] == 2
+    assert lake.bronze.read().count() == 1
+    assert lake.bronze.load(lake.landing)["lines"] == 3
     assert lake.bronze.load(lake.landing)["lines"] == 0
     assert values(lake.bronze.read(), "flight_number") == [0, 1, 2]
     assert len(set(values(lake.bronze.read(), "ingested_at"))) == 1
@@ -109,6 +113,87 @@ def test_files_with_further_columns_in_another_order_can_be_declared(spark, lake
         Bronze(spark, f"{lake.root}/narrow", columns[:-1]).load(lake.landing)
 
 
-def test_a_landing_folder_can_be_read_for_the_file_audits(spark, lake):
-    land(lake.landing, "a b/é+%.csv", "é\r\n")
-    assert values(landing.read_texts(spark, lake.landing)) == [("a b/é+%.csv", "é\r\n")]
+@pytest.mark.parametrize(
+    ("stop", "committed"),
+    [
+        ((storage, "rename_folder"), False),
+        ((sinks, "write_batch"), False),
+        ((sinks, "write_batch", lambda _rows, path, *_: path.endswith("loaded_files")), False),
+        ((Tally, "finish"), False),
+        ((Tally, "close"), True),
+        ((storage, "write_note", lambda _location, note: not note), True),
+    ],
+    ids=["queueing", "writing", "recording", "committing", "reporting", "closing"],
+)
+def test_a_file_replaced_after_a_stop_at_any_step_is_a_later_version(
+    lake, stopped_at, stop, committed
+):
+    land(lake.landing, JANUARY, numbered(1))
+    land(lake.landing, month_file("2025-01", "other"), numbered(2))
+    land(lake.landing, "stray.csv", numbered(7, 8, 9))
+    with stopped_at(*stop):
+        run_update(lake, [update_bronze])
+    assert values(lake.bronze.read(), "flight_number") == ([1, 2] if committed else [])
+
+    land(lake.landing, JANUARY, numbered(3))
+    run_update(lake, [update_bronze])
+    bronze, events = lake.bronze.read(), lake.flow_events()
+    numbers, times = zip(*values(bronze, "flight_number", "ingested_at"), strict=True)
+    assert numbers == ((1, 2, 3) if committed else (2, 3))
+    assert times[-1] > times[0] or stop[1] == "rename_folder"
+    assert values(versions.latest_file_version(bronze), "flight_number") == [2, 3]
+    assert sum(values(flow_log.flow_metrics(events), "rows_out")) == len(numbers)
+    failed = values(flow_log.expectation_totals(events), "expectation", "failed")
+    assert failed == [("has_flight_date", 0), ("valid_partition", 3)]
+
+
+def test_no_name_and_no_unreadable_file_stops_the_others(lake, monkeypatch):
+    names = ["at 10:30.csv", "old.csv.gz", "half.csv._COPYING_", "locked.csv"]
+    paths = [f"year=2025/month=01/{name}" for name in names]
+    for number, path in enumerate(paths):
+        land(lake.landing, path, numbered(number))
+
+    def open_unless_locked(location: str, open_file=storage.open_file):
+        if "locked" in location:
+            raise PermissionError("planned refusal")
+        return open_file(location)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "open_file", open_unless_locked)
+        run_update(lake, [update_bronze])
+    assert values(lake.bronze.read(), "flight_number", "source_file") == list(enumerate(paths[:3]))
+    unread = lake.bronze.loaded_files().where("problem LIKE '%planned refusal%'")
+    assert values(unread, "source_file") == paths[3:]
+    assert flow_log.flow_errors(lake.flow_events()).count() == 1
+
+    assert lake.bronze.load(lake.landing)["lines"] == 1
+
+
+def test_files_of_different_layouts_load_in_one_run_by_their_headers(spark, lake):
+    swapped = [{"depdelay": "arrdelay", "arrdelay": "depdelay"}.get(n, n) for n in FILING.names]
+    flights = [flight(Gate="G, 1", Stand=""), flight("2025-02-01")]
+    land(lake.landing, JANUARY, "\ufeff" + csv_text(flights[:1], ["Gate", *FILING.names, "Stand"]))
+    land(lake.landing, FEBRUARY, csv_text(flights[1:], swapped))
+    bronze = Bronze(spark, f"{lake.root}/by_header", by_header=True)
+    bronze.load(lake.landing)
+    expected = bronze_rows(spark, flights).drop("ingested_at")
+    assert_same_rows(bronze.read().drop("ingested_at", "further"), expected)
+    assert values(bronze.read(), "month", "further") == [(1, {"gate": "G, 1"}), (2, {})]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1_000])
+def test_chunks_hold_every_line_once_under_its_number(spark, lake, chunk_bytes):
+    text = "é,b\r\n\n12345\n" + "long" * 9 + "\n\t\nx\nno end"
+    land(lake.landing, "a b/é+%:.csv", text)
+    chunks = landing.read_chunks(spark, lake.landing, chunk_bytes)
+    found = values(chunks.where("content != ''"), "first_line", "content", "path", "header")
+    assert {row[2:] for row in found} == {("a b/é+%:.csv", "é,b")}
+    lines = [pair for first, part, *_ in found for pair in enumerate(part.splitlines(True), first)]
+    assert lines == list(enumerate(text.splitlines(True), 1))
+
+
+def test_the_audits_and_the_load_agree_on_blank_lines(spark, lake):
+    land(lake.landing, JANUARY, numbered(1) + "\t\n \x0b \r\n\u00a0\n")
+    findings = file_audit.rescued_values(landing.read_chunks(spark, lake.landing, chunk_bytes=100))
+    assert set(values(findings, "line_no")) == {5}
+    assert lake.bronze.load(lake.landing)["lines"] == 2

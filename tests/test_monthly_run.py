@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from skyledger.cli import main
-from skyledger.gold.catalog import STANDARD_TABLES
+from skyledger.gold.catalog import SHARED_STEPS, STANDARD_TABLES
 from skyledger.plans.monthly_run import run_month
 from skyledger.queries import acquisition
 from skyledger.schemas import DOWNLOADS, STEWARD_RULES
@@ -18,6 +18,8 @@ from tests.builders import (
     download,
     flight,
     land,
+    month_file,
+    utc,
     values,
     write_parquet,
 )
@@ -59,6 +61,24 @@ def test_a_retry_starts_from_what_the_failed_attempt_landed(spark, tmp_path):
     }
 
 
+def test_a_correction_restates_months_that_gained_rows_and_those_that_only_lost_some(
+    spark, tmp_path
+):
+    texts = {
+        month_file("2025-02"): csv_text([flight("2025-02-01"), flight("2024-12-31")]),
+        month_file("2025-02", "other"): csv_text([flight("2025-02-02", arrdelay=16.0)]),
+        month_file("2025-03"): csv_text([flight("2025-03-01")]),
+    }
+    files = [{"path": p, "modified_at": utc(2025, 4, 1), "content": c} for p, c in texts.items()]
+    staged = [published(1, "2025-02"), download(2, "2025-03", None, http_status=403)]
+    folder = data_folder(tmp_path, landing_files=files, source_downloads=staged)
+    assert values(acquisition.reprocess_run(spark, folder)) == [
+        (2024, 12, "X1", 1, None, 100.0, None, None, None, 1, None),
+        (2025, 2, "X1", 2, FLIGHTS_PER_MONTH + 1, 50.0, 99.98, -50.0, None, 1, 1),
+        (2025, 3, "X1", 1, 1, 100.0, 100.0, 50.0, 0.02, 1, 1),
+    ]
+
+
 def test_lasting_failure_skips_the_update_but_is_reported_and_alerts(lake, tmp_path, command):
     staged = tmp_path / "downloads.parquet"
     write_parquet(staged, [download(1, "2025-02", None, http_status=403)], DOWNLOADS)
@@ -90,7 +110,10 @@ def test_a_lake_can_be_run_from_the_command_line(lake, tmp_path, command, capsys
     assert report_values(lake)["Overall status"] == "OK"
 
     assert command("acquire", staged, "--again-from", "2025-02") == command("update") == 0
-    assert command("drop-superseded") == command("adopt-rules", rules) == command("update") == 0
+    assert command("drop-superseded") == command("adopt-rules", rules) == 0
+    assert command("reconcile") == 1
+    assert command("reprocess", staged, "--again-from", "2025-01") == 0
+    assert command("reconcile") == command("compact") == command("obsolete") == 0
     capsys.readouterr()
     assert command("sql", "SELECT sum(total_flights) FROM monthly_trend") == 0
     assert "|1234 " in capsys.readouterr().out
@@ -107,7 +130,7 @@ def test_exporting_definitions_keeps_those_that_were_edited(tmp_path, command):
     folder = tmp_path / "definitions"
     (folder / "monthly_trend.sql").write_text("edited")
     assert command("export-definitions", folder) == 0
-    assert {path.stem for path in folder.iterdir()} == set(STANDARD_TABLES)
+    assert {path.stem for path in folder.iterdir()} == {*STANDARD_TABLES, *SHARED_STEPS}
     assert (folder / "monthly_trend.sql").read_text() == "edited"
 
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skyledger import queries
-from skyledger.queries import files
+from skyledger.queries import feeds, files
 from skyledger.session import MAX_CONCURRENT_JOBS
 from tests.comparison import assert_same_rows, run_sql
 
@@ -48,6 +48,12 @@ def test_bronze_holds_the_typed_lines_of_the_files(spark, any_data):
     assert_same_rows(bronze.drop("ingested_at"), run_sql(files.LOADED_FILINGS_SQL, any_data))
 
 
+def test_bronze_holds_the_feeds_as_their_headers_name_the_fields(spark, any_data):
+    bronze = feeds.bronze_header_ingest(spark, any_data).toArrow()
+    assert bronze["ingested_at"].null_count == 0
+    assert_same_rows(bronze.drop("ingested_at"), run_sql(feeds.LOADED_FEEDS_SQL, any_data))
+
+
 def test_an_update_logs_the_rows_of_every_flow(spark, any_data):
     flows = files.update_event_log(spark, any_data).toArrow()
     assert min(flows["seconds"].to_pylist()) >= 0

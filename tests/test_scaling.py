@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.gold.catalog import STANDARD_TABLES
 from skyledger.operators import ordering, versions
-from skyledger.queries import gold, operations
+from skyledger.queries import files, gold, operations
 from skyledger.queries.common import bronze_of
 from skyledger.schemas import LONG, TEXT, schema_of
 from skyledger.session import unless_configured
@@ -61,6 +61,12 @@ def test_errors_of_an_update_are_thinned_out_before_the_shuffle(spark, small_dat
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
 
 
+@pytest.mark.parametrize("audit", [files.bronze_schema_inference, files.bronze_schema_drift])
+def test_file_audits_shuffle_no_raw_text(spark, empty_data, plan_of, audit):
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(audit(spark, empty_data)))
+    assert shuffled and not re.search(r"\b(content|line|fields?|text)#", " ".join(shuffled))
+
+
 def test_a_month_of_silver_is_read_without_opening_the_others(spark, lake, small_data, plan_of):
     lake.silver.catch_up(stream_table(spark, small_data, "flights_raw"))
     plan = plan_of(lake.silver.clean().where("year <=> 2024 AND month IN (3, 4)"))

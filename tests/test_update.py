@@ -6,10 +6,9 @@ from pyspark.errors import AnalysisException
 from skyledger.gold.store import Gold
 from skyledger.operators import flow_log
 from skyledger.plans import maintenance
-from skyledger.plans.update import run_update
-from skyledger.schemas import LANDING_FILES
-from skyledger.sources import sinks
-from skyledger.sources.tables import local_rows
+from skyledger.plans.update import run_update, update_bronze, update_silver
+from skyledger.sources import landing, sinks
+from skyledger.sources.tally import Tally
 from tests.builders import csv_text, flight, land, month_file, stored_files, values
 
 
@@ -84,8 +83,28 @@ def test_dropping_replaced_files_keeps_the_other_feeds_of_the_month(lake):
     assert values(lake.silver.clean(), "flight_number") == [2, 3]
 
 
-def test_a_quarantine_never_takes_the_place_of_an_existing_folder(spark, tmp_path):
+def test_rows_that_silver_stored_before_a_stop_are_logged_by_the_next_update(lake, stopped_at):
+    land_flights(lake, "2025-01", "2025-01-05", "2025-01-06")
+    lake.bronze.load(lake.landing)
+    with stopped_at(Tally, "close"):
+        run_update(lake, [update_silver])
+    land_flights(lake, "2025-02", "2025-02-05")
+    run_update(lake, [update_bronze, update_silver])
+    logged = flow_log.flow_metrics(lake.flow_events()).where("flow_name LIKE '%clean'")
+    assert values(logged, "rows_out") == [0, 3]
+
+
+def test_compacting_gathers_small_files_and_keeps_every_row(lake):
+    for number in range(2):
+        land(lake.landing, month_file("2025-01", f"f{number}"), csv_text([flight()]))
+        lake.bronze.load(lake.landing)
+    assert values(maintenance.compact_bronze(lake, min_files=2), "files") == [2]
+    assert len(stored_files(lake.bronze.path)) == 1
+    assert lake.bronze.read().count() == lake.silver.clean().count() == 2
+
+
+def test_a_quarantine_never_takes_the_place_of_an_existing_folder(spark, lake, tmp_path):
     (tmp_path / "precious").write_text("kept")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        maintenance.quarantine_misfits(local_rows(spark, [], LANDING_FILES), str(tmp_path))
+        maintenance.quarantine_misfits(landing.read_chunks(spark, lake.landing), str(tmp_path))
     assert (tmp_path / "precious").read_text() == "kept"
