@@ -8,12 +8,11 @@ rows in pools of bounded size, so nothing is shuffled.
 
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +60,9 @@ def pack_examples(
     limits = np.array(astuple(capacity))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = None
+        encoder = Encoder(definition)
         for batch in frames.text_slices(batches):
-            encoder = encoder or Encoder(definition)
-            doc_ids, *parts = batch.to_pydict().values()
+            _, doc_ids, *parts = batch.to_pydict().values()
             for doc_id, prompt, text in zip(doc_ids, *map(encoder.encode, parts), strict=True):
                 ids = prompt + text + end
                 total, loss_from = len(ids) // width, len(prompt) // width
@@ -74,8 +72,10 @@ def pack_examples(
                     yield doc_id, start, stop - start, loss, total, own
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for pool in batched(pieces(batches), pool_pieces):
+        if (first := next(batches, None)) is None:
+            return
+        next_id = first["partition"][0].as_py() << _SEQUENCE_BITS
+        for pool in batched(pieces(chain([first], batches)), pool_pieces):
             names = ("doc_id", "start", "length", "loss_tokens", "doc_tokens", "ids")
             columns = dict(zip(names, map(list, zip(*pool, strict=True)), strict=True))
             needs = np.array([columns["length"], [1] * len(pool), columns["loss_tokens"]])
@@ -88,6 +88,7 @@ def pack_examples(
         return F.coalesce(text, F.lit("")).cast("binary")
 
     rows = examples.select(
+        F.spark_partition_id().alias("partition"),
         F.col("doc_id").cast("long"),
         as_bytes(prompt_column).alias("prompt"),
         as_bytes("text").alias("text"),

@@ -70,7 +70,9 @@ def test_instruction_examples_round_trip_within_all_limits(spark, encode):
 
 
 def test_odd_rows_are_packed_whole(spark, encode):
-    pieces = pack_examples(documents(spark, odd_rows()), tables.tokenizer_file(), END).collect()
+    packed = pack_examples(documents(spark, odd_rows()), tables.tokenizer_file(), END)
+    # One task then packs several partitions, whose sequences must still differ in their ids.
+    pieces = packed.coalesce(1).collect()
     assert_within(Capacity(), pieces)
     whole = [(doc_id, (*encode(text), END)) for doc_id, text in odd_rows()]
     assert Counter((p.doc_id, p.doc_tokens, p.start, *ids_of(p)) for p in pieces) == Counter(

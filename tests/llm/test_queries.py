@@ -1,6 +1,5 @@
 """The ready-made text queries on the given tables, against brute force or held-out labels."""
 
-import os
 import zlib
 from collections import Counter
 
@@ -19,11 +18,6 @@ def texts(small_data) -> list[tuple]:
     return given(small_data, "documents", "doc_id", "text")
 
 
-@pytest.fixture(scope="module")
-def labelled_data(small_data) -> str:
-    return os.path.join(os.path.dirname(small_data), "sf0.01")
-
-
 @pytest.mark.parametrize(
     ("query", "kind", "folds", "fold"),
     [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 4, 2)],
@@ -39,25 +33,25 @@ def test_classifiers_predict_held_out_labels(spark, large_data, query, kind, fol
         assert np.mean(right) >= 0.9
 
 
-def test_languages_of_held_out_documents(spark, labelled_data):
-    truth = dict(given(labelled_data, "documents", "doc_id", "lang"))
-    found = queries.document_languages(spark, labelled_data).where("held_out").collect()
+def test_languages_of_held_out_documents(spark, medium_data):
+    truth = dict(given(medium_data, "documents", "doc_id", "lang"))
+    found = queries.document_languages(spark, medium_data).where("held_out").collect()
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found]) >= 0.97
 
 
-def test_divergence_agrees_with_quality_labels_that_it_never_saw(spark, labelled_data):
-    truth = dict(given(labelled_data, "labels", "doc_id", "quality"))
-    found = queries.divergence_verdicts(spark, labelled_data).collect()
-    wanted = brute_force.base_measures(given(labelled_data, "documents", "doc_id", "text"))
+def test_divergence_agrees_with_quality_labels_that_it_never_saw(spark, medium_data):
+    truth = dict(given(medium_data, "labels", "doc_id", "quality"))
+    found = queries.divergence_verdicts(spark, medium_data).collect()
+    wanted = brute_force.base_measures(given(medium_data, "documents", "doc_id", "text"))
     assert Counter(row[:7] for row in found) == wanted
     for label in (0, 1):
         judged = [r.kept for r in found if not r.base_failed and truth.get(r.doc_id) == label]
         assert abs(np.mean(judged) - label) <= 0.05
 
 
-def test_every_page_gets_a_verdict(spark, labelled_data):
-    found = queries.url_verdicts(spark, labelled_data)
-    assert bag(found, "page_id") == Counter(given(labelled_data, "pages", "page_id"))
+def test_every_page_gets_a_verdict(spark, medium_data):
+    found = queries.url_verdicts(spark, medium_data)
+    assert bag(found, "page_id") == Counter(given(medium_data, "pages", "page_id"))
     assert set(bag(found.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}
 
 
