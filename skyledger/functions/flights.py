@@ -1,6 +1,6 @@
 """Conditions on a flight, and the percentage in which results about flights are given."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FLIGHT_KEY
@@ -8,6 +8,9 @@ from skyledger.schemas import FLIGHT_KEY
 # A flight is late once it is more than this many minutes behind its schedule.
 GRACE_MINUTES = 15
 
+# The column in which a row of a condensed table says how many rows it stands for.
+STANDS_FOR = "stands_for"
+
 
 def operated() -> Column:
     """The flight was neither cancelled nor diverted."""
@@ -32,6 +35,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.round(F.try_divide(part * 100, whole), 2)
 
 
+def row_total(rows: DataFrame) -> Column:
+    """The number of rows in a group of `rows`, or of those that they stand for."""
+    return F.sum(STANDS_FOR) if STANDS_FOR in rows.columns else F.count("*")
+
+
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """The sum of `amount` over the rows that meet `condition`; 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.flights import sum_if
+from skyledger.functions.flights import row_total, sum_if
 from skyledger.functions.months import latest_published_month, load_month, month_index, month_label
 from skyledger.functions.severity import ERROR, WARN, severity_if
 from skyledger.operators.versions import LOAD_MONTH
@@ -43,7 +43,7 @@ def count_layers(bronze: DataFrame, clean: DataFrame, rejected: DataFrame) -> Da
     """The rows of each of the three tables per load month, counted independently."""
     tables = {"bronze_rows": bronze, "clean_rows": clean, "rejected_rows": rejected}
     counts = [
-        table.groupBy(*LOAD_MONTH).count().withColumn("layer", F.lit(name))
+        table.groupBy(*LOAD_MONTH).agg(row_total(table).alias("count"), F.lit(name).alias("layer"))
         for name, table in tables.items()
     ]
     months = reduce(DataFrame.unionByName, counts).groupBy(load_month())

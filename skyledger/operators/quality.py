@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.flights import percent, sum_if
+from skyledger.functions.flights import STANDS_FOR, percent, row_total, sum_if
 from skyledger.functions.months import label_index, load_month
 from skyledger.functions.severity import ERROR, WARN, severity_if
 from skyledger.operators.rules import RULES, Rule, category_of, code_of, names_in
@@ -22,9 +22,15 @@ DRIFT_LIMIT_PP = 1.0
 HISTORY_MONTHS = 6
 
 
+def condensed(scored: DataFrame) -> DataFrame:
+    """One row per load month and reason, which the monthly checks take in place of all its rows."""
+    groups = scored.groupBy("ingest_year", "ingest_month", "rejection_reason")
+    return groups.agg(F.count("*").alias(STANDS_FOR), F.max("ingested_at").alias("ingested_at"))
+
+
 def _count_by_reason(scored: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     """`rows` and further `measures` per load month, `keys` and rejection reason."""
-    measures = {"rows": F.count("*"), **measures}
+    measures = {"rows": row_total(scored), **measures}
     groups = scored.groupBy("ingest_year", "ingest_month", *keys, "rejection_reason")
     counts = groups.agg(*(measure.alias(name) for name, measure in measures.items()))
     return counts.select(load_month(), *keys, "rejection_reason", *measures)

@@ -1,11 +1,12 @@
 """The run report: seven sections of checks under one verdict, appended to the report history."""
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from skyledger.gold.store import Gold
 from skyledger.operators.acquisition_log import latest_acquisition
 from skyledger.operators.alerts import VERDICT_METRIC, VERDICT_SECTION
 from skyledger.operators.flow_log import latest_update
+from skyledger.operators.quality import condensed
 from skyledger.operators.rules import RULES, Rule
 from skyledger.plans import report_sections as sections
 from skyledger.plans.lake import Lake
@@ -57,19 +59,31 @@ class ReportSources:
         )
 
 
+def _scanned_once(open_silver: Opener) -> Opener:
+    """Open a silver table in condensed form. The first section to ask scans it for all."""
+    counts, lock = cache(lambda: materialize(condensed(open_silver()))), threading.Lock()
+
+    def open_counts() -> DataFrame:
+        with lock:
+            return counts()
+
+    return open_counts
+
+
 def _section_builders(sources: ReportSources, run_date: date) -> dict[str, Opener]:
     gold = sources.gold
+    clean, rejected = _scanned_once(sources.clean), _scanned_once(sources.rejected)
     return {
         "2. Acquisition": lambda: sections.acquisition_section(sources.acquisition_events()),
         "3. Coverage": lambda: sections.coverage_section(sources.bronze(), run_date),
         "4. Reconciliation": lambda: sections.reconciliation_section(
-            sources.bronze(), sources.clean(), sources.rejected(), sources.flow_events
+            sources.bronze(), clean(), rejected(), sources.flow_events
         ),
         "5. Data quality": lambda: sections.data_quality_section(
-            sources.clean().unionByName(sources.rejected()), sources.rules
+            clean().unionByName(rejected()), sources.rules
         ),
         "6. Pipeline": lambda: sections.flows_section(sources.flow_events()),
-        "7. Gold": lambda: sections.gold_section(gold.read, gold.catalog().names, sources.clean()),
+        "7. Gold": lambda: sections.gold_section(gold.read, gold.catalog().names, clean()),
         "8. Volume": lambda: sections.volume_section(gold.read("airline_monthly_kpi")),
     }
 
