@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,19 @@ def keyed(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would repeat it in every step of a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add lists of findings, one row per `ROW_KEY`, to `keyed` rows; null where there are none.
+
+    They are never broadcast: repetitive lists pack so well that file size does not bound them.
+    """
+    return rows.join(findings.hint("merge"), ROW_KEY, "left")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a new table in the shared folder, where they outlive any executor."""
     return _write(rows, new_workspace(rows.sparkSession, "text"))

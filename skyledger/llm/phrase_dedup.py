@@ -20,6 +20,7 @@ from skyledger.llm.arrays import Ragged, opens_run, owners_of, ranges, run_offse
 from skyledger.llm.frames import ROW_KEY
 from skyledger.llm.segments import (
     MAX_SEGMENTS_PER_ANCHOR,
+    SEGMENT_GROUP,
     SEGMENT_KEY,
     WordWindows,
     shared_segments,
@@ -55,9 +56,9 @@ def remove_repeated_phrases(
         segments, occurrences = shared_segments(rows, windows, store, max_per_anchor)
         confirmed = frames.map_groups(
             segments,
-            ["anchor"],
+            SEGMENT_GROUP,
             _PLACE,
-            lambda batch, anchors: _confirm(batch, anchors, windows),
+            lambda batch, groups: _confirm(batch, groups, windows),
             "anchor long, digest long, within int, id long, variant int, start int, text binary",
         )
         passage = F.struct(*_PLACE, "text").alias("passage")
@@ -66,12 +67,12 @@ def remove_repeated_phrases(
         sent = frames.store(
             occurrences.join(store(confirmed.select(*SEGMENT_KEY, "within", passage)), SEGMENT_KEY)
             .where(first_place < this_place)
-            .groupBy(*ROW_KEY)
-            .agg(F.collect_list("passage").alias("passages"))
+            .select(*ROW_KEY, "passage")
         )
 
+    passages = sent.groupBy(*ROW_KEY).agg(F.collect_list("passage").alias("passages"))
     located = frames.map_texts(
-        rows.join(sent, ROW_KEY, "left"),
+        frames.with_findings(rows, passages),
         _remove_later_occurrences,
         f"n_words long, spans {SPANS}, kept_text binary",
         keep=["row"],
@@ -86,7 +87,7 @@ def remove_repeated_phrases(
     )
 
 
-def _confirm(segments: pa.RecordBatch, anchors: np.ndarray, windows: WordWindows) -> frames.Columns:
+def _confirm(segments: pa.RecordBatch, groups: np.ndarray, windows: WordWindows) -> frames.Columns:
     """The recurring passages in segments that come in the order of their first places.
 
     A passage is a whole segment that has copies, or a run of windows that repeats a run of earlier
@@ -98,7 +99,7 @@ def _confirm(segments: pa.RecordBatch, anchors: np.ndarray, windows: WordWindows
     hashes = windows.hash_runs(words.values, windows.width)[starts]
 
     order = np.argsort(hashes, kind="stable")
-    equal = run_offsets(hashes[order], np.repeat(owners_of(anchors), counts)[order])
+    equal = run_offsets(hashes[order], np.repeat(owners_of(groups), counts)[order])
     earliest = np.empty(len(starts), np.int64)
     earliest[order] = np.repeat(starts[order][equal[:-1]], np.diff(equal))
 

@@ -6,8 +6,9 @@ their anchor, and travel together as one *segment*. Three steps keep the volume
 
 - A segment whose anchor occurs once in the corpus cannot hold a repeated window, and stays behind.
 - Equal segments travel once, with their number of copies, however hot the passage.
-- An anchor with very many different segments is dissolved: each of its windows becomes a segment
-  that is its own anchor. So the segments of one anchor always fit into a task.
+- An anchor with very many different segments is dealt into *parts* that each fit a task. A window
+  found in several parts is *bridged*: its first occurrence in each also becomes a segment of its
+  own, with the window's hash as its anchor.
 """
 
 from abc import ABC, abstractmethod
@@ -24,6 +25,8 @@ from skyledger.llm import frames
 from skyledger.llm.arrays import (
     Ragged,
     distinct,
+    opens_run,
+    owners_of,
     ranges,
     row_at,
     scramble,
@@ -36,11 +39,17 @@ from skyledger.llm.tokens import excerpts, octets, split_words, utf8_bytes
 
 # Equal segments agree in these two independent 64-bit hashes.
 SEGMENT_KEY = ["anchor", "digest"]
+# Only the segments that agree in these need to be compared.
+SEGMENT_GROUP = ["anchor", "part"]
+
 MAX_SEGMENT_WINDOWS = 512
-MAX_SEGMENTS_PER_ANCHOR = 1024
+MAX_SEGMENTS_PER_ANCHOR = 2048
+# Parts are this many times smaller than that, because several may fall to one task.
+_PARTS_PER_LIMIT = 4
 
 _OCCURRENCES = """id long, variant int, start int, length int,
                   anchor long, digest long, recurs boolean"""
+_SEGMENTS = "anchor long, digest long, id long, variant int, start int, copies long, text binary"
 
 Excerpt = Callable[[np.ndarray, np.ndarray], pa.Array]
 
@@ -101,32 +110,37 @@ def shared_segments(
     """The segments of `keyed` documents that may hold a repeated window, and where they occur.
 
     Both results have `SEGMENT_KEY`, `ROW_KEY` and `start`, in tokens. The first has one row per
-    different segment, with its first occurrence, its number of `copies` and its `text`. The second
-    has one row per occurrence.
+    different segment, with its first occurrence, its `part`, its number of `copies` and its `text`.
+    The second has one row per occurrence.
     """
-    texts = documents.select(*ROW_KEY, "text")
-    occurrences = _screen(
-        frames.map_texts(texts, lambda batch: _cut(batch, windows), _OCCURRENCES), store
+    texts = documents.select(*ROW_KEY, "text", F.lit(0).alias("text_start"))
+    cut = frames.map_texts(texts, lambda batch: _cut(batch, windows), _OCCURRENCES)
+    occurrences = _screen(cut, store).withColumn("text_start", F.lit(0))
+    segments = store(_different(occurrences, texts, windows))
+
+    sizes = segments.groupBy("anchor").count().where(F.col("count") > max_per_anchor)
+    parts = F.ceil(_PARTS_PER_LIMIT * F.col("count") / max_per_anchor)
+    crowded = store(sizes.select("anchor", parts.alias("parts")))
+    part = F.coalesce(F.pmod("digest", "parts"), F.lit(0))
+    segments = segments.join(crowded, "anchor", "left").withColumn("part", part)
+    if crowded.isEmpty():
+        return segments, occurrences
+
+    dealt = segments.where(F.col("parts").isNotNull())
+    firsts = frames.map_groups(
+        dealt,
+        SEGMENT_GROUP,
+        [*ROW_KEY, "start"],
+        lambda batch, groups: _first_windows(batch, groups, windows),
+        f"{_OCCURRENCES}, text_start int",
+    )
+    bridged = _screen(firsts, store)
+    dealt_texts = dealt.selectExpr(*ROW_KEY, "text", "start AS text_start")
+    bridges = _different(bridged, dealt_texts, windows)
+    return (
+        segments.drop("parts").unionByName(bridges.withColumn("part", F.lit(0))),
+        occurrences.unionByName(bridged),
     )
-    segments = store(_different(occurrences))
-    crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_per_anchor))
-    if not crowded.isEmpty():
-        dissolved = _with_texts(occurrences.join(crowded, "anchor", "left_semi"), texts)
-        singles = frames.map_texts(dissolved, lambda batch: _dissolve(batch, windows), _OCCURRENCES)
-        singles = _screen(singles, store)
-        occurrences = store(occurrences.join(crowded, "anchor", "left_anti").unionByName(singles))
-        segments = _different(occurrences)
-
-    def fetch(batch: pa.RecordBatch) -> frames.Columns:
-        tokens, excerpt = windows.tokenize(batch["text"])
-        rows, wanted = _requests(batch)
-        start, length = frames.numbers(wanted, "start", "length")
-        starts = tokens.offsets[rows] + start
-        columns = {name: wanted[name] for name in (*SEGMENT_KEY, "start", "copies")}
-        return columns | _keys(batch, rows) | {"text": excerpt(starts, starts + length)}
-
-    schema = "anchor long, digest long, id long, variant int, start int, copies long, text binary"
-    return frames.map_texts(_with_texts(segments, texts), fetch, schema), occurrences
 
 
 def _screen(occurrences: DataFrame, store: frames.Store) -> DataFrame:
@@ -139,21 +153,28 @@ def _screen(occurrences: DataFrame, store: frames.Store) -> DataFrame:
         return store(every.join(repeated, "anchor", "left_semi").drop("recurs"))
 
 
-def _different(occurrences: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*ROW_KEY, "start", "length")).alias("first")
-    counted = occurrences.groupBy(*SEGMENT_KEY).agg(first, F.count("*").alias("copies"))
-    return counted.select(*SEGMENT_KEY, "first.*", "copies")
-
-
-def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text that has `requests`, once, with the list of them; it is no longer than the text."""
-    listed = F.collect_list(F.struct(*requests.drop(*ROW_KEY).columns)).alias("requests")
-    return texts.join(requests.groupBy(*ROW_KEY).agg(listed), ROW_KEY).dropDuplicates(ROW_KEY)
+def _different(occurrences: DataFrame, texts: DataFrame, windows: Windows) -> DataFrame:
+    """The different segments, cut from `texts` that begin at `text_start` of their documents."""
 
+    def fetch(batch: pa.RecordBatch) -> frames.Columns:
+        tokens, excerpt = windows.tokenize(batch["text"])
+        rows, wanted = list_rows(batch["wanted"]), batch["wanted"].flatten()
+        start, length = (wanted.field(name).to_numpy() for name in ("start", "length"))
+        starts = (tokens.offsets[:-1] - batch["text_start"].to_numpy())[rows] + start
+        columns = {name: wanted.field(name) for name in (*SEGMENT_KEY, "start", "copies")}
+        return columns | _keys(batch, rows) | {"text": excerpt(starts, starts + length)}
 
-def _requests(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-    lists = batch["requests"]
-    return list_rows(lists), pa.RecordBatch.from_struct_array(lists.flatten())
+    text_key = [*ROW_KEY, "text_start"]
+    first = F.min(F.struct(*text_key, "start", "length")).alias("first")
+    per_text = (
+        occurrences.groupBy(*SEGMENT_KEY)
+        .agg(first, F.count("*").alias("copies"))
+        .select(*SEGMENT_KEY, "first.*", "copies")
+        .groupBy(*text_key)
+        .agg(F.collect_list(F.struct(*SEGMENT_KEY, "start", "length", "copies")).alias("wanted"))
+    )
+    with_texts = texts.join(per_text, text_key).dropDuplicates(text_key)
+    return frames.map_texts(with_texts, fetch, _SEGMENTS)
 
 
 def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> frames.Columns:
@@ -185,15 +206,25 @@ def _cut(batch: pa.RecordBatch, windows: Windows) -> frames.Columns:
     return described | {"anchor": anchors[firsts].view(np.int64), "recurs": recurs}
 
 
-def _dissolve(batch: pa.RecordBatch, windows: Windows) -> frames.Columns:
-    """Turn each window of the requested segments into a segment of its own."""
-    tokens, _ = windows.tokenize(batch["text"])
-    rows, wanted = _requests(batch)
-    start, length = frames.numbers(wanted, "start", "length")
-    starts = ranges(tokens.offsets[rows] + start, length - windows.width + 1)
-    anchors = windows.hash_runs(tokens.values, windows.width)[starts]
-    described = _describe(batch, tokens, starts, starts + windows.width)
-    return described | {"anchor": anchors.view(np.int64), "recurs": np.zeros(len(starts), bool)}
+def _first_windows(
+    segments: pa.RecordBatch, groups: np.ndarray, windows: Windows
+) -> frames.Columns:
+    """The first occurrence of every different window in each group of segments."""
+    tokens, _ = windows.tokenize(segments["text"])
+    counts = tokens.sizes - windows.width + 1
+    starts = ranges(tokens.offsets[:-1], counts)
+    hashes = windows.hash_runs(tokens.values, windows.width)[starts].view(np.int64)
+    order = np.argsort(hashes, kind="stable")
+    firsts = np.sort(order[opens_run(hashes[order], np.repeat(owners_of(groups), counts)[order])])
+
+    described = _describe(segments, tokens, starts[firsts], starts[firsts] + windows.width)
+    text_start = np.repeat(segments["start"].to_numpy(), counts)[firsts]
+    return described | {
+        "anchor": hashes[firsts],
+        "start": described["start"] + text_start,
+        "text_start": text_start,
+        "recurs": np.zeros(len(firsts), bool),
+    }
 
 
 def _describe(

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import as_lists
+from skyledger.llm.frames import let
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -64,7 +65,8 @@ def bytes_outside(text: Column, spans: Column) -> Column:
     """The bytes of the binary column `text` that lie outside merged byte spans, concatenated."""
     starts = F.array_prepend(spans.end, F.lit(0).cast("long"))
     ends = F.array_append(spans.start, F.octet_length(text).cast("long"))
-    parts = F.zip_with(
-        starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string")
-    )
-    return F.array_join(parts, "").cast("binary")
+
+    def parts(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+
+    return F.array_join(let(text, parts), "").cast("binary")

@@ -17,6 +17,7 @@ from skyledger.llm.arrays import opens_run, owners_of, ranges, row_at
 from skyledger.llm.frames import ROW_KEY
 from skyledger.llm.segments import (
     MAX_SEGMENTS_PER_ANCHOR,
+    SEGMENT_GROUP,
     SEGMENT_KEY,
     ByteWindows,
     shared_segments,
@@ -44,10 +45,10 @@ def remove_repeated_bytes(
     with frames.scratch_tables(documents.sparkSession) as store:
         segments, occurrences = shared_segments(rows, ByteWindows(min_bytes), store, max_per_anchor)
         in_segments = frames.map_groups(
-            segments.select(*SEGMENT_KEY, "copies", "text"),
-            ["anchor"],
+            segments.select(*SEGMENT_KEY, "part", "copies", "text"),
+            SEGMENT_GROUP,
             [],
-            lambda batch, anchors: _repeated_spans(batch, anchors, min_bytes),
+            lambda batch, groups: _repeated_spans(batch, groups, min_bytes),
             "anchor long, digest long, first long, last long",
         )
         span = F.expr("struct(start + first AS start, start + last AS end)")
@@ -59,8 +60,9 @@ def remove_repeated_bytes(
         removed = frames.store(frames.map_texts(loose, _merge, f"spans {SPANS}", keep=ROW_KEY))
 
     text, spans = F.coalesce("text", F.lit(b"")), F.coalesce("spans", F.array().cast(SPANS))
-    kept_text = bytes_outside(text, _widened_to_characters(text, spans)).cast("string")
-    return rows.join(removed, ROW_KEY, "left").select(
+    widened = frames.let(text, lambda data: _widened_to_characters(data, spans))
+    kept_text = bytes_outside(text, widened).cast("string")
+    return frames.with_findings(rows, removed).select(
         "row.*",
         F.octet_length(text).cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
@@ -93,7 +95,7 @@ def tied_suffixes(
     return suffixes
 
 
-def _repeated_spans(segments: pa.RecordBatch, anchors: np.ndarray, depth: int) -> frames.Columns:
+def _repeated_spans(segments: pa.RecordBatch, groups: np.ndarray, depth: int) -> frames.Columns:
     """The bytes of each segment that lie in a repeated window."""
     text = utf8_bytes(segments["text"])
     counts = text.sizes - depth + 1
@@ -101,7 +103,7 @@ def _repeated_spans(segments: pa.RecordBatch, anchors: np.ndarray, depth: int) -
     repeated = np.zeros(len(text.values), bool)
     # A suffix stands for all copies of its segment, so it can be a group of equals on its own.
     repeated[suffixes] = np.repeat(segments["copies"].to_numpy() > 1, counts)
-    buckets = np.repeat(owners_of(anchors), counts)
+    buckets = np.repeat(owners_of(groups), counts)
     repeated[tied_suffixes(text.values, suffixes, buckets, depth)] = True
 
     edges = np.append(opens_run(repeated), True)

@@ -105,8 +105,8 @@ def test_a_hot_passage_leaves_no_anchor_crowded(spark):
     keyed = frames.keyed(documents(spark, rows))
     with frames.scratch_tables(spark) as store:
         segments, _ = shared_segments(keyed, ByteWindows(200), store, 8)
-        found = segments.select("anchor", "copies").collect()
-    assert max(Counter(row.anchor for row in found).values()) <= 8
+        found = segments.select("anchor", "part", "copies").collect()
+    assert max(Counter(row[:2] for row in found).values()) <= 8
     assert max(row.copies for row in found) == 151
 
 
