@@ -1,20 +1,24 @@
 """Turning texts into token ids with a `tokenizers` file, inside a task."""
 
+import os
 from collections.abc import Sequence
 from itertools import batched, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from skyledger.llm.arrays import offsets_of
+from skyledger.llm.frames import text_slices
+from skyledger.llm.tokens import as_binary, split_words, utf8_bytes
+
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 
-# A tokenizer that keeps white space, or looks across it, shows that on this text.
-_PROBE = "It's  a\ttest,\n\n1 2 of NEW york 's (words) é ́. \r\n".encode()
-# A word that texts hardly hold. It marks where words end when many are encoded in one call.
-_DIVIDER = b"\x01"
+# A tokenizer that keeps white space, or looks across it or a closing comma, shows it on this text.
+_PROBE = "It's  a\ttest,\n\n1 2 of NEW york 's (words) é ́. etc. the, a.\r\n"
 
 
 class Encoder:
@@ -25,33 +29,65 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
-        self.divider_ids = np.frombuffer(self._encode(_DIVIDER), ID_TYPE)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self.by_word:
-            return list(map(self._encode, texts))
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        for words in batched(new, _WORDS_PER_CALL):
-            self.known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _encode(self, text: bytes) -> bytes:
-        encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known_words = self.known_ids = pa.array([], pa.large_binary())
+        self.by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text of a binary column. Many texts at a time share the most work."""
+        if self.by_word:
+            return self._encode_by_word(texts)
+        return list(map(self._encode, _decoded(texts)))
+
+    def _encode(self, text: str) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        joined = self._encode((b" " + _DIVIDER + b" ").join(words))
-        dividers = np.flatnonzero(np.isin(np.frombuffer(joined, ID_TYPE), self.divider_ids))
-        if len(self.divider_ids) != 1 or len(dividers) != len(words) - 1:
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        words, counts = zip(*(_words(part["text"]) for part in slices), strict=True)
+        numbered = pa.concat_arrays([self.known_words, *words]).dictionary_encode()
+        known = len(self.known_words)
+        new = _decoded(numbered.dictionary[known:])
+        plain = batched(filter(str.isalpha, new), _WORDS_PER_CALL)
+        plain_ids = chain.from_iterable(map(self._encode_together, plain))
+        new_ids = [next(plain_ids) if word.isalpha() else self._encode(word) for word in new]
+        all_ids = pa.concat_arrays([self.known_ids, pa.array(new_ids, pa.large_binary())])
+        # Frequent words tend to be met first, so those are the ones to keep.
+        self.known_words = numbered.dictionary[:_MAX_REMEMBERED_WORDS]
+        self.known_ids = all_ids[:_MAX_REMEMBERED_WORDS]
+
+        ids = utf8_bytes(all_ids.take(numbered.indices[known:]))
+        bounds = ids.offsets[offsets_of(np.concatenate(counts))].tolist()
+        return [ids.values[start:end].tobytes() for start, end in pairwise(bounds)]
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words of letters in one call, if the tokens then show where each of them ends."""
+        joined = self._encode(" ".join(words))
+        ends = np.flatnonzero(self.ends_word[np.frombuffer(joined, ID_TYPE)]) + 1
+        if len(ends) != len(words):
             return list(map(self._encode, words))
-        width = ID_TYPE.itemsize
-        bounds = [-width, *(dividers * width).tolist(), len(joined)]
-        return [joined[before + width : after] for before, after in pairwise(bounds)]
+        return [joined[a:b] for a, b in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, and their number per text. A comma or stop after a last letter is its own word."""
+    words = split_words(texts)
+    data, sizes = words.text.values, words.ends - words.starts
+    last, before = data[words.ends - 1], data[words.ends - 2] | ord(" ")
+    closed = (sizes > 1) & np.isin(last, list(b",.")) & (before >= ord("a")) & (before <= ord("z"))
+    sizes = np.insert(sizes - closed, np.flatnonzero(closed) + 1, 1)
+    counts = np.diff(words.offsets + offsets_of(closed)[words.offsets])
+    return as_binary(data[words.inside], sizes), counts

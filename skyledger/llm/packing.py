@@ -21,6 +21,7 @@ from skyledger.llm.encoding import ID_TYPE, Encoder
 
 # A sequence's id holds its partition above this many bits, and its number there within them.
 _SEQUENCE_BITS = 32
+_ENCODED_AT_ONCE = 12 << 20
 
 _PIECES = """doc_id long, start long, length long, loss_tokens long, doc_tokens long,
              sequence_id long, offset long, ids binary"""
@@ -61,9 +62,10 @@ def pack_examples(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = Encoder(definition)
-        for batch in frames.text_slices(batches):
-            _, doc_ids, *parts = batch.to_pydict().values()
-            for doc_id, prompt, text in zip(doc_ids, *map(encoder.encode, parts), strict=True):
+        for batch in frames.text_slices(batches, _ENCODED_AT_ONCE, max_rows=_ENCODED_AT_ONCE):
+            both = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]))
+            parts = batch["doc_id"].to_pylist(), both[: len(batch)], both[len(batch) :]
+            for doc_id, prompt, text in zip(*parts, strict=True):
                 ids = prompt + text + end
                 total, loss_from = len(ids) // width, len(prompt) // width
                 for start, stop in _cuts(total, loss_from, capacity):

@@ -129,11 +129,11 @@ def test_dot_product_pairs_items_that_need_different_things():
 def test_encoder_gives_the_tokenizers_own_ids(name, by_word):
     definition = Path(tables.tokenizer_file()).with_stem(name).read_text(encoding="utf-8")
     encoder, tokenizer, rng = Encoder(definition), Tokenizer.from_str(definition), random.Random(3)
-    parts = [*"  \n\t\v\x01\x1c\x85\u00a0\u0301\u030c\u2000ΣİJe'.1😀", "'s", "The", "<|endoftext|>"]
+    parts = [*"  \n\t\v\x01\x1c\x85\u00a0\u0301\u030c\u2000ΣİJe'.,1😀", "'s", "The", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)]
     texts += [text.replace("\x01", "q") for text in texts]
     assert encoder.by_word == by_word
     for some in (texts[:400], texts[400:]):
-        found = encoder.encode([text.encode() for text in some])
+        found = encoder.encode(pa.array(some, pa.binary()))
         wanted = tokenizer.encode_batch(some, add_special_tokens=False)
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == [e.ids for e in wanted]
