@@ -60,7 +60,7 @@ def reprocess_months(
 def compact_bronze(lake: Lake, min_files: int = 64) -> DataFrame:
     """Rewrite the load months that have `min_files` small files or more, and rebuild silver.
 
-    Loads write without a shuffle, so many small feeds leave many small files. Returns those months.
+    Every load adds files of its own to a month, however few its rows. Returns those months.
     """
     lake.bronze.settle()
     files = lake.bronze.read().select(load_month(), "_metadata.file_path", "_metadata.file_size")

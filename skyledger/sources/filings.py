@@ -1,6 +1,10 @@
 """Parsing landed CSV files into typed filings, with Spark's own reader."""
 
+import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +38,7 @@ def read_by_header(spark: SparkSession, files: pa.Table) -> DataFrame:
     """Like `read_by_position`, but each file's own header says what its fields are.
 
     Of a repeated name the first counts. Non-empty fields under other names than the filing
-    columns make up the map `further`. All layouts are read in one scan: where a file keeps each
+    columns make up the map `further`. All layouts are read together: where a file keeps each
     column is worked out once per file and looked up per line.
     """
     names, known = F.col("names"), F.lit(FILING.names)
@@ -65,6 +69,24 @@ def further_as_text(further: str = "further") -> Column:
     return F.nullif(F.array_join(pairs, " | "), F.lit(""))
 
 
+def scan_settings(spark: SparkSession, files: pa.Table) -> dict[str, str]:
+    """Settings under which the months of `files` share the cores, instead of each taking all."""
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / len(_by_month(files)))
+    return {"spark.sql.files.minPartitionNum": str(tasks)}
+
+
+def _by_month(files: pa.Table) -> list[list[str]]:
+    """The locations of each month's files.
+
+    Months are scanned apart, so that each task writes a single file without any shuffle.
+    """
+    months = defaultdict(list)
+    for file in files.select(["source_file", "location"]).to_pylist():
+        month = tuple(re.findall("(?:year|month)=[0-9]+", file["source_file"]))
+        months[month].append(storage.literally(file["location"]))
+    return list(months.values())
+
+
 def _described(spark: SparkSession, files: pa.Table) -> DataFrame:
     return spark.createDataFrame(files).withColumns(folder_month("source_file"))
 
@@ -76,10 +98,11 @@ def _lines(files: pa.Table, width: int, described: DataFrame) -> DataFrame:
     itself instead of treating each as malformed.
     """
     schema = schema_of(**{f"_{place}": TEXT for place in range(width + 1)})
-    locations = list(map(storage.literally, files["location"].to_pylist()))
-    lines = described.sparkSession.read.schema(schema).options(**_CSV_OPTIONS).csv(locations)
+    reader = described.sparkSession.read.schema(schema).options(**_CSV_OPTIONS)
+    scans = [reader.csv(month).selectExpr("*", "_metadata.file_path") for month in _by_month(files)]
+    lines = reduce(DataFrame.union, scans)
     # The path comes percent-encoded, and url_decode would take a plus sign for a space.
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    location = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     # A location without an authority is spelled either scheme:/path or scheme:///path.
     lines = lines.withColumn("location", F.replace(location, F.lit(":///"), F.lit(":/")))
     # A batch has a bounded number of files.

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from skyledger.functions.months import load_month
 from skyledger.operators.flow_log import DROPPING_EXPECTATION
 from skyledger.schemas import BRONZE, FILING, FURTHER, LONG, TEXT, TIMESTAMP, schema_of
+from skyledger.session import unless_configured
 from skyledger.sources import filings, landing, sinks, storage
 from skyledger.sources.scratch import materialize, new_workspace
 from skyledger.sources.tables import FILES_PER_BATCH, local_rows, read_or_empty, stream_parquet
@@ -174,8 +175,11 @@ class Bronze:
         if len(readable):
             kept = F.expr(EXPECTATIONS[DROPPING_EXPECTATION])
             table = F.when(kept, "flights").otherwise("dropped").alias("table")
-            lines = self._parse(queued.sparkSession, readable).select("*", table, load_month())
-            sinks.write_batch(lines, self._tables, batch, ["table", "load_month"])
+            # This is the stream's private copy of the session.
+            spark = queued.sparkSession
+            lines = self._parse(spark, readable).select("*", table, load_month())
+            with unless_configured(spark, filings.scan_settings(spark, readable)):
+                sinks.write_batch(lines, self._tables, batch, ["table", "load_month"])
         return self._record(files, batch)
 
     def _parse(self, spark: SparkSession, files: pa.Table) -> DataFrame:
