@@ -36,7 +36,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """`doc_id` and `score`, the chance that the whole text is toxic, without a shuffle.
+        """`doc_id` and `score`, from 0 (harmless) to 1 (toxic), of whole texts; no shuffle.
 
         Every row gets a result, repeated rows and null ids too. A null or empty text has no
         n-gram and scores as the intercept says.
@@ -63,9 +63,9 @@ def fit_toxicity(
     """Learn from the documents that `labels` (doc_id, label) marks as toxic (1) or not (0).
 
     The fit uses at most `max_examples` labelled documents and the `max_features` n-grams that
-    tell the classes apart best, which bounds its memory. Labels are read as `binary_labels` says.
-    Of rows that share an id, one is learned from. Without any example, every text scores just
-    under one half.
+    tell the classes apart best, which bounds its memory. Both classes weigh the same in it, however
+    rare toxic texts are. Labels are read as `binary_labels` says, and of rows that share an id one
+    is learned from. Without any example, every text scores just under one half.
     """
     sample = learning.bounded_sample(learning.binary_labels(labels), max_examples)
     texts = documents.select("doc_id", F.col("text").cast("string"))
@@ -96,7 +96,8 @@ def fit_toxicity(
         return np.append(np.bincount(features, cells * errors[rows], len(ratios)), signs @ errors)
 
     penalties = np.append(np.full(len(ratios), penalty), 1.0)
-    weights = learning.fit_logistic(margins_of, transposed, penalties)
+    balanced = np.where(signs > 0, np.sum(signs < 0) / max(np.sum(signs > 0), 1), 1.0)
+    weights = learning.fit_logistic(margins_of, transposed, penalties, balanced)
     return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 
