@@ -5,13 +5,16 @@ Everything here is built-in Spark functions. Judging documents takes one scan an
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.frames import let
+
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 
@@ -55,26 +58,27 @@ class Limits:
     """What a document must meet. Distances run from 0 (alike) to 1 (nothing in common).
 
     A histogram is only judged from `min_*_to_compare` items on. Even then a small sample strays
-    from its source by chance, so n items in k bins may add `chance * k / n` to the squared limit.
+    from its source by chance: with n words, k bins may add `chance * k / n` to the squared limit.
+    Words count for both histograms, because a word's characters do not come one by one.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.13
     max_word_distance: float = 0.27
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 50
-    chance: float = 0.25
+    chance: float = 0.3
 
 
 def language_references(
-    documents: DataFrame, word_bands: int = 5, max_languages: int = 256
+    documents: DataFrame, word_bands: int = 4, max_languages: int = 256
 ) -> list[LanguageReference]:
     """The histograms of each `lang`, counted over all its documents; null is a language too.
 
-    Class shares are those of the median document, which junk does not shift.
-    Only the `max_languages` languages with the most words become references. Documents of the
-    others are still judged, like all documents, by the nearest reference.
+    Class shares are those of the median document, which junk does not shift. Only the
+    `max_languages` languages with the most words become references. Documents of the others are
+    still judged, like all documents, by the nearest reference.
     """
     texts = documents.select(F.col("lang").cast("string"), _text().alias("text"))
     # An exact median keeps a count per different value, and rounding leaves 1,001 of them.
@@ -103,6 +107,8 @@ def language_references(
         .where(F.col("uses") >= _MIN_COMMON_SHARE * words_of_language)
         .collect()
     )
+    # Separators and other marks are frequent in junk, and no words of the language.
+    frequent = [row for row in frequent if row.word[0].isalpha()]
     frequent.sort(key=lambda row: (-row.uses, row.word))
 
     def reference(lang: str | None, per_mille: list[float], words: int) -> LanguageReference:
@@ -149,26 +155,23 @@ def judge_divergence(
         "classes",
         _word_counts(F.col("words"), vocabulary).alias("common"),
     )
-    nearest = _let(
+    nearest = let(
         F.struct("n_chars", "classes", "n_words", "common"),
         lambda text: F.array_min(F.transform(known, lambda each: _distances(text, each))),
     )
     n_words, n_chars, found = F.col("n_words"), F.col("n_chars"), F.col("nearest")
 
-    def strays(distance: Column, limit: float, bins: Column, items: Column, least: int) -> Column:
-        allowed = limit**2 + F.try_divide(limits.chance * bins, items)
-        return F.coalesce((items >= least) & (distance**2 > allowed), F.lit(False))
+    def strays(distance: Column, limit: float, bins: Column) -> Column:
+        allowed = limit**2 + F.try_divide(limits.chance * bins, n_words)
+        return F.coalesce(distance**2 > allowed, F.lit(False))
 
     base_failed = (n_words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     )
-    class_bins = F.lit(len(_CLASSES) + 1)
-    odd_classes = strays(
-        found.classes, limits.max_class_distance, class_bins, n_chars, limits.min_chars_to_compare
-    )
-    odd_words = strays(
-        found.words, limits.max_word_distance, found.bins, n_words, limits.min_words_to_compare
-    )
+    odd_classes = strays(found.classes, limits.max_class_distance, F.lit(len(_CLASSES) + 1))
+    odd_classes &= n_chars >= limits.min_chars_to_compare
+    odd_words = strays(found.words, limits.max_word_distance, found.bins)
+    odd_words &= n_words >= limits.min_words_to_compare
     return measured.withColumn("nearest", F.when(n_words > 0, nearest)).select(
         *measured.columns[:6],
         base_failed.alias("base_failed"),
@@ -187,11 +190,6 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would repeat it in every step of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _with_classes(texts: DataFrame) -> DataFrame:
     """Add `n_chars`, the count of each class as `classes`, and the last class itself as `rest`.
 
@@ -208,16 +206,26 @@ def _with_classes(texts: DataFrame) -> DataFrame:
 
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, built up from those of windows half as long."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        halves = (F.slice(hashes, start, F.size(hashes) - span) for start in (1, span + 1))
+        return F.zip_with(*halves, lambda first, second: first * 11**span + second)
+
+    hashes, span = F.transform(words, lambda word: F.hash(word).cast("long")), 1
+    while span < REPEAT_WINDOW:
+        hashes, span = let(hashes, partial(doubled, span=span)), 2 * span
+    return hashes
 
 
 def _repeated_words(words: Column) -> Column:
     """The words covered by windows that occur twice. Hashes first rule out texts without any."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashed = _let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda each: F.transform(starts, lambda at: F.xxhash64(F.slice(each, at, REPEAT_WINDOW))),
-    )
+    different = F.array_distinct(_window_hashes(words))
 
     def window(at: Column) -> Column:
         phrase = F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))
@@ -235,22 +243,22 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    exact = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
+    exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashed)) == F.size(words) - REPEAT_WINDOW + 1, 0)
+        .when(F.size(different) == F.size(words) - REPEAT_WINDOW + 1, 0)
         .otherwise(exact)
     )
 
 
 def _word_counts(words: Column, vocabulary: list[str]) -> Column:
-    """A map from the words of `vocabulary` that occur, in any case, to how often they do."""
+    """A map from the words of `vocabulary` that occur, capitalised or not, to their counts."""
 
     def count_runs(ordered: Column) -> Column:
         def end_of_run(word: Column, place: Column) -> Column:
             return F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place + 1)
 
-        return _let(
+        return let(
             F.array_compact(F.transform(ordered, end_of_run)),
             lambda ends: F.map_from_arrays(
                 F.transform(ends, lambda end: F.get(ordered, end - 1)),
@@ -258,8 +266,9 @@ def _word_counts(words: Column, vocabulary: list[str]) -> Column:
             ),
         )
 
-    lowered = F.transform(words, lambda word: F.lower(word))
-    return _let(F.sort_array(F.filter(lowered, lambda word: word.isin(vocabulary))), count_runs)
+    spellings = sorted({form for w in vocabulary for form in (w, w.capitalize(), w.upper())})
+    found = F.filter(words, lambda word: word.isin(spellings))
+    return let(F.sort_array(F.transform(found, lambda word: F.lower(word))), count_runs)
 
 
 def _distances(text: Column, reference: Column) -> Column:
@@ -268,7 +277,7 @@ def _distances(text: Column, reference: Column) -> Column:
     def uses_of(band: Column) -> Column:
         return F.aggregate(band, F.lit(0), lambda n, w: n + F.ifnull(text.common[w], F.lit(0)))
 
-    uses = _let(
+    uses = let(
         F.transform(reference.bands, uses_of),
         lambda uses: F.array_append(
             uses.cast("array<long>"), F.aggregate(uses, text.n_words, lambda left, n: left - n)
@@ -278,7 +287,7 @@ def _distances(text: Column, reference: Column) -> Column:
         _jensen_shannon(text.classes, text.n_chars, reference.class_shares),
         _jensen_shannon(uses, text.n_words, reference.word_shares),
     )
-    return _let(
+    return let(
         both,
         lambda both: F.struct(
             (both[0] + both[1]).alias("total"),

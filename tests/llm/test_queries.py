@@ -39,10 +39,10 @@ def test_languages_of_held_out_documents(spark, medium_data):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found]) >= 0.97
 
 
-def test_divergence_agrees_with_quality_labels_that_it_never_saw(spark, medium_data):
-    truth = dict(given(medium_data, "labels", "doc_id", "quality"))
-    found = queries.divergence_verdicts(spark, medium_data).collect()
-    wanted = brute_force.base_measures(given(medium_data, "documents", "doc_id", "text"))
+def test_divergence_agrees_with_quality_labels_that_it_never_saw(spark, large_data):
+    truth = dict(given(large_data, "labels", "doc_id", "quality"))
+    found = queries.divergence_verdicts(spark, large_data).collect()
+    wanted = brute_force.base_measures(given(large_data, "documents", "doc_id", "text"))
     assert Counter(row[:7] for row in found) == wanted
     for label in (0, 1):
         judged = [r.kept for r in found if not r.base_failed and truth.get(r.doc_id) == label]
