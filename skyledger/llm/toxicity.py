@@ -5,8 +5,9 @@ n-gram that occurs n times has the value log2(1 + n). That is not divided by the
 a few insults show in a long text too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import frames, learning
-from skyledger.llm.arrays import as_lists, distinct, run_offsets
-from skyledger.llm.spans import list_rows
+from skyledger.llm.arrays import as_lists, distinct, offsets_of, run_offsets, scramble
+from skyledger.llm.set_index import shingle_sets
 from skyledger.llm.tokens import lower_characters, ngram_cells
 
 ORDERS = (3, 4, 5)
@@ -25,6 +26,13 @@ _BUCKET = np.uint32((1 << _BITS) - 1)
 # Chance alone reaches this chi-squared value for about one n-gram in 600.
 _MIN_CHI_SQUARED = 10.0
 
+# Near copies are found by MinHash. Texts whose shingles have a Jaccard similarity of 0.8 agree in
+# 0.8 of their sketches give or take 0.035, so the bar lies about three such deviations lower.
+_SHINGLE_WORDS = 5
+_MULTIPLIERS = scramble(np.arange(128)) | np.uint64(1)
+_BANDS = 32
+_MIN_AGREEMENT = 0.7
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -57,21 +65,24 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2_048,
     penalty: float = 1.0,
+    local_cells: int = 16_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, label) marks as toxic (1) or not (0).
 
-    The fit uses at most `max_examples` labelled documents and the `max_features` n-grams that
-    tell the classes apart best, which bounds its memory. Both classes weigh the same in it, however
-    rare toxic texts are. Labels are read as `binary_labels` says, and of rows that share an id one
-    is learned from. Without any example, every text scores just under one half.
+    The fit uses at most `max_examples` labelled documents, and every n-gram that tells the classes
+    apart. A group of exact or near copies counts once for each label that it bears. Both classes
+    weigh the same, however rare toxic texts are. Labels are read as `binary_labels` says, and of
+    rows that share an id one is learned from. Without any example, every text scores just under
+    one half.
+
+    A feature matrix of up to `local_cells` values is collected, and a larger one is multiplied
+    where it is stored. That changes the work but not what is fitted.
     """
-    sample = learning.bounded_sample(learning.binary_labels(labels), max_examples)
-    texts = documents.select("doc_id", F.col("text").cast("string"))
     with frames.scratch_tables(documents.sparkSession) as store:
-        examples = store(texts.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]))
-        buckets, ratios = _log_count_ratios(examples, max_features)
+        examples = _examples(documents, labels, max_examples, store)
+        classes = examples.select("example", "label").toArrow().sort_by("example")["label"]
+        buckets, ratios = _log_count_ratios(examples)
         wanted = _bucket_mask(buckets)
 
         def compute(batch: pa.RecordBatch) -> frames.Columns:
@@ -80,28 +91,125 @@ def fit_toxicity(
             return {"features": features, "values": values}
 
         schema = "features array<int>, values array<float>"
-        table = frames.map_texts(examples, compute, schema, keep=["doc_id", "label"]).toArrow()
+        encoded = frames.map_texts(examples, compute, schema, keep=["example"])
+        # One harmless text without n-grams keeps the intercept finite if that class has no example.
+        signs = np.append(2.0 * classes.to_numpy() - 1, -1)
+        matrix = _Matrix(store(encoded), (len(signs), len(ratios)), local_cells)
 
-    table = table.sort_by("doc_id")
-    # One harmless text without n-grams keeps the intercept finite if that class has no example.
-    signs = np.append(2.0 * table["label"].to_numpy() - 1, -1)
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    rows, features = list_rows(features), features.flatten().to_numpy().astype(np.int64)
-    cells = signs[rows] * ratios[features] * values.flatten().to_numpy()
+        def margins_of(weights: np.ndarray) -> np.ndarray:
+            return signs * (matrix.times(ratios * weights[:-1]) + weights[-1])
 
-    def margins_of(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, cells * weights[features], len(signs)) + signs * weights[-1]
+        def transposed(errors: np.ndarray) -> np.ndarray:
+            return np.append(ratios * matrix.transposed_times(signs * errors), signs @ errors)
 
-    def transposed(errors: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(features, cells * errors[rows], len(ratios)), signs @ errors)
-
-    penalties = np.append(np.full(len(ratios), penalty), 1.0)
-    balanced = np.where(signs > 0, np.sum(signs < 0) / max(np.sum(signs > 0), 1), 1.0)
-    weights = learning.fit_logistic(margins_of, transposed, penalties, balanced)
+        penalties = np.append(np.full(len(ratios), penalty), 1.0)
+        balanced = np.where(signs > 0, np.sum(signs < 0) / max(np.sum(signs > 0), 1), 1.0)
+        weights = learning.fit_logistic(margins_of, transposed, penalties, balanced)
     return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _examples(
+    documents: DataFrame, labels: DataFrame, max_examples: int, store: frames.Store
+) -> DataFrame:
+    """`text` and `label` of one document per group of copies and label; `example` counts from 0.
+
+    Exact copies are merged before the sample is drawn, so they take only one place in it.
+    """
+    text = F.col("text").cast("string")
+    texts = documents.select("doc_id", text, F.xxhash64(text).alias("content"))
+    different = (
+        texts.groupBy("doc_id")
+        .agg(F.min("content").alias("content"))
+        .join(learning.binary_labels(labels), "doc_id")
+        .groupBy("content", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    sample = F.broadcast(learning.bounded_sample(different, max_examples))
+    sampled = store(texts.join(sample, ["doc_id", "content"]).dropDuplicates(["doc_id"]))
+    table = frames.map_texts(sampled, _sketches, "sketch array<long>", keep=["doc_id", "label"])
+    table = table.toArrow().sort_by("doc_id")
+    sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, len(_MULTIPLIERS))
+    # A copy with an insult added is close to its harmless original, and both are worth learning.
+    sketches = sketches ^ table["label"].to_numpy()[:, None]
+    firsts = table.select(["doc_id"]).filter(~_are_copies(sketches))
+    numbered = firsts.append_column("example", pa.array(np.arange(len(firsts))))
+    chosen = F.broadcast(documents.sparkSession.createDataFrame(numbered))
+    return sampled.join(chosen, "doc_id").select("example", "text", "label")
+
+
+def _sketches(batch: pa.RecordBatch) -> frames.Columns:
+    """Per text, the least hash of its shingles under each multiplier; zeros if it has no words."""
+    sets = shingle_sets(batch["text"], _SHINGLE_WORDS)
+    sets = [shingles if len(shingles) else np.zeros(1, np.int64) for shingles in sets]
+    hashes, starts = np.concatenate(sets).view(np.uint64), offsets_of(list(map(len, sets)))[:-1]
+    least = [np.minimum.reduceat(hashes * multiplier, starts) for multiplier in _MULTIPLIERS]
+    return {"sketch": list(np.column_stack(least).view(np.int64))}
+
+
+def _are_copies(sketches: np.ndarray) -> np.ndarray:
+    """Whether each sketch resembles an earlier one: the first with which it shares some band."""
+    copies = np.zeros(len(sketches), bool)
+    for band in np.hsplit(sketches, _BANDS):
+        keys = scramble(band).sum(axis=1)
+        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+        later = np.flatnonzero(firsts[groups] < np.arange(len(keys)))
+        agreement = np.mean(sketches[later] == sketches[firsts[groups[later]]], axis=1)
+        copies[later] |= agreement >= _MIN_AGREEMENT
+    return copies
+
+
+class _Matrix:
+    """A sparse matrix, from stored rows of `example` and its lists of `features` and `values`."""
+
+    def __init__(self, rows: DataFrame, shape: tuple[int, int], local_cells: int):
+        self.rows, self.shape = rows.where(F.size("features") > 0), shape
+        cells = self.rows.agg(F.sum(F.size("features"))).first()[0] or 0
+        self.batches = None
+        if cells <= local_cells:
+            self.batches = self.rows.toArrow().to_batches(frames.SLICE_ROWS)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return self._summed(partial(_row_sums, vector, self.shape[0]), self.shape[0])
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return self._summed(partial(_column_sums, vector, self.shape[1]), self.shape[1])
+
+    def _summed(self, sums_of: partial[np.ndarray], size: int) -> np.ndarray:
+        if self.batches is not None:
+            return sums_of(self.batches)
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+            sums = sums_of(frames.text_slices(batches))
+            places = np.flatnonzero(sums)
+            yield {"place": places, "part": sums[places]}
+
+        parts = frames.map_batches(self.rows, compute, "place long, part double")
+        places, sums = parts.groupBy("place").sum("part").toArrow().columns
+        return np.bincount(places.to_numpy(), sums.to_numpy(), size)
+
+
+def _row_sums(vector: np.ndarray, size: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    sums = np.zeros(size)
+    for examples, sizes, features, values in map(_cells, batches):
+        sums[examples] = np.add.reduceat(values * vector.take(features), offsets_of(sizes)[:-1])
+    return sums
+
+
+def _column_sums(vector: np.ndarray, size: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    sums = np.zeros(size)
+    for examples, sizes, features, values in map(_cells, batches):
+        sums += np.bincount(features, values * np.repeat(vector[examples], sizes), size)
+    return sums
+
+
+def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The examples of a batch, how many features each has, and all those features and values."""
+    features, values = batch["features"], batch["values"]
+    columns = batch["example"], features.value_lengths(), features.flatten(), values.flatten()
+    return [column.to_numpy() for column in columns]
+
+
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The telling buckets in ascending order, and log(P(bucket | toxic) / P(bucket | harmless))."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
@@ -127,8 +235,6 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         .groupBy("bucket")
         .agg(chi_squared.alias("chi_squared"), ratio.alias("ratio"))
         .where(F.col("chi_squared") >= min(_MIN_CHI_SQUARED, total / 4))
-        .orderBy(F.desc("chi_squared"), "bucket")
-        .limit(max_features)
         .toArrow()
         .sort_by("bucket")
     )

@@ -12,7 +12,8 @@ from skyledger.llm.divergence import LanguageReference, judge_divergence, langua
 from skyledger.llm.language_id import fit_languages
 from skyledger.llm.queries import URL_RULES
 from skyledger.llm.ranking import RankingSettings, StrengthHistogram, rank_quality
-from skyledger.llm.toxicity import fit_toxicity
+from skyledger.llm.tokens import lower_characters, ngram_cells
+from skyledger.llm.toxicity import ORDERS, _Matrix, fit_toxicity
 from skyledger.llm.urls import Rule, filter_urls, fit_url_model
 from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, bag, documents, labels, odd_rows, prose, table
@@ -54,6 +55,47 @@ def test_toxicity_without_examples_flags_nothing(spark, rows):
     assert [row.score < 0.5 for row in scores] == [True] * len(rows)
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_toxicity_counts_a_large_group_of_copies_once(spark, ending):
+    rng = random.Random(7)
+    # The insults and the copied text of random letters are made up for the test.
+    rows = [(n, prose(rng, 80) + " grubwit dolthead" * (n % 4 == 0)) for n in range(300)]
+    copied = " ".join("".join(rng.choices("cfjpqvxyz", k=6)) for _ in range(900)) + " grubwit"
+    docs = documents(spark, rows + [(n, copied + ending.format(n)) for n in range(300, 460)])
+    known = [(n, int(n % 4 == 0)) for n in range(200)] + [(n, 1) for n in range(300, 460)]
+    once, often = (fit_toxicity(docs, labels(spark, part)) for part in (known[:201], known))
+    flagged = often.score(documents(spark, rows[200:])).where("score >= 0.5").collect()
+    assert {row.doc_id for row in flagged} == set(range(200, 300, 4))
+    assert np.array_equal(often.buckets, once.buckets)
+    assert often.weights == pytest.approx(once.weights, abs=1e-4)
+
+
+def test_toxicity_keeps_every_telling_ngram(spark):
+    rng = random.Random(8)
+    # The insults are random letters, made up for the test.
+    insults = ["".join(rng.choices("bcdfghjpqrvwxyz", k=12)) for _ in range(200)]
+    rows = [(n, " ".join([prose(rng, 40), *rng.sample(insults, n % 2 * 60)])) for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(200)]))
+    wanted, harmless = (
+        set(ngram_cells(lower_characters(pa.array(texts)), ORDERS, 21) % 2**21)
+        for texts in (insults, [text for _, text in rows[::2]])
+    )
+    assert len(wanted) > 5_000
+    assert wanted <= set(model.buckets[model.weights != 0])
+    # A bucket that an insult shares with a harmless n-gram may weigh either way.
+    assert wanted - harmless <= set(model.buckets[model.ratios * model.weights > 0])
+
+
+@pytest.mark.parametrize("local_cells", [0, 5], ids=["stored", "collected"])
+def test_toxicity_matrix_multiplies_alike_wherever_it_lies(spark, local_cells):
+    rows = [(2, [0, 2], [1.0, 2.0]), (1, [], []), (0, [0, 1, 2], [3.0, 4.0, 5.0])]
+    stored = spark.createDataFrame(rows, "example long, features array<int>, values array<float>")
+    matrix = _Matrix(stored, (4, 3), local_cells)
+    assert (matrix.batches is None) == (local_cells == 0)
+    assert matrix.times(np.array([1.0, 10, 100])).tolist() == [543, 0, 201, 0]
+    assert matrix.transposed_times(np.array([1.0, 7, -10, 7])).tolist() == [-7, 4, -15]
+
+
 @pytest.fixture(scope="module")
 def good_and_bad() -> list[tuple]:
     rng = random.Random(2)
