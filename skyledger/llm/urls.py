@@ -7,14 +7,16 @@ their log-likelihoods per character is turned into a probability on URLs that ne
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm import frames, learning
-from skyledger.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from skyledger.llm.arrays import distinct, offsets_of, owners_of, ranges, run_offsets
 from skyledger.llm.tokens import utf8_bytes
 
 # Symbols are bytes plus one, a mark for the end, and a mark that pads the start. An n-gram is its
@@ -26,6 +28,9 @@ MAX_ORDER = 6
 _CALIBRATION_FOLDS = 5
 _RATIO_STEPS = 200
 _COUNTING_SLICE = {"max_bytes": 1 << 20, "max_rows": 1 << 14}
+_LEVELS_PER_DOUBLING = 8
+
+_CLASSES = ("accepted", "rejected")
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,21 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return split.withColumns({"rule": of_best_rule("name"), "verdict": of_best_rule("verdict")})
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """Some n-grams in ascending order, their counts, and their contexts' cases and followers."""
+
+    grams: np.ndarray
+    figures: np.ndarray
+
+    @classmethod
+    def of(cls, found: pa.Table, name: str) -> "Evidence":
+        """What the rows that `UrlModel` has looked up in its tail say about one class."""
+        found = found.select(["gram", name]).drop_null().flatten().sort_by("gram")
+        grams, *figures = (column.to_numpy() for column in found.columns)
+        return cls(np.append(grams, np.iinfo(np.int64).max), np.pad(figures, ((0, 0), (0, 1))))
+
+
 class MarkovModel:
     """Predicts a symbol from the longest known context, with Witten-Bell smoothing.
 
@@ -97,14 +117,22 @@ class MarkovModel:
         self.cases = np.append(np.add.reduceat(counts, runs[:-1]), 0)
         self.followers = np.append(np.diff(runs), 1)
 
-    def mean_log_likelihood(self, urls: pa.Array) -> np.ndarray:
-        """Per URL, the mean log-probability of its bytes and of its end."""
+    def mean_log_likelihood(self, urls: pa.Array, further: Evidence | None = None) -> np.ndarray:
+        """Per URL, the mean log-probability of its bytes and of its end.
+
+        `further` covers the n-grams of these URLs whose contexts are known but not held here.
+        """
         lengths = utf8_bytes(urls).sizes + 1
         chance = 1 / _END
         for grams in _ngrams(urls, self.order):
             context = _place(self.contexts, grams >> _SYMBOL_BITS)
-            seen, followers = self.counts[_place(self.grams, grams)], self.followers[context]
-            chance = (seen + followers * chance) / (self.cases[context] + followers)
+            seen = self.counts[_place(self.grams, grams)]
+            cases, followers = self.cases[context], self.followers[context]
+            if further is not None:
+                places = _place(further.grams, grams)
+                found = places >= 0
+                seen[found], cases[found], followers[found] = further.figures[:, places[found]]
+            chance = (seen + followers * chance) / (cases + followers)
         return np.bincount(owners_of(offsets_of(lengths)), np.log(chance)) / lengths
 
 
@@ -128,33 +156,90 @@ def _ngrams(urls: pa.Array, order: int) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the line that turns their ratio into log-odds of rejection."""
+    """The two language models, and the line that turns their ratio into log-odds of rejection.
+
+    `accepted` and `rejected` hold the frequent contexts, which go to every task. All the others
+    are rows of `tail`. A context lies in one place or the other, with all its n-grams.
+    """
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 0.0
     intercept: float = 0.0
+    tail: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `log_ratio`, rejected over accepted per character of `url`, and `block_chance`."""
+        return self._score(rows, frames.store)
+
+    def _score(self, rows: DataFrame, store: frames.Store) -> DataFrame:
+        accepted, rejected = self.accepted, self.rejected
 
         def compute(batch: pa.RecordBatch) -> frames.Columns:
-            against = self.rejected.mean_log_likelihood(batch["text"])
-            return {"log_ratio": against - self.accepted.mean_log_likelihood(batch["text"])}
+            against = rejected.mean_log_likelihood(batch["text"])
+            return {"log_ratio": against - accepted.mean_log_likelihood(batch["text"])}
 
         others = rows.drop("log_ratio", "block_chance")
         packed = others.select(F.struct("*").alias("row"), F.col("url").alias("text"))
-        scored = frames.map_texts(packed, compute, "log_ratio double", keep=["row"])
+        if self.tail is None:
+            scored = frames.map_texts(packed, compute, "log_ratio double", keep=["row"])
+        else:
+            scored = self._ratios_with_tail(store(_in_blocks(packed)))
         chance = 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.intercept))
         return scored.select("row.*", "log_ratio", chance.alias("block_chance"))
 
+    def _ratios_with_tail(self, blocks: DataFrame) -> DataFrame:
+        """`row` and `log_ratio`. A block asks the tail for an n-gram once, however common it is."""
+        accepted, rejected = self.accepted, self.rejected
+        held, order = np.union1d(accepted.contexts, rejected.contexts), accepted.order
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+            for batch in batches:
+                (block,) = frames.numbers(batch, "block")
+                for start, end in pairwise(run_offsets(block).tolist()):
+                    grams = distinct(np.concatenate([*_ngrams(batch["text"][start:end], order)]))
+                    grams = grams[_place(held, grams >> _SYMBOL_BITS) < 0]
+                    yield {"block": np.full(len(grams), block[start]), "gram": grams}
+
+        def figures(name: str) -> Column:
+            own = F.col(name)
+            seen = F.coalesce(F.try_element_at(own.uses, F.col("gram")), F.lit(0))
+            return F.when(own.cases > 0, F.struct(seen, own.cases, F.size(own.uses))).alias(name)
+
+        def compute(block: pa.Table, found: pa.Table) -> pa.Table:
+            urls = block["text"].combine_chunks()
+            against = rejected.mean_log_likelihood(urls, Evidence.of(found, "rejected"))
+            ratios = against - accepted.mean_log_likelihood(urls, Evidence.of(found, "accepted"))
+            return pa.table({"row": block["row"], "log_ratio": ratios})
 
-def fit_url_model(examples: DataFrame, order: int = 5, max_ngrams: int = 1_000_000) -> UrlModel:
+        found = (
+            frames.map_batches(blocks.select("block", "text"), ask, "block long, gram long")
+            .withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+            .join(self.tail.hint("merge"), "context")
+            .select("block", "gram", *map(figures, _CLASSES))
+        )
+        schema = StructType([blocks.schema["row"]]).add("log_ratio", "double")
+        return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(compute, schema)
+
+
+def _in_blocks(packed: DataFrame) -> DataFrame:
+    """Add a `block` number that a bounded slice of rows shares. It is only stable once stored."""
+
+    def compute(batch: pa.RecordBatch) -> frames.Columns:
+        return {"place": np.arange(len(batch))}
+
+    placed = frames.map_texts(packed, compute, "place long", keep=["row", "text"])
+    first = F.monotonically_increasing_id() - F.col("place")
+    return placed.select("row", "text", first.alias("block"))
+
+
+def fit_url_model(examples: DataFrame, order: int = 5, head_ngrams: int = 1_000_000) -> UrlModel:
     """Learn from all rows of `url` and `rejected`; rows with a null are ignored.
 
-    Contexts have up to `order` bytes. The models keep the `max_ngrams` most frequent n-grams, and
-    fall back on shorter contexts for the others. One URL in five is set aside for calibration, in
-    which both classes weigh the same. If a class has no example there, every chance is one half.
+    Contexts have up to `order` bytes, and the models keep every n-gram. At most `head_ngrams` are
+    held in memory and the others are joined from a table, which changes the work but never the
+    result. One URL in five is set aside for calibration, in which both classes weigh the same. If
+    a class has no example there, every chance is one half.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -170,24 +255,50 @@ def fit_url_model(examples: DataFrame, order: int = 5, max_ngrams: int = 1_000_0
                     yield {"rejected": np.full(len(grams), rejected), "gram": grams, "uses": uses}
 
     training = examples.where(~set_aside).withColumnRenamed("url", "text")
-    table = (
+    contexts = frames.store(
         frames.map_batches(training, count, "rejected boolean, gram long, uses long")
         .groupBy("rejected", "gram")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "gram", "rejected")
-        .limit(max_ngrams)
-        .toArrow()
-        .sort_by("gram")
+        .groupBy(F.shiftright("gram", _SYMBOL_BITS).alias("context"))
+        .agg(
+            F.floor(_LEVELS_PER_DOUBLING * F.log2(F.sum("uses"))).alias("level"),
+            F.count("*").alias("ngrams"),
+            _class_counts(~F.col("rejected")).alias("accepted"),
+            _class_counts(F.col("rejected")).alias("rejected"),
+        )
     )
-    rejected, grams, uses = (column.to_numpy() for column in table.columns)
-    model = UrlModel(*(MarkovModel(grams[own], uses[own], order) for own in (~rejected, rejected)))
-    return _calibrated(model, examples.where(set_aside))
+    tail_level = _highest_tail_level(contexts, head_ngrams)
+    head = contexts.where(F.col("level") > tail_level)
+    tail = contexts.where(F.col("level") <= tail_level) if tail_level >= 0 else None
+
+    def head_of(name: str) -> MarkovModel:
+        table = head.select(F.explode(f"{name}.uses")).toArrow().sort_by("key")
+        return MarkovModel(table["key"].to_numpy(), table["value"].to_numpy(), order)
+
+    return _calibrated(UrlModel(*map(head_of, _CLASSES), tail=tail), examples.where(set_aside))
+
+
+def _class_counts(own: Column) -> Column:
+    """A context's `cases` in one class, and the `uses` of each of its 257 n-grams at most."""
+    uses = F.map_from_entries(F.collect_list(F.when(own, F.struct("gram", "uses"))))
+    return F.struct(F.sum(F.when(own, F.col("uses"))).alias("cases"), uses.alias("uses"))
+
+
+def _highest_tail_level(contexts: DataFrame, head_ngrams: int) -> int:
+    """The highest level of frequency that the head has no room for, or -1 if it holds them all."""
+    held = 0
+    for level, ngrams in sorted(contexts.groupBy("level").sum("ngrams").collect(), reverse=True):
+        held += ngrams
+        if held > head_ngrams:
+            return level
+    return -1
 
 
 def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
     # Smoothing keeps a ratio within a few hundred, so there are few steps however many URLs.
     step = F.round(F.col("log_ratio") * _RATIO_STEPS).alias("step")
-    table = model.score(examples).groupBy("rejected", step).count().toArrow()
+    with frames.scratch_tables(examples.sparkSession) as store:
+        table = model._score(examples, store).groupBy("rejected", step).count().toArrow()
     table = table.sort_by([("rejected", "ascending"), ("step", "ascending")])
     rejected, steps, counts = (column.to_numpy() for column in table.columns)
     if rejected.all() or not rejected.any():

@@ -241,5 +241,22 @@ def test_markov_model_is_witten_bell_smoothed(spark):
     assert (model.slope, model.intercept) == (0, 0)
 
 
+@pytest.mark.parametrize("head_ngrams", [0, 500])
+def test_url_scores_do_not_depend_on_how_many_ngrams_fit_in_memory(spark, head_ngrams):
+    rng = random.Random(9)
+    # The URLs are made up for the test.
+    rows = [
+        (f"https://{prose(rng, 1, lang)}.test/{rng.getrandbits(40):x}", lang == "bb")
+        for lang in ["aa", "bb"] * 150
+    ]
+    examples = table(spark, rows, url="string", rejected="bool")
+    urls = [*(url for url, _ in rows), None, "", "é" * 70_000, *["ftp://unseen.test/ka"] * 2_500]
+    pages = table(spark, enumerate(urls), page_id="int64", url="string").repartition(2)
+    whole, split = fit_url_model(examples), fit_url_model(examples, 5, head_ngrams)
+    assert bag(split.score(pages)) == bag(whole.score(pages))
+    assert len(split.accepted.grams) + len(split.rejected.grams) - 2 <= head_ngrams
+    assert whole.tail is None and not split.score(pages.limit(0)).collect()
+
+
 def test_url_filter_of_no_pages(spark):
     assert not filter_urls(table(spark, [], page_id="int64", url="string"), URL_RULES).collect()
