@@ -5,11 +5,13 @@ Everything here is built-in Spark functions. Judging documents takes one scan an
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,11 @@ class Limits:
     chance: float = 0.3
 
 
-def language_references(
-    documents: DataFrame, word_bands: int = 4, max_languages: int = 256
-) -> list[LanguageReference]:
+def language_references(documents: DataFrame) -> list[LanguageReference]:
     """The histograms of each `lang`, counted over all its documents; null is a language too.
 
-    Class shares are those of the median document, which junk does not shift. Only the
-    `max_languages` languages with the most words become references. Documents of the others are
-    still judged, like all documents, by the nearest reference.
+    Class shares are those of the median document, which junk does not shift. Every language with
+    a word becomes a reference, and its bands hold all its common words.
     """
     texts = documents.select(F.col("lang").cast("string"), _text().alias("text"))
     # An exact median keeps a count per different value, and rounding leaves 1,001 of them.
@@ -92,28 +91,35 @@ def language_references(
         .agg(F.array(*medians).alias("classes"), F.sum(F.size(_words("text"))).alias("words"))
         .where("words > 0")
         .orderBy(F.desc("words"), "lang")
-        .limit(max_languages)
         .collect()
     )
     if not languages:
         return []
-    words_of_language = F.coalesce(
-        *(F.when(F.col("lang").eqNullSafe(row.lang), row.words) for row in languages)
+    totals = pa.table(
+        {
+            "language": pa.array([row.lang for row in languages], pa.string()),
+            "words": [row.words for row in languages],
+        }
     )
+    totals = F.broadcast(documents.sparkSession.createDataFrame(totals))
     frequent = (
         texts.select("lang", F.explode(_words("text")).alias("word"))
         .groupBy("lang", F.lower("word").alias("word"))
         .agg(F.count("*").alias("uses"))
-        .where(F.col("uses") >= _MIN_COMMON_SHARE * words_of_language)
+        .join(totals, F.col("lang").eqNullSafe(F.col("language")))
+        .where(F.col("uses") >= _MIN_COMMON_SHARE * F.col("words"))
+        .select("lang", "word", "uses")
         .collect()
     )
     # Separators and other marks are frequent in junk, and no words of the language.
     frequent = [row for row in frequent if row.word[0].isalpha()]
-    frequent.sort(key=lambda row: (-row.uses, row.word))
+    common = defaultdict(list)
+    for row in sorted(frequent, key=lambda row: (-row.uses, row.word)):
+        common[row.lang].append(row)
 
     def reference(lang: str | None, per_mille: list[float], words: int) -> LanguageReference:
-        ranked = [row for row in frequent if row.lang == lang]
-        bands = [band for n in range(word_bands) if (band := ranked[2**n - 1 : 2 ** (n + 1) - 1])]
+        ranked = common[lang]
+        bands = [ranked[2**n - 1 : 2 ** (n + 1) - 1] for n in range(len(ranked).bit_length())]
         uses = [sum(row.uses for row in band) for band in bands]
         # No class is ruled out altogether.
         smoothed = [share + 1 for share in per_mille]

@@ -155,6 +155,29 @@ def test_divergence_rejects_junk_and_names_the_nearest_language(spark):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_divergence_misses_no_common_word(spark):
+    rng = random.Random(10)
+    common = ["".join(rng.choices("abcdefghijklm", k=5)) for _ in range(80)]
+
+    def text(used: list[str]) -> str:
+        words = used * 4
+        words += ["".join(rng.choices("nopqrstuvwxyz", k=5)) for _ in range(600 - len(words))]
+        return " ".join(rng.sample(words, len(words)))
+
+    docs = documents(spark, [(n, text(common), "aa") for n in range(20)])
+    (reference,) = language_references(docs)
+    rows = [(1, text(common)), (2, text(sorted(common)[:15]))]
+    judged = judge_divergence(documents(spark, rows), [reference])
+    assert bag(judged, "doc_id", "kept") == Counter([(1, True), (2, False)])
+    assert [word for band in reference.bands for word in band] == sorted(common)
+
+
+def test_every_language_becomes_a_reference(spark):
+    rows = [(n, f"word{n}", f"lang{n}" if n else None) for n in range(300)]
+    found = {each.lang: each.bands for each in language_references(documents(spark, rows))}
+    assert found == {lang: [[word]] for _, word, lang in rows}
+
+
 def test_distances_are_jensen_shannon_distances(spark):
     reference = LanguageReference("xx", [0.5, 0.5, 0, 0, 0, 0], [["a"], ["b"]], [0.5, 0.5, 0])
     rows = [(1, "a b "), (2, "A A "), (3, "9")]
