@@ -22,6 +22,10 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.codegen.maxFields": "30",
 }
 
+# Filings unpack to about forty times their size in Parquet. A task that sorts or groups them holds
+# all that it reads, so it is given no more than this of their files, or else one row group.
+WIDE_ROW_SPLITS = {"spark.sql.files.maxPartitionBytes": 8 << 20}
+
 _SETTINGS = WIDE_ROW_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -55,6 +59,29 @@ def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def lowered(spark: SparkSession, ceilings: dict[str, int]) -> dict[str, str]:
+    """The settings that bring the session's sizes down to `ceilings`, which are in bytes."""
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return {key: str(most) for key, most in ceilings.items() if size(spark.conf.get(key)) > most}
+
+
+@contextmanager
+def at_most(spark: SparkSession, ceilings: dict[str, int]) -> Iterator[None]:
+    """Hold the session's sizes down to `ceilings` for the duration of the block."""
+    settings = lowered(spark, ceilings)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def in_private_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The same rows in a copy of their session that has `settings`; the original is untouched.
 

@@ -2,7 +2,7 @@
 
 No row is ever too late for them, so what they must remember is as large as the data. It is kept in
 their partitioned output tables, of which a batch opens only the months it touches, rather than in
-Spark's state store.
+Spark's state store. A batch is read again for each use: cached, it is ten times its files' size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,10 @@ from skyledger.functions.flights import GRACE_MINUTES, has_flight_key, sum_if
 from skyledger.operators.rules import score
 from skyledger.operators.versions import flight_records, newest_per_flight
 from skyledger.schemas import BRONZE, DATE, DOUBLE, FILING, LONG, SILVER, TEXT, schema_of
+from skyledger.session import WIDE_ROW_SPLITS, at_most
 from skyledger.sources import sinks
 from skyledger.sources.tables import read_or_empty
-from skyledger.streaming.keyed_table import (
-    KeyedTable,
-    computed_once,
-    flight_period,
-    in_sized_files,
-    periods_in,
-)
+from skyledger.streaming.keyed_table import KeyedTable, flight_period, in_sized_files, periods_in
 
 INCOMPLETE_KEY = "Incomplete flight key"
 
@@ -68,14 +63,14 @@ class CurrentFlights:
 
     def catch_up(self, bronze: DataFrame) -> None:
         """Merge the rows of the `bronze` stream not seen before."""
-        sinks.drain(score(bronze), self._merge, self._checkpoint)
+        with at_most(self.spark, WIDE_ROW_SPLITS):
+            sinks.drain(score(bronze), self._merge, self._checkpoint)
 
     def _merge(self, scored: DataFrame, batch: int) -> None:
         usable = F.col("rejection_reason").isNull() & has_flight_key()
-        with computed_once(scored):
-            set_aside = scored.where(~usable).fillna({"rejection_reason": INCOMPLETE_KEY})
-            sinks.write_batch(set_aside.hint("rebalance"), self._quarantine, batch)
-            self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
+        set_aside = scored.where(~usable).fillna({"rejection_reason": INCOMPLETE_KEY})
+        sinks.write_batch(set_aside.hint("rebalance"), self._quarantine, batch)
+        self.flights.merge(scored.where(usable).drop("rejection_reason"), newest_per_flight)
 
 
 class AirportDepartures:
@@ -97,12 +92,12 @@ class AirportDepartures:
 
     def catch_up(self, bronze: DataFrame) -> None:
         """Revise the figures with the rows of the `bronze` stream not seen before."""
-        sinks.drain(flight_records(bronze, through="cancelled"), self._revise, self._checkpoint)
+        with at_most(self.spark, WIDE_ROW_SPLITS):
+            sinks.drain(flight_records(bronze, through="cancelled"), self._revise, self._checkpoint)
 
     def _revise(self, changes: DataFrame, _batch: int) -> None:
         records = KeyedTable(self.spark, self._records, changes.schema, flight_period())
-        with computed_once(changes):
-            periods = records.merge(changes, newest_per_flight)
+        periods = records.merge(changes, newest_per_flight)
         self._departures.replace(daily_departures(records.read(periods)))
 
 

@@ -1,5 +1,6 @@
 """Upserts into a Parquet table, by rewriting only the partitions that a batch touches."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from skyledger.sources.tables import local_rows
 from skyledger.sources.versioned import VersionedTable
 
+# A task writes about this many rows at most.
+ROWS_PER_WRITER = 1_000_000
+
 
 def as_period(value: Column) -> Column:
     """A calendar value, such as a year or a month, as the partition column `period`."""
@@ -35,13 +39,17 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def in_sized_files(rows: DataFrame, period: Column) -> DataFrame:
+def in_sized_files(rows: DataFrame, period: Column, shuffled_rows: int = 0) -> DataFrame:
     """`rows` and their `period`, dealt out so that the number of files follows the data's size.
 
-    This is a shuffle of its own. Sharing one by ranges with the step that removes copies would
-    bring all copies of a hot key into one task.
+    Gathering them by period is a shuffle of its own. Sharing one by ranges with the step that
+    removes copies would bring all copies of a hot key into one task. So if that step has spread
+    many `shuffled_rows` by key, they stay where they are, and each task writes a file per period.
     """
-    return rows.select("*", period).hint("rebalance", "period")
+    rows, writers = rows.select("*", period), math.ceil(shuffled_rows / ROWS_PER_WRITER)
+    if writers <= 1:
+        return rows.hint("rebalance", "period")
+    return rows.coalesce(max(writers, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def periods_in(rows: DataFrame, period: Column) -> list[str]:
@@ -64,9 +72,10 @@ class KeyedTable:
             rows = rows.where(F.col("period").isin(periods))
         return rows.drop("period")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, shuffled_rows: int = 0) -> None:
         """Make `rows` the whole content of their periods, all at once and with one write."""
-        self._table.publish(in_sized_files(rows, self._period), ["period"], keep_others=True)
+        files = in_sized_files(rows, self._period, shuffled_rows)
+        self._table.publish(files, ["period"], keep_others=True)
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
@@ -79,5 +88,5 @@ class KeyedTable:
         if self._table.exists():
             periods = periods_in(changes, self._period)
             rows = rows.unionByName(self.read(periods).withColumn("is_new", F.lit(False)))
-        self.replace(resolve(rows))
+        self.replace(resolve(rows), rows.count())
         return periods

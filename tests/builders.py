@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -139,3 +140,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """The sizes of the partitions that hold rows, in ascending order."""
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return values(tasks.groupBy("task").count(), "count")

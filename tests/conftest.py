@@ -2,15 +2,17 @@
 
 import os
 from contextlib import contextmanager
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.gold.catalog import Catalog
 from skyledger.plans.lake import Lake
-from skyledger.session import build_session
+from skyledger.schemas import BRONZE
+from skyledger.session import build_session, unless_configured
 from tests.awkward_data import awkward_tables
-from tests.builders import data_folder
+from tests.builders import data_folder, flight, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +66,21 @@ def any_data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def bulky_data(spark, tmp_path):
+    """Three files of 5 MB with 500 flights each, which Spark would hand to a single task."""
+    draw, folder = Random(0), tmp_path / "bulky"
+    for part in range(3):
+        # The tail numbers are random filler, made up for the tests.
+        flights = [
+            flight(flight_number=500 * part + n, tail_number=draw.randbytes(5_000).hex())
+            for n in range(500)
+        ]
+        write_parquet(folder / "flights_raw.parquet" / f"{part}.parquet", flights, BRONZE)
+    with unless_configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake. To be quick, its gold has only the airline scorecard and the trend."""

@@ -12,7 +12,7 @@ from skyledger.operators import ordering, versions
 from skyledger.queries import files, gold, operations
 from skyledger.queries.common import bronze_of
 from skyledger.schemas import LONG, TEXT, schema_of
-from skyledger.session import unless_configured
+from skyledger.session import at_most, unless_configured
 from skyledger.sources import scratch
 from skyledger.sources.tables import local_rows, stream_table
 from tests.builders import local_path, values
@@ -118,3 +118,12 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark):
     with unless_configured(spark, {chosen: "3", left_open: "1m"}):
         assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "1m")
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("8", None)
+
+
+@pytest.mark.parametrize(("chosen", "held"), [(None, "2048"), ("1g", "2048"), ("1k", "1k")])
+def test_a_size_is_only_ever_lowered_and_then_put_back(spark, chosen, held):
+    key = "spark.sql.files.maxPartitionBytes"
+    with unless_configured(spark, {key: chosen} if chosen else {}):
+        with at_most(spark, {key: 2048}):
+            assert spark.conf.get(key) == held
+        assert spark.conf.get(key, None) == chosen

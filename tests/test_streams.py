@@ -10,13 +10,22 @@ from skyledger.queries import streams
 from skyledger.schemas import BRONZE
 from skyledger.session import unless_configured
 from skyledger.sources import sinks, storage
-from skyledger.sources.tables import TABLES, stream_parquet
-from skyledger.streaming import monitors
+from skyledger.sources.tables import TABLES, stream_parquet, stream_table
+from skyledger.sources.versioned import VersionedTable
+from skyledger.streaming import keyed_table, monitors
 from skyledger.streaming.flights import AirportDepartures, CurrentFlights, DistinctFilings
-from skyledger.streaming.keyed_table import flight_day
+from skyledger.streaming.keyed_table import KeyedTable, flight_day
 from skyledger.streaming.silver import Silver
 from tests.awkward_data import awkward_tables
-from tests.builders import cancelled_flight, flight, stored_files, utc, values, write_parquet
+from tests.builders import (
+    cancelled_flight,
+    flight,
+    rows_per_task,
+    stored_files,
+    utc,
+    values,
+    write_parquet,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -39,6 +48,28 @@ def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "feed")
 
 
+@pytest.fixture
+def watch(monkeypatch):
+    """Gather what `look` makes of the arguments of every call of `owner.name`."""
+
+    def start(owner, name, look) -> list:
+        original, seen = getattr(owner, name), []
+
+        def watched(*arguments, **options):
+            seen.append(look(*arguments))
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+        return seen
+
+    return start
+
+
+def planned(rows, operator: str) -> int:
+    """How often the plan of `rows` holds `operator`."""
+    return rows._jdf.queryExecution().executedPlan().toString().count(operator)
+
+
 def forget_commit(checkpoint, batch: int) -> None:
     """Put a stream into the state of having stopped just after it stored `batch`."""
     for name in (str(batch), f".{batch}.crc"):
@@ -118,6 +149,28 @@ def test_files_follow_the_data_and_not_the_shuffle_partitions(
     assert len(stored_files(str(tmp_path / "job"))) == 3 * tables
 
 
+@pytest.mark.parametrize("job_class", [CurrentFlights, AirportDepartures])
+def test_a_merge_reads_its_batch_in_small_uncached_parts(
+    spark, tmp_path, bulky_data, watch, job_class
+):
+    def layout(_table, changes, _resolve):
+        return rows_per_task(changes), planned(changes, "InMemoryTableScan")
+
+    layouts = watch(KeyedTable, "merge", layout)
+    job_class(spark, str(tmp_path / "job")).catch_up(stream_table(spark, bulky_data, "flights_raw"))
+    assert layouts == [([500, 500, 500], 0)]
+
+
+def test_a_large_merge_shuffles_its_flights_once(spark, tmp_path, feed, watch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_WRITER", 20)
+    shuffles = watch(VersionedTable, "publish", lambda _table, rows, *_: planned(rows, "Exchange"))
+    job = CurrentFlights(spark, str(tmp_path / "job"))
+    job.catch_up(feed.add(*(flight(f"2025-0{n % 2 + 1}-01", flight_number=n) for n in range(60))))
+    job.catch_up(feed.add(cancelled_flight("2025-02-01", ingested_at=utc(2026, 1, 1))))
+    assert values(job.read(), "flight_number", "cancelled") == [(n, n == 1) for n in range(60)]
+    assert shuffles == [1, 1]
+
+
 def test_a_correction_withdraws_what_its_flight_added_to_the_day(spark, tmp_path, feed):
     job = AirportDepartures(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
