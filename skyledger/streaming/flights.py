@@ -115,7 +115,8 @@ class DistinctFilings:
 
     def catch_up(self, bronze: DataFrame) -> None:
         """Append the filings of the `bronze` stream that the table does not hold yet."""
-        sinks.drain(bronze.selectExpr(*FILING.names), self._append_unseen, self._checkpoint)
+        with at_most(self.spark, WIDE_ROW_SPLITS):
+            sinks.drain(bronze.selectExpr(*FILING.names), self._append_unseen, self._checkpoint)
 
     def _stored(self) -> DataFrame:
         return read_or_empty(self.spark, self._path, schema_of(FILING, period=TEXT, batch=LONG))
@@ -129,4 +130,5 @@ class DistinctFilings:
             candidates = candidates.union(earlier.selectExpr(*FILING.names, "true AS seen"))
         distinct = candidates.groupBy(*FILING.names).agg(F.bool_or("seen").alias("seen"))
         unseen = distinct.where(~F.col("seen")).drop("seen")
-        sinks.write_batch(in_sized_files(unseen, flight_period()), self._path, batch, ["period"])
+        files = in_sized_files(unseen, flight_period(), candidates.count())
+        sinks.write_batch(files, self._path, batch, ["period"])

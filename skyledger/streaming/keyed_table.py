@@ -49,7 +49,8 @@ def in_sized_files(rows: DataFrame, period: Column, shuffled_rows: int = 0) -> D
     rows, writers = rows.select("*", period), math.ceil(shuffled_rows / ROWS_PER_WRITER)
     if writers <= 1:
         return rows.hint("rebalance", "period")
-    return rows.coalesce(max(writers, rows.sparkSession.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores * math.ceil(writers / cores))
 
 
 def periods_in(rows: DataFrame, period: Column) -> list[str]:

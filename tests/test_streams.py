@@ -171,6 +171,27 @@ def test_a_large_merge_shuffles_its_flights_once(spark, tmp_path, feed, watch, m
     assert shuffles == [1, 1]
 
 
+def test_many_filings_are_shuffled_once(spark, tmp_path, feed, watch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_WRITER", 20)
+    shuffles = watch(sinks, "write_batch", lambda rows, *_: planned(rows, "Exchange"))
+    filings = [flight(f"2025-0{n % 2 + 1}-01", flight_number=n) for n in range(59)]
+    filings.append(flight(flight_number=59, flightdate=None))
+    job = DistinctFilings(spark, str(tmp_path / "job"))
+    job.catch_up(feed.add(*filings[20:] * 2))
+    job.catch_up(feed.add(*filings))
+    forget_commit(tmp_path / "job" / "checkpoint", 1)
+    job.catch_up(feed.add())
+    assert values(job.read(), "flight_number") == list(range(60))
+    assert shuffles == [1, 1, 1]
+
+
+def test_filings_are_compared_in_small_parts(spark, tmp_path, bulky_data, watch):
+    parts = watch(DistinctFilings, "_append_unseen", lambda _job, rows, _: rows_per_task(rows))
+    job = DistinctFilings(spark, str(tmp_path / "job"))
+    job.catch_up(stream_table(spark, bulky_data, "flights_raw"))
+    assert parts == [[500, 500, 500]]
+
+
 def test_a_correction_withdraws_what_its_flight_added_to_the_day(spark, tmp_path, feed):
     job = AirportDepartures(spark, str(tmp_path / "job"))
     job.catch_up(feed.add(flight(depdelay=40.0), flight("2025-02-01", depdelay=20.0)))
