@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.months import month_key
 from skyledger.schemas import LONG, TEXT, schema_of
+from skyledger.session import in_private_session, lowered
 from skyledger.sources.landing import month_file_path
 
 LANDED, NOT_PUBLISHED, FAILED = "landed", "not_published", "failed"
@@ -26,6 +27,10 @@ MIN_BYTES = 500_000
 _CHUNK_BYTES = 1 << 20
 _ARCHIVE = schema_of(status=TEXT, reason=TEXT, member=TEXT, csv_bytes=LONG, csv_lines=LONG)
 
+# A Python worker holds several copies of a batch. One that has reached this size takes no further
+# archive; a larger archive still comes whole.
+_ARCHIVE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
+
 # Stores chunks of bytes under a path of the landing folder, and raises OSError if it cannot.
 Lander = Callable[[str, Iterable[bytes]], None]
 
@@ -97,9 +102,9 @@ def judge(
 ) -> DataFrame:
     """The status and reason of every download, with the facts of its CSV member.
 
-    Only archives that have to be opened are passed to Python, where they are unpacked in chunks.
-    With `land`, computing the result also lands each good CSV. One that cannot be written counts
-    as failed and stops no other.
+    Only archives that have to be opened are passed to Python, a few at a time, and are unpacked
+    there in chunks. With `land`, computing the result also lands each good CSV. One that cannot be
+    written counts as failed and stops no other.
     """
 
     def open_archives(payloads: pd.Series, paths: pd.Series) -> pd.DataFrame:
@@ -114,7 +119,7 @@ def judge(
 
     opened = F.pandas_udf(open_archives, _ARCHIVE).asNondeterministic()
     payload_to_open = F.when(F.col("unopened").isNull(), F.col("payload"))
-    return (
+    judged = (
         downloads.withColumn("unopened", _outcome_without_opening(min_bytes))
         .withColumn("archive", opened(payload_to_open, month_file_path()))
         .select(
@@ -129,3 +134,4 @@ def judge(
             F.when(F.col("archive.status") == LANDED, month_file_path()).alias("path"),
         )
     )
+    return in_private_session(judged, lowered(downloads.sparkSession, _ARCHIVE_BATCHES))

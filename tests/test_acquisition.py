@@ -1,5 +1,6 @@
 """Judging downloads and landing months. The damaged archives are made up for the tests."""
 
+import inspect
 from datetime import date
 
 import pytest
@@ -9,8 +10,8 @@ from skyledger.plans.acquisition import MonthRange, acquire
 from skyledger.queries import acquisition
 from skyledger.schemas import DOWNLOADS, LANDING_FILES
 from skyledger.sources import landing
-from skyledger.sources.downloads import MIN_BYTES
-from skyledger.sources.tables import local_rows
+from skyledger.sources.downloads import MIN_BYTES, judge
+from skyledger.sources.tables import local_rows, read_table
 from tests.builders import archive, data_folder, download, land, local_path, month_file, utc, values
 
 RUN_DATE = date(2025, 6, 16)
@@ -76,6 +77,22 @@ def test_unpublished_months_are_told_from_failures(spark, tmp_path):
     assert values(outcomes) == [(n, "main", "2025-01", *case[1:]) for n, case in enumerate(cases)]
 
 
+def test_a_worker_holds_only_a_few_archives_at_a_time(spark, tmp_path):
+    large = archive({"month.csv": FULL_MONTH * 8})
+    staged = [download(n, "2025-01", large if n == 7 else GOOD, feed=f"f{n}") for n in range(30)]
+    folder = data_folder(tmp_path / "data", source_downloads=staged)
+
+    def note_batch(path, _chunks):
+        (caller,) = (call for call in inspect.stack(0) if call.function == "open_archives")
+        held = len(caller.frame.f_locals["payloads"])
+        (tmp_path / path.rpartition("/")[2]).write_text(str(held))
+
+    judged = judge(read_table(spark, folder, "source_downloads"), note_batch)
+    assert values(judged, "csv_bytes") == [MIN_BYTES] * 29 + [8 * MIN_BYTES]
+    batches = [int(note.read_text()) for note in tmp_path.glob("*.csv")]
+    assert len(batches) == 30 and max(batches) <= 5
+
+
 def test_a_run_lands_the_newest_good_downloads_and_logs_every_outcome(spark, lake):
     land(lake.landing, month_file("2025-01"), "")
     land(lake.landing, "backup/" + month_file("2025-03"), "a stray file does not count")
