@@ -82,16 +82,22 @@ def at_most(spark: SparkSession, ceilings: dict[str, int]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def private_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session that has `settings`; the original is untouched."""
+    private = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if private.conf.isModifiable(key):
+            private.conf.set(key, value)
+    return private
+
+
 def in_private_session(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The same rows in a copy of their session that has `settings`; the original is untouched.
 
     SQL text follows these settings if it is given to `selectExpr` of the result.
     """
     spark, view = rows.sparkSession, f"private_{uuid.uuid4().hex}"
-    private = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items():
-        if private.conf.isModifiable(key):
-            private.conf.set(key, value)
+    private = private_session(spark, settings)
     rows.createGlobalTempView(view)
     try:
         return private.sql(f"SELECT * FROM {spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.gold.catalog import STANDARD_TABLES
 from skyledger.operators import ordering, versions
-from skyledger.queries import files, gold, operations
+from skyledger.queries import analytics, files, gold, operations
 from skyledger.queries.common import bronze_of
 from skyledger.schemas import LONG, TEXT, schema_of
 from skyledger.session import at_most, unless_configured
 from skyledger.sources import scratch
 from skyledger.sources.tables import local_rows, stream_table
-from tests.builders import local_path, values
+from tests.builders import local_path, rows_per_task, values
 from tests.comparison import assert_same_rows
 
 
@@ -56,6 +56,26 @@ def test_copies_of_a_flight_are_thinned_out_before_the_shuffle(spark, small_data
     assert "source_file" not in plan
 
 
+@pytest.fixture
+def sorted_parts(monkeypatch) -> list[int]:
+    """Fills with the rows that each task is given to sort when current flights are chosen."""
+    choose, parts = versions.newest_per_flight, []
+
+    def counted(rows):
+        parts.extend(rows_per_task(rows))
+        return choose(rows)
+
+    monkeypatch.setattr(versions, "newest_per_flight", counted)
+    return parts
+
+
+def test_peer_groups_sort_flights_in_small_parts(spark, bulky_data, sorted_parts):
+    airports = analytics.airport_peer_groups(spark, bulky_data)
+    assert values(airports, "airport", "departures") == [("AAA", 1500)]
+    assert sorted_parts == [500, 500, 500]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_errors_of_an_update_are_thinned_out_before_the_shuffle(spark, small_data, plan_of):
     operators = steps(plan_of(operations.ops_flow_errors(spark, small_data)))
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
