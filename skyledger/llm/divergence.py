@@ -23,7 +23,7 @@ _SYMBOLS = "#*$%&|<>"
 # Character classes: letters other than capitals, white space, capitals, the punctuation of prose,
 # and digits. All other characters form one more class.
 _CLASSES = (
-    r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
     _SPACE,
     r"\p{Lu}\p{Lt}",
     r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""",
@@ -38,7 +38,7 @@ _MIN_COMMON_SHARE = 0.001
 
 _REFERENCES = """array<struct<
     lang: string, class_shares: array<double>,
-    bands: array<array<string>>, word_shares: array<double>>>"""
+    bands: array<array<int>>, word_shares: array<double>>>"""
 
 
 @dataclass(frozen=True)
@@ -86,9 +86,9 @@ def language_references(documents: DataFrame) -> list[LanguageReference]:
         for place in range(len(_CLASSES) + 1)
     ]
     languages = (
-        _with_classes(texts.where(F.col("text") != ""))
+        _with_words_and_classes(texts.where(F.col("text") != ""))
         .groupBy("lang")
-        .agg(F.array(*medians).alias("classes"), F.sum(F.size(_words("text"))).alias("words"))
+        .agg(F.array(*medians).alias("classes"), F.sum(F.size("words")).alias("words"))
         .where("words > 0")
         .orderBy(F.desc("words"), "lang")
         .collect()
@@ -103,7 +103,7 @@ def language_references(documents: DataFrame) -> list[LanguageReference]:
     )
     totals = F.broadcast(documents.sparkSession.createDataFrame(totals))
     frequent = (
-        texts.select("lang", F.explode(_words("text")).alias("word"))
+        texts.select("lang", F.explode(F.array_remove(_between_spaces("text"), "")).alias("word"))
         .groupBy("lang", F.lower("word").alias("word"))
         .agg(F.count("*").alias("uses"))
         .join(totals, F.col("lang").eqNullSafe(F.col("language")))
@@ -148,9 +148,14 @@ def judge_divergence(
     and null distances, and fails. Without references, only the base measures decide.
     """
     vocabulary = sorted({word for reference in references for word in chain(*reference.bands)})
-    known = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
-    texts = documents.select("doc_id", _text().alias("text")).withColumn("words", _words("text"))
-    measured = _with_classes(texts).select(
+    places = {word: place for place, word in enumerate(vocabulary)}
+    numbered = [
+        asdict(each) | {"bands": [[places[word] for word in band] for band in each.bands]}
+        for each in references
+    ]
+    known = F.from_json(F.lit(json.dumps(numbered)), _REFERENCES)
+    texts = documents.select("doc_id", _text().alias("text"))
+    measured = _with_words_and_classes(texts).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         (F.col("n_chars") - F.col("classes")[_SPACE_CLASS]).cast("long").alias("word_chars"),
@@ -192,22 +197,34 @@ def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _between_spaces(text: str) -> Column:
+    """The words, and an empty string wherever white space has no word beside it."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
-def _with_classes(texts: DataFrame) -> DataFrame:
-    """Add `n_chars`, the count of each class as `classes`, and the last class itself as `rest`.
+def _with_words_and_classes(texts: DataFrame) -> DataFrame:
+    """Add `words`, `n_chars`, each class's count as `classes`, and the last class as `rest`.
 
-    Classes are taken out of the text one by one, so all but the first work on what little is left.
+    Letters and white space are taken out of the text together, in a few long runs. The other
+    classes follow one by one, on what little is left.
     """
-    sizes = ["n_chars", *(f"left_{place}" for place in range(len(_CLASSES)))]
-    texts = texts.withColumns({"rest": F.col("text"), "n_chars": F.length("text")})
-    for members, size in zip(_CLASSES, sizes[1:], strict=True):
+    texts = texts.withColumn("words", _between_spaces("text")).withColumns(
+        {
+            "spaces": F.size("words") - 1,
+            "words": F.array_remove("words", ""),
+            "rest": F.col("text"),
+            "n_chars": F.length("text"),
+        }
+    )
+    letters, space, *others = _CLASSES
+    removals = [space + letters, *others]
+    sizes = ["n_chars", *(f"left_{place}" for place in range(len(removals)))]
+    for members, size in zip(removals, sizes[1:], strict=True):
         texts = texts.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
         texts = texts.withColumn(size, F.length("rest"))
-    counts = [F.col(before) - F.col(after) for before, after in pairwise(sizes)]
-    return texts.withColumn("classes", F.array(*counts, sizes[-1])).drop(*sizes[1:])
+    both, *counts = (F.col(before) - F.col(after) for before, after in pairwise(sizes))
+    classes = F.array(both - F.col("spaces"), "spaces", *counts, sizes[-1])
+    return texts.withColumn("classes", classes).drop("spaces", *sizes[1:])
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -258,30 +275,36 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _word_counts(words: Column, vocabulary: list[str]) -> Column:
-    """A map from the words of `vocabulary` that occur, capitalised or not, to their counts."""
+    """How often each word of the sorted `vocabulary` occurs, capitalised or not, in that order.
+
+    An array, because Spark searches a map entry by entry. The vocabulary is sorted in with the
+    words, so that each entry has a run, one longer than its count.
+    """
 
     def count_runs(ordered: Column) -> Column:
         def end_of_run(word: Column, place: Column) -> Column:
-            return F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place + 1)
+            return F.when(~word.eqNullSafe(F.get(ordered, place + 1)), place)
 
         return let(
             F.array_compact(F.transform(ordered, end_of_run)),
-            lambda ends: F.map_from_arrays(
-                F.transform(ends, lambda end: F.get(ordered, end - 1)),
-                F.transform(ends, lambda end, run: end - F.ifnull(F.get(ends, run - 1), F.lit(0))),
+            lambda ends: F.transform(
+                ends, lambda end, run: end - F.ifnull(F.get(ends, run - 1) + 1, F.lit(0))
             ),
         )
 
     spellings = sorted({form for w in vocabulary for form in (w, w.capitalize(), w.upper())})
-    found = F.filter(words, lambda word: word.isin(spellings))
-    return let(F.sort_array(F.transform(found, lambda word: F.lower(word))), count_runs)
+    found = F.transform(F.filter(words, lambda word: word.isin(spellings)), lambda w: F.lower(w))
+    # Not every word comes back from capitals: "daß" returns as "dass".
+    found = F.filter(found, lambda word: word.isin(vocabulary))
+    each_once = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+    return let(F.sort_array(F.concat(each_once, found)), count_runs)
 
 
 def _distances(text: Column, reference: Column) -> Column:
     """A text's distances to one reference, in a struct that sorts by their sum."""
 
     def uses_of(band: Column) -> Column:
-        return F.aggregate(band, F.lit(0), lambda n, w: n + F.ifnull(text.common[w], F.lit(0)))
+        return F.aggregate(band, F.lit(0), lambda n, place: n + text.common[place])
 
     uses = let(
         F.transform(reference.bands, uses_of),

@@ -187,6 +187,19 @@ def test_distances_are_jensen_shannon_distances(spark):
     assert [row.class_distance for row in found] == pytest.approx([0, math.sqrt(0.5), 1])
 
 
+def test_common_words_are_counted_by_position_and_not_searched_for(spark):
+    classes, shares = [0.5, 0.5, 0, 0, 0, 0], [0.25, 0.5, 0.25]
+    references = [
+        LanguageReference("xx", classes, [["daß"], ["zu", "à"]], shares),
+        LanguageReference("yy", classes, [["zu"], ["a", "b"]], shares),
+    ]
+    docs = documents(spark, [(1, "Daß DASS À zu"), (2, "b\tB  ZU\nother")])
+    judged = judge_divergence(docs, references)
+    found = bag(judged, "doc_id", "nearest_lang", "word_distance")
+    assert found == Counter([(1, "xx", 0.0), (2, "yy", 0.0)])
+    assert "map_from" not in judged._jdf.queryExecution().analyzed().toString()
+
+
 def test_divergence_of_no_documents(spark):
     docs = documents(spark, [])
     assert not judge_divergence(docs, language_references(docs)).collect()
