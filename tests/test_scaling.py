@@ -76,6 +76,12 @@ def test_peer_groups_sort_flights_in_small_parts(spark, bulky_data, sorted_parts
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
 
 
+@pytest.mark.parametrize("model", [analytics.late_arrival_model, analytics.block_time_model])
+def test_flight_models_sort_flights_in_small_parts(spark, bulky_data, sorted_parts, model):
+    model(spark, bulky_data)
+    assert sorted_parts == [500, 500, 500]
+
+
 def test_errors_of_an_update_are_thinned_out_before_the_shuffle(spark, small_data, plan_of):
     operators = steps(plan_of(operations.ops_flow_errors(spark, small_data)))
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"
