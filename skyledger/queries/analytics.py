@@ -10,7 +10,7 @@ from skyledger.queries.common import KEY_COLUMNS, OPERATED, bronze_of, clean_of
 from skyledger.queries.silver import SILVER_CLEAN_SQL
 from skyledger.queries.streams import FLIGHTS_UPSERT_SQL
 from skyledger.queries.versions import LATEST_CLEAN_SQL
-from skyledger.session import WIDE_ROW_SPLITS, lowered, private_session
+from skyledger.session import private_session, small_sorts
 from skyledger.sources.scratch import new_workspace
 
 # Unless given another day, models learn from the flights before this one and predict the rest.
@@ -22,8 +22,8 @@ def _latest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
-    # Files are split only when a query runs, by the settings of the session that opened them.
-    reader = private_session(spark, lowered(spark, WIDE_ROW_SPLITS))
+    # Work is split only when a query runs, by the settings of the session that opened its files.
+    reader = private_session(spark, small_sorts(spark, bronze_of(spark, data_dir).count()))
     return versions.current_flights(bronze_of(reader, data_dir), through)
 
 

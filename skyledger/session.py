@@ -1,9 +1,10 @@
 """Starting a Spark session, and running independent jobs side by side in it."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,17 @@ WIDE_ROW_SETTINGS = {
 # all that it reads, so it is given no more than this of their files, or else one row group.
 WIDE_ROW_SPLITS = {"spark.sql.files.maxPartitionBytes": 8 << 20}
 
+# After a shuffle, a task sorts all filings of its partition, at about 400 bytes each. There is a
+# partition for every so many rows, and Spark may merge small ones only up to about that size.
+ROWS_PER_SORT = 250_000
+_MERGED_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20}
+
+# Where the second is set, adaptive execution takes it in place of the first.
+_PARTITION_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 _SETTINGS = WIDE_ROW_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -65,10 +77,26 @@ def lowered(spark: SparkSession, ceilings: dict[str, int]) -> dict[str, str]:
     return {key: str(most) for key, most in ceilings.items() if size(spark.conf.get(key)) > most}
 
 
-@contextmanager
-def at_most(spark: SparkSession, ceilings: dict[str, int]) -> Iterator[None]:
+def widened(spark: SparkSession, partitions: int) -> dict[str, str]:
+    """The settings that give the session's shuffles at least so many `partitions`."""
+    counts = {key: spark.conf.get(key) for key in _PARTITION_COUNTS}
+    return {key: str(partitions) for key, now in counts.items() if now and int(now) < partitions}
+
+
+def small_sorts(spark: SparkSession, filings: int) -> dict[str, str]:
+    """The settings that sort so many `filings` in parts of a fixed size, read or shuffled."""
+    sizes = lowered(spark, WIDE_ROW_SPLITS | _MERGED_PARTITIONS)
+    return sizes | widened(spark, math.ceil(filings / ROWS_PER_SORT))
+
+
+def at_most(spark: SparkSession, ceilings: dict[str, int]) -> AbstractContextManager[None]:
     """Hold the session's sizes down to `ceilings` for the duration of the block."""
-    settings = lowered(spark, ceilings)
+    return overridden(spark, lowered(spark, ceilings))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply `settings` for the duration of the block, whatever the session had chosen."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.session import overridden, widened
 from skyledger.sources.tables import local_rows
 from skyledger.sources.versioned import VersionedTable
 
@@ -39,6 +40,12 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _writers(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that write so many `rows`: one, or else a multiple of the cores."""
+    writers, cores = math.ceil(rows / ROWS_PER_WRITER), spark.sparkContext.defaultParallelism
+    return 1 if writers <= 1 else cores * math.ceil(writers / cores)
+
+
 def in_sized_files(rows: DataFrame, period: Column, shuffled_rows: int = 0) -> DataFrame:
     """`rows` and their `period`, dealt out so that the number of files follows the data's size.
 
@@ -46,11 +53,8 @@ def in_sized_files(rows: DataFrame, period: Column, shuffled_rows: int = 0) -> D
     removes copies would bring all copies of a hot key into one task. So if that step has spread
     many `shuffled_rows` by key, they stay where they are, and each task writes a file per period.
     """
-    rows, writers = rows.select("*", period), math.ceil(shuffled_rows / ROWS_PER_WRITER)
-    if writers <= 1:
-        return rows.hint("rebalance", "period")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(cores * math.ceil(writers / cores))
+    rows, writers = rows.select("*", period), _writers(rows.sparkSession, shuffled_rows)
+    return rows.hint("rebalance", "period") if writers == 1 else rows.coalesce(writers)
 
 
 def periods_in(rows: DataFrame, period: Column) -> list[str]:
@@ -75,8 +79,10 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, shuffled_rows: int = 0) -> None:
         """Make `rows` the whole content of their periods, all at once and with one write."""
-        files = in_sized_files(rows, self._period, shuffled_rows)
-        self._table.publish(files, ["period"], keep_others=True)
+        spark, files = rows.sparkSession, in_sized_files(rows, self._period, shuffled_rows)
+        # A writer sorts whole shuffle partitions, so there must be at least one for each.
+        with overridden(spark, widened(spark, _writers(spark, shuffled_rows))):
+            self._table.publish(files, ["period"], keep_others=True)
 
     def merge(
         self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]

@@ -8,14 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.gold.catalog import STANDARD_TABLES
+from skyledger.models import flight_outcomes
 from skyledger.operators import ordering, versions
 from skyledger.queries import analytics, files, gold, operations
 from skyledger.queries.common import bronze_of
 from skyledger.schemas import LONG, TEXT, schema_of
-from skyledger.session import at_most, unless_configured
+from skyledger.session import at_most, private_session, unless_configured
 from skyledger.sources import scratch
 from skyledger.sources.tables import local_rows, stream_table
-from tests.builders import local_path, rows_per_task, values
+from tests.builders import bronze_rows, flight, local_path, rows_per_task, values
 from tests.comparison import assert_same_rows
 
 
@@ -82,6 +83,36 @@ def test_flight_models_sort_flights_in_small_parts(spark, bulky_data, sorted_par
     assert sorted_parts == [500, 500, 500]
 
 
+@pytest.fixture(scope="module")
+def many_flights(spark, tmp_path_factory) -> str:
+    """A data folder of 600,000 flights that differ only in their number."""
+    folder = tmp_path_factory.mktemp("many")
+    alike = bronze_rows(spark, [flight()]).drop("flight_number")
+    flights = spark.range(600_000).toDF("flight_number").crossJoin(alike)
+    flights.write.parquet(str(folder / "flights_raw.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("setting", "chosen", "tasks"),
+    [
+        ("spark.sql.shuffle.partitions", "1", 3),
+        ("spark.sql.shuffle.partitions", "5", 5),
+        ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1", 3),
+    ],
+)
+def test_shuffled_flights_are_sorted_in_small_parts(
+    spark, many_flights, monkeypatch, setting, chosen, tasks
+):
+    monkeypatch.setattr(flight_outcomes, "predict_late_arrivals", lambda flights, *_: flights)
+    unmerged = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    unmerged |= {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    session = private_session(spark, unmerged | {setting: chosen})
+    parts = rows_per_task(analytics.late_arrival_model(session, many_flights))
+    assert (len(parts), sum(parts)) == (tasks, 600_000) and max(parts) <= 250_000
+    assert session.conf.get(setting) == chosen
+
+
 def test_errors_of_an_update_are_thinned_out_before_the_shuffle(spark, small_data, plan_of):
     operators = steps(plan_of(operations.ops_flow_errors(spark, small_data)))
     assert operators[operators.index("Exchange") - 1] == "WindowGroupLimit"

@@ -171,6 +171,18 @@ def test_a_large_merge_shuffles_its_flights_once(spark, tmp_path, feed, watch, m
     assert shuffles == [1, 1]
 
 
+@pytest.mark.parametrize("job_class", [CurrentFlights, AirportDepartures])
+def test_a_large_merge_outgrows_the_shuffle_partitions_of_its_session(
+    spark, tmp_path, feed, watch, monkeypatch, job_class
+):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_WRITER", 20)
+    parts = watch(VersionedTable, "publish", lambda _table, rows, *_: rows_per_task(rows))
+    flights = [flight(flight_number=n) for n in range(600)]
+    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job_class(spark, str(tmp_path / "job")).catch_up(feed.add(*flights))
+    assert sum(parts[0]) == 600 and max(parts[0]) <= 40
+
+
 def test_many_filings_are_shuffled_once(spark, tmp_path, feed, watch, monkeypatch):
     monkeypatch.setattr(keyed_table, "ROWS_PER_WRITER", 20)
     shuffles = watch(sinks, "write_batch", lambda rows, *_: planned(rows, "Exchange"))
