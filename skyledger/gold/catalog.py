gold_incremental_refresh: let gold tables share their sums

Symptom: Every refresh scanned and filtered the flights six times, and both route tables shuffled and sorted the same cells.
Evidence: On 3.9 million flights the two refreshes made 12 scans and the query read 44.9 million rows; 2.3 million route cells were stored and then read twice.
Fix: Two shared SQL steps sum the flights once, airline_cells for the delay cause, time block and cancellation tables and route_services for both route tables; a step with one reader is not stored. An existing lake rebuilds these five tables once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1351 -> 1376 s, shuffle 3.73 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.48 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 4167 -> 3629 s, shuffle 12.60 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 14.94 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1534 -> 1307 s, shuffle 3.72 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -7,7 +7,7 @@ The line `-- refresh: by month` promises that a month's rows depend on that mont
 and that further flights never take all its rows away. Such a table is refreshed month by month.
 
 The line `-- shared step` marks a definition that is no table of its own. A refresh computes it once
-for all the tables that read it.
+for all the definitions that read it, and stores it only if it is read in several places.
 """
 
 import hashlib
@@ -38,7 +38,7 @@ STANDARD_TABLES = (
 
 # The tables that need the publisher's further columns, and the shared steps of the package.
 FURTHER_TABLES = ("diversion_analysis",)
-SHARED_STEPS = ("route_cells",)
+SHARED_STEPS = ("airline_cells", "route_cells", "route_services")
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,12 @@ class Catalog:
         for name, text in self.sql.items():
             storage.write_text(f"{folder}/{name}.sql", text)
 
-    def _inputs(self, name: str) -> set[str]:
-        return {field for _, field, _, _ in string.Formatter().parse(self.sql[name]) if field}
+    def _inputs(self, name: str) -> list[str]:
+        return [field for _, field, _, _ in string.Formatter().parse(self.sql[name]) if field]
+
+    def times_read(self, name: str) -> int:
+        """In how many places the definitions read a table or a shared step."""
+        return sum(self._inputs(reader).count(name) for reader in self.sql)
 
     def reads_flights(self, name: str) -> bool:
         """Whether a table reads the clean flights themselves, or through a shared step."""
@@ -94,7 +98,7 @@ class Catalog:
 
     def upstream(self, name: str) -> list[str]:
         """The gold tables and shared steps that a definition reads."""
-        tables = sorted(self._inputs(name) - {CLEAN_FLIGHTS})
+        tables = sorted(set(self._inputs(name)) - {CLEAN_FLIGHTS})
         unknown = [table for table in tables if table not in self.sql]
         if unknown:
             raise ValueError(f"{name} reads undefined tables: {', '.join(unknown)}")

@@ -6,9 +6,9 @@ WITH outcomes AS (
   SELECT
     year, month, reporting_airline,
     cancelled <=> 1 AS is_cancelled,
-    if(cancelled = 1, cancellationcode, NULL) AS cancellation_code,
-    count(*) AS flights
-  FROM {flights_clean}
+    cancellation_code,
+    sum(flights) AS flights
+  FROM {airline_cells}
   WHERE year IS NOT NULL
   GROUP BY ALL
 ),

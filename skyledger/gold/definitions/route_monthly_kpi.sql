@@ -1,53 +1,20 @@
 -- Monthly performance of each airline on each directed route.
 -- refresh: by month
---
--- As in airline_monthly_kpi, the percentile is read off flights counted per minute of delay.
-WITH classified AS (
-  SELECT
-    *,
-    origin || '-' || dest AS route,
-    cancelled = 0 AS flown,
-    if(flown AND diverted = 0, flights, 0) AS operated,
-    if(arrdelay <= 15, operated, 0) AS on_time,
-    if(arrdelay IS NULL, 0, operated) AS timed
-  FROM {route_cells}
-),
-ranked AS (
-  SELECT *, try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later
-  FROM classified
-  WINDOW
-    so_far AS (
-      PARTITION BY route, year, month, reporting_airline, origin, dest,
-                   origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
-    ),
-    in_all AS (
-      PARTITION BY route, year, month, reporting_airline, origin, dest,
-                   origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
-)
 SELECT
   year, month, origin, origin_city, origin_state, dest, dest_city, dest_state, route,
   reporting_airline,
   CASE
-    WHEN sum(miles) / sum(flights) < 500 THEN 'Short-haul (<500 mi)'
-    WHEN sum(miles) / sum(flights) < 1500 THEN 'Medium-haul (500-1500 mi)'
+    WHEN miles / flights < 500 THEN 'Short-haul (<500 mi)'
+    WHEN miles / flights < 1500 THEN 'Medium-haul (500-1500 mi)'
     ELSE 'Long-haul (>1500 mi)'
   END AS distance_group,
-  sum(flights) AS total_flights,
-  sum(operated) AS operated_flights,
-  round(try_divide(100 * sum(on_time), operated_flights), 2) AS on_time_pct,
-  round(100 * sum(if(cancelled = 1, flights, 0)) / total_flights, 2) AS cancellation_rate,
-  round(try_divide(sum(depdelay_sum) FILTER (WHERE flown),
-                   sum(depdelay_count) FILTER (WHERE flown)), 2) AS avg_dep_delay_min,
-  round(sum(arrdelay * flights) FILTER (WHERE flown)
-        / sum(flights) FILTER (WHERE flown AND arrdelay IS NOT NULL), 2) AS avg_arr_delay_min,
-  min(arrdelay) FILTER (WHERE share_no_later >= 0.9) AS p90_arr_delay_min,
-  round(try_divide(sum(airtime_sum) FILTER (WHERE flown),
-                   sum(airtime_count) FILTER (WHERE flown)), 2) AS avg_airtime_min,
-  round(sum(miles) FILTER (WHERE flown) / sum(flights) FILTER (WHERE flown), 2)
-    AS avg_distance_miles
-FROM ranked
-GROUP BY route, year, month, origin, dest, reporting_airline,
-         origin_city, origin_state, dest_city, dest_state
+  flights AS total_flights,
+  operated AS operated_flights,
+  round(try_divide(100 * on_time, operated), 2) AS on_time_pct,
+  round(100 * cancellations / flights, 2) AS cancellation_rate,
+  round(try_divide(depdelay_sum, depdelay_count), 2) AS avg_dep_delay_min,
+  round(arrdelay_sum / arrdelay_count, 2) AS avg_arr_delay_min,
+  airline_p90 AS p90_arr_delay_min,
+  round(try_divide(airtime_sum, airtime_count), 2) AS avg_airtime_min,
+  round(flown_miles / flown_flights, 2) AS avg_distance_miles
+FROM {route_services}

@@ -3,45 +3,13 @@
 --
 -- Two spellings of a city split a route into two rows, while an airline's flights on the route are
 -- counted under all spellings. The leader's share can therefore pass 100.
--- One shuffle of the cells by route serves every window and the final grouping.
-WITH classified AS (
+-- One shuffle of the services by route serves the window and the final grouping.
+WITH services AS (
   SELECT
     *,
-    origin || '-' || dest AS route,
-    cancelled = 0 AS flown,
-    if(flown AND diverted = 0, flights, 0) AS operated,
-    if(arrdelay <= 15, operated, 0) AS on_time,
-    if(arrdelay IS NULL, 0, operated) AS timed
-  FROM {route_cells}
-  DISTRIBUTE BY year, month, origin, dest
-),
-ranked AS (
-  SELECT
-    *,
-    sum(flights) OVER whole_service AS airline_flights,
-    row_number() OVER service = rank() OVER service AS first_of_airline,
-    try_divide(sum(timed) OVER so_far, sum(timed) OVER in_all) AS share_no_later
-  FROM classified
-  WINDOW
-    service AS (
-      PARTITION BY route, year, month, origin, dest, reporting_airline
-      ORDER BY origin_city, origin_state, dest_city, dest_state
-    ),
-    whole_service AS (
-      PARTITION BY route, year, month, origin, dest, reporting_airline
-      ORDER BY origin_city, origin_state, dest_city, dest_state
-      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    ),
-    so_far AS (
-      PARTITION BY route, year, month, origin, dest,
-                   origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
-    ),
-    in_all AS (
-      PARTITION BY route, year, month, origin, dest,
-                   origin_city, origin_state, dest_city, dest_state
-      ORDER BY arrdelay ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
+    sum(flights) OVER (PARTITION BY route, year, month, origin, dest, reporting_airline)
+      AS airline_flights
+  FROM (SELECT * FROM {route_services} DISTRIBUTE BY year, month, origin, dest)
 )
 SELECT
   year, month, origin, origin_city, origin_state, dest, dest_city, dest_state, route,
@@ -52,19 +20,15 @@ SELECT
   END AS distance_group,
   sum(flights) AS total_flights,
   sum(operated) AS operated_flights,
-  sum(if(cancelled = 1, flights, 0)) AS cancelled_flights,
+  sum(cancellations) AS cancelled_flights,
   round(try_divide(100 * sum(on_time), operated_flights), 2) AS on_time_pct,
   round(100 * cancelled_flights / total_flights, 2) AS cancellation_rate,
-  round(try_divide(sum(depdelay_sum) FILTER (WHERE flown),
-                   sum(depdelay_count) FILTER (WHERE flown)), 2) AS avg_dep_delay_min,
-  round(sum(arrdelay * flights) FILTER (WHERE flown)
-        / sum(flights) FILTER (WHERE flown AND arrdelay IS NOT NULL), 2) AS avg_arr_delay_min,
-  min(arrdelay) FILTER (WHERE share_no_later >= 0.9) AS p90_arr_delay_min,
-  round(try_divide(sum(airtime_sum) FILTER (WHERE flown),
-                   sum(airtime_count) FILTER (WHERE flown)), 2) AS avg_airtime_min,
-  round(sum(miles) FILTER (WHERE flown) / sum(flights) FILTER (WHERE flown), 2)
-    AS avg_distance_miles,
-  count_if(first_of_airline) AS num_carriers,
+  round(try_divide(sum(depdelay_sum), sum(depdelay_count)), 2) AS avg_dep_delay_min,
+  round(sum(arrdelay_sum) / sum(arrdelay_count), 2) AS avg_arr_delay_min,
+  min(route_p90_bound) AS p90_arr_delay_min,
+  round(try_divide(sum(airtime_sum), sum(airtime_count)), 2) AS avg_airtime_min,
+  round(sum(flown_miles) / sum(flown_flights), 2) AS avg_distance_miles,
+  count(*) AS num_carriers,
   round(100 * max(airline_flights) / total_flights, 2) AS top_carrier_market_share
-FROM ranked
+FROM services
 GROUP BY route, year, month, origin, dest, origin_city, origin_state, dest_city, dest_state

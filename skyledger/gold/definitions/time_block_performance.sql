@@ -4,14 +4,17 @@
 WITH blocks AS (
   SELECT
     year, month, reporting_airline, deptimeblk,
-    count(*) AS flights,
-    count_if(cancelled = 1) AS cancellations,
-    count_if(cancelled = 0 AND diverted = 0) AS operated,
-    count_if(cancelled = 0 AND diverted = 0 AND arrdelay <= 15) AS on_time,
-    avg(depdelay) FILTER (WHERE cancelled = 0) AS mean_depdelay,
-    avg(arrdelay) FILTER (WHERE cancelled = 0) AS mean_arrdelay,
-    avg(taxiout) FILTER (WHERE cancelled = 0) AS mean_taxiout
-  FROM {flights_clean}
+    sum(flights) AS flights,
+    sum(if(cancelled = 1, flights, 0)) AS cancellations,
+    sum(if(cancelled = 0 AND diverted = 0, flights, 0)) AS operated,
+    sum(if(cancelled = 0 AND diverted = 0 AND NOT late, flights, 0)) AS on_time,
+    try_divide(sum(depdelay_sum) FILTER (WHERE cancelled = 0),
+               sum(depdelay_count) FILTER (WHERE cancelled = 0)) AS mean_depdelay,
+    try_divide(sum(arrdelay_sum) FILTER (WHERE cancelled = 0),
+               sum(arrdelay_count) FILTER (WHERE cancelled = 0)) AS mean_arrdelay,
+    try_divide(sum(taxiout_sum) FILTER (WHERE cancelled = 0),
+               sum(taxiout_count) FILTER (WHERE cancelled = 0)) AS mean_taxiout
+  FROM {airline_cells}
   WHERE deptimeblk <> ''
   GROUP BY ALL
 )

@@ -134,7 +134,7 @@ class _Inputs:
 
     def __init__(self, gold: Gold, catalog: Catalog, clean: DataFrame, months: Collection | None):
         self._gold, self._catalog, self._clean, self.months = gold, catalog, clean, months
-        self._steps, self._lock = {}, threading.RLock()
+        self._steps, self._locks = {}, {name: threading.Lock() for name in catalog.sql}
 
     def apply(self, name: str) -> DataFrame:
         upstream = {other: self._rows_of(other) for other in self._catalog.upstream(name)}
@@ -143,7 +143,9 @@ class _Inputs:
     def _rows_of(self, name: str) -> DataFrame:
         if not self._catalog.is_step(name):
             return self._in_scope(self._gold.read(name))
-        with self._lock:
+        if self._catalog.times_read(name) == 1:
+            return self.apply(name)
+        with self._locks[name]:
             if name not in self._steps:
                 folder = new_workspace(self._gold.spark, name)
                 self._steps[name] = sinks.create(self.apply(name), folder)

@@ -3,15 +3,18 @@
 from graphlib import CycleError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyledger.gold import audit
 from skyledger.gold.catalog import STANDARD_TABLES, Catalog
 from skyledger.gold.store import Gold
+from skyledger.queries.common import clean_of
 from skyledger.session import unless_configured
 from skyledger.sources import storage
 from tests.builders import (
     bronze_rows,
     cancelled_flight,
+    data_folder,
     flight,
     land,
     local_path,
@@ -50,6 +53,42 @@ def test_spellings_split_a_route_but_not_its_leader(spark):
     assert found == [("AAA", 1, 300.0), ("Alder, AL", 2, 100.0)]
 
 
+def test_a_route_has_a_percentile_of_its_own_beside_those_of_its_airlines(spark):
+    flights = [flight(arrdelay=float(delay)) for delay in range(1, 20)]
+    flights += [flight(reporting_airline="Y2", arrdelay=90.0)]
+    flights += [flight(reporting_airline=None, arrdelay=None)] * 2
+    airlines = computed(spark, "route_monthly_kpi", flights)
+    found = values(airlines, "reporting_airline", "p90_arr_delay_min")
+    assert found == [(None, None), ("X1", 18.0), ("Y2", 90.0)]
+    route = computed(spark, "route_summary", flights)
+    found = values(route, "total_flights", "num_carriers", "avg_arr_delay_min", "p90_arr_delay_min")
+    assert found == [(22, 3, 14.0, 18.0)]
+
+
+def test_nulls_and_repeats_count_alike_in_the_tables_that_share_a_scan(spark):
+    flights = [flight(arrdelay=30.0, carrierdelay=20.0, nasdelay=10.0)] * 2 + [
+        flight(arrdelay=16.0, deptimeblk=None, carrierdelay=0.0),
+        flight(arrdelay=15.0, cancellationcode="B"),
+        flight(arrdelay=None),
+        flight(arrdelay=45.0, diverted=None, carrierdelay=45.0),
+        flight(arrdelay=99.0, cancelled=None),
+        cancelled_flight(cancellationcode=None),
+        cancelled_flight(year=None, deptimeblk=""),
+    ]
+    (causes,) = computed(spark, "delay_cause_analysis", flights).collect()
+    assert (causes.total_delayed_flights, causes.flights_carrier_delay) == (3, 2)
+    assert (causes.avg_carrier_delay_min, causes.controllable_delay_pct) == (13.33, 66.67)
+    assert (causes.avg_weather_delay_min, causes.total_weather_delay_min) == (None, 0)
+
+    (block,) = computed(spark, "time_block_performance", flights).collect()
+    assert (block.total_flights, block.operated_flights, block.on_time_pct) == (7, 4, 25.0)
+    assert (block.avg_arr_delay_min, block.cancellation_rate) == (30.0, 14.29)
+
+    reasons = computed(spark, "cancellation_analysis", flights)
+    found = values(reasons, "cancellation_code", "cancelled_flights", "airline_total_flights")
+    assert found == [(None, 1, 8)]
+
+
 def test_tables_come_after_those_they_read():
     catalog = Catalog({"a": "FROM {b} JOIN {c}", "b": "FROM {c}", "c": "FROM {flights_clean}"})
     assert list(catalog.stages()) == [("c",), ("b",), ("a",)]
@@ -104,6 +143,21 @@ def test_a_shared_step_is_computed_once_and_is_no_table(spark, tmp_path):
     assert gold.catalog().names == ["a", "b"] and not gold.has("step")
 
 
+def test_a_refresh_scans_flights_four_times_and_stores_only_sums(spark, tmp_path, monkeypatch):
+    flights = [flight(arrdelay=float(delay)) for delay in range(100)]
+    clean = clean_of(spark, data_folder(tmp_path / "data", flights_raw=flights))
+    write, written_from_flights = DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        if set(clean.inputFiles()) & set(writer._df.inputFiles()):
+            written_from_flights.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    Gold(spark, str(tmp_path / "gold")).refresh(clean)
+    assert sorted(spark.read.parquet(path).count() for path in written_from_flights) == [1, 1, 2, 2]
+
+
 def test_refreshing_the_touched_months_equals_a_full_refresh(spark, tmp_path):
     def month(day: str, **changes) -> list[dict]:
         return [flight(day, arrdelay=30.0, **changes), cancelled_flight(day, **changes)]
