@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.flights import row_total, sum_if
+from skyledger.functions.flights import STANDS_FOR, row_total, sum_if
 from skyledger.functions.months import latest_published_month, load_month, month_index, month_label
 from skyledger.functions.severity import ERROR, WARN, severity_if
 from skyledger.operators.versions import LOAD_MONTH
@@ -20,11 +20,16 @@ ALL_MONTHS = "all"
 _TABLE_FACTS = schema_of(table_name=TEXT, row_count=LONG, latest=LONG, error=TEXT)
 
 
+def monthly_counts(bronze: DataFrame) -> DataFrame:
+    """One row per load month, which coverage and the layer counts take in place of all its rows."""
+    return bronze.groupBy(*LOAD_MONTH).agg(F.count("*").alias(STANDS_FOR))
+
+
 def coverage_months(bronze: DataFrame, run_date: date) -> DataFrame:
     """Every month from the first loaded to the last one due: present, a gap, or overdue."""
     loaded = (
         bronze.groupBy(*LOAD_MONTH)
-        .count()
+        .agg(row_total(bronze).alias("count"))
         .withColumn("loaded", month_index(*LOAD_MONTH))
         .withColumn("next_loaded", F.lead("loaded").over(Window.orderBy("loaded")))
     )

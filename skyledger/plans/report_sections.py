@@ -29,6 +29,9 @@ SHORT_ERROR_CHARS = 200
 
 Text = Column | str
 
+# Gives the id of the newest run in an event log.
+Finder = Callable[[DataFrame], str | None]
+
 
 def line(metric: Text, value: Text, detail: Text = "", severity: Text = INFO) -> Column:
     """One line of the report, as a struct. Plain strings stand for themselves."""
@@ -73,9 +76,9 @@ def _listed(items: Column, limit: int) -> Column:
     return F.when(F.size(items) > 0, joined).otherwise("none")
 
 
-def acquisition_section(events: DataFrame) -> DataFrame:
+def acquisition_section(events: DataFrame, find_run: Finder = latest_acquisition) -> DataFrame:
     """The latest acquisition run's counts by outcome, then the months that landed or failed."""
-    run_id = latest_acquisition(events)
+    run_id = find_run(events)
     if run_id is None:
         empty = line("No acquisition history", NOTHING, "ingestion_events is empty")
         return fixed_lines(events.sparkSession, empty)
@@ -139,7 +142,11 @@ def coverage_section(bronze: DataFrame, run_date: date) -> DataFrame:
 
 
 def reconciliation_section(
-    bronze: DataFrame, clean: DataFrame, rejected: DataFrame, open_log: Callable[[], DataFrame]
+    bronze: DataFrame,
+    clean: DataFrame,
+    rejected: DataFrame,
+    open_log: Callable[[], DataFrame],
+    find_update: Finder = flow_log.latest_update,
 ) -> DataFrame:
     """Bronze against the two silver tables, then the latest update's expectation results.
 
@@ -161,14 +168,16 @@ def reconciliation_section(
     )
     return _in_sequence(
         totals.select(F.posexplode(counts).alias("place", "line")),
-        _expectation_lines(bronze.sparkSession, open_log),
+        _expectation_lines(bronze.sparkSession, open_log, find_update),
     )
 
 
-def _expectation_lines(spark: SparkSession, open_log: Callable[[], DataFrame]) -> DataFrame:
+def _expectation_lines(
+    spark: SparkSession, open_log: Callable[[], DataFrame], find_update: Finder
+) -> DataFrame:
     try:
         events = open_log()
-        update = events.where(F.col("origin.update_id") == flow_log.latest_update(events))
+        update = events.where(F.col("origin.update_id") == find_update(events))
         totals, count = materialize_counted(flow_log.expectation_totals(update))
     except Exception as error:
         note = line("Bronze expectations", "unavailable", str(error)[:SHORT_ERROR_CHARS], WARN)
@@ -227,9 +236,9 @@ def _rule_lines(rules: Sequence[Rule]) -> Column:
     return F.concat(F.transform("broken_rules", violations), changes)
 
 
-def flows_section(events: DataFrame) -> DataFrame:
+def flows_section(events: DataFrame, find_update: Finder = flow_log.latest_update) -> DataFrame:
     """The latest update's refresh techniques, full gold recomputes, flow durations and errors."""
-    update_id = flow_log.latest_update(events)
+    update_id = find_update(events)
     if update_id is None:
         missing = line("No pipeline update found", NOTHING, severity=WARN)
         return fixed_lines(events.sparkSession, missing)

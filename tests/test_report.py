@@ -3,9 +3,13 @@
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from skyledger.operators import completeness, coverage, quality, rules, volume
 from skyledger.plans import report_sections as sections
-from skyledger.plans.report import ReportSources, write_report
+from skyledger.plans.report import ReportSources, build_report, write_report
+from skyledger.schemas import ACQUISITION_EVENTS, FLOW_EVENTS
+from skyledger.sources.tables import local_rows
 from tests.builders import bronze_rows, flight, utc, values
 
 
@@ -88,6 +92,46 @@ def test_a_failing_section_costs_one_line_and_earlier_reports_stay(lake):
     assert lake.run_reports().count() == 2 * len(lines)
 
 
+def counting_reads(rows):
+    """`rows`, and an accumulator of how many of them Spark has read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), reads
+
+
+def report_of(lake, **openers):
+    sources = replace(ReportSources.of(lake), **openers)
+    return build_report(sources, utc(2025, 5, 16), date(2025, 5, 16))
+
+
+def test_sections_share_one_scan_of_bronze_and_one_search_of_each_log(spark, lake):
+    flights = month_of("2025-01", 3) + [flight("2025-03-01", year=None, month=None, origin=None)]
+    nameless = [{"event_time": utc(2025, 5, 1)}]
+    bronze, bronze_reads = counting_reads(bronze_rows(spark, flights))
+    flows, flow_reads = counting_reads(local_rows(spark, nameless, FLOW_EVENTS))
+    runs, run_reads = counting_reads(local_rows(spark, nameless, ACQUISITION_EVENTS))
+    report = report_of(
+        lake, bronze=lambda: bronze, flow_events=lambda: flows, acquisition_events=lambda: runs
+    )
+
+    lines = dict(values(report, "metric", "value"))
+    assert (lines["Bronze rows"], lines["Bronze − Silver"]) == ("4", "4")
+    assert (lines["Month range"], lines["Gaps inside range"]) == ("2025-01 → 2025-03", "1")
+    assert (lines["Pipeline update"], lines["Acquisition run"]) == ("—", "—")
+    assert (bronze_reads.value, flow_reads.value, run_reads.value) == (len(flights), 1, 1)
+
+
+def test_unreadable_bronze_fails_only_the_sections_that_share_it(lake):
+    failed = report_of(lake, bronze=unreadable).where("metric = 'SECTION FAILED'")
+    found = values(failed.where("value = 'OSError'"), "section")
+    assert found == ["3. Coverage", "4. Reconciliation"]
+
+
 def test_a_file_that_stops_before_the_last_day_ends_early(spark):
     rows = [
         *(flight(f"2024-02-{day}", source_file="whole") for day in ("01", "29", "29")),
