silver_restart: write scattered months without sorting them

Symptom: Splitting a backlog into silver filled the heap and spilled, although the plan has no sort or shuffle.
Evidence: A task that reaches 32 open partitions sorts all its remaining rows unpacked, and two years of filings already touch 58. With 3.9 million flights in two tasks, the silver write spilled 69.5 MB.
Fix: Silver keeps up to 128 partitions open, each with a sixteenth of the usual Parquet row group and page, so rows are encoded as they arrive. A task that meets more partitions still sorts.
Effect: at 1 GB of input CPU 1039 -> 989 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.23 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4516 -> 4324 s, shuffle 0.00 -> 0.00 GB, spill 1.32 -> 0.00 GB, read 7.12 -> 7.15 GB, longest task 91 -> 87 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 974 -> 997 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 53 -> 52 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,17 @@ from skyledger.sources import storage
 # With this many partitions open at once, a task writes its rows without sorting them first.
 OPEN_PARTITIONS_PER_TASK = 32
 
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task that reaches its limit of open partitions sorts all its remaining rows, unpacked. For rows
+# that scatter widely it keeps four times as many open, each with a sixteenth of Parquet's usual
+# row group and page.
+SMALL_WRITERS = {
+    _OPEN_WRITERS: str(4 * OPEN_PARTITIONS_PER_TASK),
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size": str(64 << 10),
+}
+
 
 def append(rows: DataFrame, path: str, schema: StructType) -> None:
     """Add rows to a log table in the columns and order of `schema`, creating it if absent."""
@@ -80,13 +91,17 @@ def drain(
     store: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    writers: dict[str, str] | None = None,
 ) -> None:
-    """Hand `store` every micro-batch that the stream holds beyond `checkpoint`, then stop."""
+    """Hand `store` every micro-batch that the stream holds beyond `checkpoint`, then stop.
+
+    `writers` holds settings for the files that `store` writes; the session's own come first.
+    """
+    settings = {_OPEN_WRITERS: str(OPEN_PARTITIONS_PER_TASK)} | (writers or {})
 
     def store_unsorted(rows: DataFrame, batch: int) -> None:
         # A batch belongs to the stream's private copy of the session.
-        setting = "spark.sql.maxConcurrentOutputFileWriters"
-        with unless_configured(rows.sparkSession, {setting: str(OPEN_PARTITIONS_PER_TASK)}):
+        with unless_configured(rows.sparkSession, settings):
             store(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_unsorted)

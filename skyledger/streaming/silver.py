@@ -120,7 +120,9 @@ class Silver:
         def store(scored: DataFrame, batch: int) -> None:
             tally.finish(str(batch), self.store_batch(scored, batch, generation))
 
-        sinks.drain(score(bronze, rules), store, f"{self._root}/{generation}/checkpoint")
+        # A month has a partition in both tables, and one task of a backlog can span years.
+        checkpoint = f"{self._root}/{generation}/checkpoint"
+        sinks.drain(score(bronze, rules), store, checkpoint, writers=sinks.SMALL_WRITERS)
         return tally
 
     def _read(self, table: str) -> DataFrame:

@@ -18,6 +18,7 @@ from skyledger.streaming.keyed_table import KeyedTable, flight_day
 from skyledger.streaming.silver import Silver
 from tests.awkward_data import awkward_tables
 from tests.builders import (
+    bronze_rows,
     cancelled_flight,
     flight,
     rows_per_task,
@@ -242,6 +243,23 @@ def test_silver_recovers_from_a_stop_between_its_two_tables(spark, tmp_path, fee
     assert first_batch < stored_files(str(generation))
 
 
+def test_silver_writes_years_of_months_without_sorting(spark, tmp_path, feed, watch):
+    days = [f"{year}-{month:02d}-01" for year in range(2022, 2026) for month in range(1, 13)]
+    oddities = [{}, {}, {"year": None}, {"origin": None}, {"month": None}]
+    flights = [flight(day, **changes) for day in days for changes in oddities]
+    batches = watch(sinks, "write_batch", lambda rows, *_: rows.sparkSession.conf.getAll)
+    silver = Silver(spark, str(tmp_path / "silver"))
+    silver.catch_up(feed.add(*flights))
+    assert_same_rows(silver.scored(), rules.score(bronze_rows(spark, flights)))
+
+    # A task starts to sort once it has as many files open as it may.
+    (settings,) = batches
+    writers = int(settings["spark.sql.maxConcurrentOutputFileWriters"])
+    assert len(stored_files(str(tmp_path / "silver"))) == 48 + 48 + 12 < writers
+    assert writers * int(settings["parquet.page.size"]) <= 8 << 20
+    assert spark.conf.get("parquet.page.size", None) is None
+
+
 def test_a_rebuild_takes_effect_only_when_whole_and_its_rules_stay(
     spark, tmp_path, feed, stopped_at
 ):
